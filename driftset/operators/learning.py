@@ -1,0 +1,252 @@
+"""Baseline models that show whether a dataset can be learned and how its particles vary.
+
+Each model is a few small arrays that are fitted from distributed sums. Objects never leave the
+executors, and applying a model needs no shuffle.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from driftset.functions.cells import identifier
+from driftset.runtime import map_batches, with_batch_columns
+
+_CLUSTERED_ROWS_PER_TASK = 250_000
+
+
+def _matrix(points: pa.ListArray) -> np.ndarray:
+    return points.flatten().to_numpy().reshape(len(points), -1)
+
+
+@dataclass(frozen=True)
+class Standardiser:
+    """Brings SQL expressions to mean 0 and deviation 1. Missing and constant values become 0."""
+
+    features: list[str]
+    means: list[float]
+    deviations: list[float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Standardiser:
+        summaries = (
+            f"array(coalesce(avg({f}), 0d), if(min({f}) < max({f}), stddev_pop({f}), 0d))"
+            for f in features
+        )
+        _, *moments = rows.selectExpr("count(*)", *summaries).first()
+        return cls(list(features), [m[0] for m in moments], [m[1] for m in moments])
+
+    def coordinates(self) -> list[str]:
+        return [
+            f"coalesce(({feature} - {mean!r}d) / {deviation!r}d, 0d)" if deviation else "0d"
+            for feature, mean, deviation in zip(self.features, self.means, self.deviations)
+        ]
+
+    def point(self) -> Column:
+        return F.expr(f"cast(array({', '.join(self.coordinates())}) as array<double>) as point")
+
+
+@dataclass(frozen=True)
+class _Scatter:
+    """Per group the count and sum of its points, and over all points the sum of outer products."""
+
+    groups: list[str]
+    counts: np.ndarray
+    sums: np.ndarray
+    products: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Column, standardiser: Standardiser) -> _Scatter:
+        """Every batch is reduced where it lies, so the size of a group does not matter."""
+        width = len(standardiser.features)
+
+        def partial_sums(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+            points, groups = _matrix(batch["point"]), batch["group"].dictionary_encode()
+            member = groups.indices.to_numpy()
+            sums = [np.bincount(member), *(np.bincount(member, values) for values in points.T)]
+            yield {"group": groups.dictionary, "sums": list(np.array(sums, np.float64).T)}
+            yield {"group": [None], "sums": [np.einsum("ni,nj->ij", points, points).ravel()]}
+
+        points = rows.select(group.alias("group"), standardiser.point())
+        totals = (
+            map_batches(points, partial_sums, "group string, sums array<double>")
+            .selectExpr("group", "posexplode(sums) as (at, value)")
+            .groupBy("group", "at")
+            .sum("value")
+            .collect()
+        )
+        groups = sorted({name for name, _, _ in totals} - {None})
+        vectors = {name: np.zeros(1 + width) for name in groups} | {None: np.zeros(width * width)}
+        for name, at, value in totals:
+            vectors[name][at] = value
+        sums = np.array([vectors[name] for name in groups]).reshape(len(groups), 1 + width)
+        return cls(groups, sums[:, 0], sums[:, 1:], vectors[None].reshape(width, width))
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A linear discriminant: classes are Gaussian with a shared covariance.
+
+    It has a closed form, so it takes two passes over the data where logistic regression takes
+    dozens, and it is stable for classes of a single object.
+    """
+
+    standardiser: Standardiser
+    classes: list[str]
+    weights: list[list[float]]
+    intercepts: list[float]
+
+    @classmethod
+    def fit(cls, train: DataFrame, columns: Sequence[str], ridge: float = 0.01) -> Classifier:
+        """Learn ``taxon`` from numeric columns, whose long tails are first tamed by ``asinh``.
+
+        Args:
+            ridge: Added to each variance, so that redundant features do no harm.
+        """
+        standardiser = Standardiser.fit(train, [f"asinh({identifier(c)})" for c in columns])
+        scatter = _Scatter.of(train, F.col("taxon"), standardiser)
+        if not scatter.groups:
+            raise ValueError("there are no labelled objects to learn from")
+        n_objects = scatter.counts.sum()
+        centres = scatter.sums / scatter.counts[:, None]
+        within = (scatter.products - scatter.sums.T @ centres) / n_objects
+        weights = np.linalg.solve(within + ridge * np.eye(len(within)), centres.T).T
+        intercepts = np.log(scatter.counts / n_objects) - (weights * centres).sum(axis=1) / 2
+        return cls(standardiser, scatter.groups, weights.tolist(), intercepts.tolist())
+
+    @classmethod
+    def from_json(cls, text: bytes | str) -> Classifier:
+        saved = json.loads(text)
+        return cls(**saved | {"standardiser": Standardiser(**saved["standardiser"])})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    def predict(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep``, the likeliest class ``predicted`` and its ``confidence``."""
+        classes, weights, intercepts = self.classes, np.array(self.weights), self.intercepts
+
+        def score(batch: pa.RecordBatch) -> dict[str, Any]:
+            scores = np.einsum("ni,ki->nk", _matrix(batch["point"]), weights) + intercepts
+            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+            return {
+                "predicted": pa.array(classes).take(scores.argmax(axis=1)),
+                # Further digits would only show the order in which the fit added its sums.
+                "confidence": np.round(1 / odds.sum(axis=1), 6),
+            }
+
+        points = rows.select(*keep, self.standardiser.point())
+        added = "predicted string, confidence double"
+        return with_batch_columns(points, score, added, drop=["point"])
+
+
+def confusion_counts(scored: DataFrame, *by: str) -> DataFrame:
+    """For the held-out sets, how many objects of each ``taxon`` got each prediction."""
+    held_out = scored.where("set != 'train'")
+    return held_out.groupBy("set", *by, "taxon", "predicted").agg(F.count("*").alias("n"))
+
+
+def class_scores(confusion: DataFrame) -> DataFrame:
+    """Precision and recall per set and class; null where there is nothing to divide by."""
+    return (
+        confusion.withColumn("class", F.expr("explode(array_distinct(array(taxon, predicted)))"))
+        .groupBy("set", "class")
+        .agg(
+            F.expr("sum(if(taxon = class, n, 0)) as n_true"),
+            F.expr("sum(if(predicted = class, n, 0)) as n_predicted"),
+            F.expr("sum(if(taxon = predicted, n, 0)) as n_correct"),
+        )
+        .withColumnRenamed("class", "taxon")
+        .selectExpr(
+            "*",
+            "try_divide(n_correct, n_predicted) as precision",
+            "try_divide(n_correct, n_true) as recall",
+        )
+    )
+
+
+def accuracy(confusion: DataFrame, by: str) -> DataFrame:
+    """The share of right predictions per set and value of ``by``."""
+    return confusion.groupBy("set", by).agg(
+        F.expr("sum(n) as n"), F.expr("sum(if(taxon = predicted, n, 0)) / sum(n) as accuracy")
+    )
+
+
+@dataclass(frozen=True)
+class Clusters:
+    """The centres of k-means in standardised coordinates, numbered in ascending order."""
+
+    standardiser: Standardiser
+    centres: list[list[float]]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], k: int, seed: int = 1) -> Clusters:
+        """Fewer than ``k`` distinct points give fewer centres.
+
+        The seeded start samples by position in a partition. The points are therefore laid out by
+        ``objid`` alone, which makes the result independent of how the input is stored.
+        """
+        standardiser = Standardiser.fit(rows, features)
+        if not (n_rows := rows.count()):
+            return cls(standardiser, [[0.0] * len(features)])
+        points = (
+            rows.select("objid", array_to_vector(standardiser.point()).alias("point"))
+            .repartition(1 + n_rows // _CLUSTERED_ROWS_PER_TASK, "objid")
+            .sortWithinPartitions("objid")
+        )
+        model = KMeans(featuresCol="point", k=k, seed=seed, tol=1e-2).fit(points)
+        return cls(standardiser, sorted(centre.tolist() for centre in model.clusterCenters()))
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Each ``objid`` with its nearest ``cluster`` and the ``distance`` to that centre."""
+        candidates = ", ".join(
+            "struct({} as squared, {} as cluster)".format(
+                " + ".join(f"pow(x{i} - {value!r}d, 2)" for i, value in enumerate(centre)), number
+            )
+            for number, centre in enumerate(self.centres)
+        )
+        return (
+            _with_coordinates(rows, self.standardiser)
+            .withColumn("nearest", F.expr(f"array_min(array({candidates}))"))
+            .selectExpr("objid", "nearest.cluster", "sqrt(nearest.squared) as distance")
+        )
+
+
+@dataclass(frozen=True)
+class PrincipalAxes:
+    """The directions of greatest variance, each signed so that its largest loading is positive."""
+
+    standardiser: Standardiser
+    loadings: list[list[float]]
+    variance_shares: list[float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: Sequence[str], k: int) -> PrincipalAxes:
+        standardiser = Standardiser.fit(rows, features)
+        products = _Scatter.of(rows, F.lit("all"), standardiser).products
+        variances, vectors = np.linalg.eigh(products)
+        axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in vectors.T[::-1][:k]]
+        shares = variances[::-1][:k].clip(0) / (np.trace(products) or 1)
+        return cls(standardiser, [axis.tolist() for axis in axes], shares.tolist())
+
+    def project(self, rows: DataFrame) -> DataFrame:
+        """Each ``objid`` with its coordinates ``pc1``, ``pc2``, ... on the axes."""
+        scores = (
+            " + ".join(f"{loading!r}d * x{i}" for i, loading in enumerate(axis)) + f" as pc{number}"
+            for number, axis in enumerate(self.loadings, 1)
+        )
+        return _with_coordinates(rows, self.standardiser).selectExpr("objid", *scores)
+
+
+def _with_coordinates(rows: DataFrame, standardiser: Standardiser) -> DataFrame:
+    named = (f"{sql} as x{i}" for i, sql in enumerate(standardiser.coordinates()))
+    return rows.selectExpr("objid", *named)

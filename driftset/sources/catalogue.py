@@ -1,0 +1,98 @@
+"""The input tables and their schemas."""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftset.operators import objects
+from driftset.operators.free_fields import Declarations, FreeField
+from driftset.operators.grouping import assign_classes
+from driftset.runtime import on_all_cores
+from driftset.sources.folders import Folder
+from driftset.sources.vault import TableVault
+
+SCHEMAS = {
+    "catalogue_objects": (
+        "objid bigint, project_id bigint, sample_id bigint, status string, txo_id bigint,"
+        " txo_display_name string, img_file_name string, obj_latitude double,"
+        " obj_longitude double, free map<string, string>"
+    ),
+    "project_samples": "sample_id bigint, project_id bigint, name string",
+    "project_columns": "project_id bigint, name string, kind string",
+    "project_settings": (
+        "project_id bigint, dataset string, grouping_level string, val_share double,"
+        " test_share double, crop int, decorner boolean, threshold int, dilate_erode int,"
+        " save_particle boolean"
+    ),
+    "taxonomy": "txo_id bigint, ancestors array<string>",
+    "taxon_links": "txo_id bigint, parent_id bigint, name string",
+    "grouping_sheet": (
+        "id bigint, lineage string, level0 string, n0 bigint, level1 string, level2 string,"
+        " level3 string, note string"
+    ),
+    "label_changes": (
+        "change_id bigint, objid bigint, status string, txo_id bigint, txo_display_name string,"
+        " annotator_id bigint, changed_at timestamp_ntz, received_at timestamp_ntz"
+    ),
+    "vault_files": "path string, sample_id bigint, stored_at timestamp_ntz, content binary",
+    "image_rasters": (
+        "objid bigint, image struct<height: int, width: int, channels: int, data: binary>"
+    ),
+    "stored_files": "relative_path string, length bigint",
+    "earlier_features": (
+        "objid bigint, measured_at timestamp_ntz, area bigint, convex_area bigint,"
+        " filled_area bigint, euler_number bigint, min_intensity bigint, max_intensity bigint,"
+        " mean_intensity double, eccentricity double, equivalent_diameter double,"
+        " major_axis_length double, minor_axis_length double, perimeter double, solidity double"
+    ),
+}
+
+
+class Catalogue:
+    """A folder that holds each input table as a Parquet file or folder ``<name>.parquet``.
+
+    Timestamps carry no zone and mean UTC, so no result depends on the session's time zone.
+    """
+
+    def __init__(self, spark: SparkSession, location: str | os.PathLike[str]) -> None:
+        self.spark = spark
+        self.folder = Folder(location)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._pattern(name))
+
+    def validated(self) -> DataFrame:
+        """The objects whose label a person has confirmed."""
+        return objects.validated(self["catalogue_objects"])
+
+    def sampled(self) -> DataFrame:
+        """The validated objects that lie in a listed sample of their project."""
+        return objects.in_samples(self.validated(), self["project_samples"])
+
+    def labelled(self, level: str = "level1") -> DataFrame:
+        """The validated objects that have a class at ``level``, with it as ``taxon``."""
+        return assign_classes(self.validated(), self["grouping_sheet"], level)
+
+    def free_fields(self, projects: Iterable[int] | None = None) -> list[FreeField]:
+        """The fields that the given projects, by default all, declare."""
+        return Declarations(self["project_columns"]).fields(projects)
+
+    def vault(self) -> TableVault:
+        return TableVault(self["vault_files"])
+
+    def pictures(self, name: str = "image_rasters") -> DataFrame:
+        """A table of images, for work that costs far more than their compressed size suggests."""
+        return on_all_cores(self[name])
+
+    def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """Follow a table as files are added to it."""
+        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # A file stream refuses the path of a single file but accepts a glob that matches one.
+        glob = self._pattern(name).removesuffix("parquet") + "{parquet}"
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(glob)
+
+    def _pattern(self, name: str) -> str:
+        return (self.folder / f"{name}.parquet").pattern
