@@ -5,3 +5,22 @@ DataFrame. Those that write do so into a fresh folder in the shared scratch spac
 they read back. Where a result can be stated in SQL, the ``sql`` folder holds an independent
 version for DuckDB, against which the tests check it.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftset.queries import catalogue, classes, features, folder, images, models, stages, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name."""
+    return {
+        name: function
+        for module in (stages, catalogue, classes, folder, images, features, models, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
