@@ -13,10 +13,14 @@ ORDERS = list(product(range(4), repeat=2))
 
 
 def _normalized_moments(prefix: str) -> dict[str, str]:
-    """Central moments freed of scale. Those of an order below two are undefined."""
+    """Central moments freed of scale.
+
+    Those of an order below two are undefined. So are all weighted ones of a region without any
+    darkness, which a closing can leave between two pieces of a particle.
+    """
     return {
         f"{prefix}moments_normalized_{p}_{q}": (
-            f"{prefix}mu_{p}_{q} / pow({prefix}mu_0_0, {1 + (p + q) / 2}d)"
+            f"try_divide({prefix}mu_{p}_{q}, pow({prefix}mu_0_0, {1 + (p + q) / 2}d))"
             if p + q >= 2
             else "cast(null as double)"
         )

@@ -17,6 +17,8 @@ _DEFAULT_BROADCAST_ROWS = 100_000
 _BROADCAST_BYTES = 32 << 20
 # A key with no more rows than this is not worth splitting.
 _HOT_KEY_ROWS = 1_000
+# Salts reach tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 class Lookup:
@@ -67,13 +69,14 @@ def join_salted(
         return rows.join(other, list(keys), how)
 
     tasks = task_count(rows.sparkSession)
+    salts = _SALTS_PER_TASK * tasks
     key_hash = "xxhash64({})".format(", ".join(f"cast({key} as string)" for key in keys))
     counts = rows.groupBy(F.expr(key_hash).alias("key")).count()
-    hot = counts.where(f"count > {_HOT_KEY_ROWS}").orderBy(F.desc("count")).take(tasks)
-    if hot:
+    frequent = counts.where(F.col("count") > max(_HOT_KEY_ROWS, salts))
+    if hot := frequent.orderBy(F.desc("count")).take(tasks):
         is_hot = "{} in ({})".format(key_hash, ", ".join(f"{row.key}L" for row in hot))
-        salt = f"if({is_hot}, pmod(xxhash64({spread_by}), {tasks}), 0)"
-        all_salts = f"explode(sequence(0L, if({is_hot}, {tasks - 1}L, 0L)))"
+        salt = f"if({is_hot}, pmod(xxhash64({spread_by}), {salts}), 0)"
+        all_salts = f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))"
         rows = rows.withColumn("_salt", F.expr(salt))
         other = other.withColumn("_salt", F.expr(all_salts))
         keys = [*keys, "_salt"]

@@ -187,7 +187,7 @@ class Particles:
         rows = runs.rows - self._boxes.top[picture]
         columns = ranges(runs.columns - self._boxes.left[picture], runs.lengths)
         run_mass = self._per_run(weights)
-        mass = self._total(run_mass)[picture]
+        mass = np.maximum(self._total(run_mass), 1)[picture]
         dr = rows - self._total(run_mass * rows)[picture] / mass
         centre = self._total(self._per_run(weights * columns))[picture] / mass
         dc = columns - np.repeat(centre, runs.lengths)
