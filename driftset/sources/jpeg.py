@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftset.runtime import with_batch_columns
+from driftset.runtime import task_count, with_batch_columns
 from driftset.sources.files import write_files
 from driftset.sources.folders import RunFolder
 
 _STAGING_FOLDERS = 32
+_FILES_PER_TASK = 20_000
 
 
 def is_jpeg(content: str = "content") -> Column:
@@ -32,12 +33,15 @@ def decode_jpegs(files: DataFrame, staging: RunFolder) -> DataFrame:
     The image source reads paths, not columns, so the files are first written to ``staging``,
     which must stay until the result has been used.
     """
+    spark = files.sparkSession
     name = f"concat(pmod(xxhash64(objid), {_STAGING_FOLDERS}), '/', objid)"
     staged = write_files(files.selectExpr(f"{name} as relative_path", "content"), staging)
-    staged.write.format("noop").mode("append").save()
+    n_staged = staged.count()
 
-    reader = files.sparkSession.read.format("image").option("recursiveFileLookup", True)
-    decoded = reader.load(staging.pattern).selectExpr(
+    reader = spark.read.format("image").option("recursiveFileLookup", True)
+    # The source reckons megabytes for opening a file and would make a task of every few dozen.
+    tasks = max(task_count(spark), n_staged // _FILES_PER_TASK)
+    decoded = reader.load(staging.pattern).coalesce(tasks).selectExpr(
         "cast(substring_index(image.origin, '/', -1) as bigint) as objid",
         "image.height",
         "image.width",

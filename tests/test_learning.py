@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from driftset.functions.shape import SCALAR_FEATURES
-from driftset.operators import learning
+from driftset.operators.classify import Classifier, class_scores
+from driftset.operators.morphology import Clusters
 from driftset.operators.particles import particle_features
 from driftset.plans import training
 from driftset.queries import models
@@ -53,18 +54,18 @@ def test_a_classifier_copes_with_missing_constant_and_repeated_features(spark):
     rows = [(i, "ab"[i % 2], i % 2 * 50.0 + i % 5, 7.0, None) for i in range(60)]
     rows += [(60, "single", -1e300, 7.0, None), (61, "a", None, None, None)]
     frame = table(spark, "objid int, taxon string, `x.` double, same double, none double", rows)
-    model = learning.Classifier.fit(frame.where("objid != 60"), ["x.", "x.", "same", "none"])
-    restored = learning.Classifier.from_json(model.to_json())
+    model = Classifier.fit(frame.where("objid != 60"), ["x.", "x.", "same", "none"])
+    restored = Classifier.from_json(model.to_json())
     scored = rows_of(restored.predict(frame, ["objid", "taxon"]))
     assert restored == model
     assert all(taxon == predicted for _, taxon, predicted, _ in scored[:60])
     assert all(0.5 <= confidence <= 1 for *_, confidence in scored)
-    assert "single" in learning.Classifier.fit(frame, ["x."]).classes
+    assert "single" in Classifier.fit(frame, ["x."]).classes
 
 
 def test_without_features_a_classifier_gives_the_class_shares(spark):
     frame = table(spark, "taxon string", [("a",), ("b",), ("b",), ("b",)])
-    assert set(rows_of(learning.Classifier.fit(frame, []).predict(frame, []))) == {("b", 0.75)}
+    assert set(rows_of(Classifier.fit(frame, []).predict(frame, []))) == {("b", 0.75)}
 
 
 def test_a_rerun_saves_the_same_predictions_and_reports_that_agree(spark, data_dir, folder):
@@ -85,7 +86,7 @@ def test_a_rerun_saves_the_same_predictions_and_reports_that_agree(spark, data_d
 def test_precision_and_recall_are_null_without_a_denominator(spark):
     confusion = [("val", "a", "a", 3), ("val", "a", "b", 1), ("val", "c", "a", 2)]
     frame = table(spark, "set string, taxon string, predicted string, n bigint", confusion)
-    assert rows_of(learning.class_scores(frame), "taxon", "precision", "recall") == [
+    assert rows_of(class_scores(frame), "taxon", "precision", "recall") == [
         ("a", 0.6, 0.75),
         ("b", 0.0, None),
         ("c", None, 0.0),
@@ -111,7 +112,7 @@ def test_particles_go_to_their_nearest_centre_and_clusters_are_tight(
 
 def test_equal_points_share_one_cluster(spark):
     frame = table(spark, "objid bigint, x double", [(i, 0.1) for i in range(20)])
-    assigned = learning.Clusters.fit(frame, ["x"], k=8).assign(frame)
+    assigned = Clusters.fit(frame, ["x"], k=8).assign(frame)
     assert set(rows_of(assigned.drop("objid"))) == {(0, 0.0)}
 
 

@@ -2,20 +2,56 @@
 
 import pytest
 
+from driftset.operators.joins import BROADCAST_ROWS
 from driftset.queries import all_queries
 from driftset.queries.sql import reference_sql
-from tests.support import assert_matches_sql
+from tests.hostile_catalogue import hostile_tables
+from tests.support import assert_matches_sql, configured, make_catalogue
 
-SQL = reference_sql()
+QUERIES, SQL = all_queries(), reference_sql()
 # Square roots magnify the rounding noise of values that are zero in theory.
 NOISE = {"ellipse_features": 1e-6, "class_shape_profile": 1e-6}
+# The plans of a catalogue in which no table is small.
+NO_BROADCASTS = {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@pytest.fixture(scope="module")
+def hostile(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("hostile")
+    make_catalogue(spark, folder, **hostile_tables(seed=1))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def empty(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    make_catalogue(spark, folder)
+    return folder
+
+
+def check(spark, name, folder):
+    """Compare with SQL where there is some; otherwise the query must at least finish."""
+    result = QUERIES[name](spark, str(folder))
+    if name in SQL:
+        assert_matches_sql(result, folder, SQL[name], NOISE.get(name, 1e-12))
+    else:
+        result.collect()
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, data_dir, name, tables):
-    folder = data_dir / tables
-    if not folder.is_dir():
+def test_on_the_sample_tables(spark, data_dir, name, tables):
+    if not (data_dir / tables).is_dir():
         pytest.skip(f"there is no {tables} copy of the tables")
-    result = all_queries()[name](spark, str(folder))
-    assert_matches_sql(result, folder, SQL[name], NOISE.get(name, 1e-12))
+    check(spark, name, data_dir / tables)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_hostile_tables_without_broadcasts(spark, hostile, name):
+    with configured(spark, NO_BROADCASTS):
+        check(spark, name, hostile)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty, name):
+    check(spark, name, empty)
