@@ -6,16 +6,15 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.functions.cells import identifier
 from driftset.operators.points import Scatter, Standardiser
-from driftset.runtime import with_batch_columns
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +64,7 @@ class Classifier:
         if not self.classes:
             return rows.selectExpr(*keep, "string(null) as predicted", "double(null) as confidence")
 
-        def score(batch: pa.RecordBatch) -> dict[str, Any]:
+        def score(batch: pa.RecordBatch) -> Columns:
             points = self.standardiser.points(batch["vector"])
             scores = points @ np.transpose(self.weights) + self.intercepts
             odds = np.exp(scores - scores.max(axis=1, keepdims=True))
@@ -77,7 +76,7 @@ class Classifier:
 
         vectors = rows.select(*keep, self.standardiser.vector())
         added = "predicted string, confidence double"
-        return with_batch_columns(vectors, score, added, drop=["vector"])
+        return apply_steps(vectors, BatchStep(score, added, drop=["vector"]))
 
 
 def confusion_counts(scored: DataFrame, *by: str) -> DataFrame:

@@ -63,6 +63,23 @@ def sampling_sites(objects: DataFrame) -> DataFrame:
     return _at_sites(objects).select("lat", "lon").distinct()
 
 
+def map_cells(objects: DataFrame, per_degree: int) -> DataFrame:
+    """The sites and objects in each cell of a world grid whose row and column 0 lie north-west.
+
+    Positions that are not on the globe are left out.
+    """
+    row = f"int(least(floor((90 - lat) * {per_degree}), {180 * per_degree - 1})) as map_row"
+    column = f"int(least(floor((lon + 180) * {per_degree}), {360 * per_degree - 1})) as map_col"
+    return (
+        _at_sites(objects)
+        .where("abs(lat) <= 90 and abs(lon) <= 180")
+        .groupBy("lat", "lon")
+        .count()
+        .groupBy(F.expr(row), F.expr(column))
+        .agg(F.count("*").alias("n_sites"), F.sum("count").alias("n"))
+    )
+
+
 def site_composition(labelled: DataFrame) -> DataFrame:
     """Each site's objects, classes and most frequent class; the first by name wins a tie."""
     return (

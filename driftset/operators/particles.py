@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import asdict
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftset.batches import BatchStep, Columns, apply_steps, map_batches
 from driftset.functions.cells import identifier
 from driftset.functions.shape import FORMULAS, ORDERS, SHAPE_FEATURES
-from driftset.operators.rasters import crop_images, on_mosaics
+from driftset.operators.rasters import (
+    DECODING_AND_CROPPING,
+    crop_images,
+    mosaic_step,
+    settings_column,
+)
 from driftset.pixels.mosaic import Mosaic, compatible_groups
 from driftset.pixels.regions import Particles, Regions
-from driftset.runtime import map_batches
 from driftset.settings import ImageSettings
 
 
@@ -26,10 +28,10 @@ def _counts(*names: str) -> dict[str, str]:
 
 
 # The columns that each look at the pixels yields, with their types.
-_PIXEL_SUMS: dict[Callable[[Particles], Mapping[str, Any]], dict[str, str]] = {
+_PIXEL_SUMS: dict[Callable[[Particles], Columns], dict[str, str]] = {
     Particles.size: {"label": "int", "n_regions": "int", **_counts("n_pixels", "n_foreground")},
     Particles.intensity: _counts("darkness_sum", "darkness_min", "darkness_max"),
-    Particles.colour: _counts("red_sum", "green_sum", "blue_sum"),
+    Particles.colour: {"channels": "int", **_counts("red_sum", "green_sum", "blue_sum")},
     Particles.moments: {f"mu_{p}_{q}": "double" for p, q in ORDERS},
     Particles.weighted_moments: {f"weighted_mu_{p}_{q}": "double" for p, q in ORDERS},
     Particles.outline: _counts("n_border", "n_straight", "n_diagonal", "n_bent"),
@@ -65,26 +67,50 @@ def measure_particles(
             ``n_foreground`` and ``n_border``; ``png``, the image that a dataset stores, and
             ``saved_pixels``, its size.
     """
-    needed = _with_ingredients([*features, "n_pixels"])
+    return _measure(crop_images(rasters, settings), features)
+
+
+def measure_files(
+    files: DataFrame,
+    settings: ImageSettings | Column = ImageSettings(),
+    features: Sequence[str] = SHAPE_FEATURES,
+    saving: BatchStep | None = None,
+) -> DataFrame:
+    """Decode each PNG ``content`` and :func:`measure_particles`, with no pixels leaving Python.
+
+    Args:
+        saving: A step that takes each ``png`` on the spot, to store it.
+    """
+    files = files.withColumn("settings", settings_column(settings))
+    return _measure(files, features, DECODING_AND_CROPPING, saving)
+
+
+def _measure(
+    rows: DataFrame,
+    features: Sequence[str],
+    decoding: BatchStep | None = None,
+    saving: BatchStep | None = None,
+) -> DataFrame:
+    needed = _with_ingredients([*features, "n_pixels", *(["png"] if saving else [])])
     if unknown := [name for name in features if name not in needed]:
         raise ValueError(f"unknown features: {', '.join(unknown)}")
     sum_types = {name: kind for name, kind in _SUM_TYPES.items() if name in needed}
     looks = [look for look, columns in _PIXEL_SUMS.items() if needed & columns.keys()]
 
-    def pixel_sums(mosaic: Mosaic) -> dict[str, Any]:
+    def pixel_sums(mosaic: Mosaic) -> Columns:
         particles = Particles(Regions(mosaic))
         sums = {name: values for look in looks for name, values in look(particles).items()}
         blank = sums["n_pixels"] == 0
         return {name: pa.array(sums[name], mask=blank) for name in sum_types}
 
-    carried = [c for c in rasters.columns if c not in {*needed, "image", "settings", "error"}]
-    added = ", ".join(f"{name} {kind}" for name, kind in sum_types.items())
+    summing = mosaic_step(pixel_sums, ", ".join(map(" ".join, sum_types.items())))
+    used_up = {*needed, "content" if decoding else "image", "settings", "error"}
     formulas = (f"{formula} as {name}" for name, formula in FORMULAS.items() if name in needed)
     return (
-        on_mosaics(rasters.drop(*features), settings, pixel_sums, added)
+        apply_steps(rows.drop(*needed & set(rows.columns)), *filter(None, [decoding, summing, saving]))
         .selectExpr("*", *formulas)
         .selectExpr(
-            *map(identifier, carried),
+            *(identifier(name) for name in rows.columns if name not in used_up),
             "coalesce(error, if(n_pixels is null, 'blank', null)) as error",
             *features,
         )
@@ -103,7 +129,7 @@ def particle_features(
 def particle_regions(rasters: DataFrame, settings: ImageSettings = ImageSettings()) -> DataFrame:
     """One row per ``objid`` and 8-connected foreground region, with area and bounding box."""
 
-    def list_regions(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
+    def list_regions(batch: pa.RecordBatch) -> Iterator[Columns]:
         for group in compatible_groups(batch):
             regions = Regions(Mosaic(group))
             yield {"objid": group["objid"].take(regions.picture), **regions.table()}
@@ -127,8 +153,7 @@ def threshold_sweep(
     The pictures are read once and segmented where they lie; only their counts are joined to the
     objects.
     """
-    values = {**asdict(settings), "threshold": "threshold"}
-    candidate = F.expr("struct({})".format(", ".join(f"{v} as {k}" for k, v in values.items())))
+    candidate = settings_column(settings).withField("threshold", F.col("threshold"))
     trials = rasters.select(
         "objid", "image", F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
     )

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftset.runtime import map_batches
+from driftset.batches import Columns, map_batches
 
 
 def _vector(features: Sequence[str]) -> Column:
@@ -75,7 +74,7 @@ class Scatter:
         """
         width = len(standardiser.features)
 
-        def partial_sums(batch: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+        def partial_sums(batch: pa.RecordBatch) -> Iterator[Columns]:
             points = standardiser.points(batch["vector"])
             groups = batch["group"].dictionary_encode()
             member = groups.indices.to_numpy()

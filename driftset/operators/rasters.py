@@ -7,18 +7,18 @@ job. Its row stays, with the reason in ``error``. None of these steps shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import asdict
-from typing import Any
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.pixels import png
-from driftset.pixels.mosaic import Mosaic, compatible_groups
-from driftset.runtime import with_batch_columns
+from driftset.pixels.mosaic import WHITE, Mosaic, compatible_groups
 from driftset.settings import ImageSettings
 
 IMAGE_TYPE = "struct<height: int, width: int, channels: int, data: binary>"
@@ -36,6 +36,7 @@ _PROBLEM = """
     end
 """
 # A row with an error goes on as one white pixel, so that tasks need no second path for it.
+_WHITE_PIXEL = np.full((1, 1, 1), WHITE, np.uint8)
 _CROPPED = """
     if(error is null,
        struct(image.height - settings.crop as height, image.width, image.channels,
@@ -60,29 +61,50 @@ def _by_decoded_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return map(batch.slice, starts, lengths)
 
 
+def _decode(batch: pa.RecordBatch) -> tuple[list[np.ndarray | None], list[str | None]]:
+    contents = batch["content"].to_numpy(zero_copy_only=False)
+    pictures = png.decode_all(contents)
+    return pictures, [
+        "missing" if content is None else "unreadable" if picture is None else None
+        for content, picture in zip(contents, pictures)
+    ]
+
+
+def _decode_whole(batch: pa.RecordBatch) -> Columns:
+    pictures, errors = _decode(batch)
+    return {"image": _image_array(pictures), "error": errors}
+
+
+def _decode_cropped(batch: pa.RecordBatch) -> Columns:
+    pictures, errors = _decode(batch)
+    for i, crop in enumerate(batch["settings"].field("crop").to_numpy().tolist()):
+        if errors[i] or len(pictures[i]) <= crop:
+            pictures[i], errors[i] = _WHITE_PIXEL, errors[i] or "too_short"
+        else:
+            pictures[i] = pictures[i][: len(pictures[i]) - crop]
+    return {"image": _image_array(pictures), "error": errors}
+
+
+_DECODING = BatchStep(_decode_whole, f"image {IMAGE_TYPE}, error string", ["content"], _by_decoded_size)
+# For rows with ``content`` and ``settings``: decode_images and crop_images without leaving Python.
+DECODING_AND_CROPPING = replace(_DECODING, compute=_decode_cropped)
+
+
 def decode_images(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``image`` and ``error``.
 
     An 8-bit PNG decodes to its stored values, a palette to RGB. Null content is ``missing`` and
     anything else ``unreadable``.
     """
+    return apply_steps(files, _DECODING)
 
-    def decode(batch: pa.RecordBatch) -> dict[str, Any]:
-        contents = batch["content"].to_numpy(zero_copy_only=False)
-        pictures = png.decode_all(contents)
-        errors = [
-            "missing" if content is None else "unreadable" if picture is None else None
-            for content, picture in zip(contents, pictures)
-        ]
-        return {"image": _image_array(pictures), "error": errors}
-
-    return with_batch_columns(
-        files,
-        decode,
-        f"image {IMAGE_TYPE}, error string",
-        drop=["content"],
-        regroup=_by_decoded_size,
-    )
+
+def settings_column(settings: ImageSettings | Column) -> Column:
+    """Settings as a struct. A column is taken to be one, with the defaults for absent fields."""
+    if isinstance(settings, Column):
+        return settings
+    fields = ", ".join(f"{value} as {name}" for name, value in asdict(settings).items())
+    return F.expr(f"struct({fields})")
 
 
 def crop_images(rasters: DataFrame, settings: ImageSettings | Column) -> DataFrame:
@@ -95,34 +117,27 @@ def crop_images(rasters: DataFrame, settings: ImageSettings | Column) -> DataFra
     Args:
         settings: The same settings for all rows, or a struct column with each row's own.
     """
-    if isinstance(settings, ImageSettings):
-        fields = ", ".join(f"{value} as {name}" for name, value in asdict(settings).items())
-        settings = F.expr(f"struct({fields})")
     problem = f"coalesce(error, {_PROBLEM})" if "error" in rasters.columns else _PROBLEM
     return (
-        rasters.withColumn("settings", settings)
+        rasters.withColumn("settings", settings_column(settings))
         .withColumn("error", F.expr(problem))
         .withColumn("image", F.expr(_CROPPED))
     )
 
 
-def on_mosaics(
-    rasters: DataFrame,
-    settings: ImageSettings | Column,
-    compute: Callable[[Mosaic], Mapping[str, Any]],
-    added: str,
-) -> DataFrame:
-    """Replace ``image`` by ``error`` and the columns that ``compute`` derives from the pixels."""
-    return with_batch_columns(
-        crop_images(rasters, settings),
-        lambda batch: compute(Mosaic(batch)),
-        added,
-        drop=["image", "settings"],
-        regroup=compatible_groups,
+def mosaic_step(compute: Callable[[Mosaic], Columns], added: str) -> BatchStep:
+    """Replaces a cropped ``image`` by the columns that ``compute`` derives from the pixels."""
+    return BatchStep(
+        lambda batch: compute(Mosaic(batch)), added, ["image", "settings"], compatible_groups
     )
 
 
-def _unless_error(rows: DataFrame, *names: str) -> DataFrame:
+def _on_mosaics(
+    rasters: DataFrame, settings: ImageSettings, compute: Callable[[Mosaic], Columns], added: str
+) -> DataFrame:
+    """Crop and apply one :func:`mosaic_step`, whose columns are null in rows with an error."""
+    rows = apply_steps(crop_images(rasters, settings), mosaic_step(compute, added))
+    names = StructType.fromDDL(added).names
     return rows.withColumns({name: F.expr(f"if(error is null, {name}, null)") for name in names})
 
 
@@ -136,7 +151,7 @@ def clean_images(rasters: DataFrame, settings: ImageSettings = ImageSettings())
     Adds ``n_whitened``, the values taken for dark corners, and the result's ``pixel_sum``.
     """
 
-    def clean(mosaic: Mosaic) -> dict[str, Any]:
+    def clean(mosaic: Mosaic) -> Columns:
         return {
             "image": _as_images(mosaic, mosaic.darkness),
             "n_whitened": sum(map(mosaic.totals, mosaic.whitened)),
@@ -144,8 +159,7 @@ def clean_images(rasters: DataFrame, settings: ImageSettings = ImageSettings())
         }
 
     added = f"image {IMAGE_TYPE}, n_whitened bigint, pixel_sum bigint"
-    cleaned = on_mosaics(rasters, settings, clean, added)
-    return _unless_error(cleaned, "image", "n_whitened", "pixel_sum")
+    return _on_mosaics(rasters, settings, clean, added)
 
 
 def foreground_masks(rasters: DataFrame, settings: ImageSettings = ImageSettings()) -> DataFrame:
@@ -155,7 +169,7 @@ def foreground_masks(rasters: DataFrame, settings: ImageSettings = ImageSettings
     a closing radius they are equal.
     """
 
-    def segment(mosaic: Mosaic) -> dict[str, Any]:
+    def segment(mosaic: Mosaic) -> Columns:
         foreground = mosaic.foreground()
         dilated = mosaic.dilate(foreground)
         closed = mosaic.erode(dilated)
@@ -167,17 +181,16 @@ def foreground_masks(rasters: DataFrame, settings: ImageSettings = ImageSettings
         }
 
     added = f"mask {IMAGE_TYPE}, n_foreground bigint, n_dilated bigint, n_closed bigint"
-    masks = on_mosaics(rasters, settings, segment, added)
-    return _unless_error(masks, "mask", "n_foreground", "n_dilated", "n_closed")
+    return _on_mosaics(rasters, settings, segment, added)
 
 
 def whole_images(rasters: DataFrame, settings: ImageSettings = ImageSettings()) -> DataFrame:
     """Encode each cropped picture as ``png``, blank or not, without looking for a particle."""
 
-    def encode(mosaic: Mosaic) -> dict[str, Any]:
+    def encode(mosaic: Mosaic) -> Columns:
         return {"png": [png.encode(p) for p in mosaic.cut(mosaic.planes, mosaic.frames)]}
 
-    return _unless_error(on_mosaics(rasters, settings, encode, "png binary"), "png")
+    return _on_mosaics(rasters, settings, encode, "png binary")
 
 
 def fingerprint(image: str = "image", digest: str = "pixel_sha256") -> list[Column]:

@@ -134,7 +134,7 @@ def merge_features(earlier: DataFrame, new: DataFrame, labelled: DataFrame) -> D
 
     Columns are matched by name, and ``origin`` says which side a row came from.
     """
-    sides = [new.selectExpr("*", "'new' as origin"), earlier.selectExpr("*", "'earlier' as origin")]
+    sides = [new.withColumn("origin", F.lit("new")), earlier.withColumn("origin", F.lit("earlier"))]
     winner = F.expr("max_by(struct(*), struct(origin = 'new', measured_at)) as row")
     return (
         stack_by_name(sides)

@@ -39,7 +39,7 @@ _MAX_PIXELS = 1 << 28
 class _Pass(NamedTuple):
     """The filtered rows of one pass, and the view of the picture that they fill."""
 
-    filters: np.ndarray
+    filters: bytes
     residuals: np.ndarray
     target: np.ndarray
 
@@ -79,7 +79,7 @@ def decode_all(contents: Iterable[bytes | None]) -> list[np.ndarray | None]:
             picture, palette, passes = None, None, []
         opened.append((picture, palette))
         for rows in passes:
-            if rows.filters.any():
+            if any(rows.filters):
                 height, width, _ = rows.target.shape
                 similar[size_class(height), size_class(width)].append(rows)
             else:
@@ -122,17 +122,20 @@ def _inflate(content: bytes) -> tuple[np.ndarray, np.ndarray | None, list[_Pass]
 
     expected = sum(target.size + len(target) for target in targets)
     stream = zlib.decompressobj()
-    data = np.frombuffer(stream.decompress(b"".join(chunks[b"IDAT"]), expected + 1), np.uint8)
+    data = stream.decompress(b"".join(chunks[b"IDAT"]), expected + 1)
     if len(data) != expected or not stream.eof:
         raise ValueError("pixel data does not match the header")
 
-    passes = []
+    passes, start = [], 0
     for target in targets:
-        rows = data[: target.size + len(target)].reshape(len(target), -1)
-        data = data[rows.size :]
-        if rows[:, 0].max() > 4:
+        stride = 1 + target[0].size
+        filters = data[start : start + stride * len(target) : stride]
+        if max(filters) > 4:
             raise ValueError("unknown row filter")
-        passes.append(_Pass(rows[:, 0], rows[:, 1:].reshape(target.shape), target))
+        steps = (stride, target.shape[2], 1)
+        residuals = np.ndarray(target.shape, np.uint8, data, offset=start + 1, strides=steps)
+        passes.append(_Pass(filters, residuals, target))
+        start += stride * len(target)
     if colour_type == _PALETTE:
         return picture, np.frombuffer(chunks[b"PLTE"][0], np.uint8).reshape(-1, 3), passes
     return picture, None, passes
@@ -153,7 +156,7 @@ def _unfilter(passes: list[_Pass]) -> None:
         n_rows, n_columns, _ = rows.target.shape
         windows.append(planes[first:last, 1 : n_rows + 1, 1 : n_columns + 1].transpose(1, 2, 0))
         windows[-1][:] = rows.residuals
-        filters[1 : n_rows + 1, first:last] = rows.filters[:, None]
+        filters[1 : n_rows + 1, first:last] = np.frombuffer(rows.filters, np.uint8)[:, None]
 
     cells = np.ascontiguousarray(planes.reshape(len(planes), -1).T).astype(np.int16)
     uses = np.array([filters == kind for kind in (1, 2, 3, 4)], np.int16)

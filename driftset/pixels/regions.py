@@ -103,7 +103,7 @@ class Particles:
     def colour(self) -> Sums:
         """The darkness summed in each colour channel; a grey picture has the same in all three."""
         planes = np.broadcast_to(self._mosaic.colours, (3, *self._mosaic.shape))
-        return {
+        return {"channels": np.full(self._mosaic.count, len(self._mosaic.planes))} | {
             f"{name}_sum": self._total(self._per_run(WHITE - plane.ravel()[self._pixels]))
             for name, plane in zip(("red", "green", "blue"), planes)
         }

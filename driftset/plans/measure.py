@@ -14,13 +14,12 @@ from driftset.functions.paths import IMAGES, ORIGINALS
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import reconcile
 from driftset.operators.joins import stack_by_name
-from driftset.operators.particles import measure_particles
-from driftset.operators.rasters import decode_images
+from driftset.operators.particles import measure_files, measure_particles
 from driftset.plans.dataset import Dataset
 from driftset.plans.sweep import sweep_orphans
 from driftset.runtime import concurrently, materialise, run_folder
 from driftset.settings import ImageSettings
-from driftset.sources.files import write_files
+from driftset.sources.files import write_files, writing
 from driftset.sources.folders import Folder, RunFolder
 from driftset.sources.jpeg import decode_jpegs, is_jpeg
 from driftset.sources.vault import FolderVault, Vault
@@ -62,24 +61,19 @@ def process_originals(
     not repeat the work. PNG files go from bytes to features in one pass. That pass also notes
     JPEG files, and only if there are any does a second one take them through the JVM's decoder.
     """
-
-    def measure(rasters: DataFrame) -> DataFrame:
-        measured = measure_particles(rasters, settings, [*features, "png"])
-        return write_files(measured, folder, "dest", "png").drop("length")
-
     files = vault.attach(pending).drop("failure").withColumn("is_jpeg", is_jpeg())
+    measured = measure_files(files, settings, features, writing(folder, "dest", "png"))
     seen = Observation()
-    done = materialise(
-        measure(decode_images(files)).observe(seen, F.count_if("is_jpeg").alias("jpegs"))
-    )
+    done = materialise(measured.observe(seen, F.count_if("is_jpeg").alias("jpegs")))
     if not seen.get["jpegs"]:
         return done.drop("is_jpeg")
 
     jpegs = done.where("is_jpeg").select(pending.columns)
     with run_folder(pending.sparkSession, "jpeg") as staging:
         rasters = decode_jpegs(vault.attach(jpegs), staging).join(jpegs, "objid")
-        redone = materialise(measure(rasters))
-    return done.where("not is_jpeg").drop("is_jpeg").unionByName(redone)
+        measured = measure_particles(rasters, settings, [*features, "png"])
+        redone = materialise(write_files(measured, folder, "dest", "png").drop("length"))
+    return done.where("is_jpeg is not true").drop("is_jpeg").unionByName(redone)
 
 
 def measure_dataset(

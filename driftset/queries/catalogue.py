@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from driftset.operators import changes, free_fields, inventory, objects, taxonomy
+from driftset.plans.site_map import draw_site_map
 from driftset.runtime import run_folder
 from driftset.sources.catalogue import Catalogue
 from driftset.sources.versions import save
@@ -49,6 +50,11 @@ def sampling_sites(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.sampling_sites(Catalogue(spark, sf_dir).validated())
 
 
+def site_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draw the map of where validated objects were sampled, and give its half-degree cells."""
+    return draw_site_map(Catalogue(spark, sf_dir).validated(), run_folder(spark, "map"))
+
+
 def annotator_credits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who validated how many of each project's objects, so that a dataset can credit them."""
     tables = Catalogue(spark, sf_dir)

@@ -92,11 +92,9 @@ def measure_colour_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``mean_red``, ``mean_green`` and ``mean_blue`` give its darkness in each colour.
     """
     files = Catalogue(spark, sf_dir).pictures("vault_files").select("path", "content")
-    decoded = rasters.decode_images(files).withColumn("channels", F.col("image.channels"))
     colours = ["mean_red", "mean_green", "mean_blue"]
-    measured = particles.measure_particles(
-        decoded, ImageSettings(grayscale=False), [*SHAPE_FEATURES, *colours, "saved_pixels", "png"]
-    )
+    features = [*SHAPE_FEATURES, *colours, "png", "channels", "saved_pixels"]
+    measured = particles.measure_files(files, ImageSettings(grayscale=False), features)
     stored = raster_jobs.save_with_quarantine(measured, run_folder(spark, "colour"))
     shown = ["area", "perimeter", "solidity", "mean_intensity", *colours, "saved_pixels"]
     return stored.select("path", "error", "channels", *shown)

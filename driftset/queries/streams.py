@@ -6,46 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftset.runtime import run_folder
 from driftset.sources.catalogue import Catalogue
-from driftset.streaming import images, labels, objects
+from driftset.streaming.jobs import stream_job
+
+
+def _caught_up(name: str, spark: SparkSession, sf_dir: str) -> DataFrame:
+    return stream_job(name, Catalogue(spark, sf_dir), run_folder(spark, "stream")).catch_up()
 
 
 def stream_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract validated objects as they arrive, with lineage and class, into a growing table."""
-    tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "stream")
-    arriving, sheet = tables.stream("catalogue_objects"), tables["grouping_sheet"]
-    return objects.extraction_job(arriving, sheet, tables["taxonomy"], folder).catch_up()
+    return _caught_up("extraction", spark, sf_dir)
 
 
 def stream_class_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each class's size and lineage up to date while objects arrive."""
-    tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "stream")
-    arriving, sheet = tables.stream("catalogue_objects"), tables["grouping_sheet"]
-    return objects.class_inventory_job(arriving, sheet, tables["taxonomy"], folder).catch_up()
+    return _caught_up("class_inventory", spark, sf_dir)
 
 
 def stream_current_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each object's current label, despite late and repeated deliveries."""
-    tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "stream")
-    feed, sheet = tables.stream("label_changes"), tables["grouping_sheet"]
-    return labels.current_labels_job(feed, sheet, folder).catch_up()
+    return _caught_up("current_labels", spark, sf_dir)
 
 
 def stream_daily_validations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count validations per day and class, to watch classes fill up before the next release."""
-    tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "stream")
-    feed, sheet = tables.stream("label_changes"), tables["grouping_sheet"]
-    return labels.daily_validations_job(feed, sheet, folder).catch_up()
+    return _caught_up("daily_validations", spark, sf_dir)
 
 
 def stream_fetch_originals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each validated object's original once, whichever of the two arrives first."""
-    tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "stream")
-    arriving, files = tables.stream("catalogue_objects"), tables.stream("vault_files")
-    return images.fetching_job(arriving, files, folder).catch_up()
+    return _caught_up("fetch_originals", spark, sf_dir)
 
 
 def stream_measure_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure files as they arrive in the vault, so that features are ready before labels are."""
-    files = Catalogue(spark, sf_dir).stream("vault_files")
-    measured = images.measuring_job(files, run_folder(spark, "stream")).catch_up()
+    measured = _caught_up("measure_images", spark, sf_dir)
     return measured.select("path", "error", "area", "mean_intensity", "perimeter", "solidity")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import tomllib
 from dataclasses import asdict, dataclass
 
 # Native fields that only say where on the scan an object lay, or how it was tagged.
@@ -38,6 +39,9 @@ class ImageSettings:
             value = getattr(self, name)
             if not isinstance(value, int) or value < 0:
                 raise ValueError(f"{name} must be a whole number of at least 0, not {value!r}")
+        for name in ("decorner", "save_particle", "grayscale"):
+            if not isinstance(getattr(self, name), bool):
+                raise ValueError(f"{name} must be true or false, not {getattr(self, name)!r}")
 
     def to_json(self) -> str:
         """The text stored with each measurement, by which results of other settings are told."""
@@ -74,3 +78,11 @@ class DatasetSettings:
         for name in ("val_share", "test_share"):
             if not 0 <= getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie between 0 and 1, not {getattr(self, name)!r}")
+
+    @classmethod
+    def from_toml(cls, text: str) -> DatasetSettings:
+        """Read settings whose image options are in a table ``[images]``. Unknown keys are errors."""
+        values = tomllib.loads(text)
+        images = ImageSettings(**values.pop("images", {}))
+        lists = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
+        return cls(**values | lists, images=images)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import posixpath
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from functools import reduce
@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from driftset.runtime import map_batches, materialise, task_count, with_batch_columns
+from driftset.batches import BatchStep, Columns, apply_steps, map_batches
+from driftset.runtime import materialise, task_count
 from driftset.sources.folders import Folder
 
 # Files whose content a task holds at once.
@@ -54,21 +55,33 @@ def _each_row(folder: Folder, action: Callable[..., Any], *columns: pa.Array) ->
 
 def with_lengths(rows: DataFrame, folder: Folder, path: str = "relative_path") -> DataFrame:
     """Add the ``length`` of each row's file, null if it is absent."""
-    return with_batch_columns(
-        rows,
-        lambda batch: {"length": _each_row(folder, folder.length, batch[path])},
-        "length bigint",
-    )
+
+    def look_up(batch: pa.RecordBatch) -> Columns:
+        return {"length": _each_row(folder, folder.length, batch[path])}
+
+    return apply_steps(rows, BatchStep(look_up, "length bigint"))
 
 
 def read_files(rows: DataFrame, folder: Folder, path: str = "relative_path") -> DataFrame:
     """Add the ``content`` of each row's file, null if it is absent."""
-    return with_batch_columns(
-        rows,
-        lambda batch: {"content": _each_row(folder, folder.read, batch[path])},
-        "content binary",
-        regroup=in_small_batches,
-    )
+
+    def read(batch: pa.RecordBatch) -> Columns:
+        return {"content": _each_row(folder, folder.read, batch[path])}
+
+    return apply_steps(rows, BatchStep(read, "content binary", regroup=in_small_batches))
+
+
+def writing(folder: Folder, path: str, content: str) -> BatchStep:
+    """The step behind :func:`write_files`, to run right after the one that makes the content."""
+
+    def write_one(relative: str, data: bytes) -> int:
+        folder.write(relative, data)
+        return len(data)
+
+    def write(batch: pa.RecordBatch) -> Columns:
+        return {"length": _each_row(folder, write_one, batch[path], batch[content])}
+
+    return BatchStep(write, "length bigint", drop=[content])
 
 
 def write_files(
@@ -79,20 +92,10 @@ def write_files(
     Rows without a path or content write nothing. Like any transformation this is lazy: the files
     are written when the result is.
     """
-
-    def write(relative: str, data: bytes) -> int:
-        folder.write(relative, data)
-        return len(data)
-
-    return with_batch_columns(
-        rows,
-        lambda batch: {"length": _each_row(folder, write, batch[path], batch[content])},
-        "length bigint",
-        drop=[content],
-    )
+    return apply_steps(rows, writing(folder, path, content))
 
 
-def _checksum(pieces: Iterable[bytes], also: Callable[[bytes], Any] = len) -> tuple[int, str]:
+def checksum(pieces: Iterable[bytes], also: Callable[[bytes], Any] = len) -> tuple[int, str]:
     """The length and SHA-256 of some content, passing each piece to ``also`` on the way."""
     length, digest = 0, hashlib.sha256()
     for piece in pieces:
@@ -105,16 +108,16 @@ def _checksum(pieces: Iterable[bytes], also: Callable[[bytes], Any] = len) -> tu
 def _add_checksums(
     rows: DataFrame, folder: Folder, check: Callable[..., tuple[int, str]], *columns: str
 ) -> DataFrame:
-    def check_batch(batch: pa.RecordBatch) -> dict[str, Sequence[Any]]:
+    def check_batch(batch: pa.RecordBatch) -> Columns:
         checked = _each_row(folder, check, *(batch[name] for name in columns))
         return dict(zip(("length", "sha256"), zip(*checked)))
 
-    return with_batch_columns(rows, check_batch, "length bigint, sha256 string")
+    return apply_steps(rows, BatchStep(check_batch, "length bigint, sha256 string"))
 
 
 def with_checksums(rows: DataFrame, folder: Folder) -> DataFrame:
     """Add the ``length`` and ``sha256`` of the file at each ``relative_path``, of any size."""
-    return _add_checksums(rows, folder, lambda at: _checksum(folder.pieces(at)), "relative_path")
+    return _add_checksums(rows, folder, lambda at: checksum(folder.pieces(at)), "relative_path")
 
 
 def copy_files(rows: DataFrame, source: Folder, target: Folder) -> DataFrame:
@@ -125,7 +128,7 @@ def copy_files(rows: DataFrame, source: Folder, target: Folder) -> DataFrame:
 
     def copy(source_path: str, relative_path: str) -> tuple[int, str]:
         with target.creating(relative_path) as file:
-            return _checksum(source.pieces(source_path), also=file.write)
+            return checksum(source.pieces(source_path), also=file.write)
 
     return _add_checksums(rows, target, copy, "source_path", "relative_path").drop("source_path")
 
@@ -166,7 +169,7 @@ def list_paths(
                     yield path, is_folder
         yield from ((path, True) for path in queue)
 
-    def walk_batch(batch: pa.RecordBatch) -> Iterator[dict[str, Sequence[Any]]]:
+    def walk_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
         entries = walk(batch["relative_path"].to_pylist())
         while some := list(islice(entries, 10_000)):
             yield dict(zip(("relative_path", "is_folder"), zip(*some)))

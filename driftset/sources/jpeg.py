@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftset.runtime import task_count, with_batch_columns
+from driftset.batches import BatchStep, apply_steps
+from driftset.runtime import task_count
 from driftset.sources.files import write_files
 from driftset.sources.folders import RunFolder
 
@@ -48,7 +49,7 @@ def decode_jpegs(files: DataFrame, staging: RunFolder) -> DataFrame:
         "image.nChannels as channels",
         "image.data",
     )
-    return with_batch_columns(decoded, _red_first, "data binary").selectExpr(
+    return apply_steps(decoded, BatchStep(_red_first, "data binary")).selectExpr(
         "objid", "if(height > 0, struct(height, width, channels, data), null) as image"
     )
 

@@ -6,13 +6,20 @@ details, each of which is a list of values in the order in which the fields were
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftset.functions.cells import identifier
+from driftset.batches import BatchStep, Columns, apply_steps, map_batches
+from driftset.functions.cells import identifier, literal
 from driftset.sources.folders import Folder
+from driftset.sources.versions import Versions
+
+Request = Callable[[int, int, int, int], Mapping[str, Any]]
 
 DETAIL_FIELDS = (
     "status",
@@ -31,6 +38,44 @@ _DOCUMENT_SCHEMA = (
 )
 
 
+def download_responses(
+    samples: DataFrame,
+    request: Request,
+    folder: Folder,
+    page_size: int = 10_000,
+    connections: int = 16,
+) -> Folder:
+    """Save the catalogue's answers for all objects of the samples as a new version of ``folder``.
+
+    Each sample is first asked for its total. Its pages are then dealt out independently, so one
+    huge sample is fetched over all ``connections`` at once. Returns the version's folder.
+
+    Args:
+        request: Runs on executors. Given a project, a sample, a start and a size, it returns that
+            window's ``object_ids`` and ``details`` in a stable order, and the sample's ``total``.
+    """
+
+    def probe(batch: pa.RecordBatch) -> Columns:
+        keys = zip(batch["project_id"].to_pylist(), batch["sample_id"].to_pylist())
+        return {"total": [request(project, sample, 0, 1)["total"] for project, sample in keys]}
+
+    def fetch(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for window in batch.to_pylist():
+            page = request(window["project_id"], window["sample_id"], window["start"], page_size)
+            yield {"document": [json.dumps({**page, **window})]}
+
+    keys = samples.select("project_id", "sample_id").repartition(connections, "sample_id")
+    windows = (
+        apply_steps(keys, BatchStep(probe, "total bigint"))
+        .where("total > 0")
+        .selectExpr("project_id", "sample_id", f"explode(sequence(0, total - 1, {page_size})) start")
+        .repartition(connections, "sample_id", "start")
+    )
+    with Versions(folder).next_version() as version:
+        map_batches(windows, fetch, "document string").write.text(version.uri)
+    return version
+
+
 class Responses:
     """The response files below a folder, whose details hold the fields named by ``layout``."""
 
@@ -78,6 +123,15 @@ class Responses:
         values = (f"{self._value_sql(name)} as {identifier(name)}" for name in fields)
         return objects.selectExpr("objid", "project_id", "sample_id", *values)
 
+    def catalogue_objects(self) -> DataFrame:
+        """All objects as the input table of that name. Further fields become its map ``free``."""
+        free = [name for name in self._layout if name not in DETAIL_FIELDS]
+        entries = ", ".join(f"{literal(name)}, {identifier(name)}" for name in free)
+        return self.objects(status=None).selectExpr(
+            *("objid", "project_id", "sample_id", *DETAIL_FIELDS),
+            f"cast(map({entries}) as map<string, string>) as free",
+        )
+
     def quarantine(self) -> DataFrame:
         """The documents that give no objects: ``file``, ``problem`` and ``document``."""
         parsed = "to_json(struct(project_id, sample_id, object_ids, details))"

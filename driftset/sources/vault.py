@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from http.client import HTTPException
 from typing import Any, Protocol
@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.functions.paths import is_contained
 from driftset.operators.joins import join_salted
-from driftset.runtime import task_count, with_batch_columns
+from driftset.runtime import task_count
 from driftset.sources.files import in_small_batches, read_files, spread
 from driftset.sources.folders import Folder
 
@@ -84,7 +85,7 @@ class WebVault:
     opener: Callable[..., Any] = urlopen
 
     def attach(self, objects: DataFrame) -> DataFrame:
-        def download(batch: pa.RecordBatch) -> dict[str, Sequence[Any]]:
+        def download(batch: pa.RecordBatch) -> Columns:
             names = batch["_name"].to_pylist()
             results = {name: self.get(name) for name in set(names) if name is not None}
             outcomes = (results.get(name, (None, None)) for name in names)
@@ -93,13 +94,8 @@ class WebVault:
         tasks = min(self.connections, task_count(objects.sparkSession))
         # Sorting brings the objects that share a file into one batch, which asks for it once.
         named = _with_safe_name(objects.repartition(tasks, "objid"), "img_file_name")
-        return with_batch_columns(
-            named.sortWithinPartitions("_name"),
-            download,
-            "content binary, failure string",
-            drop=["_name"],
-            regroup=in_small_batches,
-        )
+        step = BatchStep(download, "content binary, failure string", ["_name"], in_small_batches)
+        return apply_steps(named.sortWithinPartitions("_name"), step)
 
     def get(self, name: str) -> tuple[bytes | None, str | None]:
         """Request one file. Gives its content, or why that failed, or neither if it is absent."""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from driftset.functions.paths import original_path
 from driftset.operators.joins import stack_by_name
 from driftset.operators.objects import validated
-from driftset.operators.particles import measure_particles
-from driftset.operators.rasters import decode_images
+from driftset.operators.particles import measure_files
 from driftset.runtime import no_rows
 from driftset.settings import ImageSettings
 from driftset.sources.files import write_files
@@ -28,8 +27,7 @@ def measuring_job(
     files: DataFrame, folder: Folder, settings: ImageSettings = ImageSettings()
 ) -> StreamJob:
     """Append the shape features of each arriving PNG file, or its ``error``. It keeps no state."""
-    rasters = decode_images(files.select("path", "content"))
-    return appending(measure_particles(rasters, settings), folder)
+    return appending(measure_files(files.select("path", "content"), settings), folder)
 
 
 def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> StreamJob:

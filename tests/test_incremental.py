@@ -10,30 +10,13 @@ import pytest
 from driftset.plans.upsert import LiveExtraction, delivery_batches
 from driftset.queries.sql import reference_sql
 from driftset.sources.versions import KeyedTable
-from driftset.streaming import images, labels, objects
+from driftset.streaming.jobs import STREAMS, stream_job
+from driftset.streaming.labels import daily_validations_job
 from tests import by_hand
 from tests.support import add_part, assert_matches_sql, files_below, make_catalogue, rows_of, table
 
 SQL = reference_sql()
 
-JOBS = {
-    "stream_extraction": lambda t, folder: objects.extraction_job(
-        t.stream("catalogue_objects", 1), t["grouping_sheet"], t["taxonomy"], folder
-    ),
-    "stream_class_inventory": lambda t, folder: objects.class_inventory_job(
-        t.stream("catalogue_objects", 1), t["grouping_sheet"], t["taxonomy"], folder
-    ),
-    "stream_current_labels": lambda t, folder: labels.current_labels_job(
-        t.stream("label_changes", 1), t["grouping_sheet"], folder
-    ),
-    "stream_daily_validations": lambda t, folder: labels.daily_validations_job(
-        t.stream("label_changes", 1), t["grouping_sheet"], folder, repeats_within="1 day"
-    ),
-    "stream_fetch_originals": lambda t, folder: images.fetching_job(
-        t.stream("catalogue_objects", 1), t.stream("vault_files", 1), folder
-    ),
-}
-
 
 class Arrivals:
     """A copy of the tables into which the rows of the growing ones arrive in random thirds."""
@@ -50,6 +33,12 @@ class Arrivals:
         for name, rows in self._rows.items():
             random.Random(name).shuffle(rows)
 
+    def catch_up(self, stream: str, folder):
+        return stream_job(stream, self.tables, folder, files_per_batch=1).catch_up()
+
+    def check(self, stream: str, folder) -> None:
+        assert_matches_sql(self.catch_up(stream, folder), self.path, SQL[f"stream_{stream}"])
+
     def deliver(self, *thirds: int) -> None:
         for third in thirds:
             for name, rows in self._rows.items():
@@ -62,14 +51,14 @@ def arrivals(spark, data_dir, tmp_path):
     return Arrivals(spark, data_dir / "sf0.001", tmp_path / "arriving tables")
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in STREAMS if f"stream_{name}" in SQL])
 def test_a_restarted_stream_matches_the_batch_result_at_every_stop(arrivals, folder, name):
     for thirds in [(), (0,), (1, 2)]:
         arrivals.deliver(*thirds)
-        assert_matches_sql(JOBS[name](arrivals.tables, folder).catch_up(), arrivals.path, SQL[name])
+        arrivals.check(name, folder)
 
 
-@pytest.mark.parametrize("name", ["stream_current_labels", "stream_fetch_originals"])
+@pytest.mark.parametrize("name", ["current_labels", "fetch_originals"])
 def test_a_batch_replayed_after_a_crash_counts_nothing_twice(arrivals, folder, monkeypatch, name):
     arrivals.deliver(0, 1, 2)
     upsert, calls = KeyedTable.upsert, []
@@ -82,13 +71,20 @@ def test_a_batch_replayed_after_a_crash_counts_nothing_twice(arrivals, folder, m
 
     monkeypatch.setattr(KeyedTable, "upsert", crash_after_writing)
     with pytest.raises(Exception, match="made-up crash"):
-        JOBS[name](arrivals.tables, folder).catch_up()
-    assert_matches_sql(JOBS[name](arrivals.tables, folder).catch_up(), arrivals.path, SQL[name])
+        arrivals.catch_up(name, folder)
+    arrivals.check(name, folder)
+
+
+def test_bounded_state_still_drops_repeats_and_keeps_late_changes(arrivals, folder):
+    arrivals.deliver(0, 1, 2)
+    feed, sheet = arrivals.tables.stream("label_changes", 1), arrivals.tables["grouping_sheet"]
+    daily = daily_validations_job(feed, sheet, folder, repeats_within="1 hour").catch_up()
+    assert_matches_sql(daily, arrivals.path, SQL["stream_daily_validations"])
 
 
 def test_streamed_originals_are_stored_unchanged(arrivals, folder):
     arrivals.deliver(0, 1, 2)
-    stored = JOBS["stream_fetch_originals"](arrivals.tables, folder).catch_up()
+    stored = arrivals.catch_up("fetch_originals", folder)
     originals = arrivals.tables.vault().attach(arrivals.tables.validated()).join(stored, "objid")
     on_disk = {f"orig_imgs/{name}": data for name, data in files_below(folder / "orig_imgs").items()}
     assert on_disk == dict(rows_of(originals, "source", "content"))
@@ -97,7 +93,7 @@ def test_streamed_originals_are_stored_unchanged(arrivals, folder):
 def test_each_arriving_file_is_measured_once(arrivals, folder):
     for thirds in [(0,), (1, 2)]:
         arrivals.deliver(*thirds)
-        measured = images.measuring_job(arrivals.tables.stream("vault_files", 1), folder).catch_up()
+        measured = arrivals.catch_up("measure_images", folder)
     files = rows_of(arrivals.tables["vault_files"], "path", "content")
     results = [(path, by_hand.measure_file(content)) for path, content in files]
     assert len(measured.columns) == 2 + 65

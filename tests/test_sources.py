@@ -5,7 +5,7 @@ from urllib.error import HTTPError
 
 import pytest
 
-from driftset.sources.responses import Responses
+from driftset.sources.responses import DETAIL_FIELDS, Responses, download_responses
 from driftset.sources.vault import FolderVault, TableVault, WebVault, mounted_or_web
 from tests.support import rows_of, table
 
@@ -56,6 +56,25 @@ def test_damaged_documents_are_quarantined(responses):
     ]
 
 
+def test_a_download_pages_through_every_sample_into_a_catalogue_table(spark, folder):
+    sizes = {1: 0, 2: 1, 3: 20, 4: 45}
+
+    def request(project, sample, start, size):
+        objids = [100 * sample + i for i in range(sizes[sample])][start : start + size]
+        details = [["V", project, None, f"{objid}.png", 1.5, None, "7"] for objid in objids]
+        return {"total": sizes[sample], "object_ids": objids, "details": details}
+
+    samples = table(spark, "project_samples", [(sample, 9) for sample in sizes])
+    pages = download_responses(samples, request, folder, page_size=10, connections=3)
+    objects = Responses(spark, pages, [*DETAIL_FIELDS, "perim."]).catalogue_objects()
+    assert objects.dtypes == table(spark, "catalogue_objects").dtypes
+    assert rows_of(objects) == [
+        (objid, 9, sample, "V", 9, None, f"{objid}.png", 1.5, None, {"perim.": "7"})
+        for sample, size in sizes.items()
+        for objid in range(100 * sample, 100 * sample + size)
+    ]
+
+
 @pytest.mark.parametrize("kind", ["table", "folder", "web"])
 def test_all_vaults_give_the_same_content_and_nothing_from_outside(spark, folder, kind):
     stored = {"a/é #1?.png": b"one", "a/empty": b""}

@@ -1,5 +1,7 @@
 import gzip
 import hashlib
+import io
+import tarfile
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +11,7 @@ import pytest
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.reconcile import MissingOriginalsError, image_manifest
 from driftset.plans import finalise
+from driftset.plans.archive import archive_release
 from driftset.plans.build import STAGES, build_dataset
 from driftset.plans.dataset import Dataset
 from driftset.plans.extract import extract_projects
@@ -20,7 +23,7 @@ from driftset.plans.sweep import sweep_orphans
 from driftset.settings import DatasetSettings, ImageSettings
 from driftset.sources.folders import Folder
 from driftset.sources.vault import WebVault
-from driftset.sources.versions import VersionedTable
+from driftset.sources.versions import VersionedTable, Versions
 from tests import by_hand
 from tests.small_catalogue import OBJECTS, VAULT, small_catalogue
 from tests.support import files_below, rows_of, table
@@ -67,7 +70,7 @@ def test_a_release_holds_only_finished_files_and_its_manifest_lists_them_all(bui
     files = files_below(release.folder)
     assert {path.split("/")[0] for path in files} == {
         *("taxa.csv.gz", "features_native.csv.gz", "features_shape.csv.gz", "imgs"),
-        *("sites.csv", "inventory.tsv", "MANIFEST.csv", "_COMPLETE"),
+        *("sites.csv", "map.png", "inventory.tsv", "MANIFEST.csv", "_COMPLETE"),
     }
     assert "imgs/egg%2Fcyst é/2.png" in files
     assert rows_of(release.manifest()) == sorted(
@@ -81,6 +84,35 @@ def test_a_release_holds_only_finished_files_and_its_manifest_lists_them_all(bui
     assert rows_of(release.table("sites.csv")) == [(10.0, 5.0), (20.0, 5.0)]
 
 
+def test_archives_unpack_to_the_release_and_are_reproducible(built, folder):
+    release = built[1]["finalise"]
+    index = rows_of(archive_release(release, folder, archive_bytes=20_000))
+    unpacked = {}
+    for name, length, digest in index:
+        content = (folder / "v000001").read(name)
+        assert (length, digest) == (len(content), hashlib.sha256(content).hexdigest())
+        with tarfile.open(fileobj=io.BytesIO(content)) as archive:
+            unpacked |= {member.name: archive.extractfile(member).read() for member in archive}
+    assert len(index) > 1
+    assert unpacked == {path: release.folder.read(path) for path, *_ in rows_of(release.manifest())}
+    assert rows_of(archive_release(release, folder, archive_bytes=20_000)) == index
+
+
+def test_a_release_that_was_tampered_with_is_not_archived(spark, folder, own_folder):
+    folder.write("notes.txt", b"as released")
+    release = finalise.publish(Dataset(spark, folder))
+    release.folder.write("notes.txt", b"as tampered")
+    with pytest.raises(Exception, match="notes.txt has changed"):
+        archive_release(release, own_folder)
+    assert not Versions(own_folder).exists()
+
+
+def test_the_map_has_a_dot_at_each_site(built):
+    picture = by_hand.first_channel(built[1]["finalise"].folder.read("map.png"))
+    dots = [(r, c) for r, line in enumerate(picture) for c, grey in enumerate(line) if grey < 200]
+    assert dots == [((90 - 20) * 2, (180 + 5) * 2), ((90 - 10) * 2, (180 + 5) * 2)]
+
+
 def test_labels_are_written_in_objid_order(built):
     parts = sorted(Path(built[0].labels.current().path).glob("part-*"))
     lines = [line for part in parts for line in gzip.decompress(part.read_bytes()).splitlines()[1:]]
