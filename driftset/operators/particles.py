@@ -51,6 +51,47 @@ def _with_ingredients(features: Iterable[str]) -> set[str]:
     return needed
 
 
+class Measurement:
+    """The pixel work and the formulas that a choice of features needs, and nothing more.
+
+    Args:
+        features: Names from :data:`driftset.functions.shape.FORMULAS`; ``label``, ``n_regions``,
+            ``n_foreground`` and ``n_border``; ``png``, the image that a dataset stores, with its
+            ``channels`` and ``saved_pixels``.
+    """
+
+    def __init__(self, features: Sequence[str]) -> None:
+        needed = _with_ingredients([*features, "n_pixels"])
+        if unknown := [name for name in features if name not in needed]:
+            raise ValueError(f"unknown features: {', '.join(unknown)}")
+        self._features = list(features)
+        self._looks = [look for look, columns in _PIXEL_SUMS.items() if needed & columns.keys()]
+        self._sums = {name: kind for name, kind in _SUM_TYPES.items() if name in needed}
+        self._formulas = {name: formula for name, formula in FORMULAS.items() if name in needed}
+
+    @property
+    def step(self) -> BatchStep:
+        """Replaces a cropped ``image`` by its particle's pixel sums, null if it is blank."""
+        return mosaic_step(self._pixel_sums, ", ".join(map(" ".join, self._sums.items())))
+
+    def finish(self, summed: DataFrame) -> DataFrame:
+        """Replace the pixel sums by the features, less any that a later step has used up."""
+        carried = [name for name in summed.columns if name not in {*self._sums, "error"}]
+        derived = summed.selectExpr("*", *(f"{sql} as {n}" for n, sql in self._formulas.items()))
+        available = {*summed.columns, *self._formulas}
+        return derived.selectExpr(
+            *map(identifier, carried),
+            "coalesce(error, if(n_pixels is null, 'blank', null)) as error",
+            *(name for name in self._features if name in available),
+        )
+
+    def _pixel_sums(self, mosaic: Mosaic) -> Columns:
+        particles = Particles(Regions(mosaic))
+        sums = {name: values for look in self._looks for name, values in look(particles).items()}
+        blank = sums["n_pixels"] == 0
+        return {name: pa.array(sums[name], mask=blank) for name in self._sums}
+
+
 def measure_particles(
     rasters: DataFrame,
     settings: ImageSettings | Column = ImageSettings(),
@@ -58,63 +99,25 @@ def measure_particles(
 ) -> DataFrame:
     """Replace each ``image`` by ``error`` and the features of its largest region.
 
-    Only the pixel work that the chosen features need is done. Where ``error`` is set, which is
-    ``blank`` for a picture without foreground, all of them are null.
+    Where ``error`` is set, which is ``blank`` for a picture without foreground, they are null.
 
     Args:
         settings: The same settings for all rows, or a struct column with each row's own.
-        features: Names from :data:`driftset.functions.shape.FORMULAS`; ``label``, ``n_regions``,
-            ``n_foreground`` and ``n_border``; ``png``, the image that a dataset stores, and
-            ``saved_pixels``, its size.
+        features: Any that :class:`Measurement` knows.
     """
-    return _measure(crop_images(rasters, settings), features)
+    measurement = Measurement(features)
+    return measurement.finish(apply_steps(crop_images(rasters, settings), measurement.step))
 
 
 def measure_files(
     files: DataFrame,
     settings: ImageSettings | Column = ImageSettings(),
     features: Sequence[str] = SHAPE_FEATURES,
-    saving: BatchStep | None = None,
 ) -> DataFrame:
-    """Decode each PNG ``content`` and :func:`measure_particles`, with no pixels leaving Python.
-
-    Args:
-        saving: A step that takes each ``png`` on the spot, to store it.
-    """
+    """Decode each PNG ``content`` and :func:`measure_particles`, with no pixels leaving Python."""
+    measurement = Measurement(features)
     files = files.withColumn("settings", settings_column(settings))
-    return _measure(files, features, DECODING_AND_CROPPING, saving)
-
-
-def _measure(
-    rows: DataFrame,
-    features: Sequence[str],
-    decoding: BatchStep | None = None,
-    saving: BatchStep | None = None,
-) -> DataFrame:
-    needed = _with_ingredients([*features, "n_pixels", *(["png"] if saving else [])])
-    if unknown := [name for name in features if name not in needed]:
-        raise ValueError(f"unknown features: {', '.join(unknown)}")
-    sum_types = {name: kind for name, kind in _SUM_TYPES.items() if name in needed}
-    looks = [look for look, columns in _PIXEL_SUMS.items() if needed & columns.keys()]
-
-    def pixel_sums(mosaic: Mosaic) -> Columns:
-        particles = Particles(Regions(mosaic))
-        sums = {name: values for look in looks for name, values in look(particles).items()}
-        blank = sums["n_pixels"] == 0
-        return {name: pa.array(sums[name], mask=blank) for name in sum_types}
-
-    summing = mosaic_step(pixel_sums, ", ".join(map(" ".join, sum_types.items())))
-    used_up = {*needed, "content" if decoding else "image", "settings", "error"}
-    formulas = (f"{formula} as {name}" for name, formula in FORMULAS.items() if name in needed)
-    return (
-        apply_steps(rows.drop(*needed & set(rows.columns)), *filter(None, [decoding, summing, saving]))
-        .selectExpr("*", *formulas)
-        .selectExpr(
-            *(identifier(name) for name in rows.columns if name not in used_up),
-            "coalesce(error, if(n_pixels is null, 'blank', null)) as error",
-            *features,
-        )
-    )
+    return measurement.finish(apply_steps(files, DECODING_AND_CROPPING, measurement.step))
 
 
 def particle_features(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftset.functions.lineage import lineage_nodes, lineage_path, root_first
-from driftset.operators.joins import Lookup
+from driftset.operators.joins import Lookup, join_salted
 from driftset.runtime import checkpoint, materialise
 
 
@@ -80,7 +80,9 @@ def suggest_grouping(counts: DataFrame, min_size: int = 7, max_groups: int = 100
     return grouped.withColumn("group_size", size_of[F.col("group_lineage")].cast("bigint"))
 
 
-def resolve_linked_taxa(links: DataFrame, taxonomy: DataFrame) -> DataFrame:
+def resolve_linked_taxa(
+    links: DataFrame, taxonomy: DataFrame, salt_above: int = 50_000
+) -> DataFrame:
     """Build the lineage of taxa that are known only by ``parent_id``, for chains of any depth.
 
     ``outcome`` says where a taxon's chain ends: ``anchored`` in the taxonomy, at a new ``root``,
@@ -89,8 +91,9 @@ def resolve_linked_taxa(links: DataFrame, taxonomy: DataFrame) -> DataFrame:
     Each pass joins every unfinished walk to the walk that starts where it stands, which doubles
     its length, so a chain of d links takes about log2(d) passes. While a chain that ends is
     unfinished, some walk on it finishes in every pass; once none does, all others are cycles.
-    The walks are stored tables on both sides of that join, which lets adaptive execution split
-    the partition of an ancestor that very many of them stand on.
+
+    Args:
+        salt_above: Walks gather on common ancestors, so passes with more than this are salted.
     """
     anchors = taxonomy.select(
         F.col("txo_id").alias("parent_id"), root_first("ancestors").alias("above")
@@ -102,23 +105,17 @@ def resolve_linked_taxa(links: DataFrame, taxonomy: DataFrame) -> DataFrame:
             "case when parent_id is null then 'root' when above is not null then 'anchored' end"
             " as outcome",
             "parent_id as reached",
+            "txo_id as lowest_id",
             "array_append(coalesce(above, array()), name) as names",
         )
     )
     finished: list[DataFrame] = []
-    while n_open:
-        ahead = reduce(DataFrame.union, finished, walks).alias("ahead")
+    n_before = None
+    while n_open not in (0, n_before):
+        every_walk = reduce(DataFrame.union, finished, walks)
         finished.append(walks.where("outcome is not null"))
-        unfinished = walks.where("outcome is null").alias("walk")
-        doubled = unfinished.join(ahead, F.expr("walk.reached = ahead.txo_id"), "left").selectExpr(
-            "walk.txo_id",
-            "if(ahead.txo_id is null, 'dangling', ahead.outcome) as outcome",
-            "ahead.reached",
-            "concat(ahead.names, walk.names) as names",
-        )
+        doubled = _double(walks.where("outcome is null"), every_walk, n_open > salt_above)
         n_before, (walks, n_open) = n_open, _store_walks(doubled)
-        if n_open == n_before:
-            break
 
     names = F.when(F.col("outcome").isin("anchored", "root"), F.col("names"))
     return reduce(DataFrame.union, finished, walks).select(
@@ -130,6 +127,27 @@ def resolve_linked_taxa(links: DataFrame, taxonomy: DataFrame) -> DataFrame:
     )
 
 
+def _double(walks: DataFrame, every_walk: DataFrame, salted: bool) -> DataFrame:
+    """Continue each walk by the one that starts at the taxon that it has reached.
+
+    Two halves with the same lowest id have passed the same taxon. That ends short cycles early,
+    before their names pile up.
+    """
+    onward = every_walk.selectExpr("txo_id as reached", "struct(*) as ahead")
+    if salted:
+        joined = join_salted(walks, onward, ["reached"], spread_by="txo_id")
+    else:
+        joined = walks.join(onward, "reached", "left")
+    return joined.selectExpr(
+        "txo_id",
+        "case when ahead is null then 'dangling' when ahead.lowest_id = lowest_id then 'cycle'"
+        " else ahead.outcome end as outcome",
+        "ahead.reached",
+        "least(ahead.lowest_id, lowest_id) as lowest_id",
+        "concat(ahead.names, names) as names",
+    )
+
+
 def _store_walks(walks: DataFrame) -> tuple[DataFrame, int]:
     unfinished = Observation()
     stored = materialise(walks.observe(unfinished, F.expr("count_if(outcome is null) as n")))

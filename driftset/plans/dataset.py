@@ -12,7 +12,7 @@ from driftset.operators.reconcile import with_listed_length
 from driftset.runtime import concurrently, materialise, no_rows, run_folder
 from driftset.sources.files import spread, with_lengths
 from driftset.sources.folders import Folder
-from driftset.sources.versions import VersionedTable, Versions
+from driftset.sources.versions import KeyedTable, VersionedTable, Versions
 
 LABELS = "taxa.csv.gz"
 NATIVE_FEATURES = "features_native.csv.gz"
@@ -37,7 +37,7 @@ class Dataset:
         self.labels = self.table(LABELS)
         self.native_features = self.table(NATIVE_FEATURES)
 
-        self.measurements = self.table("orig_measurements.parquet")
+        self.measurements = KeyedTable(spark, folder / "orig_measurements.parquet", ["objid"])
         self.orphans = self.table("orig_orphans.tsv")
         self.shape_features = self.table(SHAPE_FEATURES)
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftset.functions import paths
+from driftset.functions.cells import literal
+from driftset.operators.changes import class_moves
 from driftset.operators.inventory import in_lineage_order, sampling_sites
 from driftset.operators.joins import stack_by_name
 from driftset.plans.dataset import LABELS, SHAPE_FEATURES, Dataset
@@ -43,13 +45,13 @@ class Release:
         return self.table(MANIFEST)
 
     def images(self) -> DataFrame:
-        """The ``relative_path`` of every image that is there now."""
-        return list_paths(self.spark, self.folder, "*.png", below=paths.IMAGES)
+        """The ``relative_path`` of every image."""
+        return self.manifest().where(paths.is_image_path()).select("relative_path")
 
     def contents(self) -> DataFrame:
         """Read everything back: each table's ``n_records`` and each image's ``sha256``."""
         tables = [
-            self.table(name).select(F.lit(name).alias("relative_path"), F.expr("count(*) n_records"))
+            self.table(name).selectExpr(f"{literal(name)} as relative_path", "count(*) as n_records")
             for name in self.table_names()
         ]
         images = with_checksums(spread(self.images(), "relative_path"), self.folder)
@@ -78,12 +80,21 @@ def finalise_dataset(dataset: Dataset) -> Release:
     classes = dataset.labels.read().groupBy("lineage", "taxon").agg(F.count("*").alias("n"))
     concurrently(
         dataset.spark,
+        lambda: _require_current_measurements(dataset),
         lambda: dataset.sites.write(sampling_sites(dataset.extraction.read())),
         lambda: dataset.inventory.write(in_lineage_order(classes)),
     )
     return publish(dataset)
 
 
+def _require_current_measurements(dataset: Dataset) -> None:
+    """A release must not pair new labels with the images and features of older ones."""
+    if dataset.measurements.exists():
+        moves = class_moves(dataset.measurements.read(), dataset.labels.read())
+        if n_stale := moves.where("action != 'kept'").count():
+            raise ValueError(f"{n_stale} objects are not measured as labelled; measure again first")
+
+
 def publish(dataset: Dataset) -> Release:
     """Copy the dataset into a new release, which is marked complete only once its manifest is.
 
@@ -100,10 +111,10 @@ def _files_to_release(dataset: Dataset) -> DataFrame:
     """The ``source_path`` of each file to release and its ``relative_path`` in the release.
 
     Working material is not even listed. Of a table only the version in force is taken, and its
-    parts move up into the table's own folder. Once the dataset has been measured, only images that
-    belong to a measured object are taken.
+    parts move up into the table's own folder. The images of a measured dataset are taken from its
+    feature table, which leaves orphans out and spares listing the class folders.
     """
-    in_force = {}
+    is_measured, in_force = dataset.measurements.exists(), {}
     for name, is_folder in dataset.folder.entries():
         if is_folder and not name.startswith(paths.WORKING_PREFIX):
             if (versions := Versions(dataset.folder / name)).exists():
@@ -114,13 +125,11 @@ def _files_to_release(dataset: Dataset) -> DataFrame:
         if entry in in_force and below:
             is_bookkeeping = below[-1].startswith((".", "_")) and below[-1] != SCHEMA
             return below[0] != in_force[entry] or is_bookkeeping
-        return entry.startswith(paths.WORKING_PREFIX)
+        return entry.startswith(paths.WORKING_PREFIX) or (is_measured and entry == paths.IMAGES)
 
     files = list_paths(dataset.spark, dataset.folder, skip=skip)
-    if dataset.measurements.exists():
-        wanted = dataset.measurements.read().where("error is null").select("dest")
-        files = files.join(wanted, F.col("relative_path") == F.col("dest"), "left")
-        files = files.where(F.col("dest").isNotNull() | ~paths.is_image_path())
+    if is_measured:
+        files = files.union(dataset.measurements.read().where("error is null").select("dest"))
 
     path = F.col("relative_path")
     moved_up = F.regexp_replace(path, r"\A([^/]*)/[^/]*", "$1")

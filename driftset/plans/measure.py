@@ -10,18 +10,21 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from driftset.batches import apply_steps
+from driftset.functions.cells import literal
 from driftset.functions.paths import IMAGES, ORIGINALS
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import reconcile
 from driftset.operators.joins import stack_by_name
-from driftset.operators.particles import measure_files, measure_particles
+from driftset.operators.particles import Measurement
+from driftset.operators.rasters import DECODING_AND_CROPPING, crop_images, settings_column
 from driftset.plans.dataset import Dataset
 from driftset.plans.sweep import sweep_orphans
-from driftset.runtime import concurrently, materialise, run_folder
+from driftset.runtime import concurrently, materialise, no_rows, run_folder
 from driftset.settings import ImageSettings
-from driftset.sources.files import write_files, writing
+from driftset.sources.files import writing
 from driftset.sources.folders import Folder, RunFolder
-from driftset.sources.jpeg import decode_jpegs, is_jpeg
+from driftset.sources.jpeg import NOTING_JPEGS, decode_jpegs
 from driftset.sources.vault import FolderVault, Vault
 
 logger = logging.getLogger(__name__)
@@ -61,9 +64,13 @@ def process_originals(
     not repeat the work. PNG files go from bytes to features in one pass. That pass also notes
     JPEG files, and only if there are any does a second one take them through the JVM's decoder.
     """
-    files = vault.attach(pending).drop("failure").withColumn("is_jpeg", is_jpeg())
-    measured = measure_files(files, settings, features, writing(folder, "dest", "png"))
+    measurement, saving = Measurement([*features, "png"]), writing(folder, "dest", "png")
+    summed = vault.attach(
+        pending.withColumn("settings", settings_column(settings)),
+        *(NOTING_JPEGS, DECODING_AND_CROPPING, measurement.step, saving),
+    )
     seen = Observation()
+    measured = measurement.finish(summed.drop("failure", "length"))
     done = materialise(measured.observe(seen, F.count_if("is_jpeg").alias("jpegs")))
     if not seen.get["jpegs"]:
         return done.drop("is_jpeg")
@@ -71,9 +78,9 @@ def process_originals(
     jpegs = done.where("is_jpeg").select(pending.columns)
     with run_folder(pending.sparkSession, "jpeg") as staging:
         rasters = decode_jpegs(vault.attach(jpegs), staging).join(jpegs, "objid")
-        measured = measure_particles(rasters, settings, [*features, "png"])
-        redone = materialise(write_files(measured, folder, "dest", "png").drop("length"))
-    return done.where("is_jpeg is not true").drop("is_jpeg").unionByName(redone)
+        summed = apply_steps(crop_images(rasters, settings), measurement.step, saving)
+        redone = materialise(measurement.finish(summed.drop("length")))
+    return done.where("not is_jpeg").drop("is_jpeg").unionByName(redone)
 
 
 def measure_dataset(
@@ -84,6 +91,7 @@ def measure_dataset(
     vault: Vault | None = None,
     earlier: DataFrame | None = None,
     listing: DataFrame | None = None,
+    instalments: int = 1,
 ) -> MeasureSummary:
     """Bring the dataset's images and shape features in line with the manifest and the settings.
 
@@ -98,31 +106,24 @@ def measure_dataset(
         earlier: Features measured elsewhere under these settings, with ``measured_at``, to start
             from while the dataset has none of its own.
         listing: Files to take as stored although they are not in the dataset folder.
+        instalments: In how many parts to do and save the work; a stop loses at most one.
     """
     had_images = (dataset.folder / IMAGES).exists()
-    pending, kept = manifest.select("objid", "taxon", "img_file_name", "source", "dest"), []
-    if (saved := _reusable_rows(dataset, settings, earlier)) is not None:
-        planned = dataset.with_presence(pending, "dest", IMAGES, listing)
-        in_place = planned.where("is_stored").select("objid", "taxon", "dest")
-        matching = saved.join(in_place, "objid").where("coalesce(saved_dest, dest) = dest")
-        kept = [matching.drop("saved_dest").withColumn("action", F.lit("kept"))]
-        pending = planned.drop("is_stored").join(matching.select("objid"), "objid", "left_anti")
-
+    saved = _reusable_rows(dataset, settings, earlier)
+    pending, kept = _divide_work(dataset, manifest, saved, listing)
     vault = vault or FolderVault(dataset.folder, "source")
-    processed = process_originals(pending, vault, dataset.folder, settings).selectExpr(
-        "objid",
-        "taxon",
-        "dest",
-        "'processed' as action",
-        f"timestamp_ntz'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}' as measured_at",
-        "error",
-        *SHAPE_FEATURES,
-    )
+
+    processed = []
+    for number in range(instalments):
+        share = pending.where(f"pmod(xxhash64(objid), {instalments}) = {number}")
+        rows = process_originals(share, vault, dataset.folder, settings)
+        processed.append(_as_saved(rows, settings))
+        if number < instalments - 1:
+            dataset.measurements.upsert(processed[-1])
+
     counts = Observation()
     dataset.measurements.write(
-        stack_by_name([processed, *kept])
-        .withColumn("settings", F.lit(settings.to_json()))
-        .observe(
+        stack_by_name([*processed, *kept]).observe(
             counts,
             F.expr("count_if(action = 'kept') as kept"),
             F.expr("count_if(action = 'processed' and error is null) as measured"),
@@ -142,24 +143,63 @@ def measure_dataset(
     return summary
 
 
+def _as_saved(processed: DataFrame, settings: ImageSettings) -> DataFrame:
+    return processed.selectExpr(
+        "objid",
+        "taxon",
+        "dest",
+        "'processed' as action",
+        f"{literal(settings.to_json())} as settings",
+        f"timestamp_ntz'{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}' as measured_at",
+        "error",
+        *SHAPE_FEATURES,
+    )
+
+
 def _reusable_rows(
     dataset: Dataset, settings: ImageSettings, earlier: DataFrame | None
 ) -> DataFrame | None:
-    """The saved features that need not be measured again, with the path of their image if known.
+    """The saved features that are good under these settings, or ``None`` if none can be.
 
-    The path matters because an object can return to a class whose folder still holds its image
-    from older settings.
+    Rows of other settings are retired before any image is replaced. Otherwise a run that stops
+    halfway would leave them vouching for images that they no longer describe.
     """
+    current = literal(settings.to_json())
     if dataset.measurements.exists():
-        saved = dataset.measurements.read().where(F.col("settings") == settings.to_json())
-        return saved.where("error is null").selectExpr(
-            "objid", "dest as saved_dest", "measured_at", *SHAPE_FEATURES
-        )
+        saved = dataset.measurements.read()
+        if not saved.where(f"settings != {current}").isEmpty():
+            dataset.measurements.write(no_rows(dataset.spark, saved.schema))
+            return None
+        return saved.where("error is null")
     if earlier is not None:
-        return reconcile.latest_features(earlier).withColumn("saved_dest", F.expr("string(null)"))
+        latest = reconcile.latest_features(earlier)
+        return latest.selectExpr("*", f"{current} as settings", "string(null) as dest")
     return None
 
 
+def _divide_work(
+    dataset: Dataset, manifest: DataFrame, saved: DataFrame | None, listing: DataFrame | None
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The objects to process, and the saved rows, if any, that stay.
+
+    A row must have been made for the object's present ``dest``, because an object can return to a
+    class whose folder still holds its image from older settings.
+    """
+    wanted = manifest.select("objid", "taxon", "img_file_name", "source", "dest")
+    if saved is None:
+        return wanted, []
+    checked = dataset.with_presence(wanted, "dest", IMAGES, listing)
+    kept = (
+        saved.withColumnRenamed("dest", "saved_dest")
+        .drop("taxon")
+        .join(checked.where("is_stored").select("objid", "taxon", "dest"), "objid")
+        .where("coalesce(saved_dest, dest) = dest")
+        .drop("saved_dest")
+        .withColumn("action", F.lit("kept"))
+    )
+    return checked.drop("is_stored").join(kept.select("objid"), "objid", "left_anti"), [kept]
+
+
 def _settle_orphans(dataset: Dataset, wanted: DataFrame, listing: DataFrame | None) -> None:
     made_by_this_run = isinstance(dataset.folder, RunFolder)
     orphans = sweep_orphans(dataset.folder, wanted, delete=made_by_this_run)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftset.operators.changes import LABEL, VERSION, latest_changes
+from driftset.operators.joins import join_salted
 from driftset.operators.objects import validated
 from driftset.operators.taxonomy import lineage_lookup
 from driftset.runtime import concurrently
@@ -49,17 +50,20 @@ class LiveExtraction:
             .where(f"stored is null or {version} > stored")
             .join(self._objects.select("objid", "img_file_name"), "objid")
         )
-        unknown = changes.join(self._objects.select("objid"), "objid", "left_anti").distinct()
         concurrently(
             self._spark,
             lambda: self._table.upsert(self._lineages.join_to(winners).select(*_COLUMNS)),
-            lambda: self.quarantine.upsert(unknown),
+            lambda: self.quarantine.upsert(self._to_unknown_objects(changes)),
         )
 
     def read(self) -> DataFrame:
         """The objects that are validated now, each with the ``change_id`` that says so, if any."""
         return validated(self._table.read()).drop("status", "changed_at")
 
+    def _to_unknown_objects(self, changes: DataFrame) -> DataFrame:
+        known = self._objects.select("objid")
+        return join_salted(changes.distinct(), known, ["objid"], "left_anti", spread_by="change_id")
+
 
 def delivery_batches(changes: DataFrame, count: int) -> Iterator[DataFrame]:
     """Cut a backlog of changes into ``count`` equal spans of ``received_at``, oldest first."""

@@ -37,6 +37,6 @@ def with_shared_tables(statement: str) -> str:
     return f"WITH {definitions}\nSELECT * FROM (\n{statement})" if needed else statement
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_statements() -> dict[str, str]:
     """A self-contained statement for each query that has one, by the query's name."""
     return {name: with_shared_tables(sql) for name, sql in sorted(_statements().items())}

@@ -60,6 +60,7 @@ class DatasetSettings:
         useless_features: Native fields left out of the dataset.
         projects: The projects to take objects from; ``None`` takes all.
         strict: Stop at a repeated sheet id or a missing original instead of reporting it.
+        instalments: In how many parts to measure; a stop loses the work on at most one.
         images: How pictures are processed.
     """
 
@@ -70,18 +71,21 @@ class DatasetSettings:
     useless_features: tuple[str, ...] = USELESS_FEATURES
     projects: tuple[int, ...] | None = None
     strict: bool = False
+    instalments: int = 1
     images: ImageSettings = ImageSettings()
 
     def __post_init__(self) -> None:
         if not LEVEL_NAME.fullmatch(self.level):
             raise ValueError(f"unknown grouping level {self.level!r}")
+        if self.instalments < 1:
+            raise ValueError(f"instalments must be at least 1, not {self.instalments!r}")
         for name in ("val_share", "test_share"):
             if not 0 <= getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie between 0 and 1, not {getattr(self, name)!r}")
 
     @classmethod
     def from_toml(cls, text: str) -> DatasetSettings:
-        """Read settings whose image options are in a table ``[images]``. Unknown keys are errors."""
+        """Read settings with the image options under ``[images]``. An unknown key is an error."""
         values = tomllib.loads(text)
         images = ImageSettings(**values.pop("images", {}))
         lists = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}

@@ -12,7 +12,7 @@ from driftset.operators.free_fields import Declarations, FreeField
 from driftset.operators.grouping import assign_classes
 from driftset.runtime import on_all_cores
 from driftset.sources.folders import Folder
-from driftset.sources.vault import TableVault
+from driftset.sources.vault import TableVault, file_positions
 
 SCHEMAS = {
     "catalogue_objects": (
@@ -81,7 +81,7 @@ class Catalogue:
         return Declarations(self["project_columns"]).fields(projects)
 
     def vault(self) -> TableVault:
-        return TableVault(self["vault_files"])
+        return TableVault(file_positions(self["vault_files"]))
 
     def pictures(self, name: str = "image_rasters") -> DataFrame:
         """A table of images, for work that costs far more than their compressed size suggests."""

@@ -62,13 +62,26 @@ def with_lengths(rows: DataFrame, folder: Folder, path: str = "relative_path") -
     return apply_steps(rows, BatchStep(look_up, "length bigint"))
 
 
-def read_files(rows: DataFrame, folder: Folder, path: str = "relative_path") -> DataFrame:
-    """Add the ``content`` of each row's file, null if it is absent."""
+def reading(folder: Folder, path: str) -> BatchStep:
+    """The step behind :func:`read_files`, to run right before those that use the content."""
 
     def read(batch: pa.RecordBatch) -> Columns:
         return {"content": _each_row(folder, folder.read, batch[path])}
 
-    return apply_steps(rows, BatchStep(read, "content binary", regroup=in_small_batches))
+    return BatchStep(read, "content binary", regroup=in_small_batches)
+
+
+def read_files(rows: DataFrame, folder: Folder, path: str = "relative_path") -> DataFrame:
+    """Add the ``content`` of each row's file, null if it is absent."""
+    return apply_steps(rows, reading(folder, path))
+
+
+def _hash(batch: pa.RecordBatch) -> Columns:
+    contents = batch["content"].to_numpy(zero_copy_only=False)
+    return {"sha256": [None if c is None else hashlib.sha256(c).hexdigest() for c in contents]}
+
+
+HASHING = BatchStep(_hash, "sha256 string")
 
 
 def writing(folder: Folder, path: str, content: str) -> BatchStep:

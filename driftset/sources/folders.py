@@ -91,11 +91,14 @@ class Folder:
         info = filesystem.get_file_info(path)
         return info.size if info.is_file else None
 
+    def open(self, relative: str) -> NativeFile:
+        filesystem, path = self._locate(relative)
+        return filesystem.open_input_file(path)
+
     def read(self, relative: str) -> bytes | None:
         """The content of a file, or ``None`` if there is no such file."""
-        filesystem, path = self._locate(relative)
         try:
-            with filesystem.open_input_file(path) as file:
+            with self.open(relative) as file:
                 return file.read()
         except OSError:
             if self.length(relative) is None:
@@ -104,8 +107,7 @@ class Folder:
 
     def pieces(self, relative: str) -> Iterator[bytes]:
         """The content of a file that may be too large to hold at once."""
-        filesystem, path = self._locate(relative)
-        with filesystem.open_input_file(path) as file:
+        with self.open(relative) as file:
             for remaining in range(file.size(), 0, -_PIECE_BYTES):
                 yield file.read(min(remaining, _PIECE_BYTES))
 

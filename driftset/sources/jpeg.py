@@ -4,28 +4,33 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from driftset.batches import BatchStep, apply_steps
+from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.runtime import task_count
 from driftset.sources.files import write_files
 from driftset.sources.folders import RunFolder
 
+# The JPEG markers that open a file, open a scan and end a file.
+_START, _SCAN, _END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
 _STAGING_FOLDERS = 32
 _FILES_PER_TASK = 20_000
 
 
-def is_jpeg(content: str = "content") -> Column:
+def _is_jpeg(content: bytes) -> bool:
     """Whether a file starts as a JPEG does and its last scan is followed by an end marker.
 
     The decoder would fill in the lost part of a cut-off file with grey, without a word.
     """
-    text = f"decode({content}, 'ISO-8859-1')"
-    after_last_scan = f"substring_index({text}, '\\u00ff\\u00da', -1)"
-    return F.expr(
-        f"startswith({content}, X'FFD8FF') and contains({after_last_scan}, '\\u00ff\\u00d9')"
-    )
+    return content.startswith(_START) and content.rfind(_END) > content.rfind(_SCAN)
+
+
+def _note_jpegs(batch: pa.RecordBatch) -> Columns:
+    contents = batch["content"].to_numpy(zero_copy_only=False)
+    return {"is_jpeg": [_is_jpeg(content or b"") for content in contents]}
+
+
+NOTING_JPEGS = BatchStep(_note_jpegs, "is_jpeg boolean")
 
 
 def decode_jpegs(files: DataFrame, staging: RunFolder) -> DataFrame:
@@ -54,7 +59,7 @@ def decode_jpegs(files: DataFrame, staging: RunFolder) -> DataFrame:
     )
 
 
-def _red_first(batch: pa.RecordBatch) -> dict[str, list[bytes]]:
+def _red_first(batch: pa.RecordBatch) -> Columns:
     """The image source gives colours as blue, green, red."""
     return {
         "data": [

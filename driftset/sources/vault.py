@@ -1,17 +1,25 @@
-"""The places that original image files come from: a table, a mounted folder or a web store."""
+"""The places that original image files come from: a table, a mounted folder or a web store.
+
+Objects go to the files, not files to the objects: Spark lays the small object rows out over the
+tasks, and each task then reads the content that it needs.
+"""
 
 from __future__ import annotations
 
 import time
+from abc import ABC, abstractmethod
+from bisect import bisect_right
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from http.client import HTTPException
-from typing import Any, Protocol
+from itertools import accumulate
+from typing import Any
 from urllib.error import HTTPError, URLError
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from urllib.request import urlopen
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +27,7 @@ from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.functions.paths import is_contained
 from driftset.operators.joins import join_salted
 from driftset.runtime import task_count
-from driftset.sources.files import in_small_batches, read_files, spread
+from driftset.sources.files import in_small_batches, reading, spread
 from driftset.sources.folders import Folder
 
 # HTTP answers that say that there is no such file, and those after which to ask again.
@@ -27,12 +35,23 @@ _NOT_FOUND = (404, 410)
 _TEMPORARY = (408, 425, 429, 500, 502, 503, 504)
 
 
-class Vault(Protocol):
-    def attach(self, objects: DataFrame) -> DataFrame:
+class Vault(ABC):
+    """A store of files that objects name by ``img_file_name``. Any number may share one."""
+
+    def attach(self, objects: DataFrame, *then: BatchStep) -> DataFrame:
         """Add each object's original as ``content``, null if there is none to be had.
 
         A further column ``failure`` says why a file could not be got although it may exist.
+
+        Args:
+            then: Steps that use the content right where it is read.
         """
+        rows, read = self._prepare(objects.withColumn("failure", F.expr("string(null)")))
+        return apply_steps(rows, read, *then)
+
+    @abstractmethod
+    def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
+        """The objects as laid out for reading, and the step that reads."""
 
 
 def _with_safe_name(objects: DataFrame, name: str) -> DataFrame:
@@ -40,33 +59,72 @@ def _with_safe_name(objects: DataFrame, name: str) -> DataFrame:
     return objects.withColumn("_name", F.when(is_contained(name), F.col(name)))
 
 
+def file_positions(files: DataFrame) -> DataFrame:
+    """For a Parquet scan of ``path`` and ``content``, the ``part`` and ``row`` of each file."""
+    return files.selectExpr(
+        "path as img_file_name", "_metadata.file_path as part", "_metadata.row_index as row"
+    )
+
+
 @dataclass(frozen=True)
-class TableVault:
-    """Files kept as rows of ``path`` and ``content``. Any number of objects may share one."""
+class TableVault(Vault):
+    """Files kept as rows of a Parquet table, found through its :func:`file_positions`.
+
+    A plain join would shuffle the content of the whole vault, even to fetch a few files. Here only
+    names are joined. The objects are then cut into equal ranges of position, which also splits up
+    those that share a file, and each task reads just the row groups of its range.
+    """
+
+    positions: DataFrame
+
+    def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
+        rows = (
+            join_salted(objects, self.positions, ["img_file_name"])
+            .repartitionByRange(task_count(objects.sparkSession), "part", "row", "objid")
+            .sortWithinPartitions("part", "row")
+        )
+        return rows, BatchStep(_RowReader(), "content binary", ["part", "row"], in_small_batches)
+
+
+class _RowReader:
+    """Reads ``content`` by position, holding one row group at a time."""
+
+    def __init__(self) -> None:
+        self._part: str | None = None
+        self._rows = range(0)
+        self._content = pa.chunked_array([], pa.binary())
 
-    files: DataFrame
+    def __call__(self, batch: pa.RecordBatch) -> Columns:
+        positions = zip(batch["part"].to_pylist(), batch["row"].to_pylist())
+        return {"content": [part and self._read(part, row) for part, row in positions]}
 
-    def attach(self, objects: DataFrame) -> DataFrame:
-        files = self.files.selectExpr("path as img_file_name", "content")
-        joined = join_salted(objects, files, ["img_file_name"], "left")
-        return joined.withColumn("failure", F.lit(None).cast("string"))
+    def _read(self, part: str, row: int) -> bytes | None:
+        if part != self._part or row not in self._rows:
+            folder, name = unquote(part).rsplit("/", 1)
+            with Folder(folder).open(name) as file:
+                table = pq.ParquetFile(file)
+                sizes = (table.metadata.row_group(i).num_rows for i in range(table.num_row_groups))
+                starts = list(accumulate(sizes, initial=0))
+                group = bisect_right(starts, row) - 1
+                self._content = table.read_row_group(group, ["content"], use_threads=False)[0]
+            self._part, self._rows = part, range(starts[group], starts[group + 1])
+        return self._content[row - self._rows.start].as_py()
 
 
 @dataclass(frozen=True)
-class FolderVault:
-    """Files below a folder, at the path in the column ``name``. No content is shuffled."""
+class FolderVault(Vault):
+    """Files below a folder, at the path in the column ``name``."""
 
     folder: Folder
     name: str = "img_file_name"
 
-    def attach(self, objects: DataFrame) -> DataFrame:
-        named = _with_safe_name(spread(objects, "objid"), self.name)
-        read = read_files(named, self.folder, "_name").drop("_name")
-        return read.withColumn("failure", F.lit(None).cast("string"))
+    def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
+        rows = _with_safe_name(spread(objects, "objid"), self.name)
+        return rows, replace(reading(self.folder, "_name"), drop=["_name"])
 
 
 @dataclass(frozen=True)
-class WebVault:
+class WebVault(Vault):
     """Files served below a URL.
 
     Attributes:
@@ -84,7 +142,7 @@ class WebVault:
     timeout: float = 60.0
     opener: Callable[..., Any] = urlopen
 
-    def attach(self, objects: DataFrame) -> DataFrame:
+    def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
         def download(batch: pa.RecordBatch) -> Columns:
             names = batch["_name"].to_pylist()
             results = {name: self.get(name) for name in set(names) if name is not None}
@@ -95,7 +153,7 @@ class WebVault:
         # Sorting brings the objects that share a file into one batch, which asks for it once.
         named = _with_safe_name(objects.repartition(tasks, "objid"), "img_file_name")
         step = BatchStep(download, "content binary, failure string", ["_name"], in_small_batches)
-        return apply_steps(named.sortWithinPartitions("_name"), step)
+        return named.sortWithinPartitions("_name"), step
 
     def get(self, name: str) -> tuple[bytes | None, str | None]:
         """Request one file. Gives its content, or why that failed, or neither if it is absent."""

@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from driftset.functions.paths import original_path
 from driftset.operators.joins import stack_by_name
 from driftset.operators.objects import validated
 from driftset.operators.particles import measure_files
-from driftset.runtime import no_rows
+from driftset.plans.fetch import copy_originals
 from driftset.settings import ImageSettings
-from driftset.sources.files import write_files
 from driftset.sources.folders import Folder
-from driftset.sources.vault import TableVault
+from driftset.sources.vault import TableVault, file_positions
 from driftset.sources.versions import KeyedTable
 from driftset.streaming.sinks import StreamJob, appending, read_or_empty
 
-_FILES = "path string, content binary"
 _ORIGINALS = "objid bigint, img_file_name string, source string, length bigint, sha256 string"
 
 
@@ -34,9 +29,9 @@ def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> Stream
     """Store each validated object's original below ``folder`` as soon as both have arrived.
 
     The two may arrive any time apart, so a join of the streams could never drop a file and would
-    hold the whole vault in its state. This job keeps two narrow tables instead: in which Parquet
-    part each path arrived, and each object with its stored file or still without. A batch reads
-    content only from the parts in which a waiting object's file lies.
+    hold the whole vault in its state. This job keeps two narrow tables instead: where each file
+    that has arrived lies, and each object with its stored file or still without. A batch reads
+    content only for the waiting objects whose file is there.
 
     Args:
         files: A stream over the vault's Parquet files, with ``path`` and ``content``.
@@ -46,25 +41,19 @@ def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> Stream
     originals = KeyedTable(spark, folder / "originals.parquet", ["objid"])
 
     def store(arrivals: DataFrame, _batch_id: int) -> None:
-        arrived.upsert(arrivals.where("part is not null").select("img_file_name", "part"))
+        arrived.upsert(arrivals.where("part is not null").drop("objid"))
         known = read_or_empty(originals, _ORIGINALS)
         new = arrivals.where("part is null").join(known.select("objid"), "objid", "left_anti")
         waiting = stack_by_name([new, known.where("length is null")]).select(
             "objid", "img_file_name", original_path().alias("source")
         )
-
-        names = waiting.select("img_file_name").distinct()
-        parts = arrived.read().join(names, "img_file_name", "left_semi").select("part").distinct()
-        locations = [Folder(unquote(row.part)).pattern for row in parts.collect()]
-        vault = spark.read.schema(_FILES).parquet(*locations) if locations else no_rows(spark, _FILES)
-
-        found = TableVault(vault).attach(waiting).withColumn("sha256", F.sha2("content", 256))
-        originals.upsert(write_files(found, folder, "source").select(known.columns))
+        copied = copy_originals(waiting, TableVault(arrived.read()), folder)
+        originals.upsert(copied.select(known.columns))
 
     def read() -> DataFrame:
         stored = read_or_empty(originals, _ORIGINALS).where("length is not null")
         return stored.drop("img_file_name")
 
     named = validated(objects).where("img_file_name is not null").select("objid", "img_file_name")
-    located = files.selectExpr("path as img_file_name", "_metadata.file_path as part")
-    return StreamJob(stack_by_name([named, located]).writeStream.foreachBatch(store), folder, read)
+    both = stack_by_name([named, file_positions(files)])
+    return StreamJob(both.writeStream.foreachBatch(store), folder, read)

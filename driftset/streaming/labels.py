@@ -7,17 +7,29 @@ the feed guarantees that repeats come within some time, ``repeats_within`` bound
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftset.operators.changes import latest
+from driftset.batches import Columns, map_batches
+from driftset.operators.changes import VERSION, latest
 from driftset.operators.grouping import class_lookup
 from driftset.operators.objects import VALIDATED, validated
 from driftset.sources.folders import Folder
 from driftset.streaming.sinks import StreamJob, upserting
 
 
+def _first_deliveries(batch: pa.RecordBatch) -> Iterator[Columns]:
+    _, first = np.unique(batch["change_id"], return_index=True)
+    yield dict(zip(batch.schema.names, batch.take(first).columns))
+
+
 def _each_change_once(changes: DataFrame, repeats_within: str | None) -> DataFrame:
+    # A stream drops repeats only after the shuffle, where a flood of one change would hit one task.
+    changes = map_batches(changes, _first_deliveries, changes.schema.toDDL())
     if repeats_within is None:
         return changes.dropDuplicates(["change_id"])
     # The watermark runs on the time of reading, so that no change is ever too late for it.
@@ -34,8 +46,9 @@ def current_labels_job(
     repeats_within: str | None = None,
 ) -> StreamJob:
     """Keep each object's latest label, its class if validated, and its number of changes."""
-    classed = class_lookup(sheet, level).join_to(changes)
-    classed = classed.withColumn("taxon", F.expr(f"if(status = '{VALIDATED}', taxon, null)"))
+    classed = class_lookup(sheet, level).join_to(changes).selectExpr(
+        "objid", *VERSION, "status", "txo_id", f"if(status = '{VALIDATED}', taxon, null) as taxon"
+    )
     labels = (
         _each_change_once(classed, repeats_within)
         .groupBy("objid")
@@ -59,7 +72,7 @@ def daily_validations_job(
     classed = class_lookup(sheet, level).join_to(validated(changes), "inner")
     is_late = "received_at > changed_at + interval 1 hour"
     daily = (
-        _each_change_once(classed, repeats_within)
+        _each_change_once(classed.select(*VERSION, "received_at", "taxon"), repeats_within)
         .groupBy(F.expr("cast(changed_at as date) as day"), "taxon")
         .agg(F.count("*").alias("n"), F.expr(f"count_if({is_late})").alias("n_late"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftset.sources.catalogue import SCHEMAS, Catalogue
+from driftset.sources.vault import TableVault
 
 
 def _arrow(schema: str, rows) -> pa.Table:
@@ -31,10 +32,11 @@ def table(spark, schema: str, rows=()) -> DataFrame:
 
 
 def add_part(folder: Path, name: str, rows) -> None:
-    """Add one more Parquet file to an input table."""
+    """Add one more Parquet file, of several row groups and awkwardly named, to an input table."""
     parts = folder / f"{name}.parquet"
     parts.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+    part = parts / f"part {len(list(parts.iterdir()))} é%.parquet"
+    pq.write_table(_arrow(name, rows), part, row_group_size=max(2, len(rows) // 5))
 
 
 def make_catalogue(spark, folder: Path, **rows_by_table) -> Catalogue:
@@ -44,6 +46,11 @@ def make_catalogue(spark, folder: Path, **rows_by_table) -> Catalogue:
     return Catalogue(spark, folder)
 
 
+def vault_of(spark, folder: Path, contents: dict[str, bytes]) -> TableVault:
+    add_part(folder, "vault_files", [{"path": p, "content": c} for p, c in contents.items()])
+    return Catalogue(spark, folder).vault()
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
@@ -85,7 +92,8 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             path = folder / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            parts = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(parts)).create_view(name)
         return pa.table(database.sql(sql))
 
 

@@ -8,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from driftset.plans.upsert import LiveExtraction, delivery_batches
-from driftset.queries.sql import reference_sql
+from driftset.queries.sql import duckdb_statements
 from driftset.sources.versions import KeyedTable
 from driftset.streaming.jobs import STREAMS, stream_job
 from driftset.streaming.labels import daily_validations_job
 from tests import by_hand
 from tests.support import add_part, assert_matches_sql, files_below, make_catalogue, rows_of, table
 
-SQL = reference_sql()
+SQL = duckdb_statements()
 
 
 class Arrivals:

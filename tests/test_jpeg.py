@@ -5,9 +5,8 @@ from driftset.operators.reconcile import image_manifest
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
 from driftset.settings import ImageSettings
-from driftset.sources.vault import TableVault
 from tests.by_hand import png_file
-from tests.support import files_below, rows_of, table
+from tests.support import files_below, rows_of, vault_of
 
 
 def jpeg_file(spark, picture) -> bytes:
@@ -26,16 +25,16 @@ def square(colour):
     return picture
 
 
-def test_jpeg_and_png_originals_are_measured_in_one_run(spark, folder):
+def test_jpeg_and_png_originals_are_measured_in_one_run(spark, folder, tmp_path):
     grey = jpeg_file(spark, square([55]))
     # The last two files are made up and damaged on purpose.
     contents = [png_file(square([55])), grey, jpeg_file(spark, square([55, 200, 250])), None]
     contents += [grey[:-20], b"\xff\xd8\xff no picture \xff\xd9"]
-    vault = table(spark, "path string, content binary", [(str(i), c) for i, c in enumerate(contents)])
-    labelled = vault.selectExpr("bigint(path) as objid", "'a' as taxon", "path as img_file_name")
+    vault = vault_of(spark, tmp_path, {str(i): content for i, content in enumerate(contents)})
+    labelled = spark.range(6).selectExpr("id as objid", "'a' as taxon", "string(id) img_file_name")
 
     dataset, settings = Dataset(spark, folder), ImageSettings(threshold=100)
-    measure_dataset(dataset, image_manifest(labelled), settings, vault=TableVault(vault))
+    measure_dataset(dataset, image_manifest(labelled), settings, vault=vault)
     assert rows_of(dataset.measurements.read(), "objid", "error", "area", "mean_intensity") == [
         *((objid, None, 256, pytest.approx(200, abs=8)) for objid in range(3)),
         (3, "missing", None, None),

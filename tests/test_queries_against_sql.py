@@ -4,11 +4,11 @@ import pytest
 
 from driftset.operators.joins import BROADCAST_ROWS
 from driftset.queries import all_queries
-from driftset.queries.sql import reference_sql
+from driftset.queries.sql import duckdb_statements
 from tests.hostile_catalogue import hostile_tables
 from tests.support import assert_matches_sql, configured, make_catalogue
 
-QUERIES, SQL = all_queries(), reference_sql()
+QUERIES, SQL = all_queries(), duckdb_statements()
 # Square roots magnify the rounding noise of values that are zero in theory.
 NOISE = {"ellipse_features": 1e-6, "class_shape_profile": 1e-6}
 # The plans of a catalogue in which no table is small.

@@ -9,7 +9,7 @@ import pytest
 
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.queries import images, stages, streams
-from driftset.queries.sql import reference_sql, with_shared_tables
+from driftset.queries.sql import duckdb_statements, with_shared_tables
 from driftset.settings import ImageSettings
 from tests import by_hand
 from tests.support import rows_of, run_sql
@@ -137,7 +137,7 @@ def test_build_dataset(spark, tables):
     for source in records(tables, LABELLED).values():
         if area := measure_file(source["content"]).get("area"):
             areas[source["taxon"]].append(area)
-    sql = reference_sql()
+    sql = duckdb_statements()
     classes = run_sql(
         tables,
         f"""SELECT taxon, lineage, n, n_train, n_val, n_test

@@ -4,10 +4,11 @@ from http.client import IncompleteRead
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from driftset.sources.responses import DETAIL_FIELDS, Responses, download_responses
-from driftset.sources.vault import FolderVault, TableVault, WebVault, mounted_or_web
-from tests.support import rows_of, table
+from driftset.sources.vault import FolderVault, WebVault, mounted_or_web
+from tests.support import plan_of, rows_of, table, vault_of
 
 LAYOUT = ["status", "txo_id", "fre.area"]
 
@@ -43,7 +44,8 @@ def test_ids_are_paired_with_their_details(responses):
 
 def test_project_samples_status_and_fields_can_be_chosen(responses):
     assert rows_of(responses.objects(project=5, fields=[])) == [(3, 5, None)]
-    assert rows_of(responses.objects(samples=[2], status="P", fields=["status"])) == [(2, 1, 2, "P")]
+    predicted = responses.objects(samples=[2], status="P", fields=["status"])
+    assert rows_of(predicted) == [(2, 1, 2, "P")]
     assert responses.objects(status=None).count() == 3
     with pytest.raises(ValueError, match="depth"):
         responses.objects(fields=["depth"])
@@ -76,13 +78,13 @@ def test_a_download_pages_through_every_sample_into_a_catalogue_table(spark, fol
 
 
 @pytest.mark.parametrize("kind", ["table", "folder", "web"])
-def test_all_vaults_give_the_same_content_and_nothing_from_outside(spark, folder, kind):
+def test_all_vaults_give_the_same_content_and_nothing_from_outside(spark, folder, tmp_path, kind):
     stored = {"a/é #1?.png": b"one", "a/empty": b""}
     for path, content in stored.items():
         folder.write(f"vault/{path}", content)
     folder.write("outside", b"private")
     vault = {
-        "table": TableVault(table(spark, "path string, content binary", stored.items())),
+        "table": vault_of(spark, tmp_path, stored),
         "folder": FolderVault(folder / "vault"),
         "web": WebVault((folder / "vault").uri),
     }[kind]
@@ -93,6 +95,16 @@ def test_all_vaults_give_the_same_content_and_nothing_from_outside(spark, folder
     ]
 
 
+def test_the_objects_that_share_one_file_are_dealt_out_over_all_tasks(spark, tmp_path, capsys):
+    vault = vault_of(spark, tmp_path, {str(i): bytes([i]) for i in range(200)})
+    name = "string(if(id % 3 = 0, 7, id % 200)) as img_file_name"
+    attached = vault.attach(spark.range(9_000).selectExpr("id as objid", name))
+    assert "content" not in plan_of(attached, capsys).split("MapInArrow")[1].split("\n", 1)[1]
+    tasks = attached.where("ascii(decode(content, 'ISO-8859-1')) = int(img_file_name)")
+    sizes = [n for _, n in tasks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 9_000 and max(sizes) < 9_000 / 6
+
+
 def status(code):
     return HTTPError("https://vault.invalid", code, "made up for the test", {}, None)
 

@@ -4,13 +4,14 @@ import io
 import tarfile
 from dataclasses import replace
 from datetime import datetime
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.reconcile import MissingOriginalsError, image_manifest
-from driftset.plans import finalise
+from driftset.plans import finalise, measure
 from driftset.plans.archive import archive_release
 from driftset.plans.build import STAGES, build_dataset
 from driftset.plans.dataset import Dataset
@@ -257,6 +258,53 @@ def test_an_object_that_returns_to_a_class_does_not_inherit_its_stale_image(spar
     assert by_hand.first_channel(folder.read("imgs/a/0.png")) == by_hand.drawn("##.#")
 
 
+def stop_at_instalment(monkeypatch, number: int) -> None:
+    """Make stage 4 stop once that instalment's images are written, before its rows are saved."""
+    process, calls = measure.process_originals, count(1)
+
+    def process_then_stop(*arguments):
+        rows = process(*arguments)
+        if next(calls) == number:
+            raise InterruptedError
+        return rows
+
+    monkeypatch.setattr(measure, "process_originals", process_then_stop)
+
+
+def test_a_stop_loses_only_the_instalment_in_progress(spark, catalogue, built, folder, monkeypatch):
+    dataset, manifest = Dataset(spark, folder), image_manifest(catalogue.labelled())
+    stop_at_instalment(monkeypatch, 3)
+    with pytest.raises(InterruptedError):
+        measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=3)
+    n_saved = dataset.measurements.read().where("error is null").count()
+
+    assert 0 < n_saved < 24
+    assert measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=2).kept == n_saved
+    assert rows_of(dataset.shape_features.read()) == rows_of(built[0].shape_features.read())
+
+
+def test_an_abandoned_change_of_settings_leaves_no_image_behind(
+    spark, catalogue, folder, monkeypatch
+):
+    dataset, manifest = Dataset(spark, folder), image_manifest(catalogue.labelled())
+    stop_at_instalment(monkeypatch, 2)
+    measure_dataset(dataset, manifest, vault=catalogue.vault())
+    images = files_below(folder / "imgs")
+    with pytest.raises(InterruptedError):
+        measure_dataset(dataset, manifest, CLOSING, vault=catalogue.vault())
+    assert files_below(folder / "imgs") != images
+    measure_dataset(dataset, manifest, vault=catalogue.vault())
+    assert files_below(folder / "imgs") == images
+
+
+def test_labels_that_are_newer_than_the_measurements_are_not_released(spark, catalogue, folder):
+    dataset = Dataset(spark, folder)
+    build_dataset(catalogue, dataset, stages=STAGES[:-1])
+    with pytest.raises(ValueError, match="27 objects are not measured as labelled"):
+        build_dataset(catalogue, dataset, DatasetSettings(level="level2"), ["regroup", "finalise"])
+    assert not dataset.releases.exists()
+
+
 def test_a_sweep_deletes_only_when_asked_and_only_in_a_folder_of_this_run(spark, own_folder):
     others = ["imgs/a/1.png", "imgs/a/2.PNG", "imgs/a/3.png.tmp", "orig_imgs/4.png", "map.png"]
     orphans = ["imgs/a/copy/1.png", "imgs/b/5.png"]

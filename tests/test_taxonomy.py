@@ -80,22 +80,27 @@ def walk_up(txo_id, links, tree):
         names.insert(0, name)
         if txo_id is None or txo_id in tree:
             names = [name for name in reversed(tree.get(txo_id, [])) if name] + names
-            return "root" if txo_id is None else "anchored", txo_id, "/" + "/".join(names), len(names)
+            outcome = "root" if txo_id is None else "anchored"
+            return outcome, txo_id, "/" + "/".join(names), len(names)
         if txo_id not in links:
             return "dangling", None, None, None
     return "cycle", None, None, None
 
 
-def test_linked_taxa_resolve_like_a_walk_up_each_chain(spark):
+@pytest.mark.parametrize("options", [{}, {"salt_above": 0}])
+def test_linked_taxa_resolve_like_a_walk_up_each_chain(spark, options):
     pick = random.Random(0)
     tree = {1: ["b", None, "a"], 2: []}
     links = {i: (i - 1 if i > 100 else 1, f"deep {i}") for i in range(100, 230)}
     links |= {i: (300 + (i + 1) % 9, "ring") for i in range(300, 309)}
-    links |= {2: (300, "also established"), 3: (2, "x"), 4: (4, "self"), 5: (None, "new"), 6: (0, "y")}
+    links |= {i: (1000 + (i + 1) % 1000, "long ring") for i in range(1000, 2000)}
+    links |= {2: (300, "also established"), 3: (2, "x"), 4: (4, "own parent")}
+    links |= {5: (None, "new root"), 6: (0, "lost")}
     for i in range(400, 700):
         links[i] = (pick.choice([4, 5, 6, 229, pick.choice(list(links))]), f"leaf/{i}")
     resolved = taxonomy.resolve_linked_taxa(
         table(spark, "taxon_links", [(i, *link) for i, link in links.items()]),
         table(spark, "taxonomy", tree.items()),
+        **options,
     )
     assert rows_of(resolved) == [(i, *walk_up(i, links, tree)) for i in sorted(links)]
