@@ -21,7 +21,8 @@ class BatchStep:
     """Adds columns to rows, a whole batch at a time.
 
     Attributes:
-        compute: Gives the new columns of a batch, as arrays by name.
+        compute: Gives the new columns of a batch, as arrays by name. To bound its memory, it may
+            cover only the first rows, and is then called again with the rest.
         added: The new columns as DDL. They replace columns of the same name.
         drop: Columns that are not needed afterwards.
         regroup: Divides a batch into the pieces that ``compute`` is to see.
@@ -40,8 +41,15 @@ class BatchStep:
     def run(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             for piece in self.regroup(batch) if self.regroup else [batch]:
-                columns = dict(zip(piece.schema.names, piece.columns), **self.compute(piece))
-                yield pa.RecordBatch.from_pydict(columns, schema=schema)
+                yield from self._extend(piece, schema)
+
+    def _extend(self, rows: pa.RecordBatch, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        while len(rows):
+            new = self.compute(rows)
+            n_done = min(map(len, new.values()))
+            old = dict(zip(rows.schema.names, rows.slice(0, n_done).columns))
+            yield pa.RecordBatch.from_pydict({**old, **new}, schema=schema)
+            rows = rows.slice(n_done)
 
 
 def apply_steps(rows: DataFrame, *steps: BatchStep) -> DataFrame:

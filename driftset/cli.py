@@ -50,8 +50,8 @@ def _vault(args: argparse.Namespace) -> Vault | None:
 
 def build(args: argparse.Namespace) -> None:
     """Make or update one dataset and publish a release of it."""
-    catalogue = _catalogue(args)
-    sheet = read_sheet(catalogue.spark, args.sheet) if args.sheet else None
+    catalogue = _catalogue(args).relabelled() if args.relabel else _catalogue(args)
+    sheet = read_sheet(catalogue.spark, args.sheet, schema=None) if args.sheet else None
     dataset = Dataset(catalogue.spark, args.folder)
     build_dataset(catalogue, dataset, args.settings, args.stages, vault=_vault(args), sheet=sheet)
 
@@ -119,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(build, "tables", "folder", "settings", "vault", "vault-url")
     command.add_argument("--sheet", type=Folder, help="CSV export, in place of grouping_sheet")
+    command.add_argument("--relabel", action="store_true", help="apply label_changes first")
     command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
     add(extract, "tables", "folder")

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftset.functions.cells import MISSING, identifier, literal, number, number_sql, rows_sql
@@ -117,8 +117,9 @@ def native_features(
 def as_number(table: DataFrame, name: str) -> Column:
     """A column as a number, even if it was declared as text; null if the table lacks it."""
     kind = dict(table.dtypes).get(name)
-    value = {"double": identifier(name), None: "double(null)"}.get(kind)
-    return F.expr(value or number_sql(identifier(name))).alias(name)
+    if kind == "double":
+        return F.col(identifier(name))
+    return number("null" if kind is None else identifier(name)).alias(name)
 
 
 def filled_cells(native: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def review_sheet(sheet: DataFrame) -> DataFrame:
     """One row per id: its class at each level, ``n_rows`` and a ``verdict`` on them."""
     levels = curated_levels(sheet)
     disputed = " or ".join(map(_disputed_sql, levels)) or "false"
-    verdict = f"case when {disputed} then 'conflict' when count(*) > 1 then 'repeated' else 'ok' end"
+    verdict = f"if({disputed}, 'conflict', if(count(*) > 1, 'repeated', 'ok'))"
     return (
         sheet.where("id is not null")
         .groupBy("id")

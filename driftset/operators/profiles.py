@@ -50,7 +50,7 @@ def area_agreement(objects: DataFrame, particles: DataFrame, field: str = "area"
 
     A pair is discordant if one value exceeds twice the other.
     """
-    native = objects.select("objid", "project_id", number(f"free[{literal(field)}]").alias("native"))
+    native = objects.withColumn("native", number(f"free[{literal(field)}]"))
     correlation = """
         if(min(native) < max(native) and min(area) < max(area),
            try_divide(covar_pop(native, area), stddev_pop(native) * stddev_pop(area)),
@@ -78,10 +78,10 @@ def feature_quantiles(
     Every field has its own sketch in one row per class, so the values are never exploded.
     """
     values = labelled.selectExpr("taxon", *(f"{f.sql} as value_{i}" for i, f in enumerate(fields)))
-    levels = "array(0.05d, 0.5d, 0.95d)"
+    wanted = f"array(0.05d, 0.5d, 0.95d), {accuracy}"
     summaries = (
-        (literal(f.name), f"count(value_{i})", f"percentile_approx(value_{i}, {levels}, {accuracy})")
-        for i, f in enumerate(fields)
+        (literal(field.name), f"count(value_{i})", f"percentile_approx(value_{i}, {wanted})")
+        for i, field in enumerate(fields)
     )
     return (
         values.groupBy("taxon")

@@ -7,7 +7,7 @@ job. Its row stays, with the reason in ``error``. None of these steps shuffles.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -54,16 +54,11 @@ def _image_array(pictures: Sequence[np.ndarray | None]) -> pa.StructArray:
     )
 
 
-def _by_decoded_size(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    contents = batch["content"].to_numpy(zero_copy_only=False)
-    part = np.cumsum([png.declared_pixels(content) for content in contents]) // _DECODED_PIXELS
-    _, starts, lengths = np.unique(part, return_index=True, return_counts=True)
-    return map(batch.slice, starts, lengths)
-
-
 def _decode(batch: pa.RecordBatch) -> tuple[list[np.ndarray | None], list[str | None]]:
+    """The pictures and errors of as many of the first rows as fit in memory together."""
     contents = batch["content"].to_numpy(zero_copy_only=False)
-    pictures = png.decode_all(contents)
+    pixels = np.cumsum([png.declared_pixels(content) for content in contents])
+    pictures = png.decode_all(contents[: 1 + np.searchsorted(pixels, _DECODED_PIXELS)])
     return pictures, [
         "missing" if content is None else "unreadable" if picture is None else None
         for content, picture in zip(contents, pictures)
@@ -77,7 +72,8 @@ def _decode_whole(batch: pa.RecordBatch) -> Columns:
 
 def _decode_cropped(batch: pa.RecordBatch) -> Columns:
     pictures, errors = _decode(batch)
-    for i, crop in enumerate(batch["settings"].field("crop").to_numpy().tolist()):
+    crops = batch["settings"].field("crop").to_numpy()[: len(pictures)]
+    for i, crop in enumerate(crops.tolist()):
         if errors[i] or len(pictures[i]) <= crop:
             pictures[i], errors[i] = _WHITE_PIXEL, errors[i] or "too_short"
         else:
@@ -85,7 +81,7 @@ def _decode_cropped(batch: pa.RecordBatch) -> Columns:
     return {"image": _image_array(pictures), "error": errors}
 
 
-_DECODING = BatchStep(_decode_whole, f"image {IMAGE_TYPE}, error string", ["content"], _by_decoded_size)
+_DECODING = BatchStep(_decode_whole, f"image {IMAGE_TYPE}, error string", drop=["content"])
 # For rows with ``content`` and ``settings``: decode_images and crop_images without leaving Python.
 DECODING_AND_CROPPING = replace(_DECODING, compute=_decode_cropped)
 

@@ -163,7 +163,7 @@ def reconcile_counts(
     """How a folder's files and features tally with its labels, as ``metric`` and ``n``."""
 
     def tally(rows: DataFrame, **metrics: str) -> DataFrame:
-        totals = rows.selectExpr(*(f"coalesce({sql}, 0) as {name}" for name, sql in metrics.items()))
+        totals = rows.selectExpr(*(f"zeroifnull({sql}) as {n}" for n, sql in metrics.items()))
         return totals.unpivot([], list(metrics), "metric", "n")
 
     # Orphans are all listed images less those that are in place, which saves a second join.

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftset.functions import paths
-from driftset.functions.cells import literal
 from driftset.operators.changes import class_moves
 from driftset.operators.inventory import in_lineage_order, sampling_sites
 from driftset.operators.joins import stack_by_name
@@ -50,8 +49,9 @@ class Release:
 
     def contents(self) -> DataFrame:
         """Read everything back: each table's ``n_records`` and each image's ``sha256``."""
+        n_records = F.count("*").alias("n_records")
         tables = [
-            self.table(name).selectExpr(f"{literal(name)} as relative_path", "count(*) as n_records")
+            self.table(name).select(F.lit(name).alias("relative_path"), n_records)
             for name in self.table_names()
         ]
         images = with_checksums(spread(self.images(), "relative_path"), self.folder)

@@ -80,11 +80,13 @@ def build_project_datasets(
     )
 
     def write_tables(project: int, rows: DataFrame) -> None:
-        dataset, ordered = Dataset.of_project(spark, root, project), rows.orderBy("objid")
+        dataset = Dataset.of_project(spark, root, project)
+        ordered = rows.sortWithinPartitions("objid")
         dataset.labels.write(ordered.select("objid", "taxon", "set"))
         dataset.shape_features.write(ordered.selectExpr("objid", "error", *SHAPE_FEATURES))
 
-    for_each_project(measured, projects, write_tables)
+    # Without this, every task that measured would leave a small file for every project.
+    for_each_project(measured.hint("rebalance", "project_id"), projects, write_tables)
     return measured.groupBy("project_id", "taxon").agg(
         F.expr("count(*) as n"),
         *(F.expr(f"count_if(set = '{name}') as n_{name}") for name in ("train", "val", "test")),

@@ -25,7 +25,10 @@ def save_with_quarantine(pictures: DataFrame, folder: Folder) -> DataFrame:
 
 
 def export_whole_images(
-    labelled: DataFrame, rasters: DataFrame, folder: Folder, settings: ImageSettings = ImageSettings()
+    labelled: DataFrame,
+    rasters: DataFrame,
+    folder: Folder,
+    settings: ImageSettings = ImageSettings(),
 ) -> DataFrame:
     """Write each labelled object's cropped picture into its class's folder.
 

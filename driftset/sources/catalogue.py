@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from driftset.operators import objects
+from driftset.operators.changes import apply_changes
 from driftset.operators.free_fields import Declarations, FreeField
 from driftset.operators.grouping import assign_classes
 from driftset.runtime import on_all_cores
@@ -64,6 +65,10 @@ class Catalogue:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._pattern(name))
 
+    def relabelled(self) -> Catalogue:
+        """The same tables, but with every object carrying the label of its latest change."""
+        return _RelabelledCatalogue(self.spark, self.folder.uri)
+
     def validated(self) -> DataFrame:
         """The objects whose label a person has confirmed."""
         return objects.validated(self["catalogue_objects"])
@@ -96,3 +101,9 @@ class Catalogue:
 
     def _pattern(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").pattern
+
+
+class _RelabelledCatalogue(Catalogue):
+    def __getitem__(self, name: str) -> DataFrame:
+        table = super().__getitem__(name)
+        return apply_changes(table, self["label_changes"]) if name == "catalogue_objects" else table

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
@@ -25,10 +25,10 @@ from driftset.batches import BatchStep, Columns, apply_steps, map_batches
 from driftset.runtime import materialise, task_count
 from driftset.sources.folders import Folder
 
-# Files whose content a task holds at once.
-_FILES_PER_BATCH = 512
+# The file content that a task gathers before passing it on.
+_BATCH_BYTES = 32 << 20
 # Requests that a task keeps open to a remote store, where waiting outweighs the transfer.
-_PARALLEL_REQUESTS = 16
+_FILES_AT_ONCE = 32
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -36,8 +36,21 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), key)
 
 
-def in_small_batches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, _FILES_PER_BATCH) for at in range(0, len(batch), _FILES_PER_BATCH))
+def within_memory(read: Callable[[pa.RecordBatch], Columns]) -> Callable[[pa.RecordBatch], Columns]:
+    """Make a function that reads ``content`` stop early in a batch whose files are large."""
+
+    def read_some(batch: pa.RecordBatch) -> Columns:
+        columns, n_bytes = defaultdict(list), 0
+        for start in range(0, len(batch), _FILES_AT_ONCE):
+            some = read(batch.slice(start, _FILES_AT_ONCE))
+            for name, values in some.items():
+                columns[name] += values
+            n_bytes += sum(map(len, filter(None, some["content"])))
+            if n_bytes >= _BATCH_BYTES:
+                break
+        return columns
+
+    return read_some
 
 
 def _each_row(folder: Folder, action: Callable[..., Any], *columns: pa.Array) -> list[Any]:
@@ -49,7 +62,7 @@ def _each_row(folder: Folder, action: Callable[..., Any], *columns: pa.Array) ->
     rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
     if folder.is_mounted:
         return [apply(row) for row in rows]
-    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
         return list(pool.map(apply, rows))
 
 
@@ -68,7 +81,7 @@ def reading(folder: Folder, path: str) -> BatchStep:
     def read(batch: pa.RecordBatch) -> Columns:
         return {"content": _each_row(folder, folder.read, batch[path])}
 
-    return BatchStep(read, "content binary", regroup=in_small_batches)
+    return BatchStep(within_memory(read), "content binary")
 
 
 def read_files(rows: DataFrame, folder: Folder, path: str = "relative_path") -> DataFrame:

@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from driftset.functions.cells import MISSING
 from driftset.sources.folders import Folder
 
+# An empty cell is read as null anyway, and naming it as the null value would make quoted empty
+# text null too. So this non-character, which no text holds, is named in its place.
+_NO_TEXT = chr(0xFFFF)
+
 
 @dataclass(frozen=True)
 class Parquet:
@@ -58,8 +62,7 @@ class Delimited:
             mode="FAILFAST",
             multiLine=True,
             lineSep=line_end,
-            # An empty cell is null anyway. Naming it here would turn quoted empty text null too.
-            nullValue=self.missing or "￿",
+            nullValue=self.missing or _NO_TEXT,
             **self._dialect(),
         )
 
@@ -71,6 +74,7 @@ class Delimited:
             "header": True,
             "sep": self.separator,
             "escape": '"',
+            "charToEscapeQuoteEscaping": '"',
             "ignoreLeadingWhiteSpace": False,
             "ignoreTrailingWhiteSpace": False,
         }

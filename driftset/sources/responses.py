@@ -68,7 +68,7 @@ def download_responses(
     windows = (
         apply_steps(keys, BatchStep(probe, "total bigint"))
         .where("total > 0")
-        .selectExpr("project_id", "sample_id", f"explode(sequence(0, total - 1, {page_size})) start")
+        .withColumn("start", F.expr(f"explode(sequence(0, total - 1, {page_size}))"))
         .repartition(connections, "sample_id", "start")
     )
     with Versions(folder).next_version() as version:

@@ -3,26 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from driftset.operators.grouping import require_unique_ids
 from driftset.settings import LEVEL_NAME
+from driftset.sources.catalogue import SCHEMAS
 from driftset.sources.folders import Folder
-from driftset.sources.formats import CSV, Delimited
+from driftset.sources.formats import CSV, TSV
 
-_WHOLE_NUMBERS = ("id", "n0")
+SHEET_SCHEMA = SCHEMAS["grouping_sheet"]
 
 
-def read_sheet(spark: SparkSession, export: Folder, dialect: Delimited = CSV) -> DataFrame:
-    """Read a sheet with its text cells as typed.
+def read_sheet(
+    spark: SparkSession, export: Folder, schema: str | None = SHEET_SCHEMA, *, strict: bool = False
+) -> DataFrame:
+    """Read a sheet from a CSV or TSV export, with its text cells as typed.
 
-    Curators reorder columns and add their own, so the header decides which there are. It must
-    name ``id`` and a level. No type is guessed: ``id`` and ``n0`` are whole numbers, null where a
-    cell holds anything else, such as the word "total", and all other columns are text.
+    No type is guessed, and a number cell that holds anything else, such as "total", is null.
+
+    Args:
+        schema: The columns that the header must name, in order. With ``None``, curators may drop,
+            reorder and add text columns, as long as ``id`` and a level are among them.
+        strict: Reject a sheet on which an id comes twice.
     """
-    header = dialect.header(spark, export)
+    dialect = TSV if export.path.endswith(".tsv") else CSV
+    header, declared = dialect.header(spark, export), StructType.fromDDL(schema or SHEET_SCHEMA)
+    if schema and header != declared.names:
+        raise ValueError(f"the grouping sheet should have {declared.names}, but has {header}")
     if "id" not in header or not any(map(LEVEL_NAME.fullmatch, header)):
         raise ValueError(f"a grouping sheet needs an id and a level column, but has {header}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    cells = dialect.read(spark, export, schema, line_end=None)
-    numbers = {name: cells[name].try_cast(LongType()) for name in _WHOLE_NUMBERS if name in header}
-    return cells.withColumns(numbers)
+
+    as_text = StructType([StructField(name, StringType()) for name in header])
+    cells = dialect.read(spark, export, as_text, line_end=None)
+    sheet = cells.withColumns(
+        {f.name: cells[f.name].try_cast(f.dataType) for f in declared if f.name in header}
+    )
+    if strict:
+        require_unique_ids(sheet)
+    return sheet

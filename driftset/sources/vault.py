@@ -27,7 +27,7 @@ from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.functions.paths import is_contained
 from driftset.operators.joins import join_salted
 from driftset.runtime import task_count
-from driftset.sources.files import in_small_batches, reading, spread
+from driftset.sources.files import reading, spread, within_memory
 from driftset.sources.folders import Folder
 
 # HTTP answers that say that there is no such file, and those after which to ask again.
@@ -83,7 +83,7 @@ class TableVault(Vault):
             .repartitionByRange(task_count(objects.sparkSession), "part", "row", "objid")
             .sortWithinPartitions("part", "row")
         )
-        return rows, BatchStep(_RowReader(), "content binary", ["part", "row"], in_small_batches)
+        return rows, BatchStep(within_memory(_RowReader()), "content binary", drop=["part", "row"])
 
 
 class _RowReader:
@@ -150,9 +150,9 @@ class WebVault(Vault):
             return dict(zip(("content", "failure"), zip(*outcomes)))
 
         tasks = min(self.connections, task_count(objects.sparkSession))
-        # Sorting brings the objects that share a file into one batch, which asks for it once.
+        # Sorting brings the objects that share a file together, so it is asked for less often.
         named = _with_safe_name(objects.repartition(tasks, "objid"), "img_file_name")
-        step = BatchStep(download, "content binary, failure string", ["_name"], in_small_batches)
+        step = BatchStep(within_memory(download), "content binary, failure string", drop=["_name"])
         return named.sortWithinPartitions("_name"), step
 
     def get(self, name: str) -> tuple[bytes | None, str | None]:

@@ -52,7 +52,8 @@ def upserting(totals: DataFrame, folder: Folder, keys: list[str]) -> StreamJob:
     They are totals, not increments, so a batch that is replayed after a stop counts nothing twice.
     """
     table = KeyedTable(totals.sparkSession, folder / "rows.parquet", keys)
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
+    changed = totals.writeStream.outputMode("update")
+    writer = changed.foreachBatch(lambda rows, _batch_id: table.upsert(rows))
     return StreamJob(writer, folder, lambda: read_or_empty(table, totals.schema))
 
 

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from tests.by_hand import png_file, raster
 
 NAMES = ["a", "A", "a b", "ab", "é小", "😀", "～", "a/b", "a<b", "b<a<c", "<", "50%", "..", ".", "_x"]
-NAMES += ['say "x", y', "it's", "back\\slash", "two\nlines", "$1", "#", "[x]*", "a:b", "null"]
+NAMES += ['say "x", y', "it's", "back\\slash", "three\nli\r\nnes", "$1", "#", "[x]*", "null"]
 BLANKS = [None, "", "NA", " ", "\t"]
 READINGS = ["1", "2.5", "-0.0", " 7 ", "1e3", "1e999", "nan", "12,5", "1d", "\r\n", *BLANKS]
 COORDINATES = [0.0, -0.0, 1.5, 90.0, -180.5, 1e-300, math.inf, math.nan, None]
@@ -52,6 +52,7 @@ def hostile_tables(seed: int) -> dict[str, list]:
     features = [(*run, pick([None, 5, 6])) for run in sorted(runs)]
     folders = ["orig_imgs", "imgs", "imgs/a", "imgs/a%2Fb", "imgs/%2E%2E", "imgs/a/b", "Orig_x"]
     stored = {f"{pick(folders)}/{pick(objids)}{pick(EXTENSIONS)}" for _ in range(1500)}
+    stored |= {"", "orig_", "/"}
     return {
         "catalogue_objects": [
             (objid, pick(PROJECTS), pick([1, 1, 2, 3, 4, None]), *label())
@@ -68,10 +69,12 @@ def hostile_tables(seed: int) -> dict[str, list]:
             (7, "a/b", "level0", 0.1, 0.1, 31, False, 4, 0, True),
         ],
         "taxonomy": [
-            (i, random_.choices([*NAMES[:9], "", None], k=pick([0, 1, 2, 3])) + pick([[], ["a", "b"]]))
+            (i, random_.choices([*NAMES[:9], "", None], k=pick(range(4))) + pick([[], ["a", "b"]]))
             for i in taxa
         ],
-        "taxon_links": [(i, pick([*range(20, 70), None]), pick(NAMES + [""])) for i in range(25, 65)],
+        "taxon_links": [
+            (i, pick([*range(20, 70), None]), pick([*NAMES, ""])) for i in range(25, 65)
+        ],
         "grouping_sheet": [
             (i, cell(), cell(), None, cell(), cell(), cell(), cell())
             for i in [*taxa, *random_.choices(taxa[4:], k=6), None, None]
@@ -84,6 +87,6 @@ def hostile_tables(seed: int) -> dict[str, list]:
         "image_rasters": [
             (objid, pick([None, {"height": 40}, *[raster(picture())] * 8])) for objid in objids
         ],
-        "stored_files": [(path, pick([0, 1, 2**40])) for path in [*sorted(stored), "", "orig_", "/"]],
+        "stored_files": [(path, pick([0, 1, 2**40])) for path in sorted(stored)],
         "earlier_features": features + features[::4],
     }

@@ -21,7 +21,12 @@ SHEET = [
     {"id": 4, "level1": "dust"},
     {"id": 4, "level1": "fibre"},
 ]
-COLUMNS = [(10, "perim.", "number"), (10, "x", "number"), (20, "remark", "text"), (30, "gain", "number")]
+COLUMNS = [
+    (10, "perim.", "number"),
+    (10, "x", "number"),
+    (20, "remark", "text"),
+    (30, "gain", "number"),
+]
 
 
 def _object(objid: int, **changes) -> dict:

@@ -96,7 +96,9 @@ def test_refreshing_keeps_the_curators_columns_and_repeats(spark, sheet):
 def test_a_spreadsheet_export_is_read_by_its_header(spark, folder):
     export = 'level1,id,note\r\n 007 ,12200000000,"two\nlines, ""quoted"""\r\n,total,\r\n'
     folder.write("sheet.csv", export.encode("utf-8-sig"))
-    assert rows_of(read_sheet(spark, folder / "sheet.csv"), "id", "level1", "note") == [
+    with pytest.raises(ValueError, match="should have"):
+        read_sheet(spark, folder / "sheet.csv")
+    assert rows_of(read_sheet(spark, folder / "sheet.csv", None), "id", "level1", "note") == [
         (None, None, None),
         (12_200_000_000, " 007 ", 'two\nlines, "quoted"'),
     ]
@@ -105,4 +107,11 @@ def test_a_spreadsheet_export_is_read_by_its_header(spark, folder):
 def test_an_export_without_ids_is_rejected(spark, folder):
     folder.write("sheet.csv", b"taxon,level1\n1,a\n")
     with pytest.raises(ValueError, match="needs an id"):
-        read_sheet(spark, folder / "sheet.csv")
+        read_sheet(spark, folder / "sheet.csv", None)
+
+
+def test_a_strict_read_rejects_a_repeated_id(spark, folder):
+    folder.write("sheet.tsv", b"id\tlevel1\n1\ta\n1\ta\n")
+    assert read_sheet(spark, folder / "sheet.tsv", "id int, level1 string").count() == 2
+    with pytest.raises(ValueError, match="repeats 1 ids"):
+        read_sheet(spark, folder / "sheet.tsv", "id int, level1 string", strict=True)

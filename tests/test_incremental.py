@@ -29,7 +29,8 @@ class Arrivals:
         self.tables = make_catalogue(
             spark, target, **{name: read(name) for name in ("grouping_sheet", "taxonomy")}
         )
-        self._rows = {name: read(name) for name in ("catalogue_objects", "label_changes", "vault_files")}
+        growing = ("catalogue_objects", "label_changes", "vault_files")
+        self._rows = {name: read(name) for name in growing}
         for name, rows in self._rows.items():
             random.Random(name).shuffle(rows)
 
@@ -86,8 +87,8 @@ def test_streamed_originals_are_stored_unchanged(arrivals, folder):
     arrivals.deliver(0, 1, 2)
     stored = arrivals.catch_up("fetch_originals", folder)
     originals = arrivals.tables.vault().attach(arrivals.tables.validated()).join(stored, "objid")
-    on_disk = {f"orig_imgs/{name}": data for name, data in files_below(folder / "orig_imgs").items()}
-    assert on_disk == dict(rows_of(originals, "source", "content"))
+    expected = dict(rows_of(originals, "replace(source, 'orig_imgs/')", "content"))
+    assert files_below(folder / "orig_imgs") == expected
 
 
 def test_each_arriving_file_is_measured_once(arrivals, folder):
@@ -128,6 +129,7 @@ def test_late_and_repeated_changes_neither_overwrite_nor_revive_a_row(spark, fol
 
 @pytest.mark.parametrize("days", [[], [3], [1, 1, 2, 9, 10]])
 def test_delivery_batches_hold_each_change_once_in_order(spark, days):
-    feed = table(spark, "label_changes", [change(i, i, "V", 1, 1, day) for i, day in enumerate(days)])
+    changes = [change(i, i, "V", 1, 1, day) for i, day in enumerate(days)]
+    feed = table(spark, "label_changes", changes)
     batched = [row for batch in delivery_batches(feed, 3) for row in rows_of(batch, "change_id")]
     assert batched == [(i,) for i in range(len(days))]

@@ -80,7 +80,7 @@ def test_a_rerun_saves_the_same_predictions_and_reports_that_agree(spark, data_d
     assert rows_of(scores, "sum(n_true)", "sum(n_predicted)", "sum(n_correct)") == rows_of(
         held_out, "count(*)", "count(*)", "count_if(taxon = predicted)"
     )
-    assert len(training.load_classifier(folder).classes) == labelled.select("taxon").distinct().count()
+    assert training.load_classifier(folder).classes == sorted(set(by_objid(second).taxon))
 
 
 def test_precision_and_recall_are_null_without_a_denominator(spark):

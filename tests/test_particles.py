@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 
 from driftset.functions.shape import SHAPE_FEATURES, features_named
 from driftset.operators import rasters
-from driftset.operators.particles import measure_particles, particle_features, particle_regions
+from driftset.operators.particles import (
+    measure_files,
+    measure_particles,
+    particle_features,
+    particle_regions,
+)
 from driftset.pixels import png
 from driftset.settings import ImageSettings
 from tests import by_hand
@@ -71,7 +76,8 @@ def test_known_shapes(spark):
 
 def test_hu_moments_survive_shifts_and_turns_and_tell_a_mirror_image(spark):
     shape = np.array(drawn("####.", "#....", "###..", "#....", "#...."))
-    variants = [shape, np.pad(shape, ((7, 0), (2, 9)), constant_values=255), np.rot90(shape), shape.T]
+    moved = np.pad(shape, ((7, 0), (2, 9)), constant_values=255)
+    variants = [shape, moved, np.rot90(shape), shape.T]
     rows = measured(pictures(spark, *variants), features=features_named("moments_hu"))
     plain, shifted, turned, mirrored = (np.array(row[2:]) for row in rows)
     assert plain[6] != 0
@@ -163,13 +169,25 @@ def test_colour_mode_finds_a_particle_that_is_white_in_red_and_keeps_its_channel
 def test_decoding_tells_missing_from_unreadable(spark):
     contents = [by_hand.png_file([[[1, 2]]], filters=[3]), None, b""]
     frame = table(spark, "objid int, content binary", enumerate(contents))
-    assert rows_of(rasters.decode_images(frame), "objid", "error", "image.channels", "image.data") == [
+    decoded = rasters.decode_images(frame)
+    assert rows_of(decoded, "objid", "error", "image.channels", "image.data") == [
         (0, None, 2, b"\1\2"),
         (1, "missing", None, None),
         (2, "unreadable", None, None),
     ]
 
 
+def test_small_files_of_huge_pictures_are_decoded_a_few_at_a_time(spark):
+    def file(area):
+        picture = np.full((2000, 2000, 1), 255, np.uint8)
+        picture[0, :area] = 0
+        return png.encode(picture)
+
+    frame = table(spark, "objid int, content binary", [(i, file(i)) for i in range(1, 8)])
+    result = measure_files(frame.coalesce(1), features=["area"])
+    assert rows_of(result) == [(i, None, i) for i in range(1, 8)]
+
+
 def test_measuring_is_one_python_pass_without_a_shuffle_and_skips_unwanted_sums(spark, capsys):
     plan = plan_of(particle_features(pictures(spark, drawn("#")), ["solidity"]), capsys)
     assert plan.count("MapInArrow") == 1

@@ -62,7 +62,9 @@ def test_particle_cutouts(spark, tables):
     uncropped = ImageSettings(crop=0)
     results = {i: by_hand.measure(p, uncropped) for i, p in usable_rasters(tables).items()}
     assert rows_of(images.particle_cutouts(spark, str(tables))) == sorted(
-        (objid, *fingerprint(result["saved"])) for objid, result in results.items() if "saved" in result
+        (objid, *fingerprint(result["saved"]))
+        for objid, result in results.items()
+        if "saved" in result
     )
 
 
@@ -83,7 +85,8 @@ def test_colour_measurement_agrees_on_grey_files_and_loses_nothing_of_others(spa
             assert row.area >= by_red["area"]
             assert row.mean_intensity >= max(row.mean_red, row.mean_green, row.mean_blue)
         elif row.channels not in (3, 4):
-            by_hand.assert_features(row, by_red, ["area", "perimeter", "solidity", "mean_intensity"])
+            names = ["area", "perimeter", "solidity", "mean_intensity"]
+            by_hand.assert_features(row, by_red, names)
 
 
 def test_stream_measure_images(spark, tables):
@@ -93,7 +96,8 @@ def test_stream_measure_images(spark, tables):
 
 
 def test_measure_dataset(spark, tables):
-    for row, source in paired(stages.measure_dataset(spark, str(tables)), records(tables, LABELLED)):
+    result = stages.measure_dataset(spark, str(tables))
+    for row, source in paired(result, records(tables, LABELLED)):
         assert row.taxon == source["taxon"]
         by_hand.assert_features(row, measure_file(source["content"]), SHAPE_FEATURES)
 
@@ -127,7 +131,8 @@ def test_rebuild_after_relabel(spark, tables):
            LEFT JOIN vault_files ON path = later.img_file_name""",
     )
     for row, move in paired(stages.rebuild_after_relabel(spark, str(tables)), moves):
-        old, new, area = move["old_taxon"], move["new_taxon"], measure_file(move["content"]).get("area")
+        old, new = move["old_taxon"], move["new_taxon"]
+        area = measure_file(move["content"]).get("area")
         action = "kept" if old == new else "moved" if old and new else "added" if new else "dropped"
         assert row[1:] == (old, new, action, area, int(area is not None))
 

@@ -79,7 +79,7 @@ def test_order_partitioning_buckets_and_join_strategy_do_not_matter(spark, objec
 
 
 def test_held_out_objects_are_spread_over_the_id_range(objects):
-    held_out = [objid for (objid,) in rows_of(stratified_split(objects).where("set = 'val'"), "objid")]
+    held_out = [row.objid for row in stratified_split(objects).where("set = 'val'").collect()]
     lower_half = sum(objid < OBJECTS[len(OBJECTS) // 2][0] for objid in held_out)
     assert lower_half == pytest.approx(len(held_out) / 2, rel=0.1)
 

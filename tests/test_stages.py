@@ -13,7 +13,7 @@ from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.reconcile import MissingOriginalsError, image_manifest
 from driftset.plans import finalise, measure
 from driftset.plans.archive import archive_release
-from driftset.plans.build import STAGES, build_dataset
+from driftset.plans.build import STAGES, build_dataset, relabel_dataset
 from driftset.plans.dataset import Dataset
 from driftset.plans.extract import extract_projects
 from driftset.plans.fetch import FetchSummary, fetch_originals
@@ -136,9 +136,8 @@ def test_a_rebuilt_folder_releases_the_same_as_a_fresh_one_and_loses_no_file(
     spark, catalogue, folder, tmp_path
 ):
     relabelled = {0: {"txo_id": 3}, 1: {"status": "D"}, 29: {"status": "V"}}
-    changed = small_catalogue(
-        spark, tmp_path / "later", catalogue_objects=[o | relabelled.get(o["objid"], {}) for o in OBJECTS]
-    )
+    later = [o | relabelled.get(o["objid"], {}) for o in OBJECTS]
+    changed = small_catalogue(spark, tmp_path / "later", catalogue_objects=later)
     dataset, settings = Dataset(spark, folder), DatasetSettings(images=CLOSING)
     build_dataset(catalogue, dataset)
     rebuilt = build_dataset(changed, dataset, settings)["finalise"]
@@ -152,6 +151,23 @@ def test_a_rebuilt_folder_releases_the_same_as_a_fresh_one_and_loses_no_file(
     assert all(folder.length(path) for path in orphans)
 
 
+def test_relabelling_touches_only_the_objects_that_changed(spark, own_folder, tmp_path):
+    when = datetime(2025, 3, 4)
+    labels = [(0, "V", 3), (1, "D", 2), (3, "V", 2), (29, "V", 1)]
+    feed = [(i, *label, None, None, when, when) for i, label in enumerate(labels)]
+    catalogue = small_catalogue(spark, tmp_path / "tables", label_changes=feed)
+    dataset = Dataset(spark, own_folder)
+    measure_dataset(dataset, image_manifest(catalogue.labelled()), vault=catalogue.vault())
+    before = file_identities(own_folder / "imgs")
+
+    assert relabel_dataset(catalogue.relabelled(), dataset) == MeasureSummary(22, 2, 3)
+    changed = {path for path, _ in before.items() ^ file_identities(own_folder / "imgs").items()}
+    assert sorted(f"{path.parent.name}/{path.stem}" for path in changed) == [
+        *("Copepoda/0", "Copepoda/1", "Copepoda/29", "egg%2Fcyst é/0")
+    ]
+    assert rows_of(dataset.labels.read())[0][:3] == (0, "egg/cyst é", "/life/egg/cyst é")
+
+
 def test_bad_settings_and_missing_stages_stop_a_run_before_it_writes(spark, catalogue, folder):
     dataset = Dataset(spark, folder)
     with pytest.raises(ValueError, match="unknown grouping level"):
@@ -190,7 +206,8 @@ def test_each_project_is_extracted_with_its_own_columns(spark, catalogue, folder
     extract_projects(catalogue, folder)
     datasets = extract_projects(catalogue, folder)
     extractions = {project: dataset.extraction.read() for project, dataset in datasets.items()}
-    assert {p: ([c for c in e.columns if "fre_" in c], e.count()) for p, e in extractions.items()} == {
+    free = {project: [c for c in e.columns if "fre_" in c] for project, e in extractions.items()}
+    assert {project: (free[project], e.count()) for project, e in extractions.items()} == {
         10: (["fre_perim_", "fre_x"], 14),
         20: (["fre_remark"], 14),
         30: (["fre_gain"], 0),
@@ -212,7 +229,8 @@ def test_a_download_resumes_with_what_failed(spark, catalogue, folder, own_folde
         return reliable(url, timeout=timeout)
 
     dataset, objects = Dataset(spark, folder), catalogue.validated()
-    assert fetch_originals(dataset, objects, replace(store, opener=flaky)) == FetchSummary(0, 24, 2, 3)
+    unreliable = replace(store, opener=flaky)
+    assert fetch_originals(dataset, objects, unreliable) == FetchSummary(0, 24, 2, 3)
     assert fetch_originals(dataset, objects, store) == FetchSummary(23, 4, 2, 0)
     assert folder.read("orig_imgs/17.png") == VAULT["s/17.png"]
     assert folder.read("orig_imgs/23.") == VAULT["s/black"]
@@ -250,10 +268,10 @@ def test_no_image_of_older_settings_survives_in_a_folder_of_this_run(spark, cata
     assert by_hand.first_channel(saved) == by_hand.drawn("##.#")
 
 
-def test_an_object_that_returns_to_a_class_does_not_inherit_its_stale_image(spark, catalogue, folder):
+def test_an_object_that_returns_to_a_class_does_not_keep_a_stale_image(spark, catalogue, folder):
     dataset = Dataset(spark, folder)
     for taxon, settings in [("a", ImageSettings()), ("b", CLOSING), ("a", CLOSING)]:
-        labelled = table(spark, "objid bigint, taxon string, img_file_name string", [(0, taxon, "s/0.png")])
+        labelled = catalogue.validated().where("objid = 0").selectExpr("*", f"'{taxon}' as taxon")
         measure_dataset(dataset, image_manifest(labelled), settings, vault=catalogue.vault())
     assert by_hand.first_channel(folder.read("imgs/a/0.png")) == by_hand.drawn("##.#")
 
@@ -279,7 +297,8 @@ def test_a_stop_loses_only_the_instalment_in_progress(spark, catalogue, built, f
     n_saved = dataset.measurements.read().where("error is null").count()
 
     assert 0 < n_saved < 24
-    assert measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=2).kept == n_saved
+    resumed = measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=2)
+    assert resumed.kept == n_saved
     assert rows_of(dataset.shape_features.read()) == rows_of(built[0].shape_features.read())
 
 
