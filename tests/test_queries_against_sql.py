@@ -1,4 +1,6 @@
-"""Every query that has a statement in SQL returns the same columns, types and rows as DuckDB."""
+"""Every query finishes on every kind of catalogue, and equals its SQL version if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,31 +8,18 @@ from driftset.operators.joins import BROADCAST_ROWS
 from driftset.queries import all_queries
 from driftset.queries.sql import duckdb_statements
 from tests.hostile_catalogue import hostile_tables
-from tests.support import assert_matches_sql, configured, make_catalogue
+from tests.support import assert_matches_sql, make_catalogue
 
 QUERIES, SQL = all_queries(), duckdb_statements()
+CASES = [(tables, name) for tables in ("sf0.001", "odd") for name in SQL]
+CASES += [(tables, name) for tables in ("hostile", "empty") for name in QUERIES]
 # Square roots magnify the rounding noise of values that are zero in theory.
 NOISE = {"ellipse_features": 1e-6, "class_shape_profile": 1e-6}
-# The plans of a catalogue in which no table is small.
-NO_BROADCASTS = {BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@pytest.fixture(scope="module")
-def hostile(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("hostile")
-    make_catalogue(spark, folder, **hostile_tables(seed=1))
-    return folder
-
-
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    make_catalogue(spark, folder)
-    return folder
 
 
-def check(spark, name, folder):
-    """Compare with SQL where there is some; otherwise the query must at least finish."""
+def check(spark, folder, name):
+    if not folder.is_dir():
+        pytest.skip(f"there is no {folder.name} copy of the tables")
     result = QUERIES[name](spark, str(folder))
     if name in SQL:
         assert_matches_sql(result, folder, SQL[name], NOISE.get(name, 1e-12))
@@ -38,20 +27,31 @@ def check(spark, name, folder):
         result.collect()
 
 
-@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, data_dir, name, tables):
-    if not (data_dir / tables).is_dir():
-        pytest.skip(f"there is no {tables} copy of the tables")
-    check(spark, name, data_dir / tables)
-
+def without_broadcasts(spark):
+    """A session that makes the plans of a catalogue in which no table is small."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_hostile_tables_without_broadcasts(spark, hostile, name):
-    with configured(spark, NO_BROADCASTS):
-        check(spark, name, hostile)
 
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty, name):
-    check(spark, name, empty)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, tmp_path_factory):
+    """The selected cases, run side by side: on tables this small a query mostly waits."""
+    hostile, empty = tmp_path_factory.mktemp("hostile"), tmp_path_factory.mktemp("empty")
+    make_catalogue(spark, hostile, **hostile_tables(seed=1))
+    make_catalogue(spark, empty)
+    made_up = {"hostile": (without_broadcasts(spark), hostile), "empty": (spark, empty)}
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (tables, name): pool.submit(check, *made_up.get(tables, (spark, data_dir / tables)), name)
+        for tables, name in (item.callspec.params["case"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(outcomes, case):
+    outcomes[case].result()
