@@ -76,6 +76,7 @@ class Measurement:
 
     def finish(self, summed: DataFrame) -> DataFrame:
         """Replace the pixel sums by the features, less any that a later step has used up."""
+        summed = summed.drop(*self._formulas.keys() & summed.columns)
         carried = [name for name in summed.columns if name not in {*self._sums, "error"}]
         derived = summed.selectExpr("*", *(f"{sql} as {n}" for n, sql in self._formulas.items()))
         available = {*summed.columns, *self._formulas}

@@ -13,7 +13,7 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
-from functools import reduce
+from functools import partial, reduce
 from itertools import islice
 from typing import Any
 
@@ -29,6 +29,7 @@ from driftset.sources.folders import Folder
 _BATCH_BYTES = 32 << 20
 # Requests that a task keeps open to a remote store, where waiting outweighs the transfer.
 _FILES_AT_ONCE = 32
+_CHECKSUM = "length bigint, sha256 string"
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -100,12 +101,17 @@ HASHING = BatchStep(_hash, "sha256 string")
 def writing(folder: Folder, path: str, content: str) -> BatchStep:
     """The step behind :func:`write_files`, to run right after the one that makes the content."""
 
-    def write_one(relative: str, data: bytes) -> int:
-        folder.write(relative, data)
+    def write_one(staging: Folder, relative: str, data: bytes) -> int:
+        folder.write(relative, data, staging)
         return len(data)
 
     def write(batch: pa.RecordBatch) -> Columns:
-        return {"length": _each_row(folder, write_one, batch[path], batch[content])}
+        paths = batch[path].filter(batch[content].is_valid()).drop_null()
+        if not len(paths):
+            return {"length": [None] * len(batch)}
+        with folder.staging_near(paths[0].as_py()) as staging:
+            lengths = _each_row(folder, partial(write_one, staging), batch[path], batch[content])
+        return {"length": lengths}
 
     return BatchStep(write, "length bigint", drop=[content])
 
@@ -131,19 +137,14 @@ def checksum(pieces: Iterable[bytes], also: Callable[[bytes], Any] = len) -> tup
     return length, digest.hexdigest()
 
 
-def _add_checksums(
-    rows: DataFrame, folder: Folder, check: Callable[..., tuple[int, str]], *columns: str
-) -> DataFrame:
-    def check_batch(batch: pa.RecordBatch) -> Columns:
-        checked = _each_row(folder, check, *(batch[name] for name in columns))
-        return dict(zip(("length", "sha256"), zip(*checked)))
-
-    return apply_steps(rows, BatchStep(check_batch, "length bigint, sha256 string"))
-
-
 def with_checksums(rows: DataFrame, folder: Folder) -> DataFrame:
     """Add the ``length`` and ``sha256`` of the file at each ``relative_path``, of any size."""
-    return _add_checksums(rows, folder, lambda at: checksum(folder.pieces(at)), "relative_path")
+
+    def check(batch: pa.RecordBatch) -> Columns:
+        checked = _each_row(folder, lambda at: checksum(folder.pieces(at)), batch["relative_path"])
+        return dict(zip(("length", "sha256"), zip(*checked)))
+
+    return apply_steps(rows, BatchStep(check, _CHECKSUM))
 
 
 def copy_files(rows: DataFrame, source: Folder, target: Folder) -> DataFrame:
@@ -152,11 +153,17 @@ def copy_files(rows: DataFrame, source: Folder, target: Folder) -> DataFrame:
     The content goes straight from store to store in pieces, so a file may be of any size.
     """
 
-    def copy(source_path: str, relative_path: str) -> tuple[int, str]:
-        with target.creating(relative_path) as file:
+    def copy_one(staging: Folder, source_path: str, relative_path: str) -> tuple[int, str]:
+        with target.creating(relative_path, staging) as file:
             return checksum(source.pieces(source_path), also=file.write)
 
-    return _add_checksums(rows, target, copy, "source_path", "relative_path").drop("source_path")
+    def copy(batch: pa.RecordBatch) -> Columns:
+        paths = batch["source_path"], batch["relative_path"]
+        with target.staging_near(batch["relative_path"][0].as_py()) as staging:
+            copied = _each_row(target, partial(copy_one, staging), *paths)
+        return dict(zip(("length", "sha256"), zip(*copied)))
+
+    return apply_steps(rows, BatchStep(copy, _CHECKSUM, drop=["source_path"]))
 
 
 def list_paths(

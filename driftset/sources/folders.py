@@ -18,7 +18,9 @@ _GLOB_CHARACTER = re.compile(r"([\\*?\[\]{}])")
 # Stores on which an upload only appears once it is whole, and a rename costs a copy.
 _OBJECT_STORES = ("s3", "gcs")
 _PIECE_BYTES = 8 << 20
-_UNFINISHED = re.compile(r"\.[0-9a-f]{32}\.partial")
+_UNFINISHED = ".partial"
+_UNFINISHED_NAME = re.compile(re.escape(_UNFINISHED) + "-[0-9a-f]{32}")
+_NOT_NAMES = frozenset(["", ".", ".."])
 
 
 @cache
@@ -27,6 +29,10 @@ def _connect(store: str) -> tuple[fs.FileSystem, str]:
     return filesystem, prefix.rstrip("/")
 
 
+def _random_name(purpose: str) -> str:
+    return f"{purpose}-{secrets.token_hex(16)}"
+
+
 class Folder:
     """A root below which files are addressed by relative path.
 
@@ -83,7 +89,7 @@ class Folder:
             filesystem, path = self._locate()
             infos = filesystem.get_file_info(fs.FileSelector(path))
             found = ((info.base_name, info.type == fs.FileType.Directory) for info in infos)
-        yield from (entry for entry in found if not _UNFINISHED.fullmatch(entry[0]))
+        yield from (entry for entry in found if not _UNFINISHED_NAME.fullmatch(entry[0]))
 
     def length(self, relative: str) -> int | None:
         """The size of a file in bytes, or ``None`` if there is no such file."""
@@ -111,36 +117,49 @@ class Folder:
             for remaining in range(file.size(), 0, -_PIECE_BYTES):
                 yield file.read(min(remaining, _PIECE_BYTES))
 
-    def write(self, relative: str, content: bytes) -> None:
+    def write(self, relative: str, content: bytes, staging: Folder | None = None) -> None:
         """Write a file so that its final name never shows less than the whole content."""
         filesystem, path = self._locate(relative)
         if filesystem.type_name in _OBJECT_STORES:
             opened = filesystem.open_output_stream(path, compression=None)
         else:
-            opened = self.creating(relative)
+            opened = self.creating(relative, staging)
         with opened as file:
             file.write(content)
 
     @contextmanager
-    def creating(self, relative: str) -> Iterator[NativeFile]:
+    def creating(self, relative: str, staging: Folder | None = None) -> Iterator[NativeFile]:
         """Open a file that takes its final name only once the block has filled it.
 
         Two attempts of one task may therefore write the same file at the same time.
+
+        Args:
+            staging: Where the file lies until then; by default in its final folder.
         """
         filesystem, path = self._locate(relative)
-        parent = posixpath.dirname(path)
-        unfinished = f"{parent}/.{secrets.token_hex(16)}.partial"
+        parent = path.rpartition("/")[0]
+        unfinished = f"{staging._locate()[1] if staging else parent}/{_random_name(_UNFINISHED)}"
+        if staging is None:
+            filesystem.create_dir(parent)
+        with filesystem.open_output_stream(unfinished, compression=None) as file:
+            yield file
         try:
-            file = filesystem.open_output_stream(unfinished, compression=None)
+            filesystem.move(unfinished, path)
         except OSError:
             filesystem.create_dir(parent)
-            file = filesystem.open_output_stream(unfinished, compression=None)
-        with file:
-            yield file
-        filesystem.move(unfinished, path)
+            filesystem.move(unfinished, path)
+
+    def staging_near(self, relative: str) -> RunFolder:
+        """Make a hidden folder beside a file, in which one task can fill many before naming them.
+
+        Creating a file locks its folder far longer than renaming one does. Tasks that created
+        theirs in the folder of a dominant class would mostly wait for each other.
+        """
+        parent = self._contained(relative).rpartition("/")[0]
+        return RunFolder(self / parent if parent else self, _UNFINISHED)
 
     def _contained(self, relative: str) -> str:
-        if any(part in ("", ".", "..") for part in relative.split("/")):
+        if not _NOT_NAMES.isdisjoint(relative.split("/")):
             raise ValueError(f"{relative!r} is not a plain path inside {self.uri}")
         return relative
 
@@ -159,7 +178,7 @@ class RunFolder(Folder):
     """
 
     def __init__(self, parent: Folder, purpose: str) -> None:
-        super().__init__((parent / f"{purpose}-{secrets.token_hex(16)}").uri)
+        super().__init__((parent / _random_name(purpose)).uri)
         filesystem, path = self._locate()
         filesystem.create_dir(path)
 

@@ -38,7 +38,8 @@ class Delimited:
     compression: str = "none"
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.csv(
+        # Digits hardly compress any better at the default level, which takes half as long again.
+        rows.write.option("zlib.compress.level", "BEST_SPEED").csv(
             folder.uri, nullValue=self.missing, compression=self.compression, **self._dialect()
         )
 
