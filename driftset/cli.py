@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from driftset.catalogue import Catalogue
 from driftset.plans.archive import archive_release
 from driftset.plans.build import STAGES, build_dataset
 from driftset.plans.dataset import Dataset
@@ -17,7 +18,6 @@ from driftset.plans.projects import build_project_datasets
 from driftset.queries import all_queries
 from driftset.session import get_session
 from driftset.settings import DatasetSettings
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.folders import Folder
 from driftset.sources.sheet import read_sheet
 from driftset.sources.vault import FolderVault, Vault, WebVault, mounted_or_web

@@ -14,9 +14,9 @@ from driftset.sources.files import spread, with_lengths
 from driftset.sources.folders import Folder
 from driftset.sources.versions import KeyedTable, VersionedTable, Versions
 
-LABELS = "taxa.csv.gz"
-NATIVE_FEATURES = "features_native.csv.gz"
-SHAPE_FEATURES = "features_shape.csv.gz"
+LABEL_TABLE = "taxa.csv.gz"
+NATIVE_TABLE = "features_native.csv.gz"
+SHAPE_TABLE = "features_shape.csv.gz"
 PROJECT_FOLDER = "project_%d"
 
 
@@ -34,12 +34,12 @@ class Dataset:
 
         self.refreshed_sheet = self.table("orig_sheet.tsv")
         self.sheet_problems = self.table("orig_sheet_problems.tsv")
-        self.labels = self.table(LABELS)
-        self.native_features = self.table(NATIVE_FEATURES)
+        self.labels = self.table(LABEL_TABLE)
+        self.native_features = self.table(NATIVE_TABLE)
 
         self.measurements = KeyedTable(spark, folder / "orig_measurements.parquet", ["objid"])
         self.orphans = self.table("orig_orphans.tsv")
-        self.shape_features = self.table(SHAPE_FEATURES)
+        self.shape_features = self.table(SHAPE_TABLE)
 
         self.sites = self.table("sites.csv")
         self.inventory = self.table("inventory.tsv")

@@ -12,7 +12,7 @@ from driftset.functions import paths
 from driftset.operators.changes import class_moves
 from driftset.operators.inventory import in_lineage_order, sampling_sites
 from driftset.operators.joins import stack_by_name
-from driftset.plans.dataset import LABELS, SHAPE_FEATURES, Dataset
+from driftset.plans.dataset import LABEL_TABLE, SHAPE_TABLE, Dataset
 from driftset.runtime import concurrently
 from driftset.sources.files import copy_files, list_paths, spread, with_checksums
 from driftset.sources.folders import Folder
@@ -59,12 +59,12 @@ class Release:
 
     def class_summary(self) -> DataFrame:
         """Per class: its objects in each set, how many were measured, and its images."""
-        areas = self.table(SHAPE_FEATURES).select("objid", "area")
+        areas = self.table(SHAPE_TABLE).select("objid", "area")
         images = self.images().groupBy(F.expr("split_part(relative_path, '/', 2) as folder"))
         sizes = [f"count_if(set = '{name}') as n_{name}" for name in ("train", "val", "test")]
         sums = ["count(*) as n", *sizes, "count(area) as n_measured", "sum(area) as area"]
         return (
-            self.table(LABELS)
+            self.table(LABEL_TABLE)
             .join(areas, "objid", "left")
             .groupBy("taxon", "lineage")
             .agg(*map(F.expr, sums))

@@ -65,10 +65,8 @@ def process_originals(
     JPEG files, and only if there are any does a second one take them through the JVM's decoder.
     """
     measurement, saving = Measurement([*features, "png"]), writing(folder, "dest", "png")
-    summed = vault.attach(
-        pending.withColumn("settings", settings_column(settings)),
-        *(NOTING_JPEGS, DECODING_AND_CROPPING, measurement.step, saving),
-    )
+    objects = pending.withColumn("settings", settings_column(settings))
+    summed = vault.attach(objects, NOTING_JPEGS, DECODING_AND_CROPPING, measurement.step, saving)
     seen = Observation()
     measured = measurement.finish(summed.drop("failure", "length"))
     done = materialise(measured.observe(seen, F.count_if("is_jpeg").alias("jpegs")))

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftset.catalogue import Catalogue
 from driftset.functions.paths import image_path
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.grouping import assign_project_classes, curated_levels
 from driftset.operators.split import stratified_split
 from driftset.plans.dataset import PROJECT_FOLDER, Dataset, for_each_project
 from driftset.plans.measure import process_originals
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.folders import Folder
 from driftset.sources.vault import Vault
 from driftset.sources.versions import VersionedTable
@@ -67,9 +67,9 @@ def build_project_datasets(
 
     accepted = review.read().where("problem is null").drop("problem", "dataset")
     own_folder = F.format_string(PROJECT_FOLDER + "/", "project_id")
+    dest = F.concat(own_folder, image_path()).alias("dest")
     pending = split_by_project(catalogue.validated(), sheet, accepted, seed).select(
-        *("objid", "project_id", "taxon", "set", "img_file_name", *_IMAGE_SETTINGS),
-        F.concat(own_folder, image_path()).alias("dest"),
+        "objid", "project_id", "taxon", "set", "img_file_name", dest, *_IMAGE_SETTINGS
     )
     measured = process_originals(
         pending,

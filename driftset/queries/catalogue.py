@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftset.catalogue import Catalogue
 from driftset.operators import changes, free_fields, inventory, objects, taxonomy
 from driftset.plans.site_map import draw_site_map
 from driftset.runtime import run_folder
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.versions import save
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftset.catalogue import Catalogue
 from driftset.operators import changes, grouping, inventory
 from driftset.operators.split import quotas
 from driftset.operators.taxonomy import taxon_counts
@@ -12,7 +13,6 @@ from driftset.plans import projects
 from driftset.plans.regroup import label_table
 from driftset.runtime import run_folder
 from driftset.settings import DatasetSettings
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.versions import save
 
 _DEFAULTS = DatasetSettings()

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftset.catalogue import Catalogue
 from driftset.functions.shape import features_named
 from driftset.operators import free_fields, profiles
 from driftset.operators.particles import particle_features
 from driftset.plans import training
-from driftset.plans.dataset import NATIVE_FEATURES
+from driftset.plans.dataset import NATIVE_TABLE
 from driftset.runtime import run_folder
 from driftset.settings import USELESS_FEATURES
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.versions import save
 
 
@@ -79,7 +79,7 @@ def native_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     tables = Catalogue(spark, sf_dir)
     ordered = tables.labelled().orderBy("objid")
     native = free_fields.native_features(free_fields.widen(ordered, tables.free_fields()))
-    return free_fields.filled_cells(save(native, run_folder(spark, "native") / NATIVE_FEATURES))
+    return free_fields.filled_cells(save(native, run_folder(spark, "native") / NATIVE_TABLE))
 
 
 def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftset.catalogue import Catalogue
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import particles, rasters
 from driftset.plans import rasters as raster_jobs
 from driftset.runtime import run_folder
 from driftset.settings import ImageSettings
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.files import read_files, spread
 from driftset.sources.versions import save
 

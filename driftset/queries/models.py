@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftset.catalogue import Catalogue
 from driftset.operators.grouping import class_lookup
 from driftset.plans import training
 from driftset.runtime import run_folder
-from driftset.sources.catalogue import Catalogue
 
 
 def classify_native_features(spark: SparkSession, sf_dir: str) -> DataFrame:

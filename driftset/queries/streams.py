@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftset.catalogue import Catalogue
 from driftset.runtime import run_folder
-from driftset.sources.catalogue import Catalogue
 from driftset.streaming.jobs import stream_job
 
 

@@ -173,7 +173,7 @@ def list_paths(
     *,
     below: str = "",
     skip: Callable[[str], bool] | None = None,
-    entries_per_task: int = 50_000,
+    entries_per_task: int = 20_000,
 ) -> DataFrame:
     """The ``relative_path`` of every file at any depth whose name matches ``pattern``.
 

@@ -38,10 +38,13 @@ class Delimited:
     compression: str = "none"
 
     def write(self, rows: DataFrame, folder: Folder) -> None:
-        # Digits hardly compress any better at the default level, which takes half as long again.
-        rows.write.option("zlib.compress.level", "BEST_SPEED").csv(
-            folder.uri, nullValue=self.missing, compression=self.compression, **self._dialect()
-        )
+        options = {
+            "extension": "tsv" if self.separator == "\t" else "csv",
+            "compression": self.compression,
+            # Digits hardly compress better at the default level, which takes half as long again.
+            "zlib.compress.level": "BEST_SPEED",
+        }
+        rows.write.options(**options).csv(folder.uri, nullValue=self.missing, **self._dialect())
 
     def read(
         self,

@@ -127,10 +127,9 @@ class Responses:
         """All objects as the input table of that name. Further fields become its map ``free``."""
         free = [name for name in self._layout if name not in DETAIL_FIELDS]
         entries = ", ".join(f"{literal(name)}, {identifier(name)}" for name in free)
-        return self.objects(status=None).selectExpr(
-            *("objid", "project_id", "sample_id", *DETAIL_FIELDS),
-            f"cast(map({entries}) as map<string, string>) as free",
-        )
+        as_map = f"cast(map({entries}) as map<string, string>) as free"
+        objects = self.objects(status=None)
+        return objects.selectExpr("objid", "project_id", "sample_id", *DETAIL_FIELDS, as_map)
 
     def quarantine(self) -> DataFrame:
         """The documents that give no objects: ``file``, ``problem`` and ``document``."""

@@ -7,9 +7,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from driftset.operators.grouping import require_unique_ids
 from driftset.settings import LEVEL_NAME
-from driftset.sources.catalogue import SCHEMAS
 from driftset.sources.folders import Folder
 from driftset.sources.formats import CSV, TSV
+from driftset.sources.schemas import SCHEMAS
 
 SHEET_SCHEMA = SCHEMAS["grouping_sheet"]
 

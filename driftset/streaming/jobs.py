@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from functools import partial
 
+from driftset.catalogue import Catalogue
 from driftset.settings import DatasetSettings
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.folders import Folder
 from driftset.streaming import images, labels, objects
 from driftset.streaming.sinks import StreamJob

@@ -9,7 +9,6 @@ from driftset.operators.grouping import class_lookup
 from driftset.operators.inventory import class_inventory, in_lineage_order
 from driftset.operators.objects import validated
 from driftset.operators.taxonomy import lineage_lookup
-from driftset.runtime import checkpoint
 from driftset.sources.folders import Folder
 from driftset.sources.versions import VersionedTable
 from driftset.streaming.sinks import StreamJob, appending, read_or_empty
@@ -38,15 +37,16 @@ def class_inventory_job(
     classes, lineages = class_lookup(sheet, level), lineage_lookup(taxonomy)
     table = VersionedTable(objects.sparkSession, folder / "inventory.parquet")
 
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        # State is saved as the batch is read, so it is read whole and once, whatever the joins do.
-        counts = checkpoint(batch)
+    def store(counts: DataFrame, _batch_id: int) -> None:
+        # State is saved as the batch is read, so it is read whole, whatever the joins would skip.
+        counts.persist().count()
         members = counts.join(classes.rows, "txo_id").join(lineages.rows, "txo_id", "left")
         table.write(in_lineage_order(class_inventory(members)).select("taxon", "lineage", "n"))
+        counts.unpersist()
 
-    counts = validated(objects).groupBy("txo_id").agg(F.count("*").alias("n"))
+    per_taxon = validated(objects).groupBy("txo_id").agg(F.count("*").alias("n"))
     return StreamJob(
-        counts.writeStream.outputMode("complete").foreachBatch(store),
+        per_taxon.writeStream.outputMode("complete").foreachBatch(store),
         folder,
         lambda: read_or_empty(table, "taxon string, lineage string, n bigint"),
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from driftset.sources.catalogue import Catalogue
+from driftset.catalogue import Catalogue
 from tests.by_hand import drawn, png_file, with_scale_bar
 from tests.support import make_catalogue
 

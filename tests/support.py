@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from driftset.sources.catalogue import SCHEMAS, Catalogue
+from driftset.catalogue import Catalogue
+from driftset.sources.schemas import SCHEMAS
 from driftset.sources.vault import TableVault
 
 

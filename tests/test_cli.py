@@ -1,7 +1,7 @@
 import pytest
 
 from driftset.cli import main
-from driftset.plans.dataset import LABELS, NATIVE_FEATURES, SHAPE_FEATURES, Dataset
+from driftset.plans.dataset import LABEL_TABLE, NATIVE_TABLE, SHAPE_TABLE, Dataset
 from driftset.plans.finalise import Release
 from driftset.sources.versions import VersionedTable
 from tests.small_catalogue import VAULT, small_catalogue
@@ -31,11 +31,11 @@ def test_build_takes_settings_a_sheet_and_a_vault_from_files(spark, tables, fold
     main(["build", f"--tables={tables}", *(f"--{k}={folder.path}/{v}" for k, v in files.items())])
 
     release = Release(spark, Dataset(spark, folder / "set").releases.current())
-    assert rows_of(release.table(LABELS), "objid", "taxon") == [
+    assert rows_of(release.table(LABEL_TABLE), "objid", "taxon") == [
         (objid, "drifter") for objid in range(0, 25, 6)
     ]
-    assert release.table(NATIVE_FEATURES).columns == ["objid", "perim.", "x"]
-    assert rows_of(release.table(SHAPE_FEATURES), "objid", "area")[0] == (0, 4)
+    assert release.table(NATIVE_TABLE).columns == ["objid", "perim.", "x"]
+    assert rows_of(release.table(SHAPE_TABLE), "objid", "area")[0] == (0, 4)
 
     main(["archive", f"--folder={folder.path}/set", f"--output={folder.path}/packed"])
     assert "part-00000.tar" in capsys.readouterr().out

@@ -3,13 +3,13 @@ import json
 import numpy as np
 import pytest
 
+from driftset.catalogue import Catalogue
 from driftset.functions.shape import SCALAR_FEATURES
 from driftset.operators.classify import Classifier, class_scores
 from driftset.operators.morphology import Clusters
 from driftset.operators.particles import particle_features
 from driftset.plans import training
 from driftset.queries import models
-from driftset.sources.catalogue import Catalogue
 from driftset.sources.versions import VersionedTable
 from tests.support import rows_of, table
 
