@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +20,37 @@ _HOT_KEY_ROWS = 1_000
 _SALTS_PER_TASK = 8
 
 
+def _copy_if_small(table: DataFrame) -> DataFrame | None:
+    """The table as a local relation, or ``None`` if it exceeds the bounds of a broadcast."""
+    spark = table.sparkSession
+    max_rows = int(spark.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
+    head = table.limit(max_rows + 1).toArrow()
+    if len(head) > max_rows or head.nbytes > _BROADCAST_BYTES:
+        return None
+    return spark.createDataFrame(head, table.schema)
+
+
 class Lookup:
     """A table with one row per key, computed once and measured, ready to be joined to many rows.
 
-    Within the size bound it is broadcast, so the many rows are not shuffled at all. Beyond it,
-    it is written out and joined by :func:`join_salted`.
+    Within the size bound it is broadcast, so the many rows are not shuffled at all. A larger one
+    is written out and cut down to the keys in use, as a project uses few of all known taxa. If
+    that is still too much, it is joined by :func:`join_salted`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        spark = table.sparkSession
-        max_rows = int(spark.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-        head = table.limit(max_rows + 1).toArrow()
         self.keys = list(keys)
-        self.is_small = len(head) <= max_rows and head.nbytes <= _BROADCAST_BYTES
-        self.rows = _local_table(table, head) if self.is_small else materialise(table)
+        self._small = _copy_if_small(table)
+        self.rows = materialise(table) if self._small is None else self._small
 
     def join_to(self, rows: DataFrame, how: str = "left", spread_by: str = "objid") -> DataFrame:
-        if self.is_small:
-            return rows.join(F.broadcast(self.rows), self.keys, how)
-        return join_salted(rows, self.rows, self.keys, how, spread_by)
-
-
-def _local_table(like: DataFrame, rows: pa.Table) -> DataFrame:
-    return like.sparkSession.createDataFrame(rows, like.schema)
+        small = self._small
+        if small is None and not rows.isStreaming:
+            in_use = rows.select(self.keys).distinct()
+            small = _copy_if_small(self.rows.join(in_use, self.keys, "left_semi"))
+        if small is None:
+            return join_salted(rows, self.rows, self.keys, how, spread_by)
+        return rows.join(F.broadcast(small), self.keys, how)
 
 
 def join_salted(

@@ -29,6 +29,6 @@ SELECT
     txo_id,
     n,
     '/' || coalesce(array_to_string(parts, '/'), '') AS group_lineage,
-    sum(n) OVER (PARTITION BY parts)::BIGINT AS group_size
+    sum(n) OVER (PARTITION BY group_lineage)::BIGINT AS group_size
 FROM pools
 WHERE depth = 0

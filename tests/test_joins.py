@@ -39,10 +39,13 @@ def test_a_lookup_is_broadcast_only_within_its_bound(spark, skewed, names, capsy
     with configured(spark, {BROADCAST_ROWS: "400"}):
         small = Lookup(names, ["txo_id"]).join_to(skewed)
     with configured(spark, {BROADCAST_ROWS: "399"}):
+        partly_used = Lookup(names, ["txo_id"]).join_to(skewed.where("txo_id < 10"))
         large = Lookup(names, ["txo_id"]).join_to(skewed)
     assert "hashpartitioning" not in plan_of(small, capsys)
     assert "Broadcast" not in plan_of(large, capsys)
+    assert "hashpartitioning" not in plan_of(partly_used, capsys)
     assert rows_of(small) == rows_of(large)
+    assert rows_of(partly_used) == rows_of(small.where("txo_id < 10"))
 
 
 def test_stacking_matches_columns_by_name_and_keeps_repeats(spark):
