@@ -3,28 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftset.batches import apply_steps
 from driftset.functions.cells import literal
 from driftset.functions.paths import IMAGES, ORIGINALS
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import reconcile
 from driftset.operators.joins import stack_by_name
-from driftset.operators.particles import Measurement
-from driftset.operators.rasters import DECODING_AND_CROPPING, crop_images, settings_column
 from driftset.plans.dataset import Dataset
+from driftset.plans.originals import process_originals
 from driftset.plans.sweep import sweep_orphans
-from driftset.runtime import concurrently, materialise, no_rows, run_folder
+from driftset.runtime import concurrently, no_rows
 from driftset.settings import ImageSettings
-from driftset.sources.files import writing
-from driftset.sources.folders import Folder, RunFolder
-from driftset.sources.jpeg import NOTING_JPEGS, decode_jpegs
+from driftset.sources.folders import RunFolder
 from driftset.sources.vault import FolderVault, Vault
 
 logger = logging.getLogger(__name__)
@@ -51,36 +46,6 @@ def require_originals(dataset: Dataset, manifest: DataFrame) -> None:
     reconcile.require_sources(manifest, stored.selectExpr("source as relative_path", "1 as length"))
 
 
-def process_originals(
-    pending: DataFrame,
-    vault: Vault,
-    folder: Folder,
-    settings: ImageSettings | Column,
-    features: Sequence[str] = SHAPE_FEATURES,
-) -> DataFrame:
-    """Measure each row's original and write its image to ``dest`` below ``folder``.
-
-    Returns the rows with ``error`` and the features as a stored table, so using them again does
-    not repeat the work. PNG files go from bytes to features in one pass. That pass also notes
-    JPEG files, and only if there are any does a second one take them through the JVM's decoder.
-    """
-    measurement, saving = Measurement([*features, "png"]), writing(folder, "dest", "png")
-    objects = pending.withColumn("settings", settings_column(settings))
-    summed = vault.attach(objects, NOTING_JPEGS, DECODING_AND_CROPPING, measurement.step, saving)
-    seen = Observation()
-    measured = measurement.finish(summed.drop("failure", "length"))
-    done = materialise(measured.observe(seen, F.count_if("is_jpeg").alias("jpegs")))
-    if not seen.get["jpegs"]:
-        return done.drop("is_jpeg")
-
-    jpegs = done.where("is_jpeg").select(pending.columns)
-    with run_folder(pending.sparkSession, "jpeg") as staging:
-        rasters = decode_jpegs(vault.attach(jpegs), staging).join(jpegs, "objid")
-        summed = apply_steps(crop_images(rasters, settings), measurement.step, saving)
-        redone = materialise(measurement.finish(summed.drop("length")))
-    return done.where("not is_jpeg").drop("is_jpeg").unionByName(redone)
-
-
 def measure_dataset(
     dataset: Dataset,
     manifest: DataFrame,

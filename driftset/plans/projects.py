@@ -14,7 +14,7 @@ from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.grouping import assign_project_classes, curated_levels
 from driftset.operators.split import stratified_split
 from driftset.plans.dataset import PROJECT_FOLDER, Dataset, for_each_project
-from driftset.plans.measure import process_originals
+from driftset.plans.originals import process_originals
 from driftset.sources.folders import Folder
 from driftset.sources.vault import Vault
 from driftset.sources.versions import VersionedTable
@@ -53,19 +53,20 @@ def build_project_datasets(
     """Write each project's labels, images and shape features below ``root``; summarise by class.
 
     Settings travel with the rows, so a large project and many small ones share the cluster evenly.
-    Projects with unusable settings are skipped and listed in ``settings_review.tsv``.
+    Projects with unusable settings are skipped and listed in ``settings_review.tsv``. Unlike a
+    build of one dataset, this is not incremental: use an empty ``root`` for each run.
     """
     spark, sheet = catalogue.spark, catalogue["grouping_sheet"]
-    review = VersionedTable(spark, root / "settings_review.tsv")
-    review.write(review_settings(catalogue["project_settings"], sheet))
+    reviewed = review_settings(catalogue["project_settings"], sheet)
+    VersionedTable(spark, root / "settings_review.tsv").write(reviewed)
     projects = []
-    for project, problem in review.read().select("project_id", "problem").collect():
+    for project, problem in reviewed.select("project_id", "problem").collect():
         if problem:
             logger.warning("project %d is skipped: %s", project, problem)
         else:
             projects.append(project)
 
-    accepted = review.read().where("problem is null").drop("problem", "dataset")
+    accepted = reviewed.where("problem is null").drop("problem", "dataset")
     own_folder = F.format_string(PROJECT_FOLDER + "/", "project_id")
     dest = F.concat(own_folder, image_path()).alias("dest")
     pending = split_by_project(catalogue.validated(), sheet, accepted, seed).select(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from driftset.batches import BatchStep, Columns, apply_steps
+from driftset.functions.paths import file_name
 from driftset.runtime import task_count
 from driftset.sources.files import write_files
 from driftset.sources.folders import RunFolder
@@ -33,29 +36,34 @@ def _note_jpegs(batch: pa.RecordBatch) -> Columns:
 NOTING_JPEGS = BatchStep(_note_jpegs, "is_jpeg boolean")
 
 
-def decode_jpegs(files: DataFrame, staging: RunFolder) -> DataFrame:
-    """Turn ``objid`` and JPEG ``content`` into ``objid`` and ``image``, null if it won't decode.
+def decode_jpegs(
+    files: DataFrame, staging: RunFolder, keys: Sequence[str] = ("objid",)
+) -> DataFrame:
+    """Turn JPEG ``content`` into ``image``, null if it will not decode.
 
     The image source reads paths, not columns, so the files are first written to ``staging``,
     which must stay until the result has been used.
+
+    Args:
+        keys: The columns to keep. They name the files, so they must be whole numbers that
+            together tell the rows apart.
     """
-    spark = files.sparkSession
-    name = f"concat(pmod(xxhash64(objid), {_STAGING_FOLDERS}), '/', objid)"
-    staged = write_files(files.selectExpr(f"{name} as relative_path", "content"), staging)
-    n_staged = staged.count()
+    spark, key_list = files.sparkSession, ", ".join(keys)
+    name = f"pmod(xxhash64({key_list}), {_STAGING_FOLDERS}) || '/' || concat_ws('_', {key_list})"
+    n_staged = write_files(files.selectExpr(f"{name} as relative_path", "content"), staging).count()
 
-    reader = spark.read.format("image").option("recursiveFileLookup", True)
     # The source reckons megabytes for opening a file and would make a task of every few dozen.
     tasks = max(task_count(spark), n_staged // _FILES_PER_TASK)
-    decoded = reader.load(staging.pattern).coalesce(tasks).selectExpr(
-        "cast(substring_index(image.origin, '/', -1) as bigint) as objid",
-        "image.height",
-        "image.width",
-        "image.nChannels as channels",
-        "image.data",
+    reader = spark.read.format("image").option("recursiveFileLookup", True)
+    values = (f"bigint(split_part(name, '_', {at})) as {key}" for at, key in enumerate(keys, 1))
+    decoded = (
+        reader.load(staging.pattern)
+        .coalesce(tasks)
+        .select(file_name("image.origin").alias("name"), "image.*")
+        .selectExpr(*values, "height", "width", "nChannels as channels", "data")
     )
     return apply_steps(decoded, BatchStep(_red_first, "data binary")).selectExpr(
-        "objid", "if(height > 0, struct(height, width, channels, data), null) as image"
+        *keys, "if(height > 0, struct(height, width, channels, data), null) as image"
     )
 
 

@@ -4,8 +4,10 @@ import pytest
 from driftset.operators.reconcile import image_manifest
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
+from driftset.plans.projects import build_project_datasets
 from driftset.settings import ImageSettings
 from tests.by_hand import png_file
+from tests.small_catalogue import VAULT, small_catalogue
 from tests.support import files_below, rows_of, vault_of
 
 
@@ -42,3 +44,23 @@ def test_jpeg_and_png_originals_are_measured_in_one_run(spark, folder, tmp_path)
         (5, "unreadable", None, None),
     ]
     assert sorted(files_below(folder / "imgs")) == ["a/0.png", "a/1.png", "a/2.png"]
+
+
+def test_jpeg_originals_keep_their_own_folder_and_settings(spark, folder, tmp_path):
+    content = jpeg_file(spark, square([55]))
+    catalogue = small_catalogue(
+        spark,
+        tmp_path / "tables",
+        vault_files=[{"path": path, "content": content} for path in VAULT],
+        project_settings=[
+            (10, "particles", "level1", 0.0, 0.0, 31, False, 100, 0, True),
+            (20, "whole", "level2", 0.0, 0.0, 40, False, 100, 0, False),
+        ],
+    )
+    summary = build_project_datasets(catalogue, folder)
+    assert rows_of(summary, "project_id", "n_measured", "saved_pixels / n_measured") == [
+        (10, 4, 16 * 16),
+        (10, 9, 16 * 16),
+        (20, 12, 40 * 48),
+    ]
+    assert folder.length("project_10/imgs/egg%2Fcyst é/2.png")
