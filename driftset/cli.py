@@ -14,8 +14,9 @@ from driftset.plans.build import STAGES, build_dataset
 from driftset.plans.dataset import Dataset
 from driftset.plans.extract import extract_projects
 from driftset.plans.finalise import Release
-from driftset.plans.projects import build_project_datasets
+from driftset.plans.projects import build_project_datasets, project_settings
 from driftset.queries import all_queries
+from driftset.runtime import tidying_up
 from driftset.session import get_session
 from driftset.settings import DatasetSettings
 from driftset.sources.folders import Folder
@@ -53,7 +54,10 @@ def build(args: argparse.Namespace) -> None:
     catalogue = _catalogue(args).relabelled() if args.relabel else _catalogue(args)
     sheet = read_sheet(catalogue.spark, args.sheet, schema=None) if args.sheet else None
     dataset = Dataset(catalogue.spark, args.folder)
-    build_dataset(catalogue, dataset, args.settings, args.stages, vault=_vault(args), sheet=sheet)
+    settings = args.settings
+    if args.project is not None:
+        settings = project_settings(catalogue, args.project, settings)
+    build_dataset(catalogue, dataset, settings, args.stages, vault=_vault(args), sheet=sheet)
 
 
 def extract(args: argparse.Namespace) -> None:
@@ -119,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add(build, "tables", "folder", "settings", "vault", "vault-url")
     command.add_argument("--sheet", type=Folder, help="CSV export, in place of grouping_sheet")
+    command.add_argument("--project", type=int, help="build it under its project_settings")
     command.add_argument("--relabel", action="store_true", help="apply label_changes first")
     command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
@@ -148,6 +153,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("driftset").setLevel(logging.INFO)
     try:
-        args.run(args)
+        with tidying_up():
+            args.run(args)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")

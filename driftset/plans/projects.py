@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from driftset.operators.grouping import assign_project_classes, curated_levels
 from driftset.operators.split import stratified_split
 from driftset.plans.dataset import PROJECT_FOLDER, Dataset, for_each_project
 from driftset.plans.originals import process_originals
+from driftset.settings import DatasetSettings
 from driftset.sources.folders import Folder
 from driftset.sources.vault import Vault
 from driftset.sources.versions import VersionedTable
@@ -26,6 +28,23 @@ _AMOUNTS = (*SHARES, "crop", "threshold", "dilate_erode")
 _IMAGE_SETTINGS = ("crop", "decorner", "threshold", "dilate_erode", "save_particle")
 
 
+def project_settings(
+    catalogue: Catalogue, project: int, others: DatasetSettings = DatasetSettings()
+) -> DatasetSettings:
+    """The settings for a full build of one project: its own row, and ``others`` for the rest."""
+    row = catalogue["project_settings"].where(F.col("project_id") == project).first()
+    if row is None:
+        raise ValueError(f"project {project} has no settings")
+    return replace(
+        others,
+        projects=(project,),
+        level=row.grouping_level,
+        val_share=row.val_share,
+        test_share=row.test_share,
+        images=replace(others.images, **{name: row[name] for name in _IMAGE_SETTINGS}),
+    )
+
+
 def review_settings(
     settings: DataFrame, sheet: DataFrame, amounts: Sequence[str] = _AMOUNTS
 ) -> DataFrame:

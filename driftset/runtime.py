@@ -7,8 +7,9 @@ import tempfile
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -22,6 +23,7 @@ from driftset.sources.folders import Folder, RunFolder
 _CONCURRENT_JOBS = 8
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_tidy_scopes: list[ExitStack] = []
 _setup_lock = threading.RLock()
 
 
@@ -42,7 +44,20 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 def run_folder(spark: SparkSession, purpose: str) -> RunFolder:
     """Make a fresh folder in the shared scratch space."""
-    return RunFolder(shared_folder(spark), purpose)
+    folder = RunFolder(shared_folder(spark), purpose)
+    return _tidy_scopes[-1].enter_context(folder) if _tidy_scopes else folder
+
+
+@contextmanager
+def tidying_up() -> Iterator[None]:
+    """Remove the scratch folders that this process makes during the block, once it ends.
+
+    Results are lazy and may still read from them, so this belongs around a whole program.
+    """
+    with ExitStack() as scope:
+        _tidy_scopes.append(scope)
+        scope.callback(_tidy_scopes.pop)
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -100,7 +115,8 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
                 for module in package.rglob("*.py"):
                     archive.write(module, module.relative_to(package.parent))
-            folder = run_folder(spark, "code")
+            # Not a folder that is tidied up: executors that join later still fetch from it.
+            folder = RunFolder(shared_folder(spark), "code")
             folder.write("driftset.zip", content.getvalue())
             spark.sparkContext.addPyFile(f"{folder.uri}/driftset.zip")
         _shipped_to.add(spark.sparkContext)

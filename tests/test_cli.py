@@ -3,6 +3,7 @@ import pytest
 from driftset.cli import main
 from driftset.plans.dataset import LABEL_TABLE, NATIVE_TABLE, SHAPE_TABLE, Dataset
 from driftset.plans.finalise import Release
+from driftset.runtime import shared_folder
 from driftset.sources.versions import VersionedTable
 from tests.small_catalogue import VAULT, small_catalogue
 from tests.support import rows_of
@@ -41,6 +42,20 @@ def test_build_takes_settings_a_sheet_and_a_vault_from_files(spark, tables, fold
     assert "part-00000.tar" in capsys.readouterr().out
 
 
+def test_a_project_is_built_under_its_own_settings_and_leaves_no_scratch(spark, folder, tmp_path):
+    own = [(20, "name", "level2", 1.0, 0.0, 31, False, 4, 1, True)]
+    tables = small_catalogue(spark, tmp_path / "tables", project_settings=own).folder.path
+    before = set(shared_folder(spark).entries())
+    main(["build", f"--tables={tables}", f"--folder={folder.path}", "--project=20"])
+
+    dataset = Dataset(spark, folder)
+    labels = rows_of(dataset.labels.read(), "objid % 2", "taxon", "set")
+    assert set(labels) == {(1, "living", "val")}
+    assert rows_of(dataset.shape_features.read(), "objid", "area")[0] == (1, 5)
+    left = {name.split("-")[0] for name, _ in set(shared_folder(spark).entries()) - before}
+    assert left <= {"code", "rdd"}
+
+
 def test_a_query_can_be_stored_as_a_table(spark, tables, folder):
     main(["query", "sampling_sites", f"--tables={tables}", f"--output={folder.path}/sites.tsv"])
     assert VersionedTable(spark, folder / "sites.tsv").read().count() == 2
@@ -63,6 +78,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
         ("[images]\ndecorner = 'no'", "--stages=extract", "decorner must be true or false"),
         ("val_share = 15", "--stages=extract", "val_share must lie between 0 and 1"),
         ("", "--stages=measure", "has not been written yet"),
+        ("", "--project=1", "project 1 has no settings"),
         ("", "--vault=/no/such/mount", "is not mounted"),
     ],
 )
