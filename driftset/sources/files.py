@@ -29,12 +29,21 @@ from driftset.sources.folders import Folder
 _BATCH_BYTES = 32 << 20
 # Requests that a task keeps open to a remote store, where waiting outweighs the transfer.
 _FILES_AT_ONCE = 32
+# With fewer files than this, starting another task costs more than it saves.
+_FILES_PER_TASK = 10_000
 _CHECKSUM = "length bigint, sha256 string"
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """The tasks for rows that each stand for a file: one per core, and more if there are many."""
+    spark = rows.sparkSession
+    fewest, most = spark.sparkContext.defaultParallelism, task_count(spark)
+    return most if most == fewest else min(most, max(fewest, rows.count() // _FILES_PER_TASK))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share out small rows that each stand for a file; left alone, Spark would pack them tight."""
-    return rows.repartition(task_count(rows.sparkSession), key)
+    return rows.repartition(tasks_for(rows), key)
 
 
 def within_memory(read: Callable[[pa.RecordBatch], Columns]) -> Callable[[pa.RecordBatch], Columns]:

@@ -27,7 +27,7 @@ from driftset.batches import BatchStep, Columns, apply_steps
 from driftset.functions.paths import is_contained
 from driftset.operators.joins import join_salted
 from driftset.runtime import task_count
-from driftset.sources.files import reading, spread, within_memory
+from driftset.sources.files import reading, spread, tasks_for, within_memory
 from driftset.sources.folders import Folder
 
 # HTTP answers that say that there is no such file, and those after which to ask again.
@@ -80,7 +80,7 @@ class TableVault(Vault):
     def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
         rows = (
             join_salted(objects, self.positions, ["img_file_name"])
-            .repartitionByRange(task_count(objects.sparkSession), "part", "row", "objid")
+            .repartitionByRange(tasks_for(objects), "part", "row", "objid")
             .sortWithinPartitions("part", "row")
         )
         return rows, BatchStep(within_memory(_RowReader()), "content binary", drop=["part", "row"])
