@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftset.functions import paths
+from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.changes import class_moves
 from driftset.operators.inventory import in_lineage_order, sampling_sites
 from driftset.operators.joins import stack_by_name
@@ -76,23 +77,28 @@ class Release:
 
 
 def finalise_dataset(dataset: Dataset) -> Release:
-    """Write the sampling sites and the class inventory, then :func:`publish`."""
+    """Write the sampling sites, the class inventory and any shape features, then :func:`publish`.
+
+    Shape features become text only here, so that measuring a few more objects stays cheap.
+    """
     classes = dataset.labels.read().groupBy("lineage", "taxon").agg(F.count("*").alias("n"))
-    concurrently(
-        dataset.spark,
-        lambda: _require_current_measurements(dataset),
+    jobs = [
         lambda: dataset.sites.write(sampling_sites(dataset.extraction.read())),
         lambda: dataset.inventory.write(in_lineage_order(classes)),
-    )
+    ]
+    if dataset.measurements.exists():
+        features = dataset.measurements.read().selectExpr("objid", "error", *SHAPE_FEATURES)
+        jobs.append(lambda: dataset.shape_features.write(features.orderBy("objid")))
+        jobs.append(lambda: _require_current_measurements(dataset))
+    concurrently(dataset.spark, *jobs)
     return publish(dataset)
 
 
 def _require_current_measurements(dataset: Dataset) -> None:
     """A release must not pair new labels with the images and features of older ones."""
-    if dataset.measurements.exists():
-        moves = class_moves(dataset.measurements.read(), dataset.labels.read())
-        if n_stale := moves.where("action != 'kept'").count():
-            raise ValueError(f"{n_stale} objects are not measured as labelled; measure again first")
+    moves = class_moves(dataset.measurements.read(), dataset.labels.read())
+    if n_stale := moves.where("action != 'kept'").count():
+        raise ValueError(f"{n_stale} objects are not measured as labelled; measure again first")
 
 
 def publish(dataset: Dataset) -> Release:

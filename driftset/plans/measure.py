@@ -17,7 +17,7 @@ from driftset.operators.joins import stack_by_name
 from driftset.plans.dataset import Dataset
 from driftset.plans.originals import process_originals
 from driftset.plans.sweep import sweep_orphans
-from driftset.runtime import concurrently, no_rows
+from driftset.runtime import no_rows
 from driftset.settings import ImageSettings
 from driftset.sources.folders import RunFolder
 from driftset.sources.vault import FolderVault, Vault
@@ -93,13 +93,8 @@ def measure_dataset(
             F.expr("count(error) as failed"),
         )
     )
-
-    merged = dataset.measurements.read()
-    exported = merged.selectExpr("objid", "error", *SHAPE_FEATURES).orderBy("objid")
-    follow_ups = [lambda: dataset.shape_features.write(exported)]
     if had_images or listing is not None:
-        follow_ups.append(lambda: _settle_orphans(dataset, merged.where("error is null"), listing))
-    concurrently(dataset.spark, *follow_ups)
+        _settle_orphans(dataset, listing)
 
     summary = MeasureSummary(**counts.get)
     logger.info("measured %s: %s", dataset.folder.uri, summary)
@@ -163,7 +158,8 @@ def _divide_work(
     return checked.drop("is_stored").join(kept.select("objid"), "objid", "left_anti"), [kept]
 
 
-def _settle_orphans(dataset: Dataset, wanted: DataFrame, listing: DataFrame | None) -> None:
+def _settle_orphans(dataset: Dataset, listing: DataFrame | None) -> None:
+    wanted = dataset.measurements.read().where("error is null")
     made_by_this_run = isinstance(dataset.folder, RunFolder)
     orphans = sweep_orphans(dataset.folder, wanted, delete=made_by_this_run)
     if listing is not None:

@@ -299,7 +299,8 @@ def test_a_stop_loses_only_the_instalment_in_progress(spark, catalogue, built, f
     assert 0 < n_saved < 24
     resumed = measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=2)
     assert resumed.kept == n_saved
-    assert rows_of(dataset.shape_features.read()) == rows_of(built[0].shape_features.read())
+    features = rows_of(dataset.measurements.read(), "objid", "error", *SHAPE_FEATURES)
+    assert features == rows_of(built[0].shape_features.read())
 
 
 def test_an_abandoned_change_of_settings_leaves_no_image_behind(
