@@ -47,9 +47,11 @@ def sample_object_counts(
     """
     if project is not None:
         objects = objects.where(F.col("project_id") == project)
-    per_sample = objects.groupBy("project_id", "sample_id").agg(
-        F.count("*").alias("n_objects"),
-        F.count_if(F.col("status") == VALIDATED).alias("n_validated"),
+    per_sample = checkpoint(
+        objects.groupBy("project_id", "sample_id").agg(
+            F.count("*").alias("n_objects"),
+            F.count_if(F.col("status") == VALIDATED).alias("n_validated"),
+        )
     )
     per_project = per_sample.groupBy("project_id").agg(
         F.sum("n_validated").alias("project_validated")

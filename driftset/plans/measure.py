@@ -17,7 +17,7 @@ from driftset.operators.joins import stack_by_name
 from driftset.plans.dataset import Dataset
 from driftset.plans.originals import process_originals
 from driftset.plans.sweep import sweep_orphans
-from driftset.runtime import no_rows
+from driftset.runtime import materialise, no_rows
 from driftset.settings import ImageSettings
 from driftset.sources.folders import RunFolder
 from driftset.sources.vault import FolderVault, Vault
@@ -37,7 +37,8 @@ class MeasureSummary:
 def dataset_manifest(dataset: Dataset) -> DataFrame:
     """The image manifest of the labels and the extraction that earlier stages wrote."""
     names = dataset.extraction.read().select("objid", "img_file_name")
-    return reconcile.image_manifest(dataset.labels.read().join(names, "objid", "left"))
+    labelled = dataset.labels.read().select("objid", "taxon").join(names, "objid", "left")
+    return reconcile.image_manifest(materialise(labelled))
 
 
 def require_originals(dataset: Dataset, manifest: DataFrame) -> None:
@@ -155,7 +156,8 @@ def _divide_work(
         .drop("saved_dest")
         .withColumn("action", F.lit("kept"))
     )
-    return checked.drop("is_stored").join(kept.select("objid"), "objid", "left_anti"), [kept]
+    pending = checked.drop("is_stored").join(kept.select("objid"), "objid", "left_anti")
+    return materialise(pending), [kept]
 
 
 def _settle_orphans(dataset: Dataset, listing: DataFrame | None) -> None:

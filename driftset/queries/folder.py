@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftset.catalogue import Catalogue
 from driftset.operators import reconcile
 from driftset.operators.particles import particle_features
-from driftset.runtime import run_folder
+from driftset.runtime import checkpoint, run_folder
 from driftset.sources.versions import save
 
 
@@ -45,7 +45,7 @@ def orphan_images(spark: SparkSession, sf_dir: str) -> DataFrame:
 def duplicate_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The objects with more than one saved feature row; their total is logged as a warning."""
     saved = Catalogue(spark, sf_dir)["earlier_features"]
-    duplicates = reconcile.duplicate_features(saved)
+    duplicates = checkpoint(reconcile.duplicate_features(saved))
     reconcile.warn_of_duplicates(duplicates)
     return duplicates
 
