@@ -78,11 +78,10 @@ def measure_dataset(
     vault = vault or FolderVault(dataset.folder, "source")
 
     processed = []
-    for number in range(instalments):
-        share = pending.where(f"pmod(xxhash64(objid), {instalments}) = {number}")
+    for number, share in enumerate(_in_instalments(pending, instalments), 1):
         rows = process_originals(share, vault, dataset.folder, settings)
         processed.append(_as_saved(rows, settings))
-        if number < instalments - 1:
+        if number < instalments:
             dataset.measurements.upsert(processed[-1])
 
     counts = Observation()
@@ -102,6 +101,13 @@ def measure_dataset(
     return summary
 
 
+def _in_instalments(pending: DataFrame, count: int) -> list[DataFrame]:
+    """Parts of about equal size that together hold every row once."""
+    if count == 1:
+        return [pending]
+    return [pending.where(f"pmod(xxhash64(objid), {count}) = {part}") for part in range(count)]
+
+
 def _as_saved(processed: DataFrame, settings: ImageSettings) -> DataFrame:
     return processed.selectExpr(
         "objid",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from driftset.batches import apply_steps
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.joins import Lookup
-from driftset.operators.particles import Measurement
+from driftset.operators.particles import Measurement, measure_particles
 from driftset.operators.rasters import DECODING_AND_CROPPING, crop_images, settings_column
 from driftset.runtime import materialise, run_folder
 from driftset.settings import ImageSettings
@@ -49,6 +49,16 @@ def process_originals(
     return done.where("not is_jpeg").drop("is_jpeg").unionByName(redone)
 
 
+def measure_jpegs(
+    files: DataFrame,
+    settings: ImageSettings = ImageSettings(),
+    features: Sequence[str] = SHAPE_FEATURES,
+) -> DataFrame:
+    """The features or ``error`` of each ``objid`` with JPEG ``content``, saving no image."""
+    rasters = decode_jpegs(files, run_folder(files.sparkSession, "jpeg"))
+    return measure_particles(rasters, settings, features)
+
+
 def _cropped_jpegs(
     objects: DataFrame, vault: Vault, settings: Column, staging: RunFolder
 ) -> DataFrame:

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from driftset.batches import BatchStep, Columns, apply_steps, map_batches
 from driftset.functions.cells import identifier, literal
+from driftset.operators.objects import in_samples
 from driftset.sources.folders import Folder
-from driftset.sources.versions import Versions
+from driftset.sources.versions import VersionedTable, Versions
 
 Request = Callable[[int, int, int, int], Mapping[str, Any]]
 
@@ -160,3 +161,16 @@ class Responses:
                     then 'bad_entry'
             end
         """
+
+
+def scan_responses(
+    responses: Responses, samples: DataFrame, quarantine: Folder, **options: Any
+) -> DataFrame:
+    """The objects in the listed ``samples``, with unusable documents written to ``quarantine``.
+
+    Args:
+        options: Passed on to :meth:`Responses.objects`.
+    """
+    VersionedTable(samples.sparkSession, quarantine).write(responses.quarantine())
+    objects = responses.objects(**options)
+    return in_samples(objects, samples).select(*map(identifier, objects.columns))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from driftset.operators.grouping import require_unique_ids
+from driftset.operators.grouping import require_unique_ids, review_sheet, sheet_problems
 from driftset.settings import LEVEL_NAME
 from driftset.sources.folders import Folder
 from driftset.sources.formats import CSV, TSV
+from driftset.sources.versions import VersionedTable
 from driftset.sources.schemas import SCHEMAS
 
 SHEET_SCHEMA = SCHEMAS["grouping_sheet"]
@@ -41,3 +42,12 @@ def read_sheet(
     if strict:
         require_unique_ids(sheet)
     return sheet
+
+
+def review_export(
+    spark: SparkSession, export: Folder, quarantine: Folder, *, strict: bool = False
+) -> DataFrame:
+    """Each id's cleaned classes and verdict, with unusable rows written to ``quarantine``."""
+    sheet = read_sheet(spark, export, strict=strict)
+    VersionedTable(spark, quarantine).write(sheet_problems(sheet))
+    return review_sheet(sheet)

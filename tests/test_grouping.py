@@ -1,7 +1,8 @@
 import pytest
 
 from driftset.operators import grouping
-from driftset.sources.sheet import read_sheet
+from driftset.sources.sheet import read_sheet, review_export
+from driftset.sources.versions import VersionedTable
 from tests.support import rows_of, table
 
 SHEET = [
@@ -104,6 +105,14 @@ def test_a_spreadsheet_export_is_read_by_its_header(spark, folder):
     ]
 
 
+def test_reviewing_an_export_sets_its_bad_rows_aside(spark, folder):
+    lines = ["id,lineage,level0,n0,level1,level2,level3,note", "1,,,,a ,,,", ",,total,9,,,,"]
+    folder.write("sheet.csv", "\n".join(lines).encode())
+    review = review_export(spark, folder / "sheet.csv", folder / "bad.tsv")
+    assert rows_of(review) == [(1, "a", None, None, 1, "ok")]
+    assert rows_of(VersionedTable(spark, folder / "bad.tsv").read(), "n0") == [(9,)]
+
+
 def test_an_export_without_ids_is_rejected(spark, folder):
     folder.write("sheet.csv", b"taxon,level1\n1,a\n")
     with pytest.raises(ValueError, match="needs an id"):

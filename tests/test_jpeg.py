@@ -4,11 +4,12 @@ import pytest
 from driftset.operators.reconcile import image_manifest
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
+from driftset.plans.originals import measure_jpegs
 from driftset.plans.projects import build_project_datasets
 from driftset.settings import ImageSettings
 from tests.by_hand import png_file
 from tests.small_catalogue import VAULT, small_catalogue
-from tests.support import files_below, rows_of, vault_of
+from tests.support import files_below, rows_of, table, vault_of
 
 
 def jpeg_file(spark, picture) -> bytes:
@@ -27,6 +28,14 @@ def square(colour):
     return picture
 
 
+def test_colours_come_out_red_first(spark):
+    content = jpeg_file(spark, square([5, 105, 205]))
+    files = table(spark, "objid bigint, content binary", [(-1, content)])
+    settings = ImageSettings(threshold=100, grayscale=False)
+    row = measure_jpegs(files, settings, ["mean_red", "mean_green", "mean_blue"]).first()
+    assert row == (-1, None, *(pytest.approx(darkness, abs=10) for darkness in (250, 150, 50)))
+
+
 def test_jpeg_and_png_originals_are_measured_in_one_run(spark, folder, tmp_path):
     grey = jpeg_file(spark, square([55]))
     # The last two files are made up and damaged on purpose.

@@ -6,8 +6,9 @@ from urllib.error import HTTPError
 import pytest
 from pyspark.sql import functions as F
 
-from driftset.sources.responses import DETAIL_FIELDS, Responses, download_responses
+from driftset.sources.responses import DETAIL_FIELDS, Responses, download_responses, scan_responses
 from driftset.sources.vault import FolderVault, WebVault, mounted_or_web
+from driftset.sources.versions import VersionedTable
 from tests.support import plan_of, rows_of, table, vault_of
 
 LAYOUT = ["status", "txo_id", "fre.area"]
@@ -58,6 +59,12 @@ def test_damaged_documents_are_quarantined(responses):
     ]
 
 
+def test_a_scan_keeps_listed_samples_and_stores_the_quarantine(spark, responses, own_folder):
+    samples, quarantine = table(spark, "project_samples", [(2, 1)]), own_folder / "bad.parquet"
+    assert rows_of(scan_responses(responses, samples, quarantine, status="P"), "objid") == [(2,)]
+    assert VersionedTable(spark, quarantine).read().count() == 5
+
+
 def test_a_download_pages_through_every_sample_into_a_catalogue_table(spark, folder):
     sizes = {1: 0, 2: 1, 3: 20, 4: 45}
 
