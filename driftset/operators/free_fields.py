@@ -66,21 +66,33 @@ class Declarations:
         ]
 
 
-def _reject_collisions(names: Sequence[str], columns: Sequence[str]) -> None:
-    """Spark resolves columns without regard to case, so names must differ in more than that."""
+def require_distinct_columns(fields: Iterable[FreeField]) -> None:
+    """Reject fields such as ``a.b`` and ``a-b``, which a reader of an extraction would confuse."""
     taken: dict[str, str] = {}
-    for name, column in zip(names, columns):
-        if column.lower() in taken:
-            raise ValueError(f"{taken[column.lower()]!r} and {name!r} both give column {column!r}")
-        taken[column.lower()] = name
+    for field in fields:
+        if (other := taken.setdefault(field.column, field.name)) != field.name:
+            raise ValueError(f"{other!r} and {field.name!r} both give column {field.column!r}")
+
+
+def _told_apart(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
+    """Append ``~`` where Spark, which ignores case, would take two names for the same column.
+
+    Of ``Area`` and ``area``, the one in lower case keeps its name.
+    """
+    result, taken = list(names), {"", *(name.lower() for name in reserved)}
+    for at in sorted(range(len(names)), key=lambda at: names[at] != names[at].lower()):
+        while result[at].lower() in taken:
+            result[at] += "~"
+        taken.add(result[at].lower())
+    return result
 
 
 def widen(objects: DataFrame, fields: Sequence[FreeField]) -> DataFrame:
     """Replace the map ``free`` by one typed ``fre_`` column per field."""
-    _reject_collisions([field.name for field in fields], [field.column for field in fields])
+    names = _told_apart([field.column for field in fields], objects.columns)
     columns = (
-        F.expr(field.sql).alias(field.column, metadata={_DECLARED_NAME: field.name})
-        for field in fields
+        F.expr(field.sql).alias(name, metadata={_DECLARED_NAME: field.name})
+        for field, name in zip(fields, names)
     )
     return objects.select("*", *columns).drop("free")
 
@@ -100,18 +112,21 @@ def native_features(
         keep: Other columns to keep, in front.
         prefix: Put before each name, to tell these columns from others that they will meet.
     """
-    useless = set(useless)
-    names, values = list(keep), list(map(identifier, keep))
+    left_out, names, values = {None, *useless}, [], []
     for column in extraction.schema:
-        name = column.metadata.get(_DECLARED_NAME)
-        if name is not None and name not in useless:
+        if (name := column.metadata.get(_DECLARED_NAME)) not in left_out:
             value = identifier(column.name)
             if column.dataType.typeName() == "string":
                 value = f"if({value} in ('', '{MISSING}'), null, {value})"
-            names.append(prefix + name)
+            names.append(name)
             values.append(value)
-    _reject_collisions(names, names)
-    return extraction.selectExpr(*values).toDF(*names)
+    columns = _told_apart([prefix + name for name in names], keep)
+    native = extraction.selectExpr(*map(identifier, keep), *values).toDF(*keep, *columns)
+    for name, column in zip(names, columns):
+        if column != prefix + name:
+            tagged = F.col(identifier(column)).alias(column, metadata={_DECLARED_NAME: name})
+            native = native.withColumn(column, tagged)
+    return native
 
 
 def as_number(table: DataFrame, name: str) -> Column:
@@ -124,12 +139,11 @@ def as_number(table: DataFrame, name: str) -> Column:
 
 def filled_cells(native: DataFrame) -> DataFrame:
     """One row per non-null feature: ``objid``, ``name``, and ``number_value`` or ``text_value``."""
-    cells = (
-        (literal(name), identifier(name), "null")
-        if kind == "double"
-        else (literal(name), "null", identifier(name))
-        for name, kind in native.drop("objid").dtypes
-    )
+    cells = []
+    for column in native.drop("objid").schema:
+        name = literal(column.metadata.get(_DECLARED_NAME, column.name))
+        value, is_text = identifier(column.name), column.dataType.typeName() == "string"
+        cells.append((name, "null", value) if is_text else (name, value, "null"))
     rows = rows_sql("name string, number_value double, text_value string", cells)
     listed = native.selectExpr("objid", f"inline({rows})")
     return listed.where("number_value is not null or text_value is not null")
@@ -152,9 +166,10 @@ def field_usage(objects: DataFrame, project_columns: DataFrame) -> DataFrame:
 
 def column_profile(extraction: DataFrame, fields: Sequence[FreeField]) -> DataFrame:
     """How far each field's column is filled, and its range, from a single pass over the table."""
+    stored_as = {column.metadata.get(_DECLARED_NAME): column.name for column in extraction.schema}
     summaries = []
     for field in fields:
-        column = identifier(field.column)
+        column = identifier(stored_as[field.name])
         extremes = ("null", "null") if field.is_text else (f"min({column})", f"max({column})")
         counts = (str(len(field.projects)), "count(*)", f"count({column})")
         summaries.append((literal(field.column), *counts, *extremes))

@@ -24,7 +24,7 @@ def hostile_tables(seed: int) -> dict[str, list]:
     taxa = [0, -3, 2**62, *range(1, 30)]
     objids = [0, -1, 2**63 - 1, -(2**63), *range(1, 200)]
     paths = [f"{pick(['s', '_s', '..', '/s', 's/t'])}/{i}{pick(EXTENSIONS)}" for i in range(60)]
-    fields = ["area", "mean", "x", "a.b", "c-d e", "µ`'"]
+    fields = ["area", "mean", "x", "a.b", "c-d e", "µ`'", "Mean", "objid", " padded\n", "", "*"]
 
     def picture() -> list:
         width, grey = random_.randint(1, 9), pick([[255], [0, 19, 20, 250, 251, 255, 255, 255]])
@@ -41,7 +41,7 @@ def hostile_tables(seed: int) -> dict[str, list]:
         return pick([pick(BLANKS), *[pick(["", " ", "\t"]) + pick(NAMES)] * 4])
 
     def free() -> dict | None:
-        keys = random_.sample([*fields, "tag", "note", "Area", ""], random_.randint(0, 10))
+        keys = random_.sample([*fields, "tag", "note", "Area"], random_.randint(0, 14))
         return pick([None, *[{key: pick(READINGS + ["3", "40"] * 4) for key in keys}] * 8])
 
     changes = [
