@@ -129,17 +129,19 @@ class KeyedTable(VersionedTable):
         base, *upserts = map(self._read, self._layers())
         if not upserts:
             return base
-        numbered = reduce(
-            DataFrame.unionByName,
-            (rows.withColumn("_layer", F.lit(layer)) for layer, rows in enumerate(upserts)),
+        changed_keys = reduce(DataFrame.union, (rows.select(self.keys) for rows in upserts))
+        return self._newest(upserts).unionByName(base.join(changed_keys, self.keys, "left_anti"))
+
+    def _newest(self, upserts: list[DataFrame]) -> DataFrame:
+        if len(upserts) == 1:
+            return upserts[0]
+        numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(upserts))
+        return (
+            reduce(DataFrame.unionByName, numbered)
+            .groupBy(self.keys)
+            .agg(F.max_by(F.struct(*upserts[0].columns), "_layer").alias("_newest"))
+            .select("_newest.*")
         )
-        newest = (
-            numbered.groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*base.columns), "_layer").alias("row"))
-            .select("row.*")
-        )
-        untouched = base.join(numbered.select(*self.keys), self.keys, "left_anti")
-        return newest.unionByName(untouched)
 
     def _layers(self) -> list[Folder]:
         """The last full version and the upserts since, oldest first."""

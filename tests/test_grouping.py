@@ -63,6 +63,13 @@ def test_grouping_neither_loses_nor_multiplies_objects(objects, sheet):
     assert dict(rows_of(assigned, "objid", "taxon")) == {0: "A", 1: "A", 2: "B", 3: "A", 5: "A"}
 
 
+def test_the_original_names_can_serve_as_classes(spark, objects):
+    inventory = table(spark, "id bigint, level0 string", [(1, "Oithona")])
+    assigned = grouping.assign_classes(objects, inventory, "level0")
+    assert rows_of(assigned, "objid", "taxon") == [(0, "Oithona"), (1, "Oithona")]
+    assert grouping.sheet_problems(inventory).isEmpty()
+
+
 @pytest.mark.parametrize("level", ["level3", "id", "Level1"])
 def test_an_unknown_level_is_rejected(objects, sheet, level):
     with pytest.raises(ValueError, match="unknown grouping level"):

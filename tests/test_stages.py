@@ -95,7 +95,12 @@ def test_archives_unpack_to_the_release_and_are_reproducible(built, folder):
         with tarfile.open(fileobj=io.BytesIO(content)) as archive:
             unpacked |= {member.name: archive.extractfile(member).read() for member in archive}
     assert len(index) > 1
-    assert unpacked == {path: release.folder.read(path) for path, *_ in rows_of(release.manifest())}
+    listed = {path for path, *_ in rows_of(release.manifest())}
+    assert unpacked == {
+        path: content
+        for path, content in files_below(release.folder).items()
+        if path in listed or path.startswith("MANIFEST.csv/part-")
+    }
     assert rows_of(archive_release(release, folder, archive_bytes=20_000)) == index
 
 
