@@ -174,7 +174,7 @@ class RunFolder(Folder):
 
     It cannot be pointed at an existing path, so all it holds is this run's own work. That makes
     it the only kind of folder from which the library removes anything. Used as a context
-    manager, it is removed when the block ends.
+    manager, it is removed when the block ends, unless an inner block has done so already.
     """
 
     def __init__(self, parent: Folder, purpose: str) -> None:
@@ -187,7 +187,8 @@ class RunFolder(Folder):
 
     def __exit__(self, *_exception: object) -> None:
         filesystem, path = self._locate()
-        filesystem.delete_dir(path)
+        with suppress(FileNotFoundError):
+            filesystem.delete_dir(path)
 
     def remove(self, relative: str) -> None:
         """Remove one of this run's files. It may be gone already, as after a task retry."""

@@ -56,6 +56,15 @@ def test_a_project_is_built_under_its_own_settings_and_leaves_no_scratch(spark,
     assert left <= {"code", "rdd"}
 
 
+def test_projects_are_extracted_and_measured_into_the_same_folders(spark, folder, tmp_path):
+    own = [(20, "name", "level2", 0.1, 0.1, 31, False, 4, 0, True)]
+    tables = small_catalogue(spark, tmp_path / "tables", project_settings=own).folder.path
+    for command in ("extract", "projects"):
+        main([command, f"--tables={tables}", f"--folder={folder.path}"])
+    dataset = Dataset.of_project(spark, folder, 20)
+    assert (dataset.extraction.read().count(), dataset.labels.read().count()) == (14, 13)
+
+
 def test_a_query_can_be_stored_as_a_table(spark, tables, folder):
     main(["query", "sampling_sites", f"--tables={tables}", f"--output={folder.path}/sites.tsv"])
     assert VersionedTable(spark, folder / "sites.tsv").read().count() == 2
