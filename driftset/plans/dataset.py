@@ -21,9 +21,12 @@ PROJECT_FOLDER = "project_%d"
 
 
 class Dataset:
-    """The tables of one dataset. Those whose name starts with ``orig_`` are not released."""
+    """The tables of one dataset. Those whose name starts with ``orig_`` are not released.
 
-    def __init__(self, spark: SparkSession, folder: Folder) -> None:
+    Releases go to ``releases``, by default the sibling folder ``<folder>-releases``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Folder, releases: Folder | None = None) -> None:
         self.spark = spark
         self.folder = folder
 
@@ -43,12 +46,12 @@ class Dataset:
 
         self.sites = self.table("sites.csv")
         self.inventory = self.table("inventory.tsv")
-        self.releases = Versions(Folder(f"{folder.uri}-releases"))
+        self.releases = Versions(releases or Folder(f"{folder.uri}-releases"))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Dataset:
         """An empty dataset in the shared scratch space, which belongs to this run."""
-        return cls(spark, run_folder(spark, "dataset"))
+        return cls(spark, run_folder(spark, "dataset"), run_folder(spark, "releases"))
 
     @classmethod
     def of_project(cls, spark: SparkSession, root: Folder, project: int) -> Dataset:
