@@ -5,52 +5,86 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from driftset.runtime import materialise, task_count
 
-# The session setting that bounds the rows of a broadcast lookup, and its default.
-BROADCAST_ROWS = "spark.driftset.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = 100_000
-_BROADCAST_BYTES = 32 << 20
+# The session setting that bounds the bytes of a broadcast table, and its default.
+BROADCAST_BYTES = "spark.driftset.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 64 << 20
+# What a row costs in a hash table beyond its values.
+_ROW_OVERHEAD = 48
+# A lookup with no more rows than this is fetched at once instead of being written out first.
+_TINY_ROWS = 16_384
 # A key with no more rows than this is not worth splitting.
 _HOT_KEY_ROWS = 1_000
 # Salts reach tasks by hash, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
+# A stream salts every key, and each salt costs a whole copy of the other table.
+_STREAM_SALTS = 16
 
 
-def _copy_if_small(table: DataFrame) -> DataFrame | None:
-    """The table as a local relation, or ``None`` if it exceeds the bounds of a broadcast."""
-    spark = table.sparkSession
-    max_rows = int(spark.conf.get(BROADCAST_ROWS, str(_DEFAULT_BROADCAST_ROWS)))
-    head = table.limit(max_rows + 1).toArrow()
-    if len(head) > max_rows or head.nbytes > _BROADCAST_BYTES:
+def _broadcast_bound(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """About the memory that each row takes in a broadcast."""
+    terms = [f"{_ROW_OVERHEAD + 8 * len(table.columns)}L"]
+    for field in table.schema:
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            terms.append(f"coalesce(octet_length(cast(`{field.name}` as string)), 0)")
+    return F.expr(" + ".join(terms))
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return (table.agg(F.sum(_row_bytes(table))).first()[0] or 0) <= _broadcast_bound(table)
+
+
+def _copy_if_tiny(table: DataFrame) -> DataFrame | None:
+    """The table as a local relation, or ``None`` if it has many rows or a long one.
+
+    The executors withhold long rows, so what is fetched stays within the bound of a broadcast.
+    """
+    is_short = _row_bytes(table) <= _broadcast_bound(table) // _TINY_ROWS
+    head = table.select(F.when(is_short, F.struct("*"))).limit(_TINY_ROWS + 1).toArrow()
+    if len(head) > _TINY_ROWS or head.column(0).null_count:
         return None
-    return spark.createDataFrame(head, table.schema)
+    columns = head.flatten().rename_columns(table.columns)
+    return table.sparkSession.createDataFrame(columns, table.schema)
+
+
+def measured(table: DataFrame) -> DataFrame:
+    """Compute a table once, and mark it for broadcast if its bytes are within the bound."""
+    stored = materialise(table)
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
 
 
 class Lookup:
     """A table with one row per key, computed once and measured, ready to be joined to many rows.
 
     Within the size bound it is broadcast, so the many rows are not shuffled at all. A larger one
-    is written out and cut down to the keys in use, as a project uses few of all known taxa. If
-    that is still too much, it is joined by :func:`join_salted`.
+    is cut down to the keys in use, as a project uses few of all known taxa. If that is still too
+    much, it is joined by :func:`join_salted`.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self.keys = list(keys)
-        self._small = _copy_if_small(table)
-        self.rows = materialise(table) if self._small is None else self._small
+        tiny = _copy_if_tiny(table)
+        self.rows = materialise(table) if tiny is None else tiny
+        self._is_small = tiny is not None or _fits_broadcast(self.rows)
 
     def join_to(self, rows: DataFrame, how: str = "left", spread_by: str = "objid") -> DataFrame:
-        small = self._small
-        if small is None and not rows.isStreaming:
+        table, is_small = self.rows, self._is_small
+        if not is_small and not rows.isStreaming:
             in_use = rows.select(self.keys).distinct()
-            small = _copy_if_small(self.rows.join(in_use, self.keys, "left_semi"))
-        if small is None:
-            return join_salted(rows, self.rows, self.keys, how, spread_by)
-        return rows.join(F.broadcast(small), self.keys, how)
+            table = materialise(table.join(in_use, self.keys, "left_semi"))
+            is_small = _fits_broadcast(table)
+        if is_small:
+            return rows.join(F.broadcast(table), self.keys, how)
+        return join_salted(rows, table, self.keys, how, spread_by)
 
 
 def join_salted(
@@ -59,36 +93,40 @@ def join_salted(
     keys: Sequence[str],
     how: str = "left",
     spread_by: str = "objid",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Shuffle-join ``rows`` to a table of any size that has one row per key.
+    """Shuffle-join ``rows`` to a table of any size that has few rows per key.
 
     The most frequent keys of ``rows``, null included, are found first. Their rows are dealt out
     over all tasks by the column ``spread_by``, and only their partners in ``other`` are copied to
     each. There are as many such keys as tasks, so no other key holds more than one task's share.
-    A stream cannot be counted in advance and is joined as it is.
+    A stream cannot be counted in advance, so each of its keys is dealt out over a few tasks.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+        counts: The keys of ``rows`` with their ``count``, if that is known already.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows")
     if rows.isStreaming:
+        salts = f"{_STREAM_SALTS}L"
+    else:
+        salts = _salts_by_key(rows.groupBy(*keys).count() if counts is None else counts, keys)
+    if salts is None:
         return rows.join(other, list(keys), how)
+    rows = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {salts})"))
+    other = other.withColumn("_salt", F.expr(f"explode(sequence(0L, {salts} - 1))"))
+    return rows.join(other, [*keys, "_salt"], how).drop("_salt")
+
 
-    tasks = task_count(rows.sparkSession)
+def _salts_by_key(counts: DataFrame, keys: Sequence[str]) -> str | None:
+    """SQL for the number of salts that a row's key gets, or ``None`` if no key is hot."""
+    tasks = task_count(counts.sparkSession)
     salts = _SALTS_PER_TASK * tasks
     key_hash = "xxhash64({})".format(", ".join(f"cast({key} as string)" for key in keys))
-    counts = rows.groupBy(F.expr(key_hash).alias("key")).count()
-    frequent = counts.where(F.col("count") > max(_HOT_KEY_ROWS, salts))
-    if hot := frequent.orderBy(F.desc("count")).take(tasks):
-        is_hot = "{} in ({})".format(key_hash, ", ".join(f"{row.key}L" for row in hot))
-        salt = f"if({is_hot}, pmod(xxhash64({spread_by}), {salts}), 0)"
-        all_salts = f"explode(sequence(0L, if({is_hot}, {salts - 1}L, 0L)))"
-        rows = rows.withColumn("_salt", F.expr(salt))
-        other = other.withColumn("_salt", F.expr(all_salts))
-        keys = [*keys, "_salt"]
-    joined = rows.repartition(tasks, *keys).join(other.hint("merge"), list(keys), how)
-    return joined.drop("_salt")
+    frequent = counts.where(F.col("count") > _HOT_KEY_ROWS).selectExpr(key_hash, "count")
+    hot = [f"{key}L" for key, _ in frequent.orderBy(F.desc("count")).take(tasks)]
+    return f"if({key_hash} in ({', '.join(hot)}), {salts}L, 1L)" if hot else None
 
 
 def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:

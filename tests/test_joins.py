@@ -1,8 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from driftset.operators.joins import BROADCAST_ROWS, Lookup, join_salted, stack_by_name
-from tests.support import configured, plan_of, rows_of, table
+from driftset.operators.joins import BROADCAST_BYTES, Lookup, join_salted, stack_by_name
+from driftset.operators.objects import in_samples
+from driftset.runtime import configured
+from driftset.streaming.sinks import appending
+from tests.support import plan_of, rows_of, table
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -36,18 +41,53 @@ def test_joins_that_would_repeat_copied_rows_are_refused(skewed, names):
 
 
 def test_a_lookup_is_broadcast_only_within_its_bound(spark, skewed, names, capsys):
-    with configured(spark, {BROADCAST_ROWS: "400"}):
+    with configured(spark, {BROADCAST_BYTES: "30000"}):
         small = Lookup(names, ["txo_id"]).join_to(skewed)
-    with configured(spark, {BROADCAST_ROWS: "399"}):
+    with configured(spark, {BROADCAST_BYTES: "29000"}):
         partly_used = Lookup(names, ["txo_id"]).join_to(skewed.where("txo_id < 10"))
         large = Lookup(names, ["txo_id"]).join_to(skewed)
-    assert "hashpartitioning" not in plan_of(small, capsys)
-    assert "Broadcast" not in plan_of(large, capsys)
-    assert "hashpartitioning" not in plan_of(partly_used, capsys)
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        assert "hashpartitioning" not in plan_of(small, capsys)
+        assert "Broadcast" not in plan_of(large, capsys)
+        assert "hashpartitioning" not in plan_of(partly_used, capsys)
     assert rows_of(small) == rows_of(large)
     assert rows_of(partly_used) == rows_of(small.where("txo_id < 10"))
 
 
+def test_many_samples_do_not_shuffle_the_objects(spark, capsys):
+    samples = spark.range(200_000).selectExpr("id as sample_id", "id % 7 as project_id")
+    objects = spark.range(0, 400_000, 100).selectExpr(
+        "id as objid", "id as sample_id", "id % 7 as project_id"
+    )
+    with configured(spark, NO_AUTOMATIC_BROADCAST):
+        sampled = in_samples(objects, samples)
+        assert "hashpartitioning" not in plan_of(sampled, capsys)
+        assert sampled.count() == 2_000
+
+
+def test_long_rows_are_measured_before_they_are_fetched(spark, skewed, monkeypatch):
+    fetched, to_arrow = [], type(skewed).toArrow
+    monkeypatch.setattr(
+        type(skewed), "toArrow", lambda rows: fetched.append(to_arrow(rows)) or fetched[-1]
+    )
+    notes = spark.range(20).selectExpr("id as txo_id", "repeat('x', 100000) as note")
+    with configured(spark, {BROADCAST_BYTES: "1000000"}):
+        joined = Lookup(notes, ["txo_id"]).join_to(skewed, "left_semi")
+    assert sum(part.nbytes for part in fetched) < 10_000
+    assert joined.count() == skewed.where("txo_id < 20").count()
+
+
+def test_a_large_lookup_on_a_stream_is_salted(spark, skewed, names, folder):
+    skewed.write.parquet((folder / "arrivals").uri)
+    arrivals = spark.readStream.schema(skewed.schema).parquet((folder / "arrivals").uri)
+    settings = {BROADCAST_BYTES: "0", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, settings | NO_AUTOMATIC_BROADCAST):
+        joined = Lookup(names, ["txo_id"]).join_to(arrivals)
+        stored = appending(joined.withColumn("task", F.spark_partition_id()), folder).catch_up()
+    assert rows_of(stored.drop("task")) == rows_of(skewed.join(names, "txo_id", "left"))
+    assert stored.where("txo_id = 7").select("task").distinct().count() > 4
+
+
 def test_stacking_matches_columns_by_name_and_keeps_repeats(spark):
     first, second = table(spark, "a int, b int", [(1, 2)]), table(spark, "c int, a int", [(3, 4)])
     assert rows_of(stack_by_name([first, second, first])) == [(1, 2, None)] * 2 + [(4, None, 3)]

@@ -13,10 +13,11 @@ from driftset.operators.particles import (
     particle_regions,
 )
 from driftset.pixels import png
+from driftset.runtime import configured
 from driftset.settings import ImageSettings
 from tests import by_hand
 from tests.by_hand import drawn, raster
-from tests.support import configured, plan_of, rows_of, table
+from tests.support import plan_of, rows_of, table
 
 UNCROPPED = ImageSettings(crop=0)
 

@@ -7,7 +7,8 @@ import pytest
 from driftset.catalogue import Catalogue
 from driftset.operators.objects import catalogue_problems
 from driftset.queries import catalogue, classes, folder
-from tests.support import configured, plan_of
+from driftset.runtime import configured
+from tests.support import plan_of
 
 REPORTS = [
     catalogue.lineage_rollup,

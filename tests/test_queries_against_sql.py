@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from driftset.operators.joins import BROADCAST_ROWS
+from driftset.operators.joins import BROADCAST_BYTES
 from driftset.queries import all_queries
 from driftset.queries.sql import duckdb_statements
 from tests.hostile_catalogue import hostile_tables
@@ -30,7 +30,7 @@ def check(spark, folder, name):
 def without_broadcasts(spark):
     """A session that makes the plans of a catalogue in which no table is small."""
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS, "0")
+    session.conf.set(BROADCAST_BYTES, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -5,11 +5,12 @@ from collections import defaultdict
 import pytest
 import xxhash
 
-from driftset.operators.joins import BROADCAST_ROWS
+from driftset.operators.joins import BROADCAST_BYTES
 from driftset.operators.split import quotas, stratified_split
 from driftset.queries import classes, features, stages
 from driftset.queries.sql import with_shared_tables
-from tests.support import configured, plan_of, rows_of, run_sql, table
+from driftset.runtime import configured
+from tests.support import plan_of, rows_of, run_sql, table
 
 
 def draw(seed: int, objid: int) -> int:
@@ -73,7 +74,7 @@ def test_order_partitioning_buckets_and_join_strategy_do_not_matter(spark, objec
     expected = rows_of(stratified_split(objects))
     shuffled = objects.orderBy("objid", ascending=False).repartition(5)
     assert rows_of(stratified_split(shuffled, bucket_bits=1)) == expected
-    with configured(spark, {BROADCAST_ROWS: "0"}):
+    with configured(spark, {BROADCAST_BYTES: "0"}):
         assert rows_of(stratified_split(objects, bucket_bits=2)) == expected
     assert rows_of(stratified_split(objects, seed=2)) != expected
 
