@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +16,16 @@ from driftset.runtime import ship_package
 Columns = Mapping[str, Any]
 
 
+class Step(Protocol):
+    """Something that :func:`apply_steps` can do to the batches of a task."""
+
+    def schema_after(self, before: StructType) -> StructType: ...
+
+    def run(
+        self, batches: Iterable[pa.RecordBatch], schema: pa.Schema
+    ) -> Iterator[pa.RecordBatch]: ...
+
+
 @dataclass(frozen=True)
 class BatchStep:
     """Adds columns to rows, a whole batch at a time.
@@ -52,7 +62,7 @@ class BatchStep:
             rows = rows.slice(n_done)
 
 
-def apply_steps(rows: DataFrame, *steps: BatchStep) -> DataFrame:
+def apply_steps(rows: DataFrame, *steps: Step) -> DataFrame:
     """Run steps one after the other in a single Python worker per task.
 
     Spark would give each its own worker and pass the rows through the JVM in between. All columns
@@ -85,3 +95,16 @@ def map_batches(
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def in_groups(items: Iterable, size_of: Callable[[Any], int], limit: int) -> Iterator[list]:
+    """Gather consecutive items until their sizes reach ``limit``."""
+    group, size = [], 0
+    for item in items:
+        group.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
