@@ -21,9 +21,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftset.batches import in_groups
 from driftset.llm.hashing import code_points, distinct, gram_hashes, run_starts
-from driftset.llm.learning import SparseRows, training_sample
-from driftset.llm.steps import in_groups, map_rows, text_bytes, with_text_columns
+from driftset.llm.learning import SparseRows, fetch_in_order, training_sample
+from driftset.llm.steps import map_rows, text_bytes, with_text_columns
 from driftset.runtime import on_all_cores
 
 UNDETERMINED = "und"
@@ -106,14 +107,13 @@ class LanguageModel:
         """
         usable = documents.where(F.col("text").rlike(r"\p{L}"))
         sample = training_sample(usable, documents.select("doc_id", "lang"), examples_per_language)
-        languages = np.array(sorted(row.label for row in sample.select("label").distinct().collect()))
+        languages = np.sort([label for (label,) in sample.select("label").distinct().collect()])
         if not len(languages):
             return cls(languages, np.zeros((_SLOTS, 0), np.float32))
 
         chosen = sample.select("label", "rank").orderBy("rank", "label").limit(landmarks)
         chosen = sample.join(F.broadcast(chosen), ["label", "rank"])
-        chosen = with_text_columns(chosen, _spectra, "slots array<int>").drop("text").toArrow()
-        chosen = chosen.sort_by([("label", "ascending"), ("rank", "ascending")])
+        chosen = fetch_in_order(with_text_columns(chosen, _spectra, "slots array<int>"))
         spectra = [slots.values.to_numpy() for slots in chosen["slots"]]
         bitmaps, size = _bitmaps(spectra), len(spectra)
 

@@ -46,6 +46,11 @@ def training_sample(documents: DataFrame, labels: DataFrame, per_class: int) ->
     return on_all_cores(settle(sample.agg(F.min("text").alias("text"))))
 
 
+def fetch_in_order(sample: DataFrame) -> pa.Table:
+    """What was computed from the texts of a :func:`training_sample`, by label and rank."""
+    return sample.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+
+
 def sigmoid(scores: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * scores)
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftset.llm.hashing import gram_hashes, run_starts, word_hashes
-from driftset.llm.learning import SparseRows, sigmoid, training_sample
+from driftset.llm.learning import SparseRows, fetch_in_order, sigmoid, training_sample
 from driftset.llm.steps import with_text_columns
 from driftset.runtime import on_all_cores
 
@@ -92,8 +92,8 @@ class QualityModel:
             penalty: The weight of the squared length of the weights against the log-likelihood.
         """
         sample = training_sample(documents, ratings.select("doc_id", "grade"), examples_per_grade)
-        sample = with_text_columns(sample, _feature_columns, "slots array<int>, values array<float>")
-        table = sample.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+        columns = "slots array<int>, values array<float>"
+        table = fetch_in_order(with_text_columns(sample, _feature_columns, columns))
         grades, levels = np.unique(table["label"].to_numpy().astype(float), return_inverse=True)
         width = _FAMILIES * _SLOTS
         parameters = np.zeros(width + max(len(grades) - 1, 0))

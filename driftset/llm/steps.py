@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from driftset.batches import in_groups
 from driftset.runtime import configured, materialise, ship_package
 from driftset.sources.folders import Folder
 
@@ -57,19 +58,6 @@ class Log:
         return self._spark.read.schema(self._schema).parquet(self._folder.pattern)
 
 
-def in_groups(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
-    """Gather consecutive items until their sizes reach ``limit``."""
-    group, size = [], 0
-    for item in items:
-        group.append(item)
-        size += size_of(item)
-        if size >= limit:
-            yield group
-            group, size = [], 0
-    if group:
-        yield group
-
-
 def with_text_columns(
     rows: DataFrame, compute: Callable[[list[bytes]], Sequence], added: str, text: str = "text"
 ) -> DataFrame:

@@ -6,9 +6,9 @@ toxic part out (Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Ris
 
     risk = prior * missed(P) + max(0, flagged(U) - prior * flagged(P))
 
-The features are *cues*: character n-grams of words that are far more common in the confirmed cases.
-A cue counts by its presence and only ever for toxicity, so no amount of harmless text around an
-insult can dilute it.
+The features are *cues*: words, and character n-grams of words, that are far more common in the
+confirmed cases. A cue counts by its presence and only ever for toxicity, so no amount of harmless
+text around an insult can dilute it.
 """
 
 from __future__ import annotations
@@ -25,25 +25,28 @@ from pyspark.sql import functions as F
 
 from driftset.batches import map_batches
 from driftset.llm.hashing import distinct, find, gram_hashes, word_hashes
-from driftset.llm.learning import SparseRows, sigmoid, training_sample
+from driftset.llm.learning import SparseRows, fetch_in_order, sigmoid, training_sample
 from driftset.llm.steps import settle, text_bytes, with_text_columns
 from driftset.runtime import on_all_cores
 
 _GRAM_BYTES = (4, 5, 6)
 _NOT_LETTERS = (string.punctuation + string.digits).encode()
-_ONLY_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
+_LETTERS = bytes.maketrans(_NOT_LETTERS, b" " * len(_NOT_LETTERS))
 _SPACE = ord(" ")
-# A cue occurs in at least this many confirmed cases, and at least half its texts look toxic.
-_MIN_CASES = 2
+# At least half the texts with a cue look toxic, and the log-odds against that being chance are
+# high enough to rule out all but a few of the thousands of n-grams that could have been lucky.
 _MIN_PRECISION = 0.5
+_MIN_EVIDENCE = 9
+# The log-odds of a text without cues. The loss knows no scale, so this sets that of the weights.
+_BASELINE = -3.0
 
 
 def word_grams(text: bytes) -> np.ndarray:
-    """The distinct n-grams within the lower-cased words of a text, their two edges included."""
-    words = set(text.decode(errors="replace").lower().encode().translate(_ONLY_LETTERS).split())
+    """The distinct lower-cased words of a text and the n-grams in them, their edges included."""
+    words = list(set(text.decode(errors="replace").lower().encode().translate(_LETTERS).split()))
     letters = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
     spaces_so_far = np.cumsum(letters == _SPACE)
-    grams = []
+    grams = [word_hashes(words)]
     for n in _GRAM_BYTES:
         hashes = gram_hashes(letters, n)
         in_one_word = spaces_so_far[: len(hashes)] == spaces_so_far[n - 2 :][: len(hashes)]
@@ -57,11 +60,10 @@ def _cues_in(cues: np.ndarray, texts: Sequence[bytes]) -> list[list[np.ndarray]]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues in ascending order, their weights, and the score without any."""
+    """The hashes of the cues in ascending order, and their weights."""
 
     cues: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
     def fit(
@@ -75,7 +77,7 @@ class ToxicityModel:
         """Learn from the ``doc_id`` values of ``confirmed`` cases; all documents are unlabelled.
 
         Null and unknown ids are passed over, and copies of a text count once. Without confirmed
-        cases the model scores everything 0.
+        cases the model has no cues and flags nothing.
 
         Args:
             prior: The share of toxic texts among the documents.
@@ -90,14 +92,14 @@ class ToxicityModel:
         sample = _without_copies(training_sample(documents, labels, examples))
         sizes = dict(sample.groupBy("label").count().collect())
         if len(sizes) < 2 or not prior:
-            return cls(np.empty(0, np.int64), np.empty(0), -np.inf)
+            return cls(np.empty(0, np.int64), np.empty(0))
 
-        cues = _choose_cues(sample, prior * sizes[False] / sizes[True], prior, max_cues)
+        cues, precisions = _choose_cues(sample, prior * sizes[False] / sizes[True], prior, max_cues)
         found = with_text_columns(sample, partial(_cues_in, cues), "cues array<long>")
-        table = found.drop("text").toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
+        table = fetch_in_order(found)
         features, is_confirmed = SparseRows.from_arrow(table["cues"]), table["label"].to_numpy()
-        weights, bias = minimise_risk(features, is_confirmed, prior, len(cues))
-        return cls(cues[weights > 0], weights[weights > 0], bias)
+        weights = minimise_risk(features, is_confirmed, prior, start=4 * (precisions - 0.5))
+        return cls(cues[weights > 0], weights[weights > 0])
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1 and at least 0.5 for toxic text, from the whole text alone.
@@ -108,7 +110,7 @@ class ToxicityModel:
         return with_text_columns(on_all_cores(documents), self._predict, "score double")
 
     def _predict(self, texts: Sequence[bytes]) -> list[np.ndarray]:
-        return [sigmoid(SparseRows.stack(*_cues_in(self.cues, texts)) @ self.weights + self.bias)]
+        return [sigmoid(SparseRows.stack(*_cues_in(self.cues, texts)) @ self.weights + _BASELINE)]
 
 
 def _signatures(texts: Sequence[bytes]) -> list[list[int]]:
@@ -133,8 +135,10 @@ def _count_grams(batch: pa.RecordBatch) -> Iterator[dict]:
             yield {"gram": grams, "cases": counts * label, "unlabelled": counts * (not label)}
 
 
-def _choose_cues(sample: DataFrame, per_case: float, prior: float, max_cues: int) -> np.ndarray:
-    """The n-grams with the strongest evidence that the texts holding them are toxic.
+def _choose_cues(
+    sample: DataFrame, per_case: float, prior: float, max_cues: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams with the strongest evidence, and the share of their texts that seems toxic.
 
     Args:
         per_case: The number of toxic unlabelled texts to expect for each confirmed case.
@@ -142,38 +146,37 @@ def _choose_cues(sample: DataFrame, per_case: float, prior: float, max_cues: int
     schema = "gram long, cases long, unlabelled long"
     counts = map_batches(sample.select("label", text_bytes()), _count_grams, schema)
     counts = counts.groupBy("gram").sum("cases", "unlabelled").toDF("gram", "cases", "unlabelled")
-    toxic = F.col("cases") * per_case
-    precision = F.least(toxic / (F.col("unlabelled") + per_case), F.lit(1.0))
-    likely = counts.where((F.col("cases") >= _MIN_CASES) & (precision >= _MIN_PRECISION))
+    precision = F.least(F.col("cases") * per_case / (F.col("unlabelled") + per_case), F.lit(1.0))
     evidence = F.col("cases") * F.log(precision / prior)
-    best = likely.orderBy(evidence.desc(), "gram").limit(max_cues).toArrow()
-    return np.sort(best["gram"].to_numpy())
+    likely = counts.where((precision >= _MIN_PRECISION) & (evidence >= _MIN_EVIDENCE))
+    best = likely.orderBy(evidence.desc(), "gram").limit(max_cues).select("gram", precision)
+    cues, precisions = best.toArrow().sort_by("gram").columns
+    return cues.to_numpy(), precisions.to_numpy()
 
 
 def minimise_risk(
     features: SparseRows,
     is_confirmed: np.ndarray,
     prior: float,
-    width: int,
-    steps: int = 600,
-    rate: float = 0.1,
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias that minimise the non-negative risk under the sigmoid loss.
-
-    Whenever the estimated risk on harmless text falls below zero, the model has begun to learn the
-    confirmed cases by heart, and the step pushes that estimate back up instead of further down.
-    The steps are those of Adam. A cue must explain a few cases to be worth its weight.
+    start: np.ndarray,
+    steps: int = 300,
+    rate: float = 0.05,
+) -> np.ndarray:
+    """The non-negative weights that minimise the non-negative risk under the sigmoid loss.
+
+    An estimated risk on harmless text below zero means that toxic texts among the unlabelled ones
+    are being learned as harmless, so it counts as zero. The steps are those of Adam, and moving a
+    weight away from its ``start`` must win a few texts to pay.
     """
     as_toxic = is_confirmed * prior / is_confirmed.sum()
     as_harmless = ~is_confirmed / (~is_confirmed).sum() - as_toxic
-    price = 0.02 * prior / np.sqrt(is_confirmed.sum())
-    point, mean, square = np.zeros((3, width + 1))
+    pull = 0.1 * as_toxic.max()
+    weights, mean, square = start, 0.0, 0.0
     for step in range(1, steps + 1):
-        flagged = sigmoid(features @ point[:-1] + point[-1])
-        direction = 1 if as_harmless @ flagged >= 0 else -0.1
-        slopes = (direction * as_harmless - as_toxic) * flagged * (1 - flagged)
-        gradient = np.append(features.weigh_rows(slopes, width) + price, slopes.sum())
+        flagged = sigmoid(features @ weights + _BASELINE)
+        slopes = (as_harmless * (as_harmless @ flagged >= 0) - as_toxic) * flagged * (1 - flagged)
+        gradient = features.weigh_rows(slopes, len(start)) + pull * (weights - start)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        point -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        point[:-1] = np.maximum(point[:-1], 0)
-    return point[:-1], float(point[-1])
+        change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
+        weights = np.maximum(weights - rate * change, 0)
+    return weights
