@@ -10,6 +10,7 @@ stage turns an empty table into an empty one.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,11 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     with tidying_up():
         assemble_sequences(run(get_session(), arguments.tables)).write.parquet(arguments.output)
 
