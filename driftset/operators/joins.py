@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from driftset.functions.cells import identifier
 from driftset.runtime import materialise, task_count
 
 # The session setting that bounds the bytes of a broadcast table, and its default.
@@ -35,7 +36,7 @@ def _row_bytes(table: DataFrame) -> Column:
     terms = [f"{_ROW_OVERHEAD + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
-            terms.append(f"coalesce(octet_length(cast(`{field.name}` as string)), 0)")
+            terms.append(f"coalesce(octet_length(cast({identifier(field.name)} as string)), 0)")
     return F.expr(" + ".join(terms))
 
 
@@ -49,11 +50,11 @@ def _copy_if_tiny(table: DataFrame) -> DataFrame | None:
     The executors withhold long rows, so what is fetched stays within the bound of a broadcast.
     """
     is_short = _row_bytes(table) <= _broadcast_bound(table) // _TINY_ROWS
-    head = table.select(F.when(is_short, F.struct("*"))).limit(_TINY_ROWS + 1).toArrow()
+    cells = (F.when(is_short, F.col(identifier(name))).alias(name) for name in table.columns)
+    head = table.select(F.when(is_short, True), *cells).limit(_TINY_ROWS + 1).toArrow()
     if len(head) > _TINY_ROWS or head.column(0).null_count:
         return None
-    columns = head.flatten().rename_columns(table.columns)
-    return table.sparkSession.createDataFrame(columns, table.schema)
+    return table.sparkSession.createDataFrame(head.remove_column(0), table.schema)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -86,6 +87,18 @@ class Lookup:
             return rows.join(F.broadcast(table), self.keys, how)
         return join_salted(rows, table, self.keys, how, spread_by)
 
+    def thin_out(self, rows: DataFrame) -> DataFrame:
+        """Drop rows without a partner if that takes no shuffle, ahead of costly work on them."""
+        if not self._is_small:
+            return rows
+        return rows.join(F.broadcast(self.rows), self.keys, "left_semi")
+
+
+def rows_among(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys occur in ``wanted``. If few, it is not shuffled."""
+    lookup = Lookup(wanted.select(*keys).distinct(), keys)
+    return lookup.join_to(table, "left_semi", spread_by="struct(*)")
+
 
 def join_salted(
     rows: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftset.functions import paths
-from driftset.operators.joins import Lookup, stack_by_name
+from driftset.operators.joins import Lookup, join_salted, stack_by_name
 
 logger = logging.getLogger(__name__)
 
@@ -97,13 +97,10 @@ def orphan_images(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     ``current_dest`` says where the image of that name now belongs, if anywhere.
     """
     dests = manifest.select(paths.file_name("dest").alias("_name"), F.expr("dest as current_dest"))
-    return (
-        listing.where(paths.is_image_path())
-        .withColumn("_name", paths.file_name("relative_path"))
-        .join(dests, "_name", "left")
-        .where("relative_path is distinct from current_dest")
-        .drop("_name")
-    )
+    images = listing.where(paths.is_image_path())
+    named = images.withColumn("_name", paths.file_name("relative_path"))
+    placed = join_salted(named, dests, ["_name"], spread_by="relative_path")
+    return placed.where("relative_path is distinct from current_dest").drop("_name")
 
 
 def duplicate_features(features: DataFrame) -> DataFrame:

@@ -82,13 +82,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared scratch space.
 
     Unlike a :func:`checkpoint`, the table lets later steps prune columns, and it shows the planner
     the true size of the rows rather than an estimate.
+
+    Args:
+        scratch: An empty folder for the table, if the caller is to decide how long it lasts.
     """
-    table = run_folder(rows.sparkSession, "step") / "rows"
+    table = (scratch or run_folder(rows.sparkSession, "step")) / "rows"
     rows.write.parquet(table.uri)
     return rows.sparkSession.read.schema(rows.schema).parquet(table.pattern)
 
