@@ -32,8 +32,11 @@ _PASSES = {
     ],
 }
 _HEADER = struct.Struct(">IIBBBBB")
-# Four bytes for each pixel of a larger picture would come close to Spark's 2 GiB per value.
-_MAX_PIXELS = 1 << 28
+# Spark and Arrow hold no more than this in one value.
+_LARGEST_VALUE = (1 << 31) - 1
+_PIECE_BYTES = 64 << 20
+# Deflate cannot shrink data by more than this factor.
+_BEST_COMPRESSION = 1032
 
 
 class _Pass(NamedTuple):
@@ -61,15 +64,19 @@ def encode(picture: np.ndarray) -> bytes:
 
 
 def declared_pixels(content: bytes | None) -> int:
-    """The pixel count in a file's header, without decoding it; 0 if it will not decode."""
+    """The pixel count in a file's header, as far as a file of its length can make it true."""
     if content is None or len(content) < 24 or not content.startswith(SIGNATURE):
         return 0
     width, height = struct.unpack_from(">II", content, 16)
-    return width * height if width * height <= _MAX_PIXELS else 0
+    return min(width * height, _BEST_COMPRESSION * len(content))
 
 
 def decode_all(contents: Iterable[bytes | None]) -> list[np.ndarray | None]:
-    """Decode files to height x width x channels arrays; anything but a whole 8-bit PNG is None."""
+    """Decode files to height x width x channels arrays; anything but a whole 8-bit PNG is None.
+
+    Raises:
+        OverflowError: A file is sound, but its pixels are more than Spark can hold in one value.
+    """
     opened = []
     similar: dict[tuple[int, int], list[_Pass]] = defaultdict(list)
     for content in contents:
@@ -110,22 +117,39 @@ def _chunks(content: bytes) -> dict[bytes, list[bytes]]:
     return chunks
 
 
+def _pixel_data(compressed: bytes, expected: int) -> bytes:
+    """Inflate piece by piece, so that a false header costs no more memory than the data takes."""
+    stream, pieces, size = zlib.decompressobj(), [], 0
+    while not stream.eof and size <= expected:
+        if not (piece := stream.decompress(compressed, min(expected + 1, _PIECE_BYTES))):
+            break
+        compressed, size = stream.unconsumed_tail, size + len(piece)
+        if expected <= _LARGEST_VALUE:
+            pieces.append(piece)
+    if size != expected or not stream.eof:
+        raise ValueError("pixel data does not match the header")
+    if expected > _LARGEST_VALUE:
+        raise OverflowError(f"a picture of {expected} bytes is too large for one Spark value")
+    return b"".join(pieces)
+
+
 def _inflate(content: bytes) -> tuple[np.ndarray, np.ndarray | None, list[_Pass]]:
     """Give a file's still empty picture, its palette if it needs one, and its passes."""
     chunks = _chunks(content)
     width, height, depth, colour_type, *methods, interlace = _HEADER.unpack(chunks[b"IHDR"][0])
-    if depth != 8 or any(methods) or not 0 < width * height <= _MAX_PIXELS:
+    if depth != 8 or any(methods) or not width * height:
         raise ValueError("unsupported header")
-    picture = np.empty((height, width, _CHANNELS[colour_type]), np.uint8)
-    views = (picture[top::down, left::across] for top, left, down, across in _PASSES[interlace])
-    targets = [view for view in views if view.size]
-
-    expected = sum(target.size + len(target) for target in targets)
-    stream = zlib.decompressobj()
-    data = stream.decompress(b"".join(chunks[b"IDAT"]), expected + 1)
-    if len(data) != expected or not stream.eof:
-        raise ValueError("pixel data does not match the header")
+    channels, layout = _CHANNELS[colour_type], _PASSES[interlace]
+    sizes = (
+        (len(range(top, height, down)), len(range(left, width, across)))
+        for top, left, down, across in layout
+    )
+    expected = sum(n_rows * (1 + n_columns * channels) for n_rows, n_columns in sizes if n_columns)
+    data = _pixel_data(b"".join(chunks[b"IDAT"]), expected)
 
+    picture = np.empty((height, width, channels), np.uint8)
+    views = (picture[top::down, left::across] for top, left, down, across in layout)
+    targets = [view for view in views if view.size]
     passes, start = [], 0
     for target in targets:
         stride = 1 + target[0].size

@@ -66,3 +66,18 @@ def test_a_broken_file_does_not_disturb_its_neighbours(fault):
     before, broken, after = png.decode_all([GOOD, BROKEN[fault], GOOD])
     assert broken is None
     assert before.ravel().tolist() == after.ravel().tolist() == [1, 2, 3, 4]
+
+
+def test_a_picture_of_more_than_a_quarter_billion_pixels_decodes():
+    picture = np.zeros((16385, 16385, 1), np.uint8)
+    picture[-1, -1] = 7
+    (decoded,) = png.decode_all([png.encode(picture)])
+    assert decoded.shape == picture.shape
+    assert (np.count_nonzero(decoded), decoded[-1, -1, 0]) == (1, 7)
+
+
+def test_a_sound_picture_that_no_value_can_hold_is_an_error_not_a_broken_file(monkeypatch):
+    monkeypatch.setattr(png, "_LARGEST_VALUE", 5)
+    assert png.decode_all([BROKEN["too little data"]]) == [None]
+    with pytest.raises(OverflowError, match="too large"):
+        png.decode_all([GOOD])
