@@ -23,13 +23,22 @@ class Catalogue:
     def __init__(self, spark: SparkSession, location: str | os.PathLike[str]) -> None:
         self.spark = spark
         self.folder = Folder(location)
+        self._replaced: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._replaced:
+            return self._replaced[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._pattern(name))
 
+    def with_objects(self, objects: DataFrame) -> Catalogue:
+        """The same tables, but with other ``catalogue_objects``, such as saved responses."""
+        other = Catalogue(self.spark, self.folder.uri)
+        other._replaced = {"catalogue_objects": objects}
+        return other
+
     def relabelled(self) -> Catalogue:
         """The same tables, but with every object carrying the label of its latest change."""
-        return _RelabelledCatalogue(self.spark, self.folder.uri)
+        return self.with_objects(apply_changes(self["catalogue_objects"], self["label_changes"]))
 
     def validated(self) -> DataFrame:
         """The objects whose label a person has confirmed."""
@@ -45,7 +54,10 @@ class Catalogue:
 
     def free_fields(self, projects: Iterable[int] | None = None) -> list[FreeField]:
         """The fields that the given projects, by default all, declare."""
-        return Declarations(self["project_columns"]).fields(projects)
+        declared = self["project_columns"]
+        if projects is not None:
+            declared = declared.where(declared["project_id"].isin(*projects))
+        return Declarations(declared).fields()
 
     def vault(self) -> TableVault:
         return TableVault(file_positions(self["vault_files"]))
@@ -63,9 +75,3 @@ class Catalogue:
 
     def _pattern(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").pattern
-
-
-class _RelabelledCatalogue(Catalogue):
-    def __getitem__(self, name: str) -> DataFrame:
-        table = super().__getitem__(name)
-        return apply_changes(table, self["label_changes"]) if name == "catalogue_objects" else table

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from driftset.functions.cells import MISSING, identifier, literal, number, number_sql, rows_sql
+from driftset.runtime import no_rows
 from driftset.settings import USELESS_FEATURES
+from driftset.sources.exact_names import stored_as, stored_name
 
 PREFIX = "fre_"
 
@@ -65,6 +69,13 @@ class Declarations:
             for name, kinds in sorted(declaring.items())
         ]
 
+    def by_schema(self, projects: Iterable[int]) -> list[list[int]]:
+        """Group projects that declare the same fields with the same kinds."""
+        groups = defaultdict(list)
+        for project in sorted(projects):
+            groups[frozenset(self._kinds.get(project, {}).items())].append(project)
+        return list(groups.values())
+
 
 def require_distinct_columns(fields: Iterable[FreeField]) -> None:
     """Reject fields such as ``a.b`` and ``a-b``, which a reader of an extraction would confuse."""
@@ -74,27 +85,39 @@ def require_distinct_columns(fields: Iterable[FreeField]) -> None:
             raise ValueError(f"{other!r} and {field.name!r} both give column {field.column!r}")
 
 
-def _told_apart(names: Sequence[str], reserved: Iterable[str]) -> list[str]:
-    """Append ``~`` where Spark, which ignores case, would take two names for the same column.
-
-    Of ``Area`` and ``area``, the one in lower case keeps its name.
-    """
-    result, taken = list(names), {"", *(name.lower() for name in reserved)}
+def _told_apart(
+    names: Sequence[str], reserved: Iterable[str], key: Callable[[str], str] = str.lower
+) -> list[str]:
+    """Append ``~`` to names that have the same ``key`` as another. Lower case goes first."""
+    result, taken = list(names), {"", *map(key, reserved)}
     for at in sorted(range(len(names)), key=lambda at: names[at] != names[at].lower()):
-        while result[at].lower() in taken:
+        while key(result[at]) in taken:
             result[at] += "~"
-        taken.add(result[at].lower())
+        taken.add(key(result[at]))
     return result
 
 
+def _with_fields(
+    table: DataFrame, keep: Sequence[str], fields: Sequence[tuple[str, str, str]]
+) -> DataFrame:
+    """Select ``keep`` and, for each declared name, column name and SQL value, a tagged column.
+
+    Spark takes ``Area`` and ``area`` for one column, so a DataFrame calls the first ``Area~``.
+    Files get the exact name; see :mod:`driftset.sources.exact_names`.
+    """
+    declared, wanted, values = zip(*fields) if fields else ((), (), ())
+    names, stored = _told_apart(wanted, keep), _told_apart(wanted, keep, key=str)
+    columns = [F.col(identifier(name)) for name in keep]
+    for field, name, exact, value in zip(declared, names, stored, values):
+        tags = {_DECLARED_NAME: field} | (stored_as(exact) if exact != name else {})
+        columns.append(F.expr(value).alias(name, metadata=tags))
+    return table.select(columns)
+
+
 def widen(objects: DataFrame, fields: Sequence[FreeField]) -> DataFrame:
     """Replace the map ``free`` by one typed ``fre_`` column per field."""
-    names = _told_apart([field.column for field in fields], objects.columns)
-    columns = (
-        F.expr(field.sql).alias(name, metadata={_DECLARED_NAME: field.name})
-        for field, name in zip(fields, names)
-    )
-    return objects.select("*", *columns).drop("free")
+    columns = [(field.name, field.column, field.sql) for field in fields]
+    return _with_fields(objects, [name for name in objects.columns if name != "free"], columns)
 
 
 def native_features(
@@ -112,21 +135,14 @@ def native_features(
         keep: Other columns to keep, in front.
         prefix: Put before each name, to tell these columns from others that they will meet.
     """
-    left_out, names, values = {None, *useless}, [], []
+    left_out, columns = {None, *useless}, []
     for column in extraction.schema:
         if (name := column.metadata.get(_DECLARED_NAME)) not in left_out:
             value = identifier(column.name)
             if column.dataType.typeName() == "string":
                 value = f"if({value} in ('', '{MISSING}'), null, {value})"
-            names.append(name)
-            values.append(value)
-    columns = _told_apart([prefix + name for name in names], keep)
-    native = extraction.selectExpr(*map(identifier, keep), *values).toDF(*keep, *columns)
-    for name, column in zip(names, columns):
-        if column != prefix + name:
-            tagged = F.col(identifier(column)).alias(column, metadata={_DECLARED_NAME: name})
-            native = native.withColumn(column, tagged)
-    return native
+            columns.append((name, prefix + name, value))
+    return _with_fields(extraction, keep, columns)
 
 
 def as_number(table: DataFrame, name: str) -> Column:
@@ -137,6 +153,32 @@ def as_number(table: DataFrame, name: str) -> Column:
     return number("null" if kind is None else identifier(name)).alias(name)
 
 
+def side_by_side(
+    spark: SparkSession, extractions: Iterable[DataFrame], shown: str, convert: bool = False
+) -> DataFrame:
+    """Stack extractions of different schemas by the ``shown`` columns, given as DDL.
+
+    A column is null where an extraction lacks it. ``n_free`` counts all filled free columns.
+
+    Args:
+        convert: Show a column of the other kind as text or as a number, rather than as null.
+    """
+    template = no_rows(spark, f"{shown}, n_free int")
+
+    def view(extraction: DataFrame) -> DataFrame:
+        kinds, values = dict(extraction.dtypes), []
+        for name, kind in template.dtypes[:-1]:
+            value = identifier(name) if kinds.get(name) == kind else "null"
+            if convert and kinds.get(name, kind) != kind:
+                value = number_sql(identifier(name)) if kind == "double" else identifier(name)
+            values.append(f"cast({value} as {kind})")
+        free = (identifier(name) for name in kinds if name.startswith(PREFIX))
+        filled = "0" + "".join(f" + int({column} is not null)" for column in free)
+        return extraction.selectExpr(*values, filled)
+
+    return reduce(DataFrame.union, map(view, extractions), template)
+
+
 def filled_cells(native: DataFrame) -> DataFrame:
     """One row per non-null feature: ``objid``, ``name``, and ``number_value`` or ``text_value``."""
     cells = []
@@ -166,13 +208,13 @@ def field_usage(objects: DataFrame, project_columns: DataFrame) -> DataFrame:
 
 def column_profile(extraction: DataFrame, fields: Sequence[FreeField]) -> DataFrame:
     """How far each field's column is filled, and its range, from a single pass over the table."""
-    stored_as = {column.metadata.get(_DECLARED_NAME): column.name for column in extraction.schema}
+    stored = {column.metadata.get(_DECLARED_NAME): column for column in extraction.schema}
     summaries = []
     for field in fields:
-        column = identifier(stored_as[field.name])
+        column = identifier(stored[field.name].name)
         extremes = ("null", "null") if field.is_text else (f"min({column})", f"max({column})")
         counts = (str(len(field.projects)), "count(*)", f"count({column})")
-        summaries.append((literal(field.column), *counts, *extremes))
+        summaries.append((literal(stored_name(stored[field.name])), *counts, *extremes))
     schema = (
         "column_name string, n_projects int, n_rows bigint, n_filled bigint,"
         " min_value double, max_value double"

@@ -33,6 +33,11 @@ def _random_name(purpose: str) -> str:
     return f"{purpose}-{secrets.token_hex(16)}"
 
 
+def is_plain(relative: str) -> bool:
+    """Whether a relative path stays below its root: no empty, ``.`` or ``..`` component."""
+    return _NOT_NAMES.isdisjoint(relative.split("/"))
+
+
 class Folder:
     """A root below which files are addressed by relative path.
 
@@ -159,7 +164,7 @@ class Folder:
         return RunFolder(self / parent if parent else self, _UNFINISHED)
 
     def _contained(self, relative: str) -> str:
-        if not _NOT_NAMES.isdisjoint(relative.split("/")):
+        if not is_plain(relative):
             raise ValueError(f"{relative!r} is not a plain path inside {self.uri}")
         return relative
 
@@ -190,6 +195,17 @@ class RunFolder(Folder):
         with suppress(FileNotFoundError):
             filesystem.delete_dir(path)
 
+    def hand_over(self, relative: str, target: Folder) -> None:
+        """Make a subfolder of files into ``target``, an unused path on the same store."""
+        filesystem, source = self._locate(relative)
+        _, path = target._locate()
+        if filesystem.type_name in _OBJECT_STORES:
+            for name, _ in (self / relative).entries():
+                filesystem.move(f"{source}/{name}", f"{path}/{name}")
+        else:
+            filesystem.create_dir(path.rpartition("/")[0])
+            filesystem.move(source, path)
+
     def remove(self, relative: str) -> None:
         """Remove one of this run's files. It may be gone already, as after a task retry."""
         filesystem, path = self._locate(relative)

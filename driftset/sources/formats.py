@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import csv
+import gzip
+import io
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftset.functions.cells import MISSING
+from driftset.sources import exact_names
 from driftset.sources.folders import Folder
 
 # An empty cell is read as null anyway, and naming it as the null value would make quoted empty
@@ -15,18 +22,35 @@ from driftset.sources.folders import Folder
 _NO_TEXT = chr(0xFFFF)
 
 
+def _patterns(folders: Folder | Sequence[Folder]) -> list[str]:
+    return [folder.pattern for folder in ([folders] if isinstance(folders, Folder) else folders)]
+
+
 @dataclass(frozen=True)
 class Parquet:
     compression: str = "snappy"
 
-    def write(self, rows: DataFrame, folder: Folder) -> None:
-        rows.write.parquet(folder.uri, compression=self.compression)
+    def write(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+        writer = exact_names.as_stored(rows).write.partitionBy(*partition_by)
+        writer.parquet(folder.uri, compression=self.compression)
 
     def read(
-        self, spark: SparkSession, folder: Folder, schema: StructType | str | None = None
+        self,
+        spark: SparkSession,
+        folder: Folder | Sequence[Folder],
+        schema: StructType | str | None = None,
     ) -> DataFrame:
+        if exact_names.has_other_names(schema):
+            reader = exact_names.minding_case(spark).read.schema(schema)
+            return exact_names.moved(reader.parquet(*_patterns(folder)), spark)
         reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(folder.pattern)
+        return reader.parquet(*_patterns(folder))
+
+    def empty_part(self, schema: StructType) -> bytes:
+        """A file with the columns but no rows."""
+        file = io.BytesIO()
+        pq.ParquetWriter(file, to_arrow_schema(exact_names.stored_schema(schema))).close()
+        return file.getvalue()
 
 
 @dataclass(frozen=True)
@@ -37,19 +61,20 @@ class Delimited:
     missing: str = ""
     compression: str = "none"
 
-    def write(self, rows: DataFrame, folder: Folder) -> None:
+    def write(self, rows: DataFrame, folder: Folder, partition_by: Sequence[str] = ()) -> None:
         options = {
             "extension": "tsv" if self.separator == "\t" else "csv",
             "compression": self.compression,
             # Digits hardly compress better at the default level, which takes half as long again.
             "zlib.compress.level": "BEST_SPEED",
         }
-        rows.write.options(**options).csv(folder.uri, nullValue=self.missing, **self._dialect())
+        writer = exact_names.as_stored(rows).write.partitionBy(*partition_by).options(**options)
+        writer.csv(folder.uri, nullValue=self.missing, **self._dialect())
 
     def read(
         self,
         spark: SparkSession,
-        folder: Folder,
+        folder: Folder | Sequence[Folder],
         schema: StructType | str | None = None,
         line_end: str | None = "\n",
     ) -> DataFrame:
@@ -59,10 +84,10 @@ class Delimited:
         ``line_end=None`` to have it detected.
         """
         return spark.read.csv(
-            folder.pattern,
+            _patterns(folder),
             schema=schema,
             inferSchema=schema is None,
-            enforceSchema=False,
+            enforceSchema=exact_names.has_other_names(schema),
             mode="FAILFAST",
             multiLine=True,
             lineSep=line_end,
@@ -73,6 +98,13 @@ class Delimited:
     def header(self, spark: SparkSession, folder: Folder) -> list[str]:
         return spark.read.csv(folder.pattern, multiLine=True, **self._dialect()).columns
 
+    def empty_part(self, schema: StructType) -> bytes:
+        """A file with the header but no rows."""
+        line, names = io.StringIO(), map(exact_names.stored_name, schema)
+        csv.writer(line, delimiter=self.separator, lineterminator="\n").writerow(names)
+        content = line.getvalue().encode()
+        return gzip.compress(content, mtime=0) if self.compression == "gzip" else content
+
     def _dialect(self) -> dict[str, str | bool]:
         return {
             "header": True,
@@ -84,16 +116,17 @@ class Delimited:
         }
 
 
+PARQUET = Parquet()
 CSV = Delimited()
 TSV = Delimited(separator="\t")
 CSV_GZ = Delimited(missing=MISSING, compression="gzip")
 
-_BY_EXTENSION = {".parquet": Parquet(), ".csv": CSV, ".tsv": TSV, ".csv.gz": CSV_GZ}
+_BY_EXTENSION = {".parquet": PARQUET, ".csv": CSV, ".tsv": TSV, ".csv.gz": CSV_GZ}
 
 
-def format_of(name: str) -> Parquet | Delimited:
-    """The format that a table's name announces."""
+def format_of(name: str, compression: str | None = None) -> Parquet | Delimited:
+    """The format that a table's name announces, optionally with another compression."""
     for extension, table_format in _BY_EXTENSION.items():
         if name.endswith(extension):
-            return table_format
+            return replace(table_format, compression=compression or table_format.compression)
     raise ValueError(f"{name!r} ends in none of {', '.join(_BY_EXTENSION)}")

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftset.operators.joins import stack_by_name
+from driftset.runtime import no_rows
 from driftset.sources.folders import Folder
 from driftset.sources.formats import format_of
 
@@ -26,16 +28,24 @@ SCHEMA = "_schema.json"
 _VERSION = re.compile(r"v\d{6,}")
 
 
-def write_table(rows: DataFrame, folder: Folder, name: str) -> None:
+def write_table(rows: DataFrame, folder: Folder, name: str, compression: str | None = None) -> None:
     """Write rows in the format that ``name`` announces, with their schema beside them."""
-    format_of(name).write(rows, folder)
+    format_of(name, compression).write(rows, folder)
     folder.write(SCHEMA, rows.schema.json().encode())
 
 
 def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     """Read what :func:`write_table` wrote, under the schema it was written with."""
-    schema = StructType.fromJson(json.loads(folder.read(SCHEMA)))
-    return format_of(name).read(spark, folder, schema)
+    if (schema := folder.read(SCHEMA)) is None:
+        raise FileNotFoundError(f"the schema of {name} is missing from {folder.uri}")
+    return read_tables(spark, [folder], name, StructType.fromJson(json.loads(schema)))
+
+
+def read_tables(
+    spark: SparkSession, folders: Sequence[Folder], name: str, schema: StructType
+) -> DataFrame:
+    """Read any number of tables of one name and schema in a single scan."""
+    return format_of(name).read(spark, folders, schema) if folders else no_rows(spark, schema)
 
 
 class Versions:
@@ -79,9 +89,9 @@ class VersionedTable(Versions):
         super().__init__(folder)
         self.spark = spark
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, compression: str | None = None) -> None:
         with self.next_version() as version:
-            write_table(rows, version, self.folder.path)
+            write_table(rows, version, self.folder.path, compression)
 
     def read(self) -> DataFrame:
         """The rows in force now. Later writes do not change the returned DataFrame."""
@@ -106,6 +116,7 @@ class KeyedTable(VersionedTable):
     """
 
     _UPSERT = "_UPSERT"
+    _REMOVED = "_removed"
 
     def __init__(
         self, spark: SparkSession, folder: Folder, keys: Sequence[str], max_upserts: int = 16
@@ -114,11 +125,17 @@ class KeyedTable(VersionedTable):
         self.keys = list(keys)
         self.max_upserts = max_upserts
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, which have one row per key. Repeating it changes nothing."""
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Insert or replace ``rows``, and delete the keys in ``removed``. No key may come twice.
+
+        Repeating it changes nothing.
+        """
         if not self.exists():
             self.write(rows)
             return
+        if removed is not None:
+            marked = removed.select(*self.keys, F.lit(True).alias(self._REMOVED))
+            rows = stack_by_name([rows, marked])
         with self.next_version() as version:
             write_table(rows, version, self.folder.path)
             version.write(self._UPSERT, b"")
@@ -130,18 +147,18 @@ class KeyedTable(VersionedTable):
         if not upserts:
             return base
         changed_keys = reduce(DataFrame.union, (rows.select(self.keys) for rows in upserts))
-        return self._newest(upserts).unionByName(base.join(changed_keys, self.keys, "left_anti"))
+        newest = self._newest(upserts)
+        if self._REMOVED in newest.columns:
+            newest = newest.where(F.isnull(self._REMOVED)).drop(self._REMOVED)
+        return newest.unionByName(base.join(changed_keys, self.keys, "left_anti"))
 
     def _newest(self, upserts: list[DataFrame]) -> DataFrame:
         if len(upserts) == 1:
             return upserts[0]
         numbered = (rows.withColumn("_layer", F.lit(at)) for at, rows in enumerate(upserts))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(self.keys)
-            .agg(F.max_by(F.struct(*upserts[0].columns), "_layer").alias("_newest"))
-            .select("_newest.*")
-        )
+        newest = F.max_by(F.struct("*"), "_layer").alias("_newest")
+        latest = stack_by_name(numbered).groupBy(self.keys).agg(newest)
+        return latest.select("_newest.*").drop("_layer")
 
     def _layers(self) -> list[Folder]:
         """The last full version and the upserts since, oldest first."""
