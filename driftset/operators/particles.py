@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,7 @@ from pyspark.sql import functions as F
 from driftset.batches import BatchStep, Columns, apply_steps, map_batches
 from driftset.functions.cells import identifier
 from driftset.functions.shape import FORMULAS, ORDERS, SHAPE_FEATURES
-from driftset.operators.rasters import (
-    DECODING_AND_CROPPING,
-    crop_images,
-    mosaic_step,
-    settings_column,
-)
+from driftset.operators.rasters import crop_images, mosaic_step
 from driftset.pixels.mosaic import Mosaic, compatible_groups
 from driftset.pixels.regions import Particles, Regions
 from driftset.settings import ImageSettings
@@ -110,17 +106,6 @@ def measure_particles(
     return measurement.finish(apply_steps(crop_images(rasters, settings), measurement.step))
 
 
-def measure_files(
-    files: DataFrame,
-    settings: ImageSettings | Column = ImageSettings(),
-    features: Sequence[str] = SHAPE_FEATURES,
-) -> DataFrame:
-    """Decode each PNG ``content`` and :func:`measure_particles`, with no pixels leaving Python."""
-    measurement = Measurement(features)
-    files = files.withColumn("settings", settings_column(settings))
-    return measurement.finish(apply_steps(files, DECODING_AND_CROPPING, measurement.step))
-
-
 def particle_features(
     rasters: DataFrame,
     features: Sequence[str] = SHAPE_FEATURES,
@@ -154,23 +139,30 @@ def threshold_sweep(
 ) -> DataFrame:
     """Show per project what each candidate threshold would make of its pictures.
 
-    The pictures are read once and segmented where they lie; only their counts are joined to the
-    objects.
+    Each picture travels to Python once and is segmented there at every threshold; only its counts
+    are joined to the objects.
     """
-    candidate = settings_column(settings).withField("threshold", F.col("threshold"))
-    trials = rasters.select(
-        "objid", "image", F.explode(F.lit(sorted(set(thresholds)))).alias("threshold")
-    )
+    counted = ("n_pixels", "n_regions", "n_foreground")
+
+    def try_thresholds(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for group in compatible_groups(batch):
+            mosaic = Mosaic(group)
+            for threshold in set(thresholds):
+                mosaic.settings = replace(mosaic.settings, threshold=threshold)
+                sizes = Particles(Regions(mosaic)).size()
+                yield {"objid": group["objid"], "threshold": [threshold] * len(group), **sizes}
+
+    usable = crop_images(rasters.select("objid", "image"), settings).where("error is null")
+    schema = "objid bigint, threshold int, " + ", ".join(f"{name} bigint" for name in counted)
     return (
-        measure_particles(trials, candidate, ["area", "n_regions", "n_foreground"])
-        .where("error is null or error = 'blank'")
+        map_batches(usable, try_thresholds, schema)
         .join(objects.select("objid", "project_id"), "objid")
         .groupBy("project_id", "threshold")
         .agg(
             F.count("*").alias("n_images"),
-            F.count("error").alias("n_blank"),
-            F.zeroifnull(F.sum("n_regions")).alias("n_regions"),
-            F.zeroifnull(F.sum("n_foreground")).alias("foreground_pixels"),
-            F.zeroifnull(F.sum("area")).alias("particle_pixels"),
+            F.expr("count_if(n_pixels = 0)").alias("n_blank"),
+            F.sum("n_regions").alias("n_regions"),
+            F.sum("n_foreground").alias("foreground_pixels"),
+            F.sum("n_pixels").alias("particle_pixels"),
         )
     )

@@ -1,79 +1,78 @@
-"""From original files to saved images and features: the costly pass of measuring a dataset."""
+"""From original files to features and saved images: the one way in which any job measures files.
+
+PNG files go from bytes to features in one pass. That pass also stages JPEG files, and only if
+there are any do further passes take them through the JVM's decoder. Every row gives one row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from driftset.batches import apply_steps
+from driftset.batches import Step, apply_steps
 from driftset.functions.shape import SHAPE_FEATURES
-from driftset.operators.joins import Lookup
-from driftset.operators.particles import Measurement, measure_particles
+from driftset.operators.particles import Measurement
 from driftset.operators.rasters import DECODING_AND_CROPPING, crop_images, settings_column
-from driftset.runtime import materialise, run_folder
+from driftset.runtime import run_folder
 from driftset.settings import ImageSettings
 from driftset.sources.files import writing
 from driftset.sources.folders import Folder, RunFolder
-from driftset.sources.jpeg import NOTING_JPEGS, decode_jpegs
+from driftset.sources.jpeg import RED_FIRST, STAGED_AT, decoded_rounds, staging_jpegs
 from driftset.sources.vault import Vault
 
 
-def process_originals(
-    pending: DataFrame,
-    vault: Vault,
-    folder: Folder,
-    settings: ImageSettings | Column,
+def measure_files(
+    files: DataFrame,
+    settings: ImageSettings | Column = ImageSettings(),
     features: Sequence[str] = SHAPE_FEATURES,
+    *,
+    read: Callable[..., DataFrame] = apply_steps,
+    then: Sequence[Step] = (),
+    scratch: Folder | None = None,
 ) -> DataFrame:
-    """Measure each row's original and write its image to ``dest`` below ``folder``.
+    """Replace each PNG or JPEG ``content`` by ``error`` and the features of its largest particle.
+
+    Null content is ``missing``; empty, cut-off and other content is ``unreadable``. The result is
+    a stored table, so using it again does not repeat the work.
 
-    Returns the rows with ``error`` and the features as a stored table, so using them again does
-    not repeat the work. PNG files go from bytes to features in one pass. That pass also notes
-    JPEG files, and only if there are any does a second one take them through the JVM's decoder.
+    Args:
+        read: Applies steps to the rows, first fetching their content if they do not hold it.
+        then: Further steps for the rows, which by then hold their pixel sums.
+        scratch: An empty folder for the result; by default a new one in the shared scratch space.
     """
-    measurement, saving = Measurement([*features, "png"]), writing(folder, "dest", "png")
-    objects = pending.withColumn("settings", settings_column(settings))
-    summed = vault.attach(objects, NOTING_JPEGS, DECODING_AND_CROPPING, measurement.step, saving)
-    measured, seen = measurement.finish(summed.drop("failure", "length")), Observation()
-    done = materialise(measured.observe(seen, F.count_if("is_jpeg").alias("jpegs")))
-    if not seen.get["jpegs"]:
-        return done.drop("is_jpeg")
+    spark, measurement = files.sparkSession, Measurement(features)
+    scratch = scratch or run_folder(spark, "measured")
+    table, seen = scratch / "rows", Observation()
 
-    jpegs = done.where("is_jpeg").select(pending.columns)
-    with run_folder(pending.sparkSession, "jpeg") as staging:
-        rasters = _cropped_jpegs(jpegs, vault, settings_column(settings), staging)
-        summed = apply_steps(rasters, measurement.step, saving)
-        redone = materialise(jpegs.join(measurement.finish(summed.drop("dest", "length")), "objid"))
-    return done.where("not is_jpeg").drop("is_jpeg").unionByName(redone)
+    with RunFolder(scratch, "jpeg") as staging:
+        steps = staging_jpegs(staging), DECODING_AND_CROPPING, measurement.step, *then
+        summed = read(files.withColumn("settings", settings_column(settings)), *steps)
+        first = measurement.finish(summed)
+        first.observe(seen, F.count(STAGED_AT[0]).alias("jpegs")).write.parquet(table.uri)
 
+        def stored() -> DataFrame:
+            return spark.read.schema(first.schema).parquet(table.pattern)
 
-def measure_jpegs(
-    files: DataFrame,
-    settings: ImageSettings = ImageSettings(),
-    features: Sequence[str] = SHAPE_FEATURES,
-) -> DataFrame:
-    """The features or ``error`` of each ``objid`` with JPEG ``content``, saving no image."""
-    rasters = decode_jpegs(files, run_folder(files.sparkSession, "jpeg"))
-    return measure_particles(rasters, settings, features)
+        if seen.get["jpegs"]:
+            jpegs = stored().where(F.isnotnull(STAGED_AT[0])).drop("error", *features)
+            for rasters in decoded_rounds(jpegs, staging):
+                steps = RED_FIRST, measurement.step, *then
+                summed = apply_steps(crop_images(rasters, settings), *steps)
+                measurement.finish(summed).write.mode("append").parquet(table.uri)
+    return stored().where(F.isnull(STAGED_AT[0])).drop(*STAGED_AT)
 
 
-def _cropped_jpegs(
-    objects: DataFrame, vault: Vault, settings: Column, staging: RunFolder
+def process_originals(
+    pending: DataFrame,
+    vault: Vault,
+    folder: Folder,
+    settings: ImageSettings | Column,
+    features: Sequence[str] = SHAPE_FEATURES,
+    then: Sequence[Step] = (),
 ) -> DataFrame:
-    """The objects' pictures, ready to be measured and saved at their ``dest``.
-
-    Decoding keeps only numeric keys, and joining the rest back by object would shuffle the pixels.
-    Folder and settings are the same throughout a class, so they are looked up by a number instead.
-    """
-    placed = (
-        objects.withColumn("settings", settings)
-        .withColumn("class_folder", F.regexp_replace("dest", r"[^/]*\z", ""))
-        .withColumn("class_key", F.xxhash64("class_folder", "settings"))
-    )
-    classes = placed.select("class_key", "class_folder", "settings").distinct()
-    decoded = decode_jpegs(vault.attach(placed), staging, ["objid", "class_key"])
-    rasters = Lookup(classes, ["class_key"]).join_to(decoded)
-    dest = "concat(class_folder, objid, '.png') as dest"
-    return crop_images(rasters.selectExpr("objid", dest, "image", "settings"), F.col("settings"))
+    """Measure each row's original and write its image to ``dest`` below ``folder``."""
+    steps = [writing(folder, "dest", "png"), *then]
+    measured = measure_files(pending, settings, [*features, "png"], read=vault.attach, then=steps)
+    return measured.drop("failure", "length")

@@ -9,6 +9,7 @@ from driftset.catalogue import Catalogue
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import particles, rasters
 from driftset.plans import rasters as raster_jobs
+from driftset.plans.originals import measure_files
 from driftset.runtime import run_folder
 from driftset.settings import ImageSettings
 from driftset.sources.files import read_files, spread
@@ -94,7 +95,7 @@ def measure_colour_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     files = Catalogue(spark, sf_dir).pictures("vault_files").select("path", "content")
     colours = ["mean_red", "mean_green", "mean_blue"]
     features = [*SHAPE_FEATURES, *colours, "png", "channels", "saved_pixels"]
-    measured = particles.measure_files(files, ImageSettings(grayscale=False), features)
+    measured = measure_files(files, ImageSettings(grayscale=False), features)
     stored = raster_jobs.save_with_quarantine(measured, run_folder(spark, "colour"))
     shown = ["area", "perimeter", "solidity", "mean_intensity", *colours, "saved_pixels"]
     return stored.select("path", "error", "channels", *shown)

@@ -1,23 +1,34 @@
-"""JPEG originals, decoded in the JVM by Spark's image source."""
+"""JPEG originals, decoded in the JVM by Spark's image source.
+
+That source reads paths, not columns, and keeps an entry for each file in one process. The files
+are therefore staged by the task that first meets them, and decoded in rounds of bounded size.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import secrets
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from driftset.batches import BatchStep, Columns, apply_steps
-from driftset.functions.paths import file_name
+from driftset.batches import BatchStep, Columns
+from driftset.operators.joins import Lookup
 from driftset.runtime import task_count
-from driftset.sources.files import write_files
-from driftset.sources.folders import RunFolder
+from driftset.sources.files import writing
+from driftset.sources.folders import Folder
+
+# The session setting that bounds the files of one round, and its default.
+FILES_PER_ROUND = "spark.driftset.jpegsPerRound"
+_DEFAULT_FILES_PER_ROUND = 100_000
+# The columns that say where a row's JPEG file was staged; null for any other content.
+STAGED_AT = ["_jpeg_folder", "_jpeg_number"]
 
 # The JPEG markers that open a file, open a scan and end a file.
 _START, _SCAN, _END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
-_STAGING_FOLDERS = 32
-_FILES_PER_TASK = 20_000
 
 
 def _is_jpeg(content: bytes) -> bool:
@@ -28,50 +39,68 @@ def _is_jpeg(content: bytes) -> bool:
     return content.startswith(_START) and content.rfind(_END) > content.rfind(_SCAN)
 
 
-def _note_jpegs(batch: pa.RecordBatch) -> Columns:
-    contents = batch["content"].to_numpy(zero_copy_only=False)
-    return {"is_jpeg": [_is_jpeg(content or b"") for content in contents]}
-
+def staging_jpegs(staging: Folder) -> BatchStep:
+    """Writes the whole JPEG files among each batch's ``content`` to a folder of the batch's own."""
+    write = writing(staging, "path", "content").compute
 
-NOTING_JPEGS = BatchStep(_note_jpegs, "is_jpeg boolean")
+    def stage(batch: pa.RecordBatch) -> Columns:
+        contents = batch["content"].to_numpy(zero_copy_only=False)
+        is_jpeg = np.array([_is_jpeg(content or b"") for content in contents])
+        # Folders sort by task, so that the rows of a round lie together in the stored table.
+        folder = TaskContext.get().partitionId() << 40 | secrets.randbits(40)
+        if is_jpeg.any():
+            paths = [f"{folder}/{number}" for number in np.flatnonzero(is_jpeg)]
+            write(pa.record_batch({"path": paths, "content": batch["content"].filter(is_jpeg)}))
+        places = np.full(len(batch), folder), np.arange(len(batch))
+        return {name: pa.array(place, mask=~is_jpeg) for name, place in zip(STAGED_AT, places)}
 
+    return BatchStep(stage, ", ".join(f"{name} bigint" for name in STAGED_AT))
 
-def decode_jpegs(
-    files: DataFrame, staging: RunFolder, keys: Sequence[str] = ("objid",)
-) -> DataFrame:
-    """Turn JPEG ``content`` into ``image``, null if it will not decode.
 
-    The image source reads paths, not columns, so the files are first written to ``staging``,
-    which must stay until the result has been used.
+def decoded_rounds(rows: DataFrame, staging: Folder) -> Iterator[DataFrame]:
+    """Give every staged row its ``image``, null if it will not decode, one round after another.
 
-    Args:
-        keys: The columns to keep. They name the files, so they must be whole numbers that
-            together tell the rows apart.
+    Colours come as blue, green, red; :data:`RED_FIRST` puts them in order. The few columns of a
+    round's rows are broadcast to its pictures, so no pixels are shuffled.
     """
-    spark, key_list = files.sparkSession, ", ".join(keys)
-    name = f"pmod(xxhash64({key_list}), {_STAGING_FOLDERS}) || '/' || concat_ws('_', {key_list})"
-    n_staged = write_files(files.selectExpr(f"{name} as relative_path", "content"), staging).count()
-
-    # The source reckons megabytes for opening a file and would make a task of every few dozen.
-    tasks = max(task_count(spark), n_staged // _FILES_PER_TASK)
-    reader = spark.read.format("image").option("recursiveFileLookup", True)
-    values = (f"bigint(split_part(name, '_', {at})) as {key}" for at, key in enumerate(keys, 1))
-    decoded = (
-        reader.load(staging.pattern)
-        .coalesce(tasks)
-        .select(file_name("image.origin").alias("name"), "image.*")
-        .selectExpr(*values, "height", "width", "nChannels as channels", "data")
-    )
-    return apply_steps(decoded, BatchStep(_red_first, "data binary")).selectExpr(
-        *keys, "if(height > 0, struct(height, width, channels, data), null) as image"
-    )
+    spark = rows.sparkSession
+    reader = spark.read.format("image")
+    place = (f"bigint(split_part(origin, '/', {at})) as {n}" for at, n in enumerate(STAGED_AT, -2))
+    columns = [
+        *place,
+        "if(height > 0, struct(height, width, nChannels as channels, data), null) as image",
+    ]
+    for folders in _rounds(rows):
+        files = reader.load([(staging / str(folder)).pattern for folder in folders])
+        # The source reckons megabytes for opening a file and would make a task of every few dozen.
+        decoded = files.coalesce(task_count(spark)).select("image.*").selectExpr(*columns)
+        own = rows.where(F.col(STAGED_AT[0]).between(folders[0], folders[-1]))
+        yield Lookup(own, STAGED_AT).join_to(decoded, "inner", STAGED_AT[1]).drop(*STAGED_AT)
+
+
+def _rounds(rows: DataFrame) -> Iterator[list[int]]:
+    """Ascending folders that stay within the bound together; a folder holds at most one batch."""
+    bound = int(rows.sparkSession.conf.get(FILES_PER_ROUND, str(_DEFAULT_FILES_PER_ROUND)))
+    folders, n_files = [], 0
+    for folder, count in rows.groupBy(STAGED_AT[0]).count().sort(STAGED_AT[0]).toLocalIterator():
+        if folders and n_files + count > bound:
+            yield folders
+            folders, n_files = [], 0
+        folders.append(folder)
+        n_files += count
+    if folders:
+        yield folders
 
 
 def _red_first(batch: pa.RecordBatch) -> Columns:
-    """The image source gives colours as blue, green, red."""
-    return {
-        "data": [
-            np.frombuffer(data, np.uint8).reshape(-1, 3)[:, ::-1].tobytes() if n == 3 else data
-            for n, data in zip(batch["channels"].to_pylist(), batch["data"].to_pylist())
-        ]
-    }
+    *shape, data = batch["image"].flatten()
+    turned = [
+        np.frombuffer(values, np.uint8).reshape(-1, 3)[:, ::-1].tobytes() if n == 3 else values
+        for n, values in zip(shape[-1].to_pylist(), data.to_pylist())
+    ]
+    return {"image": pa.StructArray.from_arrays([*shape, turned], fields=batch["image"].type)}
+
+
+RED_FIRST = BatchStep(
+    _red_first, "image struct<height: int, width: int, channels: int, data: binary>"
+)

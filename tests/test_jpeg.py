@@ -4,12 +4,15 @@ import pytest
 from driftset.operators.reconcile import image_manifest
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
-from driftset.plans.originals import measure_jpegs
+from driftset.plans.originals import measure_files
 from driftset.plans.projects import build_project_datasets
+from driftset.queries import images, streams
+from driftset.runtime import configured
 from driftset.settings import ImageSettings
+from driftset.sources import jpeg
 from tests.by_hand import png_file
 from tests.small_catalogue import VAULT, small_catalogue
-from tests.support import files_below, rows_of, table, vault_of
+from tests.support import files_below, make_catalogue, rows_of, table, vault_of
 
 
 def jpeg_file(spark, picture) -> bytes:
@@ -32,7 +35,7 @@ def test_colours_come_out_red_first(spark):
     content = jpeg_file(spark, square([5, 105, 205]))
     files = table(spark, "objid bigint, content binary", [(-1, content)])
     settings = ImageSettings(threshold=100, grayscale=False)
-    row = measure_jpegs(files, settings, ["mean_red", "mean_green", "mean_blue"]).first()
+    row = measure_files(files, settings, ["mean_red", "mean_green", "mean_blue"]).first()
     assert row == (-1, None, *(pytest.approx(darkness, abs=10) for darkness in (250, 150, 50)))
 
 
@@ -73,3 +76,43 @@ def test_jpeg_originals_keep_their_own_folder_and_settings(spark, folder, tmp_pa
         (20, 12, 40 * 48),
     ]
     assert folder.length("project_10/imgs/egg%2Fcyst é/2.png")
+
+
+def test_every_file_gets_one_row_and_a_damaged_one_an_error(spark):
+    whole = jpeg_file(spark, square([55]))
+    # Made-up files, all but the first two damaged on purpose.
+    contents = [whole, whole, whole[:-20], b"", None, b"\xff\xd8\xff no picture \xff\xd9"]
+    files = table(spark, "name string, content binary", zip("aabcde", contents))
+    assert rows_of(measure_files(files, ImageSettings(threshold=100), ["area"])) == [
+        *[("a", None, 256)] * 2,
+        ("b", "unreadable", None),
+        ("c", "unreadable", None),
+        ("d", "missing", None),
+        ("e", "unreadable", None),
+    ]
+
+
+def test_several_small_rounds_equal_one_large_one(spark, monkeypatch):
+    contents = [jpeg_file(spark, square([grey])) for grey in range(0, 120, 10)]
+    files = table(spark, "objid bigint, content binary", enumerate(contents)).repartition(2)
+    settings, sizes, all_rounds = ImageSettings(threshold=100), [], jpeg._rounds
+    at_once = rows_of(measure_files(files, settings))
+
+    def counted_rounds(rows):
+        for folders in all_rounds(rows):
+            sizes.append(rows.where(rows[jpeg.STAGED_AT[0]].isin(folders)).count())
+            yield folders
+
+    monkeypatch.setattr(jpeg, "_rounds", counted_rounds)
+    small = {jpeg.FILES_PER_ROUND: "5", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with configured(spark, small):
+        assert rows_of(measure_files(files, settings)) == at_once
+    assert sum(sizes) == 12 and max(sizes) <= 5
+
+
+@pytest.mark.parametrize("query", [images.measure_colour_images, streams.stream_measure_images])
+def test_queries_over_the_vault_measure_jpeg_files(spark, tmp_path, query):
+    file = {"path": "a.jpg", "content": jpeg_file(spark, square([5, 105, 205]))}
+    make_catalogue(spark, tmp_path, vault_files=[file])
+    (row,) = query(spark, str(tmp_path)).collect()
+    assert row.error is None and 256 <= row.area <= 18 * 18

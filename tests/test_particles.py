@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from driftset.functions.shape import SHAPE_FEATURES, features_named
 from driftset.operators import rasters
 from driftset.operators.particles import (
-    measure_files,
     measure_particles,
     particle_features,
     particle_regions,
 )
 from driftset.pixels import png
+from driftset.plans.originals import measure_files
 from driftset.runtime import configured
 from driftset.settings import ImageSettings
 from tests import by_hand
