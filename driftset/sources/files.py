@@ -46,7 +46,9 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(tasks_for(rows), key)
 
 
-def within_memory(read: Callable[[pa.RecordBatch], Columns]) -> Callable[[pa.RecordBatch], Columns]:
+def within_memory(
+    read: Callable[[pa.RecordBatch], Columns], batch_bytes: int = _BATCH_BYTES
+) -> Callable[[pa.RecordBatch], Columns]:
     """Make a function that reads ``content`` stop early in a batch whose files are large."""
 
     def read_some(batch: pa.RecordBatch) -> Columns:
@@ -56,7 +58,7 @@ def within_memory(read: Callable[[pa.RecordBatch], Columns]) -> Callable[[pa.Rec
             for name, values in some.items():
                 columns[name] += values
             n_bytes += sum(map(len, filter(None, some["content"])))
-            if n_bytes >= _BATCH_BYTES:
+            if n_bytes >= batch_bytes:
                 break
         return columns
 

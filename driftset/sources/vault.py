@@ -11,6 +11,7 @@ from abc import ABC, abstractmethod
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cache
 from http.client import HTTPException
 from itertools import accumulate
 from typing import Any
@@ -23,7 +24,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftset.batches import BatchStep, Columns, apply_steps
+from driftset.batches import BatchStep, Columns, Step, apply_steps
 from driftset.functions.paths import is_contained
 from driftset.operators.joins import join_salted
 from driftset.runtime import task_count
@@ -38,7 +39,7 @@ _TEMPORARY = (408, 425, 429, 500, 502, 503, 504)
 class Vault(ABC):
     """A store of files that objects name by ``img_file_name``. Any number may share one."""
 
-    def attach(self, objects: DataFrame, *then: BatchStep) -> DataFrame:
+    def attach(self, objects: DataFrame, *then: Step) -> DataFrame:
         """Add each object's original as ``content``, null if there is none to be had.
 
         A further column ``failure`` says why a file could not be got although it may exist.
@@ -49,6 +50,10 @@ class Vault(ABC):
         rows, read = self._prepare(objects.withColumn("failure", F.expr("string(null)")))
         return apply_steps(rows, read, *then)
 
+    def copied_to(self, folder: Folder) -> Vault:
+        """The vault for a job that stores each file at its row's ``source`` below ``folder``."""
+        return self
+
     @abstractmethod
     def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
         """The objects as laid out for reading, and the step that reads."""
@@ -133,6 +138,8 @@ class WebVault(Vault):
         pause: Seconds before the second attempt; each further pause is twice as long.
         timeout: Seconds to wait for an answer.
         opener: Opens a URL as ``urllib.request.urlopen`` does. Replace it to add credentials.
+        copies: Where files are stored as they come. A task that is run again after a loss takes
+            those that its earlier attempt stored from there, and asks only for the rest.
     """
 
     base_url: str
@@ -141,18 +148,29 @@ class WebVault(Vault):
     pause: float = 0.5
     timeout: float = 60.0
     opener: Callable[..., Any] = urlopen
+    copies: Folder | None = None
+
+    def copied_to(self, folder: Folder) -> Vault:
+        return replace(self, copies=folder)
 
     def _prepare(self, objects: DataFrame) -> tuple[DataFrame, BatchStep]:
         def download(batch: pa.RecordBatch) -> Columns:
-            names = batch["_name"].to_pylist()
-            results = {name: self.get(name) for name in set(names) if name is not None}
-            outcomes = (results.get(name, (None, None)) for name in names)
+            get, outcomes = cache(self.get), []
+            for row in batch.to_pylist():
+                if row["_name"] is None:
+                    outcomes.append((None, None))
+                elif self.copies and (stored := self.copies.read(row["source"])):
+                    outcomes.append((stored, None))
+                else:
+                    outcomes.append(get(row["_name"]))
             return dict(zip(("content", "failure"), zip(*outcomes)))
 
         tasks = min(self.connections, task_count(objects.sparkSession))
         # Sorting brings the objects that share a file together, so it is asked for less often.
         named = _with_safe_name(objects.repartition(tasks, "objid"), "img_file_name")
-        step = BatchStep(within_memory(download), "content binary, failure string", drop=["_name"])
+        # Passing files on a few at a time gets them stored before much could be lost.
+        few_at_a_time = within_memory(download, batch_bytes=1)
+        step = BatchStep(few_at_a_time, "content binary, failure string", drop=["_name"])
         return named.sortWithinPartitions("_name"), step
 
     def get(self, name: str) -> tuple[bytes | None, str | None]:
