@@ -7,11 +7,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     # Noting the Python call site of every column costs more than planning a wide table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The label streams keep a key for every change, which must not have to fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from driftset.functions.paths import original_path
-from driftset.operators.joins import stack_by_name
+from driftset.operators.joins import rows_among, stack_by_name
 from driftset.operators.objects import validated
-from driftset.operators.particles import measure_files
 from driftset.plans.fetch import copy_originals
+from driftset.plans.originals import measure_files
 from driftset.settings import ImageSettings
 from driftset.sources.folders import Folder
 from driftset.sources.vault import TableVault, file_positions
 from driftset.sources.versions import KeyedTable
-from driftset.streaming.sinks import StreamJob, appending, read_or_empty
+from driftset.streaming.sinks import StreamJob, appending_batches, read_or_empty
 
 _ORIGINALS = "objid bigint, img_file_name string, source string, length bigint, sha256 string"
 
@@ -21,8 +22,12 @@ _ORIGINALS = "objid bigint, img_file_name string, source string, length bigint,
 def measuring_job(
     files: DataFrame, folder: Folder, settings: ImageSettings = ImageSettings()
 ) -> StreamJob:
-    """Append the shape features of each arriving PNG file, or its ``error``. It keeps no state."""
-    return appending(measure_files(files.select("path", "content"), settings), folder)
+    """Append the shape features of each arriving file, or its ``error``. It keeps no state."""
+    return appending_batches(
+        files.select("path", "content"),
+        lambda batch, scratch: measure_files(batch, settings, scratch=scratch),
+        folder,
+    )
 
 
 def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> StreamJob:
@@ -30,8 +35,8 @@ def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> Stream
 
     The two may arrive any time apart, so a join of the streams could never drop a file and would
     hold the whole vault in its state. This job keeps two narrow tables instead: where each file
-    that has arrived lies, and each object with its stored file or still without. A batch reads
-    content only for the waiting objects whose file is there.
+    that has arrived lies, and each object with its stored file or still without. A batch matches
+    its files to the waiting objects and its objects to the known files, and writes only those rows.
 
     Args:
         files: A stream over the vault's Parquet files, with ``path`` and ``content``.
@@ -41,14 +46,16 @@ def fetching_job(objects: DataFrame, files: DataFrame, folder: Folder) -> Stream
     originals = KeyedTable(spark, folder / "originals.parquet", ["objid"])
 
     def store(arrivals: DataFrame, _batch_id: int) -> None:
-        arrived.upsert(arrivals.where("part is not null").drop("objid"))
-        known = read_or_empty(originals, _ORIGINALS)
-        new = arrivals.where("part is null").join(known.select("objid"), "objid", "left_anti")
-        waiting = stack_by_name([new, known.where("length is null")]).select(
-            "objid", "img_file_name", original_path().alias("source")
-        )
-        copied = copy_originals(waiting, TableVault(arrived.read()), folder)
-        originals.upsert(copied.select(known.columns))
+        new_files = arrivals.where("part is not null").drop("objid")
+        arrived.upsert(new_files)
+        due = [arrivals.where("part is null")]
+        if originals.exists():
+            waiting = originals.read().where("length is null")
+            due.append(rows_among(waiting, new_files, arrived.keys))
+        named = stack_by_name(due).select("objid", "img_file_name").distinct()
+        vault = TableVault(rows_among(arrived.read(), named, arrived.keys))
+        copied = copy_originals(named.withColumn("source", original_path()), vault, folder)
+        originals.upsert(copied.select(StructType.fromDDL(_ORIGINALS).names))
 
     def read() -> DataFrame:
         stored = read_or_empty(originals, _ORIGINALS).where("length is not null")

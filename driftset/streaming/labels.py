@@ -1,79 +1,112 @@
 """Jobs that follow the feed of relabellings.
 
-A change may come any time late and any number of times, so by default there is no watermark and
-one small key per change stays in the state store; use the RocksDB provider for a long feed. Where
-the feed guarantees that repeats come within some time, ``repeats_within`` bounds that state.
+A change may come any time late and any number of times, so there is no watermark. Each batch is
+reduced to its distinct changes by a partial aggregate, which tames a flood of one change within
+each task, and is then checked against a table of the change ids seen so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftset.batches import Columns, map_batches
-from driftset.operators.changes import VERSION, latest
+from driftset.operators.changes import VERSION
 from driftset.operators.grouping import class_lookup
+from driftset.operators.joins import rows_among
 from driftset.operators.objects import VALIDATED, validated
+from driftset.runtime import no_rows
 from driftset.sources.folders import Folder
-from driftset.streaming.sinks import StreamJob, upserting
+from driftset.sources.versions import KeyedTable
+from driftset.streaming.sinks import StreamJob
 
 
-def _first_deliveries(batch: pa.RecordBatch) -> Iterator[Columns]:
-    _, first = np.unique(batch["change_id"], return_index=True)
-    yield dict(zip(batch.schema.names, batch.take(first).columns))
+def _totalling(
+    changes: DataFrame,
+    folder: Folder,
+    keys: Sequence[str],
+    contribution: Callable[[DataFrame], DataFrame],
+    merge: Mapping[str, Callable[[str], Column]],
+    shown: Sequence[str],
+) -> StreamJob:
+    """Keep totals by key to which each change contributes once; write only those that change.
+
+    Totals carry the batch that last wrote them, and ids are noted after them. A batch that is
+    replayed after a stop thus counts nothing twice and loses nothing.
 
+    Args:
+        contribution: Turns changes into rows of ``keys`` and the columns of ``merge``.
+        merge: For each column, the aggregate that combines its values.
+    """
+    spark = changes.sparkSession
+    totals = KeyedTable(spark, folder / "rows.parquet", keys)
+    seen = KeyedTable(spark, folder / "seen.parquet", ["change_id"])
+    merged = [combine(name).alias(name) for name, combine in merge.items()]
+
+    def store(delivered: DataFrame, batch_id: int) -> None:
+        new = delivered.distinct()
+        if seen.exists():
+            new = new.join(rows_among(seen.read(), new, seen.keys), seen.keys, "left_anti")
+        added, stored = contribution(new), totals.read() if totals.exists() else None
+        if stored is None or stored.where(F.col("batch") == batch_id).isEmpty():
+            if stored is not None:
+                added = added.unionByName(rows_among(stored, added, keys).drop("batch"))
+            changed = added.groupBy(*keys).agg(*merged)
+            totals.upsert(changed.withColumn("batch", F.lit(batch_id).cast("bigint")))
+        seen.upsert(new.select(seen.keys))
 
-def _each_change_once(changes: DataFrame, repeats_within: str | None) -> DataFrame:
-    # A stream drops repeats only after the shuffle, where a flood of one change would hit one task.
-    changes = map_batches(changes, _first_deliveries, changes.schema.toDDL())
-    if repeats_within is None:
-        return changes.dropDuplicates(["change_id"])
-    # The watermark runs on the time of reading, so that no change is ever too late for it.
-    timed = changes.withColumn("_read_at", F.current_timestamp())
-    once = timed.withWatermark("_read_at", repeats_within)
-    return once.dropDuplicatesWithinWatermark(["change_id"]).drop("_read_at")
+    def read() -> DataFrame:
+        stored = totals.read() if totals.exists() else contribution(no_rows(spark, changes.schema))
+        return stored.select(*keys, *shown)
+
+    return StreamJob(changes.writeStream.foreachBatch(store), folder, read)
 
 
 def current_labels_job(
-    changes: DataFrame,
-    sheet: DataFrame,
-    folder: Folder,
-    level: str = "level1",
-    repeats_within: str | None = None,
+    changes: DataFrame, sheet: DataFrame, folder: Folder, level: str = "level1"
 ) -> StreamJob:
     """Keep each object's latest label, its class if validated, and its number of changes."""
-    classed = class_lookup(sheet, level).join_to(changes).selectExpr(
-        "objid", *VERSION, "status", "txo_id", f"if(status = '{VALIDATED}', taxon, null) as taxon"
-    )
-    labels = (
-        _each_change_once(classed, repeats_within)
-        .groupBy("objid")
-        .agg(latest("status", "txo_id", "taxon").alias("last"), F.count("*").alias("n_changes"))
-        .select("objid", "last.change_id", "last.status", "last.txo_id", "last.taxon", "n_changes")
+    classes, version = class_lookup(sheet, level), ", ".join(VERSION)
+    taxon = f"if(status = '{VALIDATED}', taxon, null) as taxon"
+
+    def labels(new: DataFrame) -> DataFrame:
+        return classes.join_to(new, spread_by="change_id").selectExpr(
+            "objid", f"struct({version}, status, txo_id, {taxon}) as last", "1L as n_changes"
+        )
+
+    return _totalling(
+        changes.select("objid", *VERSION, "status", "txo_id"),
+        folder,
+        ["objid"],
+        labels,
+        merge={"last": F.max, "n_changes": F.sum},
+        shown=["last.change_id", "last.status", "last.txo_id", "last.taxon", "n_changes"],
     )
-    return upserting(labels, folder, ["objid"])
 
 
 def daily_validations_job(
-    changes: DataFrame,
-    sheet: DataFrame,
-    folder: Folder,
-    level: str = "level1",
-    repeats_within: str | None = None,
+    changes: DataFrame, sheet: DataFrame, folder: Folder, level: str = "level1"
 ) -> StreamJob:
     """Count validations by the UTC day on which they were made and by class.
 
     ``n_late`` counts those that took more than an hour to arrive. They update their own day.
     """
-    classed = class_lookup(sheet, level).join_to(validated(changes), "inner")
-    is_late = "received_at > changed_at + interval 1 hour"
-    daily = (
-        _each_change_once(classed.select(*VERSION, "received_at", "taxon"), repeats_within)
-        .groupBy(F.expr("cast(changed_at as date) as day"), "taxon")
-        .agg(F.count("*").alias("n"), F.expr(f"count_if({is_late})").alias("n_late"))
+    classes = class_lookup(sheet, level)
+
+    def counts(new: DataFrame) -> DataFrame:
+        return classes.join_to(new, "inner", spread_by="change_id").selectExpr(
+            "cast(changed_at as date) as day",
+            "taxon",
+            "1L as n",
+            "bigint(received_at > changed_at + interval 1 hour) as n_late",
+        )
+
+    return _totalling(
+        validated(changes).select(*VERSION, "received_at", "txo_id"),
+        folder,
+        ["day", "taxon"],
+        counts,
+        merge={"n": F.sum, "n_late": F.sum},
+        shown=["n", "n_late"],
     )
-    return upserting(daily, folder, ["day", "taxon"])

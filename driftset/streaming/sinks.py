@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from driftset.runtime import no_rows
-from driftset.sources.folders import Folder
-from driftset.sources.versions import KeyedTable, VersionedTable
+from driftset.runtime import no_rows, run_folder, shared_folder
+from driftset.sources.folders import Folder, RunFolder
+from driftset.sources.formats import PARQUET
+from driftset.sources.versions import VersionedTable, Versions
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,27 @@ def appending(rows: DataFrame, folder: Folder) -> StreamJob:
     return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(table.pattern))
 
 
-def upserting(totals: DataFrame, folder: Folder, keys: list[str]) -> StreamJob:
-    """Upsert the rows of an aggregate that each batch changes.
+def appending_batches(
+    rows: DataFrame, transform: Callable[[DataFrame, RunFolder], DataFrame], folder: Folder
+) -> StreamJob:
+    """Append what a job of several steps makes of each batch, in scratch space of the batch's own.
 
-    They are totals, not increments, so a batch that is replayed after a stop counts nothing twice.
+    Each batch is a table of its own, which a replay after a stop replaces, so rows count once.
     """
-    table = KeyedTable(totals.sparkSession, folder / "rows.parquet", keys)
-    changed = totals.writeStream.outputMode("update")
-    writer = changed.foreachBatch(lambda rows, _batch_id: table.upsert(rows))
-    return StreamJob(writer, folder, lambda: read_or_empty(table, totals.schema))
+    spark, table = rows.sparkSession, folder / "rows"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with RunFolder(shared_folder(spark), "batch") as scratch:
+            part = VersionedTable(spark, table / f"batch-{batch_id:09d}.parquet")
+            part.write(transform(batch, scratch))
+
+    def read() -> DataFrame:
+        parts = (Versions(table / name) for name, _ in table.entries())
+        if complete := [part.current() for part in parts if part.exists()]:
+            return PARQUET.read(spark, complete)
+        return transform(no_rows(spark, rows.schema), run_folder(spark, "batch"))
+
+    return StreamJob(rows.writeStream.foreachBatch(store), folder, read)
 
 
 def read_or_empty(table: VersionedTable, schema: StructType | str) -> DataFrame:

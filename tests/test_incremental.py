@@ -9,9 +9,8 @@ import pytest
 
 from driftset.plans.upsert import LiveExtraction, delivery_batches
 from driftset.queries.sql import duckdb_statements
-from driftset.sources.versions import KeyedTable
+from driftset.sources.versions import KeyedTable, Versions
 from driftset.streaming.jobs import STREAMS, stream_job
-from driftset.streaming.labels import daily_validations_job
 from tests import by_hand
 from tests.support import add_part, assert_matches_sql, files_below, make_catalogue, rows_of, table
 
@@ -59,15 +58,19 @@ def test_a_restarted_stream_matches_the_batch_result_at_every_stop(arrivals, fol
         arrivals.check(name, folder)
 
 
-@pytest.mark.parametrize("name", ["current_labels", "fetch_originals"])
-def test_a_batch_replayed_after_a_crash_counts_nothing_twice(arrivals, folder, monkeypatch, name):
+@pytest.mark.parametrize(
+    ("name", "writes"), [("current_labels", 3), ("current_labels", 4), ("fetch_originals", 4)]
+)
+def test_a_batch_replayed_after_a_crash_counts_nothing_twice(
+    arrivals, folder, monkeypatch, name, writes
+):
     arrivals.deliver(0, 1, 2)
     upsert, calls = KeyedTable.upsert, []
 
     def crash_after_writing(self, rows):
         upsert(self, rows)
         calls.append(rows)
-        if len(calls) == 4:
+        if len(calls) == writes:
             raise ConnectionError("made-up crash")
 
     monkeypatch.setattr(KeyedTable, "upsert", crash_after_writing)
@@ -76,11 +79,24 @@ def test_a_batch_replayed_after_a_crash_counts_nothing_twice(arrivals, folder, m
     arrivals.check(name, folder)
 
 
-def test_bounded_state_still_drops_repeats_and_keeps_late_changes(arrivals, folder):
-    arrivals.deliver(0, 1, 2)
-    feed, sheet = arrivals.tables.stream("label_changes", 1), arrivals.tables["grouping_sheet"]
-    daily = daily_validations_job(feed, sheet, folder, repeats_within="1 hour").catch_up()
-    assert_matches_sql(daily, arrivals.path, SQL["stream_daily_validations"])
+def test_a_flood_of_one_change_counts_once_whenever_it_comes(spark, folder, tmp_path):
+    flood, late = [change(1, 7, "V", 2, 5)] * 3_000, [change(0, 7, "V", 2, 4)]
+    sheet = [{"id": 2, "level1": "a"}]
+    tables = make_catalogue(spark, tmp_path / "tables", grouping_sheet=sheet, label_changes=flood)
+    add_part(tmp_path / "tables", "label_changes", late + flood)
+    labels = stream_job("current_labels", tables, folder, files_per_batch=1).catch_up()
+    assert rows_of(labels) == [(7, 1, "V", 2, "a", 2)]
+
+
+def test_a_batch_that_brings_one_file_writes_one_row(spark, folder, tmp_path):
+    waiting = [{"objid": i, "status": "V", "img_file_name": f"{i}.png"} for i in range(1_000)]
+    tables = make_catalogue(spark, tmp_path / "tables", catalogue_objects=waiting)
+    assert stream_job("fetch_originals", tables, folder).catch_up().isEmpty()
+    for n_stored, name in enumerate(["3.png", "5.png"], 1):
+        add_part(tmp_path / "tables", "vault_files", [{"path": name, "content": b"x"}])
+        assert stream_job("fetch_originals", tables, folder).catch_up().count() == n_stored
+        written = pq.read_table(Versions(folder / "originals.parquet").current().path)
+        assert written["img_file_name"].to_pylist() == [name]
 
 
 def test_streamed_originals_are_stored_unchanged(arrivals, folder):
