@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftset.operators.reconcile import with_listed_length
-from driftset.runtime import concurrently, materialise, no_rows, run_folder
+from driftset.runtime import materialise, run_folder
 from driftset.sources.files import spread, with_lengths
 from driftset.sources.folders import Folder
 from driftset.sources.versions import KeyedTable, VersionedTable, Versions
 
+EXTRACTION = "orig_extraction.parquet"
+RAW_INVENTORY = "orig_inventory.tsv"
 LABEL_TABLE = "taxa.csv.gz"
 NATIVE_TABLE = "features_native.csv.gz"
 SHAPE_TABLE = "features_shape.csv.gz"
@@ -30,17 +29,19 @@ class Dataset:
         self.spark = spark
         self.folder = folder
 
-        self.extraction = self.table("orig_extraction.parquet")
-        self.raw_inventory = self.table("orig_inventory.tsv")
+        self.extraction = self.table(EXTRACTION)
+        self.raw_inventory = self.table(RAW_INVENTORY)
 
         self.fetch_report = self.table("orig_fetch_report.parquet")
 
         self.refreshed_sheet = self.table("orig_sheet.tsv")
         self.sheet_problems = self.table("orig_sheet_problems.tsv")
+        self.classes = self.table("orig_classes.parquet")
         self.labels = self.table(LABEL_TABLE)
         self.native_features = self.table(NATIVE_TABLE)
 
         self.measurements = KeyedTable(spark, folder / "orig_measurements.parquet", ["objid"])
+        self.journals = folder / "orig_journals"
         self.orphans = self.table("orig_orphans.tsv")
         self.shape_features = self.table(SHAPE_TABLE)
 
@@ -80,27 +81,3 @@ class Dataset:
             probed = with_lengths(spread(rows, "objid"), self.folder, path)
             rows = probed.withColumn("is_stored", found)
         return materialise(rows.drop("length")) if "length" in rows.columns else rows
-
-
-def for_each_project(
-    rows: DataFrame, projects: Iterable[int], job: Callable[[int, DataFrame], None]
-) -> None:
-    """Call ``job`` with each project's rows, several projects at a time.
-
-    ``rows`` is computed once, into a scratch table partitioned by ``project_id``, so the cost does
-    not multiply with the number of projects. No project's rows are brought together for that.
-    """
-    spark = rows.sparkSession
-    with run_folder(spark, "projects") as scratch:
-        staged = scratch / "rows"
-        rows.write.partitionBy("project_id").parquet(staged.uri)
-
-        def run(project: int) -> None:
-            part = staged / f"project_id={project}"
-            if part.exists():
-                own = spark.read.schema(rows.schema).parquet(part.pattern)
-                job(project, own.withColumn("project_id", F.lit(project).cast("bigint")))
-            else:
-                job(project, no_rows(spark, rows.schema))
-
-        concurrently(spark, *(partial(run, project) for project in projects))

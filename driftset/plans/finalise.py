@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from driftset.functions import paths
 from driftset.functions.shape import SHAPE_FEATURES
-from driftset.operators.changes import class_moves
 from driftset.operators.inventory import in_lineage_order, sampling_sites
 from driftset.operators.joins import stack_by_name
 from driftset.plans.dataset import LABEL_TABLE, SHAPE_TABLE, Dataset
-from driftset.runtime import concurrently
+from driftset.plans.journal import open_journals
+from driftset.runtime import checkpoint, concurrently
 from driftset.sources.files import copy_files, list_paths, spread, with_checksums
 from driftset.sources.folders import Folder
 from driftset.sources.versions import COMPLETE, SCHEMA, Versions, read_table, write_table
@@ -24,6 +24,12 @@ logger = logging.getLogger(__name__)
 MANIFEST = "MANIFEST.csv"
 
 
+def table_names(folder: Folder) -> list[str]:
+    """The tables in the folder of a release, apart from its manifest."""
+    names = (name for name, is_folder in folder.entries() if is_folder)
+    return sorted(name for name in names if name != MANIFEST and folder.length(f"{name}/{SCHEMA}"))
+
+
 class Release:
     """A published dataset: plain folders of table parts and images, and a manifest of them all."""
 
@@ -34,8 +40,7 @@ class Release:
         self.folder = folder
 
     def table_names(self) -> list[str]:
-        names = (name for name, is_folder in self.folder.entries() if is_folder)
-        return sorted(n for n in names if n != MANIFEST and self.folder.length(f"{n}/{SCHEMA}"))
+        return table_names(self.folder)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder / name, name)
@@ -81,24 +86,34 @@ def finalise_dataset(dataset: Dataset) -> Release:
 
     Shape features become text only here, so that measuring a few more objects stays cheap.
     """
-    classes = dataset.labels.read().groupBy("lineage", "taxon").agg(F.count("*").alias("n"))
     jobs = [
         lambda: dataset.sites.write(sampling_sites(dataset.extraction.read())),
-        lambda: dataset.inventory.write(in_lineage_order(classes)),
+        lambda: _write_inventory(dataset),
     ]
     if dataset.measurements.exists():
         features = dataset.measurements.read().selectExpr("objid", "error", *SHAPE_FEATURES)
         jobs.append(lambda: dataset.shape_features.write(features.orderBy("objid")))
-        jobs.append(lambda: _require_current_measurements(dataset))
     concurrently(dataset.spark, *jobs)
     return publish(dataset)
 
 
-def _require_current_measurements(dataset: Dataset) -> None:
-    """A release must not pair new labels with the images and features of older ones."""
-    moves = class_moves(dataset.measurements.read(), dataset.labels.read())
-    if n_stale := moves.where("action != 'kept'").count():
-        raise ValueError(f"{n_stale} objects are not measured as labelled; measure again first")
+def _write_inventory(dataset: Dataset) -> None:
+    """Count the classes and, in the same pass over the label file, check it against the features.
+
+    A release must not pair new labels with the images and features of older ones.
+    """
+    labels = dataset.labels.read().select("objid", "lineage", "taxon")
+    size = F.count("*").alias("n")
+    if dataset.measurements.exists():
+        measured = dataset.measurements.read().selectExpr("objid", "taxon as measured_as")
+        is_stale = F.expr("taxon is distinct from measured_as")
+        compared = labels.join(measured, "objid", "full").groupBy("lineage", "taxon")
+        classes = checkpoint(compared.agg(size, F.count_if(is_stale).alias("n_stale")))
+        if n_stale := classes.agg(F.sum("n_stale")).first()[0]:
+            raise ValueError(f"{n_stale} objects are not measured as labelled; measure again first")
+    else:
+        classes = labels.groupBy("lineage", "taxon").agg(size)
+    dataset.inventory.write(in_lineage_order(classes.drop("n_stale")))
 
 
 def publish(dataset: Dataset) -> Release:
@@ -106,6 +121,8 @@ def publish(dataset: Dataset) -> Release:
 
     Each release starts from an empty folder, so nothing of an earlier one carries over.
     """
+    if open_journals(dataset.journals):
+        raise ValueError("measuring was stopped, so images may not match features; measure again")
     files = spread(_files_to_release(dataset), "relative_path")
     with dataset.releases.next_version() as folder:
         write_table(copy_files(files, dataset.folder, folder), folder / MANIFEST, MANIFEST)

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from driftset.functions.cells import literal
-from driftset.functions.paths import IMAGES, ORIGINALS
+from driftset.functions.paths import IMAGES, ORIGINALS, is_contained
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators import reconcile
 from driftset.operators.joins import stack_by_name
+from driftset.plans import sweep
 from driftset.plans.dataset import Dataset
+from driftset.plans.journal import Journal
 from driftset.plans.originals import process_originals
-from driftset.plans.sweep import sweep_orphans
-from driftset.runtime import materialise, no_rows
+from driftset.runtime import materialise
 from driftset.settings import ImageSettings
-from driftset.sources.folders import RunFolder
+from driftset.sources.files import spread, with_lengths
 from driftset.sources.vault import FolderVault, Vault
 
 logger = logging.getLogger(__name__)
@@ -27,17 +28,23 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MeasureSummary:
-    """How many objects were left as they were, were measured anew, or could not be measured."""
+    """How many objects were left as they were, were measured anew, or could not be measured.
+
+    Attributes:
+        orphans: The images that no object points to any more but that are still stored.
+    """
 
     kept: int
     measured: int
     failed: int
+    orphans: int = 0
 
 
 def dataset_manifest(dataset: Dataset) -> DataFrame:
     """The image manifest of the labels and the extraction that earlier stages wrote."""
     names = dataset.extraction.read().select("objid", "img_file_name")
-    labelled = dataset.labels.read().select("objid", "taxon").join(names, "objid", "left")
+    classes = dataset.classes if dataset.classes.exists() else dataset.labels
+    labelled = classes.read().select("objid", "taxon").join(names, "objid", "left")
     return reconcile.image_manifest(materialise(labelled))
 
 
@@ -55,59 +62,71 @@ def measure_dataset(
     vault: Vault | None = None,
     earlier: DataFrame | None = None,
     listing: DataFrame | None = None,
-    instalments: int = 1,
+    delete_orphans: bool = False,
 ) -> MeasureSummary:
     """Bring the dataset's images and shape features in line with the manifest and the settings.
 
     An object is kept as it is if its image is in place and it has a feature row without an error,
-    made under these settings. All others are processed, and rows of objects that left the manifest
-    are dropped. The outcome is that of a fresh run, with one row per object in
-    ``dataset.measurements``. Images that no row points to are listed in ``dataset.orphans`` and
-    never released; they are also deleted if this run made the folder.
+    made under these settings, in the table or in the :class:`Journal` of a stopped run. All others
+    are processed, and rows of objects that left the manifest are dropped. Only what changes is
+    written, and the table in force stays readable until all of that is complete.
+
+    ``dataset.measurements`` and the images that it points to are then those of a fresh run. Images
+    that it no longer points to are listed in ``dataset.orphans`` and never released, but they stay.
 
     Args:
         vault: Where to read originals; by default those that stage 2 stored.
         earlier: Features measured elsewhere under these settings, with ``measured_at``, to start
-            from while the dataset has none of its own.
+            from while the dataset has none of its own. Their ``action`` is ``kept``.
         listing: Files to take as stored although they are not in the dataset folder.
-        instalments: In how many parts to do and save the work; a stop loses at most one.
+        delete_orphans: Delete the orphans too. Only a folder that this run made allows that.
     """
-    had_images = (dataset.folder / IMAGES).exists()
-    saved = _reusable_rows(dataset, settings, earlier)
-    pending, kept = _divide_work(dataset, manifest, saved, listing)
-    vault = vault or FolderVault(dataset.folder, "source")
-
-    processed = []
-    for number, share in enumerate(_in_instalments(pending, instalments), 1):
-        rows = process_originals(share, vault, dataset.folder, settings)
-        processed.append(_as_saved(rows, settings))
-        if number < instalments:
-            dataset.measurements.upsert(processed[-1])
+    if delete_orphans:
+        sweep.require_own(dataset.folder)
+    table, spark = dataset.measurements, dataset.spark
+    before = table.read() if table.exists() else None
+    journal = Journal(dataset.journals, settings)
+
+    offered = [_as_saved(rows, settings) for rows in journal.finished(spark)]
+    if before is None and earlier is not None and not journal.images_are_mixed:
+        offered.append(_as_taken_over(earlier, settings))
+
+    pending, n_staying = manifest.select("objid", "taxon", "img_file_name", "source", "dest"), 0
+    vouches = before is not None and not journal.images_are_mixed
+    if vouches or offered:
+        pending = dataset.with_presence(pending, "dest", IMAGES, listing)
+    if vouches:
+        pending, n_staying = _without_staying(pending, before, settings)
+    adopted = [_adopt(stack_by_name(offered), pending)] if offered else []
+    for rows in adopted:
+        pending = materialise(pending.join(rows.select("objid"), "objid", "left_anti"))
 
-    counts = Observation()
-    dataset.measurements.write(
-        stack_by_name([*processed, *kept]).observe(
-            counts,
-            F.expr("count_if(action = 'kept') as kept"),
-            F.expr("count_if(action = 'processed' and error is null) as measured"),
-            F.expr("count(error) as failed"),
-        )
+    vault = vault or FolderVault(dataset.folder, "source")
+    processed = process_originals(
+        pending.drop("is_stored"), vault, dataset.folder, settings, then=[journal.recording]
     )
-    if had_images or listing is not None:
-        _settle_orphans(dataset, listing)
-
-    summary = MeasureSummary(**counts.get)
+    counts = Observation()
+    changed = stack_by_name([_as_saved(processed, settings).selectExpr("*", "1 as new"), *adopted])
+    changed = changed.observe(
+        counts,
+        F.expr(f"{n_staying} + count_if(new is null) as kept"),
+        F.expr("count(new) - count(error) as measured"),
+        F.expr("count(error) as failed"),
+    ).drop("new")
+    if n_staying:
+        table.upsert(changed, removed=before.join(manifest, "objid", "left_anti"))
+    else:
+        table.write(changed)
+
+    former = journal.written(spark) + ([] if before is None else [before.where("error is null")])
+    n_orphans = _settle_orphans(dataset, former, listing, delete_orphans)
+    journal.close()
+
+    summary = MeasureSummary(**counts.get, orphans=n_orphans)
     logger.info("measured %s: %s", dataset.folder.uri, summary)
     return summary
 
 
-def _in_instalments(pending: DataFrame, count: int) -> list[DataFrame]:
-    """Parts of about equal size that together hold every row once."""
-    if count == 1:
-        return [pending]
-    return [pending.where(f"pmod(xxhash64(objid), {count}) = {part}") for part in range(count)]
-
-
 def _as_saved(processed: DataFrame, settings: ImageSettings) -> DataFrame:
     return processed.selectExpr(
         "objid",
@@ -121,57 +140,66 @@ def _as_saved(processed: DataFrame, settings: ImageSettings) -> DataFrame:
     )
 
 
-def _reusable_rows(
-    dataset: Dataset, settings: ImageSettings, earlier: DataFrame | None
-) -> DataFrame | None:
-    """The saved features that are good under these settings, or ``None`` if none can be.
+def _as_taken_over(earlier: DataFrame, settings: ImageSettings) -> DataFrame:
+    return reconcile.latest_features(earlier).selectExpr(
+        "*",
+        "string(null) as dest",
+        "'kept' as action",
+        f"{literal(settings.to_json())} as settings",
+    )
 
-    Rows of other settings are retired before any image is replaced. Otherwise a run that stops
-    halfway would leave them vouching for images that they no longer describe.
-    """
-    current = literal(settings.to_json())
-    if dataset.measurements.exists():
-        saved = dataset.measurements.read()
-        if not saved.where(f"settings != {current}").isEmpty():
-            dataset.measurements.write(no_rows(dataset.spark, saved.schema))
-            return None
-        return saved.where("error is null")
-    if earlier is not None:
-        latest = reconcile.latest_features(earlier)
-        return latest.selectExpr("*", f"{current} as settings", "string(null) as dest")
-    return None
-
-
-def _divide_work(
-    dataset: Dataset, manifest: DataFrame, saved: DataFrame | None, listing: DataFrame | None
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The objects to process, and the saved rows, if any, that stay.
+
+def _without_staying(
+    wanted: DataFrame, saved: DataFrame, settings: ImageSettings
+) -> tuple[DataFrame, int]:
+    """The objects whose saved row does not stand, and the number of those whose row does.
 
     A row must have been made for the object's present ``dest``, because an object can return to a
     class whose folder still holds its image from older settings.
     """
-    wanted = manifest.select("objid", "taxon", "img_file_name", "source", "dest")
-    if saved is None:
-        return wanted, []
-    checked = dataset.with_presence(wanted, "dest", IMAGES, listing)
-    kept = (
-        saved.withColumnRenamed("dest", "saved_dest")
-        .drop("taxon")
-        .join(checked.where("is_stored").select("objid", "taxon", "dest"), "objid")
-        .where("coalesce(saved_dest, dest) = dest")
-        .drop("saved_dest")
-        .withColumn("action", F.lit("kept"))
-    )
-    pending = checked.drop("is_stored").join(kept.select("objid"), "objid", "left_anti")
-    return materialise(pending), [kept]
-
-
-def _settle_orphans(dataset: Dataset, listing: DataFrame | None) -> None:
-    wanted = dataset.measurements.read().where("error is null")
-    made_by_this_run = isinstance(dataset.folder, RunFolder)
-    orphans = sweep_orphans(dataset.folder, wanted, delete=made_by_this_run)
+    good = saved.where(f"error is null and settings = {literal(settings.to_json())}")
+    compared = wanted.join(good.selectExpr("objid", "dest as saved_dest"), "objid", "left")
+    stays, seen = F.expr("is_stored and saved_dest <=> dest"), Observation()
+    others = compared.observe(seen, F.count_if(stays).alias("n")).where(~stays)
+    return materialise(others.drop("saved_dest")), seen.get["n"]
+
+
+def _adopt(offered: DataFrame, pending: DataFrame) -> DataFrame:
+    """One of the offered rows for each pending object whose image is in place after all."""
+    in_place = pending.where("is_stored").select("objid", "taxon", "dest")
+    matched = offered.withColumnRenamed("dest", "saved_dest").drop("taxon").join(in_place, "objid")
+    fitting = matched.where("coalesce(saved_dest, dest) = dest").drop("saved_dest")
+    return reconcile.latest_features(fitting)
+
+
+def _settle_orphans(
+    dataset: Dataset, former: list[DataFrame], listing: DataFrame | None, delete: bool
+) -> int:
+    """Record the orphans among the ``former`` images and count those left. No folder is listed."""
+    if dataset.orphans.exists():
+        known = dataset.orphans.read().where(f"action = '{sweep.LISTED}'")
+        former = [*former, known.selectExpr("relative_path as dest")]
+    if not former and listing is None:
+        return 0
+
+    wanted, parts = dataset.measurements.read().where("error is null"), []
+    if former:
+        paths = stack_by_name(rows.selectExpr("dest as relative_path") for rows in former)
+        unwanted = reconcile.orphan_images(paths.where(is_contained("relative_path")), wanted)
+        unwanted = spread(materialise(unwanted.distinct()), "relative_path")
+        probed = with_lengths(unwanted, dataset.folder)
+        present = materialise(probed.where("length is not null").drop("length"))
+        parts.append(sweep.dispose_of(present, dataset.folder, delete))
     if listing is not None:
-        elsewhere = listing.select("relative_path").join(orphans, "relative_path", "left_anti")
-        listed = reconcile.orphan_images(elsewhere, wanted).withColumn("action", F.lit("listed"))
-        orphans = orphans.unionByName(listed)
-    dataset.orphans.write(orphans)
+        elsewhere = listing.select("relative_path")
+        for present in parts:
+            elsewhere = elsewhere.join(present, "relative_path", "left_anti")
+        listed = reconcile.orphan_images(elsewhere, wanted)
+        parts.append(listed.withColumn("action", F.lit(sweep.LISTED)))
+
+    left, is_left = Observation(), F.col("action") == sweep.LISTED
+    dataset.orphans.write(stack_by_name(parts).observe(left, F.count_if(is_left).alias("n")))
+    if n_left := left.get["n"]:
+        where = dataset.orphans.current().uri
+        logger.warning("%d stored images belong to no object; they are listed in %s", n_left, where)
+    return n_left

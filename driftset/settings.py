@@ -12,6 +12,13 @@ USELESS_FEATURES = ("tag", "x", "y", "bx", "by", "xstart", "ystart")
 
 LEVEL_NAME = re.compile(r"level\d+")
 
+COMPRESSIONS = ("uncompressed", "snappy", "gzip", "zstd", "lz4_raw")
+
+
+def require_compression(name: str) -> None:
+    if name not in COMPRESSIONS:
+        raise ValueError(f"unknown compression {name!r}; choose from {list(COMPRESSIONS)}")
+
 
 @dataclass(frozen=True)
 class ImageSettings:
@@ -60,7 +67,7 @@ class DatasetSettings:
         useless_features: Native fields left out of the dataset.
         projects: The projects to take objects from; ``None`` takes all.
         strict: Stop at a repeated sheet id or a missing original instead of reporting it.
-        instalments: In how many parts to measure; a stop loses the work on at most one.
+        compression: How the extraction's Parquet files are compressed.
         images: How pictures are processed.
     """
 
@@ -71,14 +78,13 @@ class DatasetSettings:
     useless_features: tuple[str, ...] = USELESS_FEATURES
     projects: tuple[int, ...] | None = None
     strict: bool = False
-    instalments: int = 1
+    compression: str = "snappy"
     images: ImageSettings = ImageSettings()
 
     def __post_init__(self) -> None:
         if not LEVEL_NAME.fullmatch(self.level):
             raise ValueError(f"unknown grouping level {self.level!r}")
-        if self.instalments < 1:
-            raise ValueError(f"instalments must be at least 1, not {self.instalments!r}")
+        require_compression(self.compression)
         for name in ("val_share", "test_share"):
             if not 0 <= getattr(self, name) <= 1:
                 raise ValueError(f"{name} must lie between 0 and 1, not {getattr(self, name)!r}")
