@@ -12,15 +12,16 @@ from driftset.functions.lineage import class_lineage, common_lineage
 _SKETCH_BITS = 14
 
 
-def raw_inventory(counts: DataFrame) -> DataFrame:
+def raw_inventory(counts: DataFrame, *by: str) -> DataFrame:
     """The inventory from which curators define classes: ``lineage``, ``id``, ``level0``, ``n0``.
 
     Args:
         counts: Object counts ``n`` by ``lineage``, ``txo_id`` and ``txo_display_name``. Rows that
             lack any of the three are left out.
+        by: Further columns to keep.
     """
     return counts.selectExpr(
-        "lineage", "txo_id as id", "txo_display_name as level0", "n as n0"
+        *by, "lineage", "txo_id as id", "txo_display_name as level0", "n as n0"
     ).dropna()
 
 

@@ -14,8 +14,9 @@ from driftset.functions.paths import image_path
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.grouping import assign_project_classes, curated_levels
 from driftset.operators.split import stratified_split
-from driftset.plans.dataset import PROJECT_FOLDER, Dataset, for_each_project
+from driftset.plans.dataset import LABEL_TABLE, PROJECT_FOLDER, SHAPE_TABLE
 from driftset.plans.originals import process_originals
+from driftset.plans.per_project import OWNER, SharedTable, owned_by_project, write_per_project
 from driftset.settings import DatasetSettings
 from driftset.sources.folders import Folder
 from driftset.sources.vault import Vault
@@ -78,14 +79,11 @@ def build_project_datasets(
     spark, sheet = catalogue.spark, catalogue["grouping_sheet"]
     reviewed = review_settings(catalogue["project_settings"], sheet)
     VersionedTable(spark, root / "settings_review.tsv").write(reviewed)
-    projects = []
-    for project, problem in reviewed.select("project_id", "problem").collect():
-        if problem:
-            logger.warning("project %d is skipped: %s", project, problem)
-        else:
-            projects.append(project)
-
     accepted = reviewed.where("problem is null").drop("problem", "dataset")
+    projects = accepted.select("project_id").toArrow()["project_id"].to_pylist()
+    if n_skipped := reviewed.where("problem is not null").count():
+        logger.warning("%d projects are skipped; settings_review.tsv says why", n_skipped)
+
     own_folder = F.format_string(PROJECT_FOLDER + "/", "project_id")
     dest = F.concat(own_folder, image_path()).alias("dest")
     pending = split_by_project(catalogue.validated(), sheet, accepted, seed).select(
@@ -99,14 +97,15 @@ def build_project_datasets(
         [*SHAPE_FEATURES, "saved_pixels"],
     )
 
-    def write_tables(project: int, rows: DataFrame) -> None:
-        dataset = Dataset.of_project(spark, root, project)
-        ordered = rows.sortWithinPartitions("objid")
-        dataset.labels.write(ordered.select("objid", "taxon", "set"))
-        dataset.shape_features.write(ordered.selectExpr("objid", "error", *SHAPE_FEATURES))
-
     # Without this, every task that measured would leave a small file for every project.
-    for_each_project(measured.hint("rebalance", "project_id"), projects, write_tables)
+    owned = owned_by_project(measured).hint("rebalance", OWNER).sortWithinPartitions(OWNER, "objid")
+    labels = owned.select(OWNER, "objid", "taxon", "set")
+    shapes = owned.selectExpr(OWNER, "objid", "error", *SHAPE_FEATURES)
+    write_per_project(
+        spark,
+        root,
+        [SharedTable(LABEL_TABLE, labels, projects), SharedTable(SHAPE_TABLE, shapes, projects)],
+    )
     return measured.groupBy("project_id", "taxon").agg(
         F.expr("count(*) as n"),
         *(F.expr(f"count_if(set = '{name}') as n_{name}") for name in ("train", "val", "test")),

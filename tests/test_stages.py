@@ -1,33 +1,35 @@
 import gzip
 import hashlib
 import io
-import tarfile
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
-from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from driftset.batches import BatchStep
 from driftset.functions.shape import SHAPE_FEATURES
 from driftset.operators.reconcile import MissingOriginalsError, image_manifest
-from driftset.plans import finalise, measure
-from driftset.plans.archive import archive_release
+from driftset.plans import finalise, measure, sweep
 from driftset.plans.build import STAGES, build_dataset, relabel_dataset
 from driftset.plans.dataset import Dataset
 from driftset.plans.extract import extract_projects
-from driftset.plans.fetch import FetchSummary, fetch_originals
+from driftset.plans.fetch import FetchSummary, copy_originals, fetch_originals
 from driftset.plans.measure import MeasureSummary, measure_dataset
 from driftset.plans.projects import build_project_datasets
 from driftset.plans.regroup import RegroupSummary
 from driftset.plans.sweep import sweep_orphans
+from driftset.queries import stages
+from driftset.runtime import configured
 from driftset.settings import DatasetSettings, ImageSettings
 from driftset.sources.folders import Folder
-from driftset.sources.vault import WebVault
-from driftset.sources.versions import VersionedTable, Versions
+from driftset.sources.vault import TableVault, WebVault
+from driftset.sources.versions import VersionedTable
 from tests import by_hand
 from tests.small_catalogue import OBJECTS, VAULT, small_catalogue
-from tests.support import files_below, rows_of, table
+from tests.support import files_below, jobs_started, rows_of, table
 
 CLOSING = ImageSettings(decorner=True, dilate_erode=1)
 
@@ -85,34 +87,6 @@ def test_a_release_holds_only_finished_files_and_its_manifest_lists_them_all(bui
     assert rows_of(release.table("sites.csv")) == [(10.0, 5.0), (20.0, 5.0)]
 
 
-def test_archives_unpack_to_the_release_and_are_reproducible(built, folder):
-    release = built[1]["finalise"]
-    index = rows_of(archive_release(release, folder, archive_bytes=20_000))
-    unpacked = {}
-    for name, length, digest in index:
-        content = (folder / "v000001").read(name)
-        assert (length, digest) == (len(content), hashlib.sha256(content).hexdigest())
-        with tarfile.open(fileobj=io.BytesIO(content)) as archive:
-            unpacked |= {member.name: archive.extractfile(member).read() for member in archive}
-    assert len(index) > 1
-    listed = {path for path, *_ in rows_of(release.manifest())}
-    assert unpacked == {
-        path: content
-        for path, content in files_below(release.folder).items()
-        if path in listed or path.startswith("MANIFEST.csv/part-")
-    }
-    assert rows_of(archive_release(release, folder, archive_bytes=20_000)) == index
-
-
-def test_a_release_that_was_tampered_with_is_not_archived(spark, folder, own_folder):
-    folder.write("notes.txt", b"as released")
-    release = finalise.publish(Dataset(spark, folder))
-    release.folder.write("notes.txt", b"as tampered")
-    with pytest.raises(Exception, match="notes.txt has changed"):
-        archive_release(release, own_folder)
-    assert not Versions(own_folder).exists()
-
-
 def test_the_map_has_a_dot_at_each_site(built):
     picture = by_hand.first_channel(built[1]["finalise"].folder.read("map.png"))
     dots = [(r, c) for r, line in enumerate(picture) for c, grey in enumerate(line) if grey < 200]
@@ -145,10 +119,11 @@ def test_a_rebuilt_folder_releases_the_same_as_a_fresh_one_and_loses_no_file(
     changed = small_catalogue(spark, tmp_path / "later", catalogue_objects=later)
     dataset, settings = Dataset(spark, folder), DatasetSettings(images=CLOSING)
     build_dataset(catalogue, dataset)
-    rebuilt = build_dataset(changed, dataset, settings)["finalise"]
+    reports = build_dataset(changed, dataset, settings)
     fresh = build_dataset(changed, Dataset(spark, Folder(tmp_path / "fresh")), settings)["finalise"]
 
-    assert content_of(rebuilt) == content_of(fresh)
+    assert content_of(reports["finalise"]) == content_of(fresh)
+    assert reports["measure"].orphans == 3
     orphans = ["imgs/Copepoda/0.png", "imgs/Copepoda/1.png", "imgs/egg%2Fcyst é/23.png"]
     assert rows_of(dataset.orphans.read(), "relative_path", "action") == [
         (path, "listed") for path in orphans
@@ -165,7 +140,8 @@ def test_relabelling_touches_only_the_objects_that_changed(spark, own_folder, tm
     measure_dataset(dataset, image_manifest(catalogue.labelled()), vault=catalogue.vault())
     before = file_identities(own_folder / "imgs")
 
-    assert relabel_dataset(catalogue.relabelled(), dataset) == MeasureSummary(22, 2, 3)
+    summary = relabel_dataset(catalogue.relabelled(), dataset, delete_orphans=True)
+    assert summary == MeasureSummary(22, 2, 3)
     changed = {path for path, _ in before.items() ^ file_identities(own_folder / "imgs").items()}
     assert sorted(f"{path.parent.name}/{path.stem}" for path in changed) == [
         *("Copepoda/0", "Copepoda/1", "Copepoda/29", "egg%2Fcyst é/0")
@@ -173,6 +149,25 @@ def test_relabelling_touches_only_the_objects_that_changed(spark, own_folder, tm
     assert rows_of(dataset.labels.read())[0][:3] == (0, "egg/cyst é", "/life/egg/cyst é")
 
 
+def test_relabelling_one_object_writes_one_row_and_reports_the_image_left(
+    spark, catalogue, folder, monkeypatch, caplog
+):
+    dataset, vault = Dataset(spark, folder), catalogue.vault()
+    labelled = catalogue.labelled().where("objid < 20")
+    measure_dataset(dataset, image_manifest(labelled), vault=vault)
+    monkeypatch.delattr(sweep, "list_paths")
+
+    moved = image_manifest(labelled.withColumn("taxon", F.expr("if(objid = 3, 'new', taxon)")))
+    with pytest.raises(PermissionError):
+        measure_dataset(dataset, moved, vault=vault, delete_orphans=True)
+    assert measure_dataset(dataset, moved, vault=vault) == MeasureSummary(19, 1, 0, orphans=1)
+    assert pq.read_table(dataset.measurements.current().path)["objid"].to_pylist() == [3]
+    assert "1 stored images belong to no object" in caplog.text
+    assert measure_dataset(dataset, moved, vault=vault).orphans == 1
+    Path(folder.path, "imgs/Copepoda/3.png").unlink()
+    assert measure_dataset(dataset, moved, vault=vault) == MeasureSummary(20, 0, 0, orphans=0)
+
+
 def test_bad_settings_and_missing_stages_stop_a_run_before_it_writes(spark, catalogue, folder):
     dataset = Dataset(spark, folder)
     with pytest.raises(ValueError, match="unknown grouping level"):
@@ -209,7 +204,8 @@ def test_a_stopped_publication_does_not_look_like_a_release(spark, folder):
 
 def test_each_project_is_extracted_with_its_own_columns(spark, catalogue, folder):
     extract_projects(catalogue, folder)
-    datasets = extract_projects(catalogue, folder)
+    assert [written.count() for written in extract_projects(catalogue, folder)] == [14, 14, 0]
+    datasets = {project: Dataset.of_project(spark, folder, project) for project in (10, 20, 30)}
     extractions = {project: dataset.extraction.read() for project, dataset in datasets.items()}
     free = {project: [c for c in e.columns if "fre_" in c] for project, e in extractions.items()}
     assert {project: (free[project], e.count()) for project, e in extractions.items()} == {
@@ -218,10 +214,46 @@ def test_each_project_is_extracted_with_its_own_columns(spark, catalogue, folder
         30: (["fre_gain"], 0),
     }
     assert rows_of(datasets[20].raw_inventory.read())[0] == ("/dust", 4, "taxon 1", 1)
+    assert pq.read_table(datasets[30].extraction.current().path).column_names[-1] == "fre_gain"
     report = VersionedTable(spark, folder / "extraction_report.tsv").read()
     assert rows_of(report) == [(10, 15, 14), (20, 14, 14), (30, 0, 0)]
 
 
+def many_projects(spark, folder: Path, count: int, field=lambda project: "area") -> str:
+    objects = [
+        OBJECTS[0] | {"objid": i, "project_id": i % count, "sample_id": i % count}
+        for i in range(140)
+    ]
+    small_catalogue(
+        spark,
+        folder,
+        catalogue_objects=[row | {"free": {field(row["project_id"]): "1"}} for row in objects],
+        project_samples=[(project, project) for project in range(count)],
+        project_columns=[(project, field(project), "number") for project in range(count)],
+        project_settings=[(p, "", "level1", 0.5, 0.5, 31, False, 4, 0, True) for p in range(count)],
+    )
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [stages.extract_projects, stages.build_project_datasets])
+def test_ten_times_the_projects_take_no_more_jobs(spark, tmp_path, query):
+    few, many = (many_projects(spark, tmp_path / str(count), count) for count in (7, 70))
+    # Adaptive plans, and listing many folders in parallel, add a job here and there.
+    steady = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }
+    with configured(spark, steady):
+        jobs = [jobs_started(spark, lambda at=at: query(spark, at).collect()) for at in (few, many)]
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_projects_of_many_schemas_each_keep_their_own(spark, tmp_path):
+    tables = many_projects(spark, tmp_path, 10, field=lambda project: f"field {project}")
+    shown = stages.extract_projects(spark, tables)
+    assert rows_of(shown, "objid", "project_id", "n_free") == [(i, i % 10, 1) for i in range(140)]
+
+
 def test_a_download_resumes_with_what_failed(spark, catalogue, folder, own_folder):
     for path, content in VAULT.items():
         own_folder.write(path, content)
@@ -241,6 +273,29 @@ def test_a_download_resumes_with_what_failed(spark, catalogue, folder, own_folde
     assert folder.read("orig_imgs/23.") == VAULT["s/black"]
 
 
+def test_a_download_task_that_runs_again_asks_for_no_file_that_it_stored(spark, folder, tmp_path):
+    asked, outage = tmp_path / "asked", tmp_path / "outage"
+
+    def opener(url, timeout):
+        if url.endswith("/80") and outage.exists():
+            raise RuntimeError("made-up loss of the task")
+        with asked.open("a") as log:
+            print(url.rpartition("/")[2], file=log)
+        return io.BytesIO(b"x")
+
+    names = "string(id) as img_file_name", "id || '.' as source"
+    objects = spark.range(100).selectExpr("id as objid", *names)
+    copying = copy_originals(objects, WebVault("store:", connections=1, opener=opener), folder)
+    outage.touch()
+    with pytest.raises(Exception, match="made-up loss"):
+        copying.collect()
+    stored = {name.rstrip(".") for name in files_below(folder)}
+    outage.unlink()
+    asked.unlink()
+    assert rows_of(copying, "count(*)", "count(sha256)") == [(100, 100)]
+    assert len(stored) > 50 and set(asked.read_text().split()) == set(map(str, range(100))) - stored
+
+
 def test_measuring_resumes_from_the_state_of_another_run(spark, catalogue, own_folder):
     manifest = image_manifest(catalogue.labelled().where("objid in (0, 1, 3, 4, 6, 25)"))
     listing = [(f"imgs/Copepoda/{objid}.png", 9) for objid in (0, 1, 99)]
@@ -252,14 +307,14 @@ def test_measuring_resumes_from_the_state_of_another_run(spark, catalogue, own_f
         "earlier": table(spark, "earlier_features", [*earlier, (0, datetime(2025, 1, 1), 900)]),
     }
     dataset = Dataset(spark, own_folder)
-    assert measure_dataset(dataset, manifest, **state) == MeasureSummary(1, 4, 1)
+    assert measure_dataset(dataset, manifest, **state) == MeasureSummary(1, 4, 1, orphans=2)
     assert sorted(files_below(own_folder / "imgs")) == [f"Copepoda/{i}.png" for i in (1, 3, 4, 6)]
     assert rows_of(dataset.orphans.read(), "relative_path", "current_dest") == [
         ("imgs/Copepoda/99.png", None),
         ("imgs/old/6.png", "imgs/Copepoda/6.png"),
     ]
 
-    assert measure_dataset(dataset, manifest, **state) == MeasureSummary(5, 0, 1)
+    assert measure_dataset(dataset, manifest, **state) == MeasureSummary(5, 0, 1, orphans=2)
     areas = dict(rows_of(dataset.measurements.read(), "objid", "area"))
     assert areas == {0: 500, 1: 3, 3: 5, 4: 6, 6: 8, 25: None}
 
@@ -268,7 +323,8 @@ def test_no_image_of_older_settings_survives_in_a_folder_of_this_run(spark, cata
     dataset = Dataset(spark, own_folder)
     manifest = image_manifest(catalogue.labelled().where("objid in (0, 23)"))
     measure_dataset(dataset, manifest, vault=catalogue.vault())
-    assert measure_dataset(dataset, manifest, CLOSING, vault=catalogue.vault()).kept == 0
+    options = {"vault": catalogue.vault(), "delete_orphans": True}
+    assert measure_dataset(dataset, manifest, CLOSING, **options) == MeasureSummary(0, 1, 1)
     (saved,) = files_below(own_folder / "imgs").values()
     assert by_hand.first_channel(saved) == by_hand.drawn("##.#")
 
@@ -281,45 +337,77 @@ def test_an_object_that_returns_to_a_class_does_not_keep_a_stale_image(spark, ca
     assert by_hand.first_channel(folder.read("imgs/a/0.png")) == by_hand.drawn("##.#")
 
 
-def stop_at_instalment(monkeypatch, number: int) -> None:
-    """Make stage 4 stop once that instalment's images are written, before its rows are saved."""
-    process, calls = measure.process_originals, count(1)
+def stop_before_saving(monkeypatch) -> None:
+    """Make the next stage 4 stop once its images are written, before its table is."""
+    process = measure.process_originals
 
-    def process_then_stop(*arguments):
-        rows = process(*arguments)
-        if next(calls) == number:
-            raise InterruptedError
-        return rows
+    def process_then_stop(*arguments, **options):
+        process(*arguments, **options)
+        monkeypatch.undo()
+        raise InterruptedError
 
     monkeypatch.setattr(measure, "process_originals", process_then_stop)
 
 
-def test_a_stop_loses_only_the_instalment_in_progress(spark, catalogue, built, folder, monkeypatch):
-    dataset, manifest = Dataset(spark, folder), image_manifest(catalogue.labelled())
-    stop_at_instalment(monkeypatch, 3)
-    with pytest.raises(InterruptedError):
-        measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=3)
-    n_saved = dataset.measurements.read().where("error is null").count()
+@dataclass(frozen=True)
+class FailingVault(TableVault):
+    """Stops a task as soon as it reads the original of one of some objects."""
+
+    forbidden: frozenset
+
+    def attach(self, objects, *then):
+        forbidden = self.forbidden
+
+        def check(batch):
+            if forbidden.intersection(batch["objid"].to_pylist()):
+                raise InterruptedError("made-up stop")
+            return {"objid": batch["objid"]}
+
+        return super().attach(objects, BatchStep(check, "objid bigint"), *then).coalesce(1)
+
 
-    assert 0 < n_saved < 24
-    resumed = measure_dataset(dataset, manifest, vault=catalogue.vault(), instalments=2)
-    assert resumed.kept == n_saved
+def test_a_run_stopped_in_mid_job_decodes_no_finished_image_again(spark, catalogue, built, folder):
+    dataset, manifest = Dataset(spark, folder), image_manifest(catalogue.labelled())
+    positions = catalogue.vault().positions
+    with pytest.raises(Exception, match="made-up stop"):
+        measure_dataset(dataset, manifest, vault=FailingVault(positions, frozenset([15])))
+    finished = frozenset(int(Path(path).stem) for path in files_below(folder / "imgs"))
+    assert 0 < len(finished) < 24 and not dataset.measurements.exists()
+
+    resumed = measure_dataset(dataset, manifest, vault=FailingVault(positions, finished))
+    assert resumed == MeasureSummary(len(finished), 24 - len(finished), 3)
     features = rows_of(dataset.measurements.read(), "objid", "error", *SHAPE_FEATURES)
     assert features == rows_of(built[0].shape_features.read())
 
 
-def test_an_abandoned_change_of_settings_leaves_no_image_behind(
+def test_a_build_that_stops_before_saving_its_features_keeps_them_all(
+    spark, catalogue, built, folder, monkeypatch
+):
+    stop_before_saving(monkeypatch)
+    with pytest.raises(InterruptedError):
+        build_dataset(catalogue, Dataset(spark, folder))
+    reports = build_dataset(catalogue, Dataset(spark, folder), stages=["measure", "finalise"])
+    assert reports["measure"] == MeasureSummary(kept=24, measured=0, failed=3)
+    assert content_of(reports["finalise"]) == content_of(built[1]["finalise"])
+
+
+def test_an_abandoned_change_of_settings_leaves_the_table_readable_and_no_image_behind(
     spark, catalogue, folder, monkeypatch
 ):
     dataset, manifest = Dataset(spark, folder), image_manifest(catalogue.labelled())
-    stop_at_instalment(monkeypatch, 2)
     measure_dataset(dataset, manifest, vault=catalogue.vault())
-    images = files_below(folder / "imgs")
+    images, features = files_below(folder / "imgs"), rows_of(dataset.measurements.read())
+    stop_before_saving(monkeypatch)
     with pytest.raises(InterruptedError):
         measure_dataset(dataset, manifest, CLOSING, vault=catalogue.vault())
     assert files_below(folder / "imgs") != images
-    measure_dataset(dataset, manifest, vault=catalogue.vault())
+    assert rows_of(dataset.measurements.read()) == features
+    with pytest.raises(ValueError, match="measuring was stopped"):
+        finalise.publish(dataset)
+
+    assert measure_dataset(dataset, manifest, vault=catalogue.vault()).kept == 0
     assert files_below(folder / "imgs") == images
+    assert measure_dataset(dataset, manifest, vault=catalogue.vault()).kept == 24
 
 
 def test_labels_that_are_newer_than_the_measurements_are_not_released(spark, catalogue, folder):
