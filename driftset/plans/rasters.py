@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftset.functions.paths import image_path
+from driftset.operators.joins import Lookup
 from driftset.operators.rasters import whole_images
 from driftset.settings import ImageSettings
 from driftset.sources.files import write_files
@@ -24,6 +25,11 @@ def save_with_quarantine(pictures: DataFrame, folder: Folder) -> DataFrame:
     return pictures.sparkSession.read.schema(judged.schema).parquet(version.pattern)
 
 
+def rasters_of(objects: DataFrame, rasters: DataFrame) -> DataFrame:
+    """Leave out the pictures of other objects, unless shuffling pixels for it would cost more."""
+    return Lookup(objects.select("objid"), ["objid"]).thin_out(rasters)
+
+
 def export_whole_images(
     labelled: DataFrame,
     rasters: DataFrame,
@@ -36,7 +42,7 @@ def export_whole_images(
     they are joined to the labels, so that only compressed bytes can be shuffled.
     """
     files = (
-        whole_images(rasters.select("objid", "image"), settings)
+        whole_images(rasters_of(labelled, rasters).select("objid", "image"), settings)
         .where("error is null")
         .join(labelled.select("objid", "taxon"), "objid")
         .select("objid", "taxon", image_path().alias("dest"), "png")
