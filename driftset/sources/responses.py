@@ -1,7 +1,8 @@
 """The catalogue's raw answers to object requests, saved as JSON Lines.
 
 A document is one page of one sample. It holds a list of object ids and a parallel list of
-details, each of which is a list of values in the order in which the fields were requested.
+details, each of which is a list of values in the order in which the fields were requested. If the
+document has a list ``fields``, each entry goes on with the values of the free fields named there.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from driftset.batches import BatchStep, Columns, apply_steps, map_batches
 from driftset.functions.cells import identifier, literal
 from driftset.operators.objects import in_samples
+from driftset.runtime import concurrently, materialise
 from driftset.sources.folders import Folder
 from driftset.sources.versions import VersionedTable, Versions
 
@@ -35,7 +37,7 @@ DETAIL_FIELDS = (
 _NUMERIC_FIELDS = {"txo_id": "bigint", "obj_latitude": "double", "obj_longitude": "double"}
 _DOCUMENT_SCHEMA = (
     "project_id bigint, sample_id bigint, object_ids array<bigint>,"
-    " details array<array<string>>, unparsed string"
+    " details array<array<string>>, fields array<string>, unparsed string"
 )
 
 
@@ -84,12 +86,16 @@ class Responses:
         self, spark: SparkSession, folder: Folder, layout: Sequence[str] = DETAIL_FIELDS
     ) -> None:
         self._layout = list(layout)
-        self._documents = spark.read.json(
+        self._further = [name for name in layout if name not in DETAIL_FIELDS]
+        documents = spark.read.json(
             folder.pattern,
             schema=_DOCUMENT_SCHEMA,
             columnNameOfCorruptRecord="unparsed",
             recursiveFileLookup=True,
-        ).selectExpr("*", "_metadata.file_path as file", f"{self._problem_sql()} as problem")
+        ).withColumns(
+            {"file": F.col("_metadata.file_path"), "fields": F.coalesce("fields", F.array())}
+        )
+        self._documents = documents.withColumn("problem", F.expr(self._problem_sql()))
 
     def objects(
         self,
@@ -116,25 +122,30 @@ class Responses:
             documents = documents.where(F.col("project_id") == project)
         if samples is not None:
             documents = documents.where(F.col("sample_id").isin(*samples))
-        objects = documents.selectExpr(
-            "project_id", "sample_id", "inline(arrays_zip(object_ids, details)) as (objid, detail)"
-        )
+        objects = _unzipped(documents)
         if status is not None:
             objects = objects.where(F.expr(self._value_sql("status")) == status)
         values = (f"{self._value_sql(name)} as {identifier(name)}" for name in fields)
         return objects.selectExpr("objid", "project_id", "sample_id", *values)
 
     def catalogue_objects(self) -> DataFrame:
-        """All objects as the input table of that name. Further fields become its map ``free``."""
-        free = [name for name in self._layout if name not in DETAIL_FIELDS]
-        entries = ", ".join(f"{literal(name)}, {identifier(name)}" for name in free)
-        as_map = f"cast(map({entries}) as map<string, string>) as free"
-        objects = self.objects(status=None)
-        return objects.selectExpr("objid", "project_id", "sample_id", *DETAIL_FIELDS, as_map)
+        """All objects as the input table of that name.
+
+        Its map ``free`` holds the further fields of the layout and those that a document names.
+        """
+        rest = f"slice(detail, {len(self._layout) + 1}, size(fields))"
+        values = f"concat(array({', '.join(map(self._value_sql, self._further))}), {rest})"
+        return _unzipped(self._documents.where("problem is null")).selectExpr(
+            "objid",
+            "project_id",
+            "sample_id",
+            *(f"{self._value_sql(name)} as {name}" for name in DETAIL_FIELDS),
+            f"map_from_arrays({self._free_names_sql()}, {values}) as free",
+        )
 
     def quarantine(self) -> DataFrame:
         """The documents that give no objects: ``file``, ``problem`` and ``document``."""
-        parsed = "to_json(struct(project_id, sample_id, object_ids, details))"
+        parsed = "to_json(struct(project_id, sample_id, object_ids, details, fields))"
         return self._documents.where("problem is not null").selectExpr(
             "file", "problem", f"coalesce(unparsed, {parsed}) as document"
         )
@@ -143,26 +154,53 @@ class Responses:
         text = f"get(detail, {self._layout.index(name)})"
         return f"try_cast({text} as {_NUMERIC_FIELDS.get(name, 'string')})"
 
+    def _free_names_sql(self) -> str:
+        return f"concat(array({', '.join(map(literal, self._further))}), fields)"
+
     def _problem_sql(self) -> str:
         mistyped = "".join(
             f" or get(detail, {at}) is not null and {self._value_sql(name)} is null"
             for at, name in enumerate(self._layout)
             if name in _NUMERIC_FIELDS
         )
+        names = self._free_names_sql()
         return f"""
             case
                 when unparsed is not null then 'unparsable'
                 when project_id is null or object_ids is null or details is null
                     then 'incomplete'
                 when size(object_ids) != size(details) then 'unequal_lists'
+                when size(array_distinct(array_compact({names}))) != size({names})
+                    then 'bad_fields'
                 when exists(object_ids, objid -> objid is null)
                     or exists(details, detail ->
-                        detail is null or size(detail) != {len(self._layout)}{mistyped})
+                        detail is null
+                        or size(detail) != {len(self._layout)} + size(fields){mistyped})
                     then 'bad_entry'
             end
         """
 
 
+def _unzipped(documents: DataFrame) -> DataFrame:
+    entries = "inline(arrays_zip(object_ids, details)) as (objid, detail)"
+    return documents.selectExpr("project_id", "sample_id", "fields", entries)
+
+
+def import_responses(responses: Responses, quarantine: Folder) -> DataFrame:
+    """Parse the responses into a stored ``catalogue_objects``, for jobs that read it many times.
+
+    Unusable documents are written to ``quarantine``.
+    """
+    objects = responses.catalogue_objects()
+    spark = objects.sparkSession
+    stored, _ = concurrently(
+        spark,
+        lambda: materialise(objects),
+        lambda: VersionedTable(spark, quarantine).write(responses.quarantine()),
+    )
+    return stored
+
+
 def scan_responses(
     responses: Responses, samples: DataFrame, quarantine: Folder, **options: Any
 ) -> DataFrame:

@@ -59,6 +59,25 @@ def test_damaged_documents_are_quarantined(responses):
     ]
 
 
+def test_free_fields_are_paired_with_the_names_in_their_own_document(spark, folder):
+    def with_fields(objid, fields, values):
+        document = json.loads(page([objid], [[*"V1ab", 0, 0, *values]]))
+        return json.dumps(document | {"fields": fields})
+
+    # Made-up responses, the last three of them damaged on purpose.
+    lines = [with_fields(1, ["x", "y"], ["1", None]), with_fields(2, ["y", "x"], [' "2"\n', "3"])]
+    lines += [with_fields(3, ["x"], []), with_fields(4, ["x", "x"], "12")]
+    lines += [with_fields(5, [None], "1")]
+    folder.write("pages.jsonl", "\n".join(lines).encode())
+    responses = Responses(spark, folder)
+    assert dict(rows_of(responses.catalogue_objects(), "objid", "free")) == {
+        1: {"x": "1", "y": None},
+        2: {"x": "3", "y": ' "2"\n'},
+    }
+    problems = [problem for (problem,) in rows_of(responses.quarantine(), "problem")]
+    assert problems == ["bad_entry", "bad_fields", "bad_fields"]
+
+
 def test_a_scan_keeps_listed_samples_and_stores_the_quarantine(spark, responses, own_folder):
     samples, quarantine = table(spark, "project_samples", [(2, 1)]), own_folder / "bad.parquet"
     assert rows_of(scan_responses(responses, samples, quarantine, status="P"), "objid") == [(2,)]
