@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -14,12 +15,15 @@ from driftset.plans.build import STAGES, build_dataset
 from driftset.plans.dataset import Dataset
 from driftset.plans.extract import extract_projects
 from driftset.plans.finalise import Release
+from driftset.plans.load import load_release
 from driftset.plans.projects import build_project_datasets, project_settings
+from driftset.plans.sweep import sweep_orphans
 from driftset.queries import all_queries
 from driftset.runtime import tidying_up
 from driftset.session import get_session
 from driftset.settings import DatasetSettings
 from driftset.sources.folders import Folder
+from driftset.sources.responses import Responses, import_responses
 from driftset.sources.sheet import read_sheet
 from driftset.sources.vault import FolderVault, Vault, WebVault, mounted_or_web
 from driftset.sources.versions import VersionedTable
@@ -29,7 +33,11 @@ logger = logging.getLogger(__name__)
 
 
 def _catalogue(args: argparse.Namespace) -> Catalogue:
-    return Catalogue(get_session(), args.tables)
+    catalogue = Catalogue(get_session(), args.tables)
+    if saved := getattr(args, "responses", None):
+        quarantine = args.folder / "orig_bad_responses.parquet"
+        return catalogue.with_objects(import_responses(Responses(get_session(), saved), quarantine))
+    return catalogue
 
 
 def _settings(path: str) -> DatasetSettings:
@@ -62,7 +70,7 @@ def build(args: argparse.Namespace) -> None:
 
 def extract(args: argparse.Namespace) -> None:
     """Extract every project into a folder of its own."""
-    extract_projects(_catalogue(args), args.folder)
+    extract_projects(_catalogue(args), args.folder, args.settings.compression)
 
 
 def projects(args: argparse.Namespace) -> None:
@@ -74,7 +82,22 @@ def archive(args: argparse.Namespace) -> None:
     """Pack a dataset's latest release into tar files."""
     dataset = Dataset(get_session(), args.folder)
     release = Release(dataset.spark, dataset.releases.current())
-    archive_release(release, args.output, args.megabytes << 20).show(truncate=False)
+    name = args.name or posixpath.basename(args.folder.path)
+    archive_release(release, args.output, name, args.megabytes << 20).index().show(truncate=False)
+
+
+def load(args: argparse.Namespace) -> None:
+    """Check a dataset's tar files and load labels, features and pixels into one table."""
+    table = load_release(get_session(), args.archives, args.name, args.output)
+    logger.info("loaded %d objects", table.count())
+
+
+def orphans(args: argparse.Namespace) -> None:
+    """List a dataset's class folders, and record every image that no object points to."""
+    dataset = Dataset(get_session(), args.folder)
+    wanted = dataset.measurements.read().where("error is null")
+    dataset.orphans.write(sweep_orphans(dataset.folder, wanted))
+    dataset.orphans.read().show(truncate=False)
 
 
 def follow(args: argparse.Namespace) -> None:
@@ -108,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
         "tables": {"required": True, "help": "folder of the catalogue's Parquet tables"},
         "folder": {"required": True, "type": Folder, "help": "folder that the job works in"},
         "settings": {"type": _settings, "default": DatasetSettings(), "help": "TOML file"},
+        "responses": {"type": Folder, "help": "saved answers, in place of catalogue_objects"},
         "vault": {"type": Folder, "help": "folder of originals, in place of vault_files"},
         "vault-url": {"help": "web store of originals, used if no vault is mounted"},
     }
@@ -121,18 +145,26 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{name}", **options[name])
         return command
 
-    command = add(build, "tables", "folder", "settings", "vault", "vault-url")
+    command = add(build, "tables", "folder", "settings", "responses", "vault", "vault-url")
     command.add_argument("--sheet", type=Folder, help="CSV export, in place of grouping_sheet")
     command.add_argument("--project", type=int, help="build it under its project_settings")
     command.add_argument("--relabel", action="store_true", help="apply label_changes first")
     command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
 
-    add(extract, "tables", "folder")
+    add(extract, "tables", "folder", "settings", "responses")
     add(projects, "tables", "folder", "vault", "vault-url")
 
     command = add(archive, "folder")
     command.add_argument("--output", required=True, type=Folder, help="folder for the tar files")
-    command.add_argument("--megabytes", type=int, default=1024, help="rough size of each file")
+    command.add_argument("--megabytes", type=int, default=1024, help="most content per file")
+    command.add_argument("--name", help="folder that they unpack to; by default the dataset's")
+
+    command = add(load)
+    command.add_argument("--archives", required=True, type=Folder, help="folder of the tar files")
+    command.add_argument("--name", required=True, help="folder that they unpack to")
+    command.add_argument("--output", required=True, type=Folder, help="a .parquet table")
+
+    add(orphans, "folder")
 
     command = add(follow, "tables", "folder", "settings")
     command.add_argument("stream", choices=STREAMS)

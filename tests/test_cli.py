@@ -1,3 +1,7 @@
+import json
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from driftset.cli import main
@@ -39,7 +43,28 @@ def test_build_takes_settings_a_sheet_and_a_vault_from_files(spark, tables, fold
     assert rows_of(release.table(SHAPE_TABLE), "objid", "area")[0] == (0, 4)
 
     main(["archive", f"--folder={folder.path}/set", f"--output={folder.path}/packed"])
-    assert "part-00000.tar" in capsys.readouterr().out
+    assert "part-00000-000.tar" in capsys.readouterr().out
+    places = [f"--archives={folder.path}/packed/v000001", f"--output={folder.path}/all.parquet"]
+    main(["load", "--name=set", *places])
+    assert VersionedTable(spark, folder / "all.parquet").read().count() == 5
+
+    folder.write("set/imgs/by hand/1.png", b"x")
+    main(["orphans", f"--folder={folder.path}/set"])
+    assert "imgs/by hand/1.png" in capsys.readouterr().out
+
+
+def test_saved_responses_are_extracted_in_the_chosen_compression(spark, tables, folder):
+    detail = ["V", 1, "taxon 1", "a.png", 1.5, None, "2.5"]
+    page = {"project_id": 10, "sample_id": 10, "object_ids": [7], "details": [detail]}
+    folder.write("pages/1.jsonl", json.dumps(page | {"fields": ["perim."]}).encode())
+    folder.write("settings.toml", b"compression = 'zstd'")
+    files = {"folder": "out", "settings": "settings.toml", "responses": "pages"}
+    main(["extract", f"--tables={tables}", *(f"--{k}={folder.path}/{v}" for k, v in files.items())])
+
+    extraction = Dataset.of_project(spark, folder / "out", 10).extraction
+    assert rows_of(extraction.read(), "objid", "fre_perim_", "fre_x") == [(7, 2.5, None)]
+    (part,) = Path(extraction.current().path).glob("part-*")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
 
 
 def test_a_project_is_built_under_its_own_settings_and_leaves_no_scratch(spark, folder, tmp_path):
@@ -86,6 +111,7 @@ def test_queries_are_listed_with_their_purpose(capsys):
         ("[images]\ntreshold = 3", "--stages=extract", "treshold"),
         ("[images]\ndecorner = 'no'", "--stages=extract", "decorner must be true or false"),
         ("val_share = 15", "--stages=extract", "val_share must lie between 0 and 1"),
+        ("compression = 'zip'", "--stages=extract", "unknown compression"),
         ("", "--stages=measure", "has not been written yet"),
         ("", "--project=1", "project 1 has no settings"),
         ("", "--vault=/no/such/mount", "is not mounted"),
