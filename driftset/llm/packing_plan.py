@@ -24,6 +24,35 @@ class Layout(NamedTuple):
     repeats: int
 
 
+class Stock:
+    """The pieces that have no place yet: their ``counts``, and the ascending ``lengths`` left."""
+
+    def __init__(self, histogram: Mapping[int, int]) -> None:
+        self.counts = +Counter(histogram)
+        self.lengths = sorted(self.counts)
+
+    def longest(self, room: int, chosen: Counter) -> int:
+        """The greatest length within ``room`` of which ``chosen`` leaves a piece; 0 if none."""
+        for at in reversed(range(bisect_right(self.lengths, room))):
+            if self.counts[self.lengths[at]] > chosen[self.lengths[at]]:
+                return self.lengths[at]
+        return 0
+
+    def take(self, pieces: Counter, window: int, most: float = np.inf) -> Layout:
+        """Top a sequence up with the longest pieces that fit, and take it as often as possible."""
+        room = window - sum(length * count for length, count in pieces.items())
+        while length := self.longest(room, pieces):
+            count = min(self.counts[length] - pieces[length], room // length)
+            pieces[length] += count
+            room -= length * count
+        repeats = min(most, *(self.counts[length] // count for length, count in pieces.items()))
+        for length, count in pieces.items():
+            self.counts[length] -= count * repeats
+            if not self.counts[length]:
+                self.lengths.remove(length)
+        return Layout(pieces, repeats)
+
+
 def plan_layouts(histogram: Mapping[int, int], window: int, depth: int = 3) -> list[Layout]:
     """Give every piece of the histogram a place in a sequence of at most ``window`` tokens.
 
@@ -33,7 +62,7 @@ def plan_layouts(histogram: Mapping[int, int], window: int, depth: int = 3) -> l
     """
     if not all(1 <= (length or 0) <= window for length in histogram):
         raise ValueError(f"every piece must have between 1 and {window} tokens")
-    stock = +Counter(histogram)
+    stock = Stock(histogram)
     return [*solved_layouts(stock, window, depth), *greedy_layouts(stock, window)]
 
 
@@ -47,58 +76,41 @@ def combinations(total: int, depth: int, largest: int) -> Iterator[tuple[int, ..
                 yield part, *rest
 
 
-def solved_layouts(stock: Counter, window: int, depth: int) -> Iterator[Layout]:
+def solved_layouts(stock: Stock, window: int, depth: int) -> Iterator[Layout]:
     """Take from ``stock`` the shallow combinations that together match it best."""
     unit = -(-window // _CLASSES)
     classes = window // unit
-    lengths_in = [[] for _ in range(classes + 1)]
-    for length in sorted(stock):
-        lengths_in[min(-(-length // unit), classes)].append(length)
-    demand = np.array([sum(stock[length] for length in lengths) for lengths in lengths_in], float)
+    demand = np.zeros(classes + 1)
+    for length, count in stock.counts.items():
+        demand[min(-(-length // unit), classes)] += count
+    # Squared errors would spend every partner on one dominant length; its surplus can pack itself.
+    demand = np.minimum(demand, 3 * demand.sum() / max(np.count_nonzero(demand), 1))
 
     mixes = np.array(list(combinations(classes, depth, classes)))
     mixes = mixes[((mixes == 0) | (demand[mixes] > 0)).all(axis=1)]
     # A miscount weighs as much as its tokens: short pieces are cheap to leave to the greedy pass.
     repeats = np.rint(non_negative_least_squares(mixes, demand, np.arange(classes + 1) / classes))
 
-    for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        wanted, mix = int(repeats[index]), [lengths_in[part] for part in mixes[index] if part]
-        while wanted and (pieces := _longest_of_each(mix, stock)):
-            layout = _take(pieces, stock, wanted)
+    # The solution may ask for more pieces than there are. Mixes come longest piece first, so those
+    # that are hardest to place get their partners, and where one has run out others stand in.
+    for mix, wanted in zip(mixes[repeats > 0].tolist(), repeats[repeats > 0].astype(int).tolist()):
+        while wanted:
+            pieces = Counter()
+            for part in filter(None, mix):
+                if (length := stock.longest(part * unit, pieces)) <= (part - 1) * unit:
+                    break
+                pieces[length] += 1
+            if not pieces:
+                break
+            layout = stock.take(pieces, window, wanted)
             wanted -= layout.repeats
             yield layout
 
 
-def greedy_layouts(stock: Counter, window: int) -> Iterator[Layout]:
+def greedy_layouts(stock: Stock, window: int) -> Iterator[Layout]:
     """Empty ``stock`` by always adding the longest piece that still fits."""
-    lengths = sorted(+stock)
-    while lengths:
-        pieces, room, end = Counter(), window, len(lengths)
-        while end := bisect_right(lengths, room, hi=end):
-            end -= 1
-            length = lengths[end]
-            pieces[length] = min(stock[length], room // length)
-            room -= length * pieces[length]
-        yield _take(pieces, stock)
-        for length in pieces:
-            if not stock[length]:
-                lengths.remove(length)
-
-
-def _longest_of_each(classes: list[list[int]], stock: Counter) -> Counter | None:
-    pieces = Counter()
-    for lengths in classes:
-        left = [length for length in lengths if stock[length] > pieces[length]]
-        if not left:
-            return None
-        pieces[left[-1]] += 1
-    return pieces
-
-
-def _take(pieces: Counter, stock: Counter, most: float = np.inf) -> Layout:
-    repeats = min(most, *(stock[length] // count for length, count in pieces.items()))
-    stock.subtract({length: count * repeats for length, count in pieces.items()})
-    return Layout(pieces, repeats)
+    while stock.lengths:
+        yield stock.take(Counter(), window)
 
 
 def non_negative_least_squares(
