@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = links.groupBy("node").agg(F.min("root").alias("parent"))
         onward = parents.toDF("root", "next")
         joined = join_salted(links, parents, ["node"], spread_by="root")
-        joined = join_salted(joined, onward, ["root"], "left", "node", links.groupBy("root").count())
+        followers = links.groupBy("root").count()
+        joined = join_salted(joined, onward, ["root"], spread_by="node", counts=followers)
         links = _downward(
             joined.selectExpr("if(root = parent, node, parent) as a", "coalesce(next, root) as b")
         )

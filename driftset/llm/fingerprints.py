@@ -73,7 +73,8 @@ def parse(texts: Sequence[bytes]) -> Iterator[Level]:
         is_new[firsts] = True
         runs = np.flatnonzero(is_new)
         repeats = np.diff(runs, append=len(symbols)) - 1
-        symbols, firsts = symbols[runs] + repeats.view(np.uint64) * GOLDEN, runs.searchsorted(firsts)
+        symbols = symbols[runs] + repeats.view(np.uint64) * GOLDEN
+        firsts = runs.searchsorted(firsts)
 
         labels = _toss_coins(symbols, firsts)
         is_cut = (labels < np.roll(labels, 1)) & (labels < np.roll(labels, -1))

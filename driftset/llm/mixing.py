@@ -93,8 +93,8 @@ def word_count() -> Column:
 
 
 def _sum_before(name: str, group: list[str], *order: Column | str) -> Column:
-    up_to_here = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum(name).over(up_to_here) - F.col(name)
+    ordered = Window.partitionBy(*group).orderBy(*order)
+    return F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
 
 
 def _draws(documents: DataFrame, settings: MixSettings, tokens: Column | None) -> DataFrame:
@@ -109,7 +109,8 @@ def _draws(documents: DataFrame, settings: MixSettings, tokens: Column | None) -
         .cast("long")
         .alias("tokens"),
     )
-    rows = settle(counted.groupBy(counted.columns).count().selectExpr("*", "tokens * count as cost"))
+    distinct = settle(counted.groupBy(counted.columns).count())
+    rows = distinct.selectExpr("*", "tokens * count as cost")
     sizes = rows.groupBy("origin").agg(
         F.sum("cost").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("blocks")
     )

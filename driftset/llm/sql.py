@@ -18,8 +18,9 @@ WITH RECURSIVE texts AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 2, 2)), i -> array_to_string(words[i:i + 3], ' '))) AS shingle
+    SELECT DISTINCT doc_id, unnest(
+        [array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))]
+    ) AS shingle
     FROM texts
     WHERE len(words) > 0
 ), sizes AS (
