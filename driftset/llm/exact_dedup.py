@@ -30,7 +30,10 @@ _STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
     f"{_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    )
+}
+# Used where the session has no settings of its own. RocksDB lives outside the heap.
+_STATE_DEFAULTS = {
     f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STORE}.rocksdb.maxMemoryUsageMB": "128",
     f"{_STORE}.unloadOnCommit": "true",
@@ -106,7 +109,8 @@ class DuplicateStream:
 
     def _run(self, writer: DataStreamWriter, name: str) -> None:
         writer = writer.option("checkpointLocation", (self._folder / name).uri)
-        with configured(self._spark, _STATE_ON_DISK):
+        settings = {key: self._spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        with configured(self._spark, settings | _STATE_ON_DISK):
             query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
 
