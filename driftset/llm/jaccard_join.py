@@ -37,7 +37,7 @@ from driftset.llm.hashing import distinct, gram_hashes, word_hashes
 from driftset.llm.set_relations import Bundle, link_matrix, spanning_links
 from driftset.llm.steps import map_rows, row_key, settle, text_bytes
 from driftset.operators.joins import join_salted, measured
-from driftset.runtime import on_all_cores
+from driftset.runtime import on_all_cores, run_folder
 
 _SETS = "doc_id long, row long, set_id long, size long, shingles array<long>"
 # The first step looks at this many times the share of shingles in which a match may differ.
@@ -100,7 +100,9 @@ def jaccard_components(
     """
     rows = _grouped_rows(documents, similarity, count_links)
     columns = ["doc_id", "size as n_shingles", "if(size = 0, doc_id, first.doc_id) as component_id"]
-    return rows.selectExpr(*columns, *["coalesce(n_links, 0L) as n_links"] * count_links)
+    if count_links:
+        columns.append("if(size = 0, 0L, n_links) as n_links")
+    return rows.selectExpr(*columns)
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,7 +113,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     rows = _grouped_rows(documents, similarity, count_links=False).where("size > 0")
     counts = rows.groupBy("row", F.expr("row = first.row").alias("stays")).count()
     surplus = measured(counts.where("not stays or count > 1").select("row", "stays"))
-    keyed = documents.select(row_key("doc_id", "text").alias("row"), F.struct("*").alias("document"))
+    key = row_key("doc_id", "text").alias("row")
+    keyed = documents.select(key, F.struct("*").alias("document"))
     kept = keyed.join(surplus, "row", "left_anti")
     if not (repeated := surplus.where("stays")).isEmpty():
         kept = kept.union(keyed.join(repeated, "row", "left_semi").dropDuplicates(["row"]))
@@ -124,8 +127,9 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, count_links: boo
         F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row"), text_bytes()
     )
     share = min(_SCREEN_MARGIN * (1 - similarity.threshold), 1)
-    rows = settle(map_rows(texts, partial(_shingle_sets, similarity, share), _SETS))
-    all_sets = _screened_sets(rows, similarity)
+    with run_folder(documents.sparkSession, "shingles") as scratch:
+        listed = settle(map_rows(texts, partial(_shingle_sets, similarity, share), _SETS), scratch)
+        rows, all_sets = settle(listed.drop("shingles")), _screened_sets(listed, similarity)
 
     suspects = measured(all_sets.where("may_match").select("first.row"))
     sets = map_rows(
@@ -148,13 +152,12 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, count_links: boo
     grouped = all_sets.join(roots.toDF("set_id", "root"), "set_id", "left")
     grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
     firsts = grouped.groupBy("root").agg(F.min("first").alias("first"))
-    grouped = grouped.select("set_id", "root", "count")
-    grouped = join_salted(grouped, firsts, ["root"], "left", "set_id", roots.groupBy("root").count())
+    grouped, sizes = grouped.select("set_id", "root", "count"), roots.groupBy("root").count()
+    grouped = join_salted(grouped, firsts, ["root"], spread_by="set_id", counts=sizes)
     if count_links:
         matched = answers.groupBy("set_id").agg(F.sum("matches").alias("matches"))
         grouped = grouped.join(matched, "set_id", "left")
         grouped = grouped.withColumn("n_links", F.expr("count - 1 + coalesce(matches, 0)"))
-    rows = rows.drop("shingles")
     return join_salted(rows, grouped, ["set_id"], spread_by="row", counts=all_sets)
 
 
@@ -194,7 +197,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ``rest`` counts the set's shingles from this one on, rarest first: the most that it can share
     with a set that it first meets here. ``typical`` is high if many sets hold its shingles.
     """
-    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    held = sets.select("set_id", F.explode("shingles").alias("shingle"))
     counts = settle(held.groupBy("shingle").count().where("count > 1"))
     shared = join_salted(held, counts, ["shingle"], "inner", "set_id", counts)
     of_set = Window.partitionBy("set_id").orderBy(F.desc("count"), F.desc("shingle"))
@@ -202,11 +205,12 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ranked = shared.select(
         "shingle",
         "set_id",
-        "size",
         F.row_number().over(of_set).alias("rest"),
-        (F.sum(F.log("count")).over(whole_set) / F.col("size")).alias("typical"),
+        F.sum(F.log("count")).over(whole_set).alias("typical"),
     )
-    return settle(ranked.where(similarity.enough_alone("rest", "size")))
+    sized = ranked.join(sets.select("set_id", "size"), "set_id")
+    prefixes = sized.where(similarity.enough_alone("rest", "size"))
+    return settle(prefixes.withColumn("typical", F.col("typical") / F.col("size")))
 
 
 def _pivots(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -283,11 +287,12 @@ def _candidates(prefixes: DataFrame, members: DataFrame, similarity: Similarity)
 
 
 def _answers(candidates: DataFrame, bundles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``set_id`` with a set that it ``reaches``, or a number of rows that it ``matches``."""
+    """Rows of ``set_id`` with a set that it ``reaches``, or how many rows it ``matches``."""
     pairs = candidates
     for side, other in (("left", "right"), ("right", "left")):
         content = bundles.selectExpr(f"bundle as {side}", f"struct(base, members) as {side}_sets")
-        pairs = join_salted(pairs, content, [side], "inner", other, candidates.groupBy(side).count())
+        partners = candidates.groupBy(side).count()
+        pairs = join_salted(pairs, content, [side], "inner", spread_by=other, counts=partners)
     pairs = pairs.selectExpr("left = right", "left_sets", "right_sets")
     derive = partial(_derive_answers, similarity.ratio)
     return settle(map_batches(pairs, derive, "set_id long, reaches long, matches long"))

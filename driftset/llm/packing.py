@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from driftset.llm.packing_plan import Layout, plan_layouts
 from driftset.llm.steps import settle
 from driftset.llm.tokens import ID_BYTES
-from driftset.operators.joins import measured
 from driftset.runtime import task_count
 
 _SHARDS_PER_TASK = 4
@@ -57,7 +56,7 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, depth: int = 3) -> DataFr
             "first_offset + (rank - first_rank) % per_sequence * length as offset",
         )
     )
-    return stored.join(measured(places), "number").select("piece.*", "sequence_id", "offset")
+    return stored.join(places, "number").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:

@@ -34,13 +34,13 @@ def row_key(*columns: str) -> Column:
     return F.xxhash64(*(part for name in columns for part in (F.col(name), F.isnull(name))))
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Compute ``rows`` into a table in the shared scratch space and free its shuffle files.
 
     A job of many steps then needs local disk for its largest shuffle, not for all of them.
     """
     with configured(rows.sparkSession, _FREE_SHUFFLES):
-        return materialise(rows)
+        return materialise(rows, scratch)
 
 
 class Log:

@@ -6,8 +6,9 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 from pathlib import Path
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -19,8 +20,9 @@ from driftset.runtime import on_all_cores
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# About 70 MB per task.
-_REMEMBERED_WORDS = 500_000
+# About 180 MB per Python worker.
+_REMEMBERED_WORDS = 1_300_000
+_LONGEST_REMEMBERED = 32
 # Latin, Greek and Cyrillic end here. No two of their letters combine when text is normalised.
 _ALPHABETS_END = 0x0530
 _PROBE = "It's 3:15 o'clock,  Mr. Müller!\n\n\tÉté; ΟΔΟΣ? дом... x_1 <a> well-known 東京 \r\n"
@@ -44,8 +46,9 @@ class Encoder(dict):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._merge = tokenizer.model.tokenize
+        self._model = tokenizer.model
         self._spelling = dict(self._spelled_letters())
+        self._spells_ascii_as_is = all(self._spelling.get(ord(c)) == c for c in ascii_lowercase)
         letters = "".join(map(chr, self._spelling))
         self._plain_word = re.compile(f"([{letters}]+)([.,;:!?]*)" if letters else "(?!)")
         self._by_word = self._encode_words(_PROBE.encode()) == self._encode_whole(_PROBE)
@@ -61,6 +64,9 @@ class Encoder(dict):
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _merged(self, spelled: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(spelled)]).tobytes()
+
     def _spelled_letters(self) -> Iterator[tuple[int, str]]:
         """How each letter inside a word reaches the model, so that words can go to it directly."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -68,31 +74,37 @@ class Encoder(dict):
         if splitter is None or any(token.content.isalpha() for token in added):
             return
         for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
-            word = f"a{letter}a"
-            parts = splitter.pre_tokenize_str(normalizer.normalize_str(word) if normalizer else word)
+            word = normalizer.normalize_str(f"a{letter}a") if normalizer else f"a{letter}a"
+            parts = splitter.pre_tokenize_str(word)
             if len(parts) == 1 and parts[0][0][0] == parts[0][0][-1] == "a":
                 yield ord(letter), parts[0][0][1:-1]
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if not (plain := self._plain_word.fullmatch(text)):
+        if self._spells_ascii_as_is and word.isalpha() and word.islower():
+            ids = self._merged(text)
+        elif not (plain := self._plain_word.fullmatch(text)):
             ids = self._encode_whole(text)
         elif plain[2]:
             ids = self[plain[1].encode()] + self[plain[2].encode()]
         else:
-            tokens = self._merge(text.translate(self._spelling))
-            ids = array("I", [token.id for token in tokens]).tobytes()
+            ids = self._merged(text.translate(self._spelling))
         if len(self) >= _REMEMBERED_WORDS:
             self.clear()
-        self[word] = ids
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def _encoder_of_worker(definition: str) -> Encoder:
+    """Spark reuses a Python worker from task to task, and with it the words that it has met."""
+    return Encoder(definition)
+
+
 def _cut(definition: str, window: int, end_id: int, documents: Iterable[tuple]) -> Iterator[tuple]:
-    encoder, end = None, array("I", [end_id]).tobytes()
+    encoder, end = _encoder_of_worker(definition), array("I", [end_id]).tobytes()
     for doc_id, text in documents:
-        if encoder is None:
-            encoder = Encoder(definition)
         ids = encoder.encode(text) + end
         count = len(ids) // ID_BYTES
         for start in range(0, count, window):
