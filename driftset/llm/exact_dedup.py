@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from driftset.llm.steps import Log, settle, text_or_empty
+from driftset.llm.steps import Log, scanned_table, settle, text_or_empty
 from driftset.operators.joins import join_salted, measured
 from driftset.runtime import configured, run_folder
 from driftset.sources.folders import Folder
@@ -216,10 +216,13 @@ def _decide(members: DataFrame) -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame) -> DataFrame:
     """Keep one row of each text, with all its columns, by the rules of :class:`DuplicateStream`.
 
-    The rows are first written to scratch space, as a stream needs files to follow.
+    A stream needs files to follow. A plain scan of a Parquet folder is followed where it lies,
+    so that folder must not change meanwhile; any other rows are first written to scratch space.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "duplicates")
-    documents.write.parquet((folder / "documents").uri)
-    stream = DuplicateStream(spark, folder / "documents", folder / "stream")
+    if (table := scanned_table(documents)) is None:
+        table = folder / "documents"
+        documents.write.parquet(table.uri)
+    stream = DuplicateStream(spark, table, folder / "stream")
     return stream.kept_rows(stream.catch_up())

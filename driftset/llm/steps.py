@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
+from fnmatch import fnmatchcase
+from urllib.parse import unquote
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -43,6 +47,23 @@ def settle(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
         return materialise(rows, scratch)
 
 
+def scanned_table(rows: DataFrame) -> Folder | None:
+    """The folder of Parquet parts of which ``rows`` is a plain and up-to-date scan, if any."""
+    files = set(rows.inputFiles())
+    parent, _, name = unquote(min(files, default="")).rpartition("/")
+    if not fnmatchcase(name, "part-*.parquet"):
+        return None
+    table = Folder(parent)
+    # Spark takes two scans for the same only if their paths are spelled alike.
+    for spelling in {table.pattern, table.pattern.removeprefix("file://")}:
+        # Without its scheme a path leads to the default file system, which need not have it.
+        with suppress(AnalysisException):
+            scan = rows.sparkSession.read.parquet(spelling)
+            if scan.sameSemantics(rows) and scan.schema == rows.schema:
+                return table if set(scan.inputFiles()) == files else None
+    return None
+
+
 class Log:
     """A table that only grows, and whose rows mean the same if a retry adds them twice."""
 

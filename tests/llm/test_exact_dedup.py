@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftset.llm import queries, sql
 from driftset.llm.exact_dedup import DuplicateStream, drop_exact_duplicates, normalised
-from driftset.llm.steps import Log
+from driftset.llm.steps import Log, scanned_table, settle
 from driftset.sources.folders import Folder
 from tests.llm.corpora import ODD_ROWS, add_file, assert_matches_sql, documents, odd_documents
 from tests.support import files_below, rows_of, table
@@ -97,3 +97,33 @@ def test_odd_rows_leave_one_of_each_text_with_all_its_columns(spark):
     digests = {(i, hashlib.md5((text or "").encode()).hexdigest()) for i, text, *_ in survivors}
     found = rows_of(kept, "doc_id", "md5(coalesce(text, ''))")
     assert len(found) == len(digests) and set(found) == digests
+
+
+def test_a_stored_table_is_deduplicated_where_it_lies(spark, tmp_path):
+    stored = Folder(tmp_path / "a, [b] 100%")
+    documents(spark, [(1, "a b"), (2, "a  b"), (3, "c")]).write.parquet(stored.uri)
+    given, before = spark.read.parquet(stored.pattern), files_below(stored)
+    kept = drop_exact_duplicates(given)
+    assert rows_of(kept, "doc_id") == [(1,), (3,)]
+    assert set(given.inputFiles()) <= set(kept.inputFiles()) and files_below(stored) == before
+
+
+def test_only_a_whole_and_current_scan_stands_for_its_folder(spark, tmp_path):
+    path, rows = str(tmp_path / "stored"), documents(spark, [(1, "a"), (2, "b")])
+    rows.write.parquet(path)
+    scan = spark.read.parquet(path)
+    assert scanned_table(scan).path == path and scanned_table(settle(rows)) is not None
+    altered = [
+        rows,
+        scan.where("doc_id > 1"),
+        scan.limit(1),
+        scan.union(scan),
+        scan.select("doc_id", "text"),
+        scan.withColumn("text", F.upper("text")),
+        scan.toDF("doc_id", "lang", "text", "source", "n_chars"),
+        spark.read.schema("doc_id long, text string").parquet(path),
+        spark.read.parquet(scan.inputFiles()[0]),
+    ]
+    assert [scanned_table(other) for other in altered] == [None] * len(altered)
+    rows.write.mode("append").parquet(path)
+    assert scanned_table(scan) is None
