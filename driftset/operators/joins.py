@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -111,7 +112,7 @@ def join_salted(
     """Shuffle-join ``rows`` to a table of any size that has few rows per key.
 
     The most frequent keys of ``rows``, null included, are found first. Their rows are dealt out
-    over all tasks by the column ``spread_by``, and only their partners in ``other`` are copied to
+    over the tasks by the column ``spread_by``, and only their partners in ``other`` are copied to
     each. There are as many such keys as tasks, so no other key holds more than one task's share.
     A stream cannot be counted in advance, so each of its keys is dealt out over a few tasks.
 
@@ -133,13 +134,21 @@ def join_salted(
 
 
 def _salts_by_key(counts: DataFrame, keys: Sequence[str]) -> str | None:
-    """SQL for the number of salts that a row's key gets, or ``None`` if no key is hot."""
+    """SQL for the number of salts that a row's key gets, or ``None`` if no key is hot.
+
+    The hot keys share the salts by their rows, to within a factor of two. The copies of their
+    partners are therefore a few per task in all, however many keys are hot.
+    """
     tasks = task_count(counts.sparkSession)
-    salts = _SALTS_PER_TASK * tasks
     key_hash = "xxhash64({})".format(", ".join(f"cast({key} as string)" for key in keys))
     frequent = counts.where(F.col("count") > _HOT_KEY_ROWS).selectExpr(key_hash, "count")
-    hot = [f"{key}L" for key, _ in frequent.orderBy(F.desc("count")).take(tasks)]
-    return f"if({key_hash} in ({', '.join(hot)}), {salts}L, 1L)" if hot else None
+    hot = frequent.orderBy(F.desc("count")).take(tasks)
+    hot_rows, by_salts = sum(count for _, count in hot), defaultdict(list)
+    for key, count in hot:
+        halvings = (hot_rows // count).bit_length() - 1
+        by_salts[max((_SALTS_PER_TASK * tasks) >> halvings, 1)].append(f"{key}L")
+    cases = (f"when {key_hash} in ({', '.join(some)}) then {n}L" for n, some in by_salts.items())
+    return f"(case {' '.join(cases)} else 1L end)" if hot else None
 
 
 def stack_by_name(tables: Iterable[DataFrame]) -> DataFrame:

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from driftset.operators import joins
 from driftset.operators.joins import BROADCAST_BYTES, Lookup, join_salted, stack_by_name
 from driftset.operators.objects import in_samples
 from driftset.runtime import configured
@@ -91,3 +92,19 @@ def test_a_large_lookup_on_a_stream_is_salted(spark, skewed, names, folder):
 def test_stacking_matches_columns_by_name_and_keeps_repeats(spark):
     first, second = table(spark, "a int, b int", [(1, 2)]), table(spark, "c int, a int", [(3, 4)])
     assert rows_of(stack_by_name([first, second, first])) == [(1, 2, None)] * 2 + [(4, None, 3)]
+
+
+def test_many_hot_keys_share_the_salts_by_their_rows(spark):
+    counts = spark.range(500).selectExpr("id as key", "if(id = 0, 1000000, 2000) as count")
+    with configured(spark, {"spark.sql.shuffle.partitions": "500"}):
+        rule = joins._salts_by_key(counts, ["key"])
+    hottest, *others = (salts for _, salts in rows_of(counts, "key", rule))
+    assert hottest >= 4 * 500 and min(others) > 1
+    assert hottest + sum(others) <= 16 * 500
+
+
+def test_keys_with_different_numbers_of_salts_each_find_their_partner_once(spark):
+    rows = spark.range(20_000).selectExpr("id as objid", "nullif(int(log2(id + 1)), 12) as key")
+    partners = spark.range(14).selectExpr("int(id) as key", "-id as partner")
+    joined = joins.join_salted(rows, partners, ["key"])
+    assert rows_of(joined) == rows_of(rows.join(partners, "key", "left"))
