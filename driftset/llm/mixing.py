@@ -97,12 +97,23 @@ def _sum_before(name: str, group: list[str], *order: Column | str) -> Column:
     return F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(name)
 
 
+def _keys() -> list[Column]:
+    return [row_key(*_IDENTITY).alias("row"), row_key("source").alias("origin")]
+
+
+def _block(seed: int) -> Column:
+    return F.pmod(F.xxhash64("row", F.lit(seed)), "blocks")
+
+
+def _turn(seed: int) -> Column:
+    """What orders the blocks of a source in an epoch."""
+    return F.xxhash64("origin", "epoch", "block", F.lit(seed))
+
+
 def _draws(documents: DataFrame, settings: MixSettings, tokens: Column | None) -> DataFrame:
     """One row each time that a distinct row is drawn, together with its ``count`` repeats."""
-    seed = F.lit(settings.seed)
     counted = documents.select(
-        row_key(*_IDENTITY).alias("row"),
-        row_key("source").alias("origin"),
+        *_keys(),
         "doc_id",
         "source",
         F.greatest(word_count() if tokens is None else tokens, F.lit(1))
@@ -116,15 +127,14 @@ def _draws(documents: DataFrame, settings: MixSettings, tokens: Column | None) -
     )
     sources = measured(source_budgets(sizes, settings))
     rows = join_salted(rows, sources, ["origin"], "inner", spread_by="row")
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("row", seed), "blocks"))
+    rows = rows.withColumn("block", _block(settings.seed))
 
     blocks = (
         rows.groupBy("origin", "source_tokens", "budget", "block")
         .agg(F.sum("cost").alias("cost"))
         .withColumn("epoch", F.expr("explode(sequence(0L, budget div source_tokens))"))
     )
-    permutation = F.xxhash64("origin", "epoch", "block", seed)
-    in_epoch = _sum_before("cost", ["origin", "epoch"], permutation, "block")
+    in_epoch = _sum_before("cost", ["origin", "epoch"], _turn(settings.seed), "block")
     block_start = F.col("epoch") * F.col("source_tokens") + in_epoch
     blocks = blocks.withColumn("block_start", block_start).where("block_start < budget")
 
@@ -162,8 +172,19 @@ def mix_schedule(
 def mix_documents(
     documents: DataFrame, settings: MixSettings = MixSettings(), tokens: Column | None = None
 ) -> DataFrame:
-    """Each document, with all its columns, as often as :func:`mix_schedule` draws it."""
-    times = _draws(documents, settings, tokens).groupBy("row").agg(F.max("epoch").alias("last"))
-    keyed = documents.select(row_key(*_IDENTITY).alias("row"), F.struct("*").alias("document"))
-    drawn = keyed.join(measured(times), "row")
-    return drawn.withColumn("epoch", F.expr("explode(sequence(0L, last))")).select("document.*")
+    """Each document, with all its columns, as often as :func:`mix_schedule` draws it.
+
+    A document's place in its source's order follows from hashes, so it only needs to know the
+    place at which that source ends. The texts meet one row per source and need no shuffle.
+    """
+    place = F.struct("epoch", _turn(settings.seed).alias("turn"), "block", "row")
+    draws = _draws(documents, settings, tokens)
+    ends = measured(draws.groupBy("origin", "blocks").agg(F.max(place).alias("last")))
+    keyed = documents.select(*_keys(), F.struct("*").alias("document"))
+    return (
+        join_salted(keyed, ends, ["origin"], "inner", spread_by="row")
+        .withColumn("block", _block(settings.seed))
+        .withColumn("epoch", F.expr("explode(sequence(0L, last.epoch))"))
+        .where(place <= F.col("last"))
+        .select("document.*")
+    )
