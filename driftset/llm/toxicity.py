@@ -14,19 +14,20 @@ text around an insult can dilute it.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftset.batches import map_batches
 from driftset.llm.hashing import distinct, find, gram_hashes, word_hashes
 from driftset.llm.learning import SparseRows, fetch_in_order, sigmoid, training_sample
 from driftset.llm.steps import settle, text_bytes, with_text_columns
+from driftset.operators.joins import Lookup
 from driftset.runtime import on_all_cores
 
 _GRAM_BYTES = (4, 5, 6)
@@ -81,7 +82,8 @@ class ToxicityModel:
 
         Args:
             prior: The share of toxic texts among the documents.
-            examples: The bound on the confirmed and on the unlabelled documents that are used.
+            examples: The bound on the confirmed cases, and on the unlabelled documents to which the
+                weights are fitted. Cues are chosen by their counts in all documents.
             max_cues: The bound on the size of the model.
         """
         if not 0 <= prior <= 1:
@@ -94,7 +96,8 @@ class ToxicityModel:
         if len(sizes) < 2 or not prior:
             return cls(np.empty(0, np.int64), np.empty(0))
 
-        cues, precisions = _choose_cues(sample, prior * sizes[False] / sizes[True], prior, max_cues)
+        counts, n_texts = _count_in_corpus(_candidates(sample.where("label"), prior), documents)
+        cues, precisions = _choose_cues(counts, prior * n_texts / sizes[True], prior, max_cues)
         found = with_text_columns(sample, partial(_cues_in, cues), "cues array<long>")
         table = fetch_in_order(found)
         features, is_confirmed = SparseRows.from_arrow(table["cues"]), table["label"].to_numpy()
@@ -126,28 +129,70 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(settle(firsts)), ["label", "rank"])
 
 
+def _with_shares(documents: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``text`` with the ``share`` that makes its copies count once, and the sum of the shares.
+
+    One text stands for all that share its MinHash, and the rows that hold it divide a share of 1
+    among them. Only hashes are shuffled to find it.
+    """
+    texts = on_all_cores(documents.select(F.xxhash64("doc_id").alias("draw"), text_bytes()))
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    signed = settle(with_text_columns(texts, _signatures, "signature long").drop("text"))
+    groups = signed.groupBy(F.coalesce("signature", "digest"))
+    firsts = groups.agg(F.min(F.struct("draw", "digest"))["digest"].alias("digest"))
+    firsts = firsts.select("digest", F.lit(1).alias("stands"))
+    repeats = signed.groupBy("digest").count().join(firsts, "digest", "left")
+    shares = repeats.selectExpr("digest", "coalesce(stands, 0) / count as share")
+    shared = Lookup(shares.where("share < 1"), ["digest"]).join_to(texts, spread_by="draw")
+    return shared.select("text", "share").fillna({"share": 1}).where("share > 0"), firsts.count()
+
+
 def _count_grams(batch: pa.RecordBatch) -> Iterator[dict]:
-    for label in (False, True):
-        texts = batch["text"].filter(batch["label"].to_numpy(zero_copy_only=False) == label)
-        for start in range(0, len(texts), 1000):
-            grams = [word_grams(text.as_py()) for text in texts[start : start + 1000]]
-            grams, counts = np.unique(np.concatenate(grams), return_counts=True)
-            yield {"gram": grams, "cases": counts * label, "unlabelled": counts * (not label)}
+    for start in range(0, len(batch), 1000):
+        grams = [word_grams(text.as_py()) for text in batch["text"][start : start + 1000]]
+        grams, counts = np.unique(np.concatenate(grams), return_counts=True)
+        yield {"gram": grams, "cases": counts}
+
+
+def _evidence(precision: Column, prior: float) -> Column:
+    return F.col("cases") * F.log(precision / prior)
+
+
+def _candidates(cases: DataFrame, prior: float) -> DataFrame:
+    """Each ``gram`` that is in enough ``cases`` to be a cue if no harmless text holds it."""
+    counts = map_batches(cases.select(text_bytes()), _count_grams, "gram long, cases long")
+    counts = counts.groupBy("gram").agg(F.sum("cases").alias("cases"))
+    return settle(counts.where(_evidence(F.lit(1.0), prior) >= _MIN_EVIDENCE))
+
+
+def _sum_shares(grams: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each of the ascending ``grams`` that a task meets, the shares of the texts with it."""
+    sums = np.zeros(len(grams))
+    for batch in batches:
+        for text, share in zip(batch["text"], batch["share"].to_pylist()):
+            sums[find(word_grams(text.as_py()), grams)[1]] += share
+    yield pa.record_batch({"gram": grams[sums > 0], "share": sums[sums > 0]})
+
+
+def _count_in_corpus(candidates: DataFrame, documents: DataFrame) -> tuple[DataFrame, int]:
+    """Add how many ``unlabelled`` texts hold each candidate, and count the texts; copies once."""
+    grams = np.sort(candidates.select("gram").toArrow()["gram"].to_numpy())
+    texts, n_texts = _with_shares(documents)
+    sums = texts.mapInArrow(partial(_sum_shares, grams), "gram long, share double")
+    counts = sums.groupBy("gram").agg(F.round(F.sum("share")).alias("unlabelled"))
+    return candidates.join(counts, "gram", "left").fillna({"unlabelled": 0}), n_texts
 
 
 def _choose_cues(
-    sample: DataFrame, per_case: float, prior: float, max_cues: int
+    counts: DataFrame, per_case: float, prior: float, max_cues: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams with the strongest evidence, and the share of their texts that seems toxic.
 
     Args:
         per_case: The number of toxic unlabelled texts to expect for each confirmed case.
     """
-    schema = "gram long, cases long, unlabelled long"
-    counts = map_batches(sample.select("label", text_bytes()), _count_grams, schema)
-    counts = counts.groupBy("gram").sum("cases", "unlabelled").toDF("gram", "cases", "unlabelled")
     precision = F.least(F.col("cases") * per_case / (F.col("unlabelled") + per_case), F.lit(1.0))
-    evidence = F.col("cases") * F.log(precision / prior)
+    evidence = _evidence(precision, prior)
     likely = counts.where((precision >= _MIN_PRECISION) & (evidence >= _MIN_EVIDENCE))
     best = likely.orderBy(evidence.desc(), "gram").limit(max_cues).select("gram", precision)
     cues, precisions = best.toArrow().sort_by("gram").columns

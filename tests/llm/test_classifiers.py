@@ -2,16 +2,19 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftset.llm import language, queries
+from driftset.llm import language, queries, toxicity
 from driftset.llm.language import LanguageModel
 from driftset.llm.learning import SparseRows, training_sample
 from driftset.llm.quality import QualityModel, ordinal_loss
-from driftset.llm.toxicity import ToxicityModel, minimise_risk
+from driftset.llm.toxicity import ToxicityModel, minimise_risk, word_grams
+from driftset.operators.joins import BROADCAST_BYTES
+from driftset.runtime import configured
 from tests.llm.corpora import LONG_TEXT, documents, numbered, odd_documents, prose, read_rows
 from tests.support import plan_of, rows_of, table
 
@@ -162,6 +165,36 @@ def test_toxicity_is_learned_although_most_toxic_texts_are_unlabelled(spark):
     assert model.score(corpus.limit(0)).collect() == []
 
 
+def test_harmless_words_that_the_sample_misses_do_not_become_cues(spark):
+    size, examples, harmless = 6_000, 100, "jynx whelk"
+    ids = spark.range(size).selectExpr("id as doc_id", "string(id) as text")
+    sample = training_sample(ids, ids.select("doc_id", F.lit(False)), examples)
+    unsampled = sorted(set(range(size)) - {int(row.text) for row in sample.collect()})
+    cases = [i for i in unsampled if i % 5 == 0][:examples]
+    holders = {*cases[:8], *[i for i in unsampled if i % 5][:300]}
+    corpus = numbered(spark, (f"{insulting(i)} {harmless * (i in holders)}" for i in range(size)))
+    model = ToxicityModel.fit(corpus, ids.where(F.col("doc_id").isin(cases)), 0.2, examples)
+    unseen = numbered(spark, (f"{insulting(size + i)} {harmless}" for i in range(100)))
+    flagged = rows_of(model.score(unseen), "doc_id", "score >= 0.5")
+    assert flagged == [(i, i % 5 == 0) for i in range(100)]
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: "0"}])
+def test_candidates_are_counted_in_every_text_and_in_copies_once(spark, settings):
+    texts = [*map(prose, range(40)), "two words", ""]
+    copies = [(0, texts[0])] * 6 + [(50, texts[1]), (51, texts[1].upper()), (52, "two words")]
+    odd = [(None, prose(40)), (3, prose(41)), (53, None)]
+    corpus = documents(spark, [*enumerate(texts), *copies, *odd]).repartition(5)
+    texts += [prose(40), prose(41)]
+    expected = Counter(gram for text in texts for gram in word_grams(text.encode()).tolist())
+    grams = word_grams(f"{texts[0]} {texts[1]} {texts[-2]} {texts[-1]} two absent".encode())
+    candidates = table(spark, "gram long", [(gram,) for gram in grams.tolist()])
+    with configured(spark, settings):
+        counts, n_texts = toxicity._count_in_corpus(candidates, corpus)
+        assert dict(counts.collect()) == {gram: expected[gram] for gram in grams.tolist()}
+    assert n_texts == len(texts)
+
+
 def test_the_prior_decides_whether_an_uncertain_cue_is_enough():
     # The cue is in every confirmed case and in 30 of 100 unlabelled texts.
     features = SparseRows.stack([np.array([0])] * 80 + [np.array([], int)] * 70)
