@@ -56,14 +56,21 @@ class Stock:
 def plan_layouts(histogram: Mapping[int, int], window: int, depth: int = 3) -> list[Layout]:
     """Give every piece of the histogram a place in a sequence of at most ``window`` tokens.
 
+    The plan is solved against the whole histogram. Squared errors can spend every partner on one
+    dominant length whose surplus could pack itself, so a second plan leaves such surpluses to the
+    greedy pass. That one is taken only if it needs fewer sequences.
+
     Args:
         depth: The most pieces in a combination that the solver considers. What those leave over,
             mostly short pieces, is packed greedily to any depth.
     """
     if not all(1 <= (length or 0) <= window for length in histogram):
         raise ValueError(f"every piece must have between 1 and {window} tokens")
-    stock = Stock(histogram)
-    return [*solved_layouts(stock, window, depth), *greedy_layouts(stock, window)]
+    plans = []
+    for clip in (False, True):
+        stock = Stock(histogram)
+        plans.append([*solved_layouts(stock, window, depth, clip), *greedy_layouts(stock, window)])
+    return min(plans, key=lambda plan: sum(layout.repeats for layout in plan))
 
 
 def combinations(total: int, depth: int, largest: int) -> Iterator[tuple[int, ...]]:
@@ -76,15 +83,19 @@ def combinations(total: int, depth: int, largest: int) -> Iterator[tuple[int, ..
                 yield part, *rest
 
 
-def solved_layouts(stock: Stock, window: int, depth: int) -> Iterator[Layout]:
-    """Take from ``stock`` the shallow combinations that together match it best."""
+def solved_layouts(stock: Stock, window: int, depth: int, clip: bool = False) -> Iterator[Layout]:
+    """Take from ``stock`` the shallow combinations that together match it best.
+
+    Args:
+        clip: Match no more pieces of a class of lengths than three times the mean count.
+    """
     unit = -(-window // _CLASSES)
     classes = window // unit
     demand = np.zeros(classes + 1)
     for length, count in stock.counts.items():
         demand[min(-(-length // unit), classes)] += count
-    # Squared errors would spend every partner on one dominant length; its surplus can pack itself.
-    demand = np.minimum(demand, 3 * demand.sum() / max(np.count_nonzero(demand), 1))
+    if clip:
+        demand = np.minimum(demand, 3 * demand.sum() / max(np.count_nonzero(demand), 1))
 
     mixes = np.array(list(combinations(classes, depth, classes)))
     mixes = mixes[((mixes == 0) | (demand[mixes] > 0)).all(axis=1)]

@@ -75,6 +75,12 @@ def test_solved_combinations_fill_windows_that_greed_cannot():
     assert sum(layout.repeats for layout in greedy) > 1_150_000
 
 
+def test_frequent_lengths_that_fit_together_are_solved_in_full_among_rare_ones():
+    histogram = Counter(range(1, 65)) + Counter({24: 100_000, 20: 200_000})
+    sequences = sum(layout.repeats for layout in packing_plan.plan_layouts(histogram, 64))
+    assert sum(histogram.elements()) > 0.999 * 64 * sequences
+
+
 @given(st.sampled_from([1, 7, 64, 1031]), st.data())
 @settings(deadline=None, max_examples=40)
 def test_a_plan_places_every_piece_once(window, data):
