@@ -66,12 +66,16 @@ def within_memory(
 
 
 def _each_row(folder: Folder, action: Callable[..., Any], *columns: pa.Array) -> list[Any]:
+    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
+    return _each(folder, action, rows)
+
+
+def _each(folder: Folder, action: Callable[..., Any], rows: Iterable[tuple]) -> list[Any]:
     """Apply ``action`` to each row; a row with a null gives ``None``."""
 
     def apply(row: tuple[Any, ...]) -> Any:
         return None if None in row else action(*row)
 
-    rows = zip(*(column.to_numpy(zero_copy_only=False) for column in columns))
     if folder.is_mounted:
         return [apply(row) for row in rows]
     with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
@@ -109,6 +113,11 @@ def _hash(batch: pa.RecordBatch) -> Columns:
 HASHING = BatchStep(_hash, "sha256 string")
 
 
+def write_each(folder: Folder, files: Iterable[tuple[str, bytes]]) -> None:
+    """Write pairs of path and content that a task holds."""
+    _each(folder, folder.write, files)
+
+
 def writing(folder: Folder, path: str, content: str) -> BatchStep:
     """The step behind :func:`write_files`, to run right after the one that makes the content."""
 

@@ -1,13 +1,16 @@
 """JPEG originals, decoded in the JVM by Spark's image source.
 
 That source reads paths, not columns, and keeps an entry for each file in one process. The files
-are therefore staged by the task that first meets them, and decoded in rounds of bounded size.
+are therefore staged by the task that first meets them, small ones in stacks, and decoded in rounds
+of bounded size.
 """
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Iterator
+from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftset.batches import BatchStep, Columns
+from driftset.batches import BatchStep, Columns, in_groups, map_batches
 from driftset.operators.joins import Lookup
 from driftset.runtime import task_count
-from driftset.sources.files import writing
+from driftset.sources import jpeg_stacks
+from driftset.sources.files import write_each
 from driftset.sources.folders import Folder
 
 # The session setting that bounds the files of one round, and its default.
@@ -27,6 +31,11 @@ _DEFAULT_FILES_PER_ROUND = 100_000
 # The columns that say where a row's JPEG file was staged; null for any other content.
 STAGED_AT = ["_jpeg_folder", "_jpeg_number"]
 
+_PLACE = ", ".join(f"{name} bigint" for name in STAGED_AT)
+_IMAGE = "image struct<height: int, width: int, channels: int, data: binary>"
+_DECODED = f"{_PLACE}, {_IMAGE}"
+_BATCH_BYTES = 4 << 20
+
 # The JPEG markers that open a file, open a scan and end a file.
 _START, _SCAN, _END = b"\xff\xd8", b"\xff\xda", b"\xff\xd9"
 
@@ -41,20 +50,18 @@ def _is_jpeg(content: bytes) -> bool:
 
 def staging_jpegs(staging: Folder) -> BatchStep:
     """Writes the whole JPEG files among each batch's ``content`` to a folder of the batch's own."""
-    write = writing(staging, "path", "content").compute
 
     def stage(batch: pa.RecordBatch) -> Columns:
         contents = batch["content"].to_numpy(zero_copy_only=False)
         is_jpeg = np.array([_is_jpeg(content or b"") for content in contents])
         # Folders sort by task, so that the rows of a round lie together in the stored table.
         folder = TaskContext.get().partitionId() << 40 | secrets.randbits(40)
-        if is_jpeg.any():
-            paths = [f"{folder}/{number}" for number in np.flatnonzero(is_jpeg)]
-            write(pa.record_batch({"path": paths, "content": batch["content"].filter(is_jpeg)}))
+        jpegs = {number: contents[number] for number in np.flatnonzero(is_jpeg).tolist()}
+        write_each(staging / str(folder), jpeg_stacks.stacked(jpegs))
         places = np.full(len(batch), folder), np.arange(len(batch))
         return {name: pa.array(place, mask=~is_jpeg) for name, place in zip(STAGED_AT, places)}
 
-    return BatchStep(stage, ", ".join(f"{name} bigint" for name in STAGED_AT))
+    return BatchStep(stage, _PLACE)
 
 
 def decoded_rounds(rows: DataFrame, staging: Folder) -> Iterator[DataFrame]:
@@ -62,20 +69,49 @@ def decoded_rounds(rows: DataFrame, staging: Folder) -> Iterator[DataFrame]:
 
     Colours come as blue, green, red; :data:`RED_FIRST` puts them in order. The few columns of a
     round's rows are broadcast to its pictures, so no pixels are shuffled.
+
+    Compute each table before asking for the next. Only that shows which stacks a damaged file has
+    spoilt, and the files of those then follow, decoded one by one.
     """
     spark = rows.sparkSession
-    reader = spark.read.format("image")
-    place = (f"bigint(split_part(origin, '/', {at})) as {n}" for at, n in enumerate(STAGED_AT, -2))
-    columns = [
-        *place,
-        "if(height > 0, struct(height, width, nChannels as channels, data), null) as image",
-    ]
     for folders in _rounds(rows):
-        files = reader.load([(staging / str(folder)).pattern for folder in folders])
-        # The source reckons megabytes for opening a file and would make a task of every few dozen.
-        decoded = files.coalesce(task_count(spark)).select("image.*").selectExpr(*columns)
-        own = rows.where(F.col(STAGED_AT[0]).between(folders[0], folders[-1]))
-        yield Lookup(own, STAGED_AT).join_to(decoded, "inner", STAGED_AT[1]).drop(*STAGED_AT)
+        own = Lookup(rows.where(F.col(STAGED_AT[0]).between(folders[0], folders[-1])), STAGED_AT)
+        spoilt = staging / f"spoilt-{folders[0]}"
+        for root in (staging, spoilt):
+            if filled := [root / str(name) for name in folders if (root / str(name)).exists()]:
+                files = spark.read.format("image").load([folder.pattern for folder in filled])
+                # The source reckons megabytes for opening a file and makes a task of a few dozen.
+                files = files.coalesce(4 * task_count(spark)).select("image.*")
+                decoded = map_batches(files, partial(_unstack, staging, spoilt), _DECODED)
+                yield own.join_to(decoded, "inner", STAGED_AT[1]).drop(*STAGED_AT)
+
+
+def _unstack(staging: Folder, spoilt: Folder, files: pa.RecordBatch) -> Iterator[Columns]:
+    def size_of(row: tuple) -> int:
+        return len(row[-1][-1]) if row[-1] else 0
+
+    decoded = (file.as_py() for file in files.to_struct_array())
+    rows = (row for file in decoded for row in _pictures(staging, spoilt, file))
+    for some in in_groups(rows, size_of, _BATCH_BYTES):
+        yield dict(zip([*STAGED_AT, "image"], zip(*some)))
+
+
+def _pictures(staging: Folder, spoilt: Folder, file: dict) -> Iterator[tuple]:
+    """The pictures in a decoded file. A stack that failed is taken apart into ``spoilt``."""
+    *_, folder, name = file["origin"].split("/")
+    image = height, width, channels, data = itemgetter("height", "width", "nChannels", "data")(file)
+    if not name.endswith(jpeg_stacks.SUFFIX):
+        yield int(folder), int(name), image if height > 0 else None
+        return
+    strips = jpeg_stacks.strips_of(staging.read(f"{folder}/{name}"))
+    if height <= 0:
+        for strip in strips:
+            spoilt.write(f"{folder}/{strip.number}", strip.content)
+        return
+    bands = np.frombuffer(data, np.uint8).reshape(len(strips), -1, width, channels)
+    for strip, band in zip(strips, bands):
+        values = band[: strip.height, : strip.width].tobytes()
+        yield int(folder), strip.number, (strip.height, strip.width, channels, values)
 
 
 def _rounds(rows: DataFrame) -> Iterator[list[int]]:
@@ -101,6 +137,4 @@ def _red_first(batch: pa.RecordBatch) -> Columns:
     return {"image": pa.StructArray.from_arrays([*shape, turned], fields=batch["image"].type)}
 
 
-RED_FIRST = BatchStep(
-    _red_first, "image struct<height: int, width: int, channels: int, data: binary>"
-)
+RED_FIRST = BatchStep(_red_first, _IMAGE)

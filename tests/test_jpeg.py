@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from driftset.batches import apply_steps
 from driftset.operators.reconcile import image_manifest
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
@@ -9,7 +10,7 @@ from driftset.plans.projects import build_project_datasets
 from driftset.queries import images, streams
 from driftset.runtime import configured
 from driftset.settings import ImageSettings
-from driftset.sources import jpeg
+from driftset.sources import jpeg, jpeg_stacks
 from tests.by_hand import png_file
 from tests.small_catalogue import VAULT, small_catalogue
 from tests.support import files_below, make_catalogue, rows_of, table, vault_of
@@ -110,6 +111,53 @@ def test_several_small_rounds_equal_one_large_one(spark, monkeypatch):
     assert sum(sizes) == 12 and max(sizes) <= 5
 
 
+def progressive_file(spark, picture) -> bytes:
+    java = spark.sparkContext._jvm
+    image_io, output = java.javax.imageio.ImageIO, java.java.io.ByteArrayOutputStream()
+    image = image_io.read(java.java.io.ByteArrayInputStream(png_file(picture)))
+    writer = image_io.getImageWritersByFormatName("jpeg").next()
+    options, stream = writer.getDefaultWriteParam(), image_io.createImageOutputStream(output)
+    options.setProgressiveMode(java.javax.imageio.ImageWriteParam.MODE_DEFAULT)
+    writer.setOutput(stream)
+    writer.write(None, java.javax.imageio.IIOImage(image, None, None), options)
+    stream.close()
+    return bytes(output.toByteArray())
+
+
+def with_colour_profile(spark, content: bytes) -> bytes:
+    colour = spark.sparkContext._jvm.java.awt.color
+    profile = colour.ICC_Profile.getInstance(colour.ColorSpace.CS_LINEAR_RGB).getData()
+    body = b"ICC_PROFILE\0\1\1" + bytes(profile)
+    return content[:20] + b"\xff\xe2" + (len(body) + 2).to_bytes(2) + body + content[20:]
+
+
+def test_small_files_are_staged_in_stacks_and_decode_as_they_do_alone(spark, folder):
+    noise = np.random.default_rng(0)
+    pictures = [noise.integers(0, 256, (33 + i, 44 - i, n)) for i in range(5) for n in (1, 3)]
+    contents = [encode(spark, p) for p in pictures for encode in (jpeg_file, progressive_file)]
+    contents += [with_colour_profile(spark, content) for content in (contents[2], contents[6])]
+    # Made-up files, two damaged on purpose: one lacks its tables and one has an impossible table.
+    sound = jpeg_file(spark, square([55]))
+    contents += [sound, sound.replace(b"\xff\xdb", b"\xff\xfe")]
+    contents += [sound.replace(b"\0\1\5\1", b"\5\1\0\1", 1)]
+
+    alone, staging = folder / "alone", folder / "staging"
+    for number, content in enumerate(contents):
+        alone.write(str(number), content)
+    expected = rows_of(
+        spark.read.format("image").load(alone.pattern).select("image.*"),
+        "int(split_part(origin, '/', -1))",
+        "if(height > 0, struct(height, width, nChannels, data), null)",
+    )
+    files = table(spark, "number int, content binary", enumerate(contents)).coalesce(1)
+    staged = spark.createDataFrame(apply_steps(files, jpeg.staging_jpegs(staging)).toArrow())
+    stacks = [file for path, file in files_below(staging).items() if path.endswith(".tif")]
+    assert sorted(len(jpeg_stacks.strips_of(stack)) for stack in stacks) == [2, 2, 5, 5, 5, 5]
+    rounds = [rows_of(r, "number", "image") for r in jpeg.decoded_rounds(staged, staging)]
+    assert rounds == [[*expected[:22], expected[23]], [expected[22], expected[24]]]
+    assert [number for number, image in expected if image is None] == [23, 24]
+
+
 @pytest.mark.parametrize("query", [images.measure_colour_images, streams.stream_measure_images])
 def test_queries_over_the_vault_measure_jpeg_files(spark, tmp_path, query):
     file = {"path": "a.jpg", "content": jpeg_file(spark, square([5, 105, 205]))}
