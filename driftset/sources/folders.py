@@ -47,6 +47,21 @@ def _hard_link(existing: str, path: str) -> bool:
     return True
 
 
+def _write_mounted(unfinished: str, path: str, content: bytes) -> None:
+    """Fill a file and then name it, by a link where it can.
+
+    A rename from one folder to another locks the whole file system, so all tasks would take turns.
+    A link locks only the folder that it goes into.
+    """
+    with open(unfinished, "xb") as file:
+        file.write(content)
+    if _hard_link(unfinished, path):
+        os.unlink(unfinished)
+    else:
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        os.replace(unfinished, path)
+
+
 def is_plain(relative: str) -> bool:
     """Whether a relative path stays below its root: no empty, ``.`` or ``..`` component."""
     return _NOT_NAMES.isdisjoint(relative.split("/"))
@@ -139,6 +154,9 @@ class Folder:
     def write(self, relative: str, content: bytes, staging: Folder | None = None) -> None:
         """Write a file so that its final name never shows less than the whole content."""
         filesystem, path = self._locate(relative)
+        if self.is_mounted and staging:
+            _write_mounted(f"{staging.path}/{_random_name(_UNFINISHED)}", path, content)
+            return
         if filesystem.type_name in _OBJECT_STORES:
             opened = filesystem.open_output_stream(path, compression=None)
         else:

@@ -1,5 +1,6 @@
 """What jobs on many files take in disk, memory and file operations."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -71,3 +72,21 @@ def test_new_settings_reuse_the_image_files_that_no_release_shares(
     release = finalise.publish(dataset)
     assert measure(save_particle=False)[0] == whole
     assert files_below(release.folder / "imgs") == cutouts
+
+
+@pytest.mark.parametrize("has_links", [True, False])
+def test_new_files_are_named_by_a_link_where_the_mount_has_links(folder, monkeypatch, has_links):
+    link, linked = os.link, []
+
+    def noted_link(existing, path):
+        if not has_links:
+            raise PermissionError
+        link(existing, path)
+        linked.append(Path(path).read_bytes())
+
+    monkeypatch.setattr(os, "link", noted_link)
+    with folder.staging_near("a/1") as staging:
+        for path, content in [("a/1", b"one"), ("b/2", b"two"), ("a/1", b"again")]:
+            folder.write(path, content, staging)
+        assert files_below(folder) == {"a/1": b"again", "b/2": b"two"}
+    assert linked == [b"one", b"two"] * has_links
