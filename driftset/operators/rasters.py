@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftset.batches import BatchStep, Columns, apply_steps
+from driftset.batches import BatchStep, Columns, apply_steps, in_groups
 from driftset.pixels import png
 from driftset.pixels.mosaic import WHITE, Mosaic, compatible_groups
 from driftset.settings import ImageSettings
@@ -54,19 +55,21 @@ def _image_array(pictures: Sequence[np.ndarray | None]) -> pa.StructArray:
     )
 
 
-def _decode(batch: pa.RecordBatch) -> tuple[list[np.ndarray | None], list[str | None]]:
+def _decode(
+    batch: pa.RecordBatch, at_once: int = _DECODED_PIXELS
+) -> tuple[list[np.ndarray | None], list[str | None]]:
     """The pictures and errors of as many of the first rows as fit in memory together."""
-    contents = batch["content"].to_numpy(zero_copy_only=False)
-    pixels = np.cumsum([png.declared_pixels(content) for content in contents])
-    pictures = png.decode_all(contents[: 1 + np.searchsorted(pixels, _DECODED_PIXELS)])
+    offered = (content.as_py() for content in batch["content"])
+    contents = next(in_groups(offered, png.declared_pixels, at_once))
+    pictures = png.decode_all(contents)
     return pictures, [
         "missing" if content is None else "unreadable" if picture is None else None
         for content, picture in zip(contents, pictures)
     ]
 
 
-def _decode_whole(batch: pa.RecordBatch) -> Columns:
-    pictures, errors = _decode(batch)
+def _decode_whole(batch: pa.RecordBatch, at_once: int) -> Columns:
+    pictures, errors = _decode(batch, at_once)
     return {"image": _image_array(pictures), "error": errors}
 
 
@@ -81,9 +84,14 @@ def _decode_cropped(batch: pa.RecordBatch) -> Columns:
     return {"image": _image_array(pictures), "error": errors}
 
 
-_DECODING = BatchStep(_decode_whole, f"image {IMAGE_TYPE}, error string", drop=["content"])
+def decoding(at_once: int = _DECODED_PIXELS) -> BatchStep:
+    """The step behind :func:`decode_images`, which holds about ``at_once`` pixels at a time."""
+    decode = partial(_decode_whole, at_once=at_once)
+    return BatchStep(decode, f"image {IMAGE_TYPE}, error string", drop=["content"])
+
+
 # For rows with ``content`` and ``settings``: decode_images and crop_images without leaving Python.
-DECODING_AND_CROPPING = replace(_DECODING, compute=_decode_cropped)
+DECODING_AND_CROPPING = replace(decoding(), compute=_decode_cropped)
 
 
 def decode_images(files: DataFrame) -> DataFrame:
@@ -92,7 +100,7 @@ def decode_images(files: DataFrame) -> DataFrame:
     An 8-bit PNG decodes to its stored values, a palette to RGB. Null content is ``missing`` and
     anything else ``unreadable``.
     """
-    return apply_steps(files, _DECODING)
+    return apply_steps(files, decoding())
 
 
 def settings_column(settings: ImageSettings | Column) -> Column:

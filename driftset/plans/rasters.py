@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftset.batches import apply_steps
 from driftset.functions.paths import image_path
 from driftset.operators.joins import Lookup
-from driftset.operators.rasters import whole_images
+from driftset.operators.rasters import decoding, whole_images
 from driftset.settings import ImageSettings
-from driftset.sources.files import write_files
+from driftset.sources.files import reading, spread, tasks_for, write_files
 from driftset.sources.folders import Folder
 from driftset.sources.versions import Versions, save
 
+# Exported files have no row filters to undo, so larger batches would decode no faster.
+_READ_BACK_PIXELS = 1 << 20
+
 
 def save_with_quarantine(pictures: DataFrame, folder: Folder) -> DataFrame:
     """Write rows in one pass, those with an ``error`` apart under ``verdict=quarantined``.
@@ -39,12 +43,20 @@ def export_whole_images(
     """Write each labelled object's cropped picture into its class's folder.
 
     Returns ``objid``, ``taxon``, ``dest`` and ``length`` of the files. Pictures are encoded before
-    they are joined to the labels, so that only compressed bytes can be shuffled.
+    they are joined to the labels, so that only compressed bytes are shuffled. That shuffle also
+    keeps encoding and writing in separate tasks, each with a single Python worker.
     """
     files = (
         whole_images(rasters_of(labelled, rasters).select("objid", "image"), settings)
         .where("error is null")
+        .repartition(tasks_for(labelled), "objid")
         .join(labelled.select("objid", "taxon"), "objid")
         .select("objid", "taxon", image_path().alias("dest"), "png")
     )
     return save(write_files(files, folder, "dest", "png"), folder / "orig_exported.parquet")
+
+
+def read_exported(exported: DataFrame, folder: Folder) -> DataFrame:
+    """Add the ``image`` and ``error`` of the file at each ``dest``, decoded where it is read."""
+    steps = reading(folder, "dest"), decoding(_READ_BACK_PIXELS)
+    return apply_steps(spread(exported, "objid"), *steps)

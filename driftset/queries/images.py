@@ -12,7 +12,6 @@ from driftset.plans import rasters as raster_jobs
 from driftset.plans.originals import measure_files
 from driftset.runtime import run_folder
 from driftset.settings import ImageSettings
-from driftset.sources.files import read_files, spread
 from driftset.sources.versions import save
 
 
@@ -82,7 +81,7 @@ def export_whole_images(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each labelled object's cropped picture into its class's folder, and read it back."""
     tables, folder = Catalogue(spark, sf_dir), run_folder(spark, "pictures")
     exported = raster_jobs.export_whole_images(tables.labelled(), tables.pictures(), folder)
-    decoded = rasters.decode_images(read_files(spread(exported, "objid"), folder, "dest"))
+    decoded = raster_jobs.read_exported(exported, folder)
     return decoded.select("objid", "taxon", "dest", *rasters.fingerprint())
 
 

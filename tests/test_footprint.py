@@ -3,17 +3,21 @@
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from driftset.operators.rasters import decoding
 from driftset.operators.reconcile import image_manifest
+from driftset.pixels import png
 from driftset.plans import finalise, sweep
 from driftset.plans.dataset import Dataset
 from driftset.plans.measure import measure_dataset
-from driftset.queries import stages
+from driftset.queries import images, stages
 from driftset.runtime import configured
 from driftset.settings import ImageSettings
 from tests.small_catalogue import small_catalogue
-from tests.support import files_below, rows_of
+from tests.support import files_below, plan_of, rows_of
 
 
 def inode(folder, path: str) -> int:
@@ -61,8 +65,8 @@ def test_new_settings_reuse_the_image_files_that_no_release_shares(
 
     def measure(**settings) -> tuple[dict, dict]:
         measure_dataset(dataset, manifest, ImageSettings(**settings), vault=catalogue.vault())
-        images = files_below(folder / "imgs")
-        return images, {path: inode(folder / "imgs", path) for path in images}
+        stored = files_below(folder / "imgs")
+        return stored, {path: inode(folder / "imgs", path) for path in stored}
 
     cutouts, inodes = measure()
     whole, reused = measure(save_particle=False)
@@ -90,3 +94,16 @@ def test_new_files_are_named_by_a_link_where_the_mount_has_links(folder, monkeyp
             folder.write(path, content, staging)
         assert files_below(folder) == {"a/1": b"again", "b/2": b"two"}
     assert linked == [b"one", b"two"] * has_links
+
+
+def test_exported_pictures_are_read_back_by_one_python_worker_per_task(spark, tmp_path, capsys):
+    image = {"height": 33, "width": 3, "channels": 1, "data": bytes(99)}
+    small_catalogue(spark, tmp_path, image_rasters=[{"objid": 1, "image": image}])
+    exported = images.export_whole_images(spark, str(tmp_path))
+    assert plan_of(exported, capsys).count("MapInArrow") == 1
+    assert rows_of(exported, "objid", "height", "width") == [(1, 2, 3)]
+
+
+def test_decoding_stops_at_its_bound_on_pixels():
+    batch = pa.record_batch({"content": [png.encode(np.zeros((10, 10, 1), np.uint8))] * 50})
+    assert len(decoding(at_once=1000).compute(batch)["image"]) == 10
