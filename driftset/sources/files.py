@@ -12,6 +12,8 @@ import posixpath
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial, reduce
 from itertools import islice
@@ -20,8 +22,9 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftset.batches import BatchStep, Columns, apply_steps, map_batches
+from driftset.batches import BatchStep, Columns, Step, apply_steps, map_batches
 from driftset.runtime import materialise, task_count
 from driftset.sources.folders import Folder
 
@@ -118,27 +121,52 @@ def write_each(folder: Folder, files: Iterable[tuple[str, bytes]]) -> None:
     _each(folder, folder.write, files)
 
 
-def writing(folder: Folder, path: str, content: str, in_place: bool = False) -> BatchStep:
-    """The step behind :func:`write_files`, to run right after the one that makes the content.
+@dataclass(frozen=True)
+class _Writing:
+    """Writes all the files of a task through one staging folder.
 
-    Args:
-        in_place: Reuse small files that exist already; see :meth:`Folder.overwrite`.
+    Pictures arrive a few dozen at a time, and making and removing a folder for each such batch
+    would keep their class's folder locked.
     """
 
-    def write_one(staging: Folder, relative: str, data: bytes) -> int:
-        if not (in_place and folder.overwrite(relative, data)):
-            folder.write(relative, data, staging)
-        return len(data)
+    folder: Folder
+    path: str
+    content: str
+    in_place: bool
+
+    def schema_after(self, before: StructType) -> StructType:
+        return self._through(None).schema_after(before)
+
+    def run(self, batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        with ExitStack() as cleanup:
+            staging = None
+            for batch in batches:
+                if staging is None:
+                    paths = batch[self.path].filter(batch[self.content].is_valid()).drop_null()
+                    if len(paths):
+                        staging = cleanup.enter_context(self.folder.staging_near(paths[0].as_py()))
+                yield from self._through(staging).run([batch], schema)
+
+    def _through(self, staging: Folder | None) -> BatchStep:
+        def write_one(relative: str, data: bytes) -> int:
+            if not (self.in_place and self.folder.overwrite(relative, data)):
+                self.folder.write(relative, data, staging)
+            return len(data)
+
+        def write(batch: pa.RecordBatch) -> Columns:
+            files = batch[self.path], batch[self.content]
+            return {"length": _each_row(self.folder, write_one, *files)}
 
-    def write(batch: pa.RecordBatch) -> Columns:
-        paths = batch[path].filter(batch[content].is_valid()).drop_null()
-        if not len(paths):
-            return {"length": [None] * len(batch)}
-        with folder.staging_near(paths[0].as_py()) as staging:
-            lengths = _each_row(folder, partial(write_one, staging), batch[path], batch[content])
-        return {"length": lengths}
+        return BatchStep(write, "length bigint", drop=[self.content])
 
-    return BatchStep(write, "length bigint", drop=[content])
+
+def writing(folder: Folder, path: str, content: str, in_place: bool = False) -> Step:
+    """The step behind :func:`write_files`, to run right after the one that makes the content.
+
+    Args:
+        in_place: Reuse small files that exist already; see :meth:`Folder.overwrite`.
+    """
+    return _Writing(folder, path, content, in_place)
 
 
 def write_files(

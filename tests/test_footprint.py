@@ -16,6 +16,7 @@ from driftset.plans.measure import measure_dataset
 from driftset.queries import images, stages
 from driftset.runtime import configured
 from driftset.settings import ImageSettings
+from driftset.sources.files import writing
 from tests.small_catalogue import small_catalogue
 from tests.support import files_below, plan_of, rows_of
 
@@ -107,3 +108,11 @@ def test_exported_pictures_are_read_back_by_one_python_worker_per_task(spark, tm
 def test_decoding_stops_at_its_bound_on_pixels():
     batch = pa.record_batch({"content": [png.encode(np.zeros((10, 10, 1), np.uint8))] * 50})
     assert len(decoding(at_once=1000).compute(batch)["image"]) == 10
+
+
+def test_a_task_stages_all_its_batches_in_one_folder_and_removes_it(folder):
+    batches = (pa.record_batch({"path": [f"a/{i}"], "content": [b"x"]}) for i in range(5))
+    schema = pa.schema({"path": pa.string(), "length": pa.int64()})
+    written = writing(folder, "path", "content").run(batches, schema)
+    assert len({hidden for _ in written for hidden in Path(folder.path).glob("a/.*")}) == 1
+    assert sorted(os.listdir(f"{folder.path}/a")) == list("01234")
