@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from driftset.operators.rasters import decoding
@@ -12,11 +13,13 @@ from driftset.operators.reconcile import image_manifest
 from driftset.pixels import png
 from driftset.plans import finalise, sweep
 from driftset.plans.dataset import Dataset
+from driftset.plans.journal import Journal
 from driftset.plans.measure import measure_dataset
 from driftset.queries import images, stages
 from driftset.runtime import configured
 from driftset.settings import ImageSettings
 from driftset.sources.files import writing
+from driftset.sources.vault import _RowReader
 from tests.small_catalogue import small_catalogue
 from tests.support import files_below, plan_of, rows_of
 
@@ -116,3 +119,20 @@ def test_a_task_stages_all_its_batches_in_one_folder_and_removes_it(folder):
     written = writing(folder, "path", "content").run(batches, schema)
     assert len({hidden for _ in written for hidden in Path(folder.path).glob("a/.*")}) == 1
     assert sorted(os.listdir(f"{folder.path}/a")) == list("01234")
+
+
+def test_a_large_row_group_of_the_vault_is_never_held_whole(tmp_path):
+    contents, part = [number.to_bytes(4) * 2_000 for number in range(5_000)], tmp_path / "part"
+    pq.write_table(pa.table({"content": contents}), part, row_group_size=4_000, write_batch_size=64)
+    read, before = _RowReader(), pa.total_allocated_bytes()
+    for rows in ([0, 0, 1, 700], [3_999], [4_000, 4_999], [3]):
+        found = read(pa.record_batch({"part": [part.as_uri()] * len(rows), "row": rows}))
+        assert found["content"] == [contents[row] for row in rows]
+        assert pa.total_allocated_bytes() - before < 12 << 20
+
+
+def test_a_task_journals_its_rows_before_they_pile_up(folder):
+    batch = pa.record_batch({"sums": [bytes(1 << 10)] * (1 << 10)})
+    recorded = Journal(folder, ImageSettings()).recording.run([batch] * 12, batch.schema)
+    saved = [len(list(Path(folder.path).rglob("*.parquet"))) for _ in recorded]
+    assert saved == [n // 4 for n in range(1, 13)]
